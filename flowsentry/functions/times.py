@@ -48,9 +48,19 @@ def date_of(second: Column) -> Column:
     return F.date_from_unix_date(F.floor(second / DAY).cast("int"))
 
 
+def epoch_micros(time: Column) -> Column:
+    """The microseconds from 1970 to ``time``."""
+    return micros_between(F.expr(_EPOCH), time)
+
+
+def time_of_micros(micros: Column) -> Column:
+    """The inverse of :func:`epoch_micros`."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
 def utc_time(instant: Column) -> Column:
     """An instant, such as ``current_timestamp()``, as a time without a zone that means UTC."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    return time_of_micros(F.unix_micros(instant))
 
 
 def period_start(second: Column, length: Column | int) -> Column:

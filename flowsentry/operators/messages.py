@@ -108,11 +108,6 @@ def readable_flows(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where("readable").drop("readable", "payload")
 
 
-def drop_read_payloads(decoded: DataFrame) -> DataFrame:
-    """Keep the payload only where it was unreadable, so that the rows are cheap to hold."""
-    return decoded.withColumn("payload", F.when(~F.col("readable"), F.col("payload")))
-
-
 def unreadable_messages(decoded: DataFrame) -> DataFrame:
     """The messages that could not be decoded, as they arrived."""
     return decoded.where(~F.col("readable")).select(*FLOW_MESSAGES.names)

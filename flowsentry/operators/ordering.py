@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from flowsentry.functions.numbers import quotient
-from flowsentry.functions.times import period_start
+from flowsentry.functions.times import epoch_micros, period_start, time_of_micros
 from flowsentry.storage.scratch import materialize
 
 _BANDS_PER_DOUBLING = 64
@@ -66,6 +66,14 @@ def with_lookback(rows: DataFrame, second: Column, block_seconds: int, lookback:
     return rows.withColumn("block", F.explode(blocks)).withColumn("own", F.col("block") == home)
 
 
+def time_stretch(rows: DataFrame, time: str, stretches: int) -> Column:
+    """Cut the rows' time span into equal stretches, each including its end, and number them from 0."""
+    span = rows.agg(epoch_micros(F.min(time)), epoch_micros(F.max(time))).first()
+    first, last = (micros or 0 for micros in span)
+    ends = (first + (last - first) * nth // stretches for nth in range(1, stretches))
+    return sum(((F.col(time) > time_of_micros(F.lit(end))).cast("int") for end in ends), F.lit(0))
+
+
 def _band(value: Column) -> Column:
     """A number that never falls as the value rises; the values of a band differ by about 1%."""
     magnitude = (F.log2(F.abs(value.cast("double"))) - _LEAST_EXPONENT) * _BANDS_PER_DOUBLING

@@ -28,7 +28,8 @@ def per_server(servers: Servers, **prefixes: str) -> Column:
     return F.inline(F.array(*(entry(*server) for server in servers.items())))
 
 
-def _both(attacks: DataFrame, traffic: DataFrame) -> DataFrame:
+def both_metrics(attacks: DataFrame, traffic: DataFrame) -> DataFrame:
+    """The two tables as one, told apart by ``metric``."""
     return attacks.withColumn("metric", F.lit("attack")).unionByName(
         traffic.withColumn("metric", F.lit("traffic"))
     )
@@ -40,7 +41,7 @@ def long_history(
     """Both snapshot tables as one row per snapshot and server."""
     overloaded = (F.col("metric") == "traffic") & over_limit(F.col("rate"), limit)
     return (
-        _both(attacks, traffic)
+        both_metrics(attacks, traffic)
         .select("metric", "snapshot_id", "taken_at", per_server(servers, rate=""))
         .select("metric", "snapshot_id", "server_ip", "taken_at", "rate")
         .withColumn("over_limit", overloaded)
@@ -60,7 +61,7 @@ def newest_rates(
         return F.max(F.when(F.col("metric") == metric, row)).alias(metric)
 
     return (
-        _both(newest(attacks), newest(traffic))
+        both_metrics(newest(attacks), newest(traffic))
         .agg(snapshot("attack"), snapshot("traffic"))
         .select("*", per_server(servers, attacks_per_sec="attack.", traffic_per_sec="traffic."))
         .select(
@@ -82,7 +83,7 @@ def _pair_times(attacks: DataFrame, traffic: DataFrame, tolerance: int) -> DataF
     """
     is_attack_row = F.col("metric") == "attack"
     moments = (
-        _both(attacks, traffic)
+        both_metrics(attacks, traffic)
         .groupBy("taken_at")
         .agg(
             F.max(F.when(is_attack_row, F.col("snapshot_id"))).alias("attack_snapshot_id"),
@@ -155,7 +156,7 @@ def _gaps(snapshots: DataFrame) -> DataFrame:
 
 def outages(attacks: DataFrame, traffic: DataFrame, factor: int = 5) -> DataFrame:
     """The gaps between snapshots that are over ``factor`` times as long as their table's median."""
-    gaps = materialize(_gaps(_both(attacks, traffic)))
+    gaps = materialize(_gaps(both_metrics(attacks, traffic)))
     medians = exact_quantiles(gaps, ["metric"], "micros", {"usual": Fraction(1, 2)})
     # There is one median for each of the two tables.
     return (

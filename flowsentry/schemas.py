@@ -104,3 +104,6 @@ INPUT_TABLES = {
 # The two settings that operators take as plain mappings: slot by address, class name by code.
 Servers = dict[str, str]
 Classes = dict[int, str]
+
+# No class dictionary or classifier may have more classes than this.
+MAX_CLASSES = 1_000

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsentry.schemas import INPUT_TABLES, RATE_COLUMNS, Classes, Servers
-
-MAX_CLASSES = 1_000
+from flowsentry.schemas import INPUT_TABLES, MAX_CLASSES, RATE_COLUMNS, Classes, Servers
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ newest_revision = partial(latest_per_key, order=[REVISION])
 
 # A verdict from the live stream has its message's time, partition and offset as ``written_at``,
 # ``topic_partition`` and ``write_id``, and carries the class name that its own model gave it.
+LIVE_COLUMNS = {"topic_partition": LONG, "predicted_label": STRING}
 PREDICTIONS = schema_of(
     flow_time=STRING,
     src_ip=STRING,
@@ -25,8 +26,7 @@ PREDICTIONS = schema_of(
     prediction=FLOAT,
     write_id=LONG,
     written_at=TIME,
-    topic_partition=LONG,
-    predicted_label=STRING,
+    **LIVE_COLUMNS,
 )
 WIDE_RATES = schema_of(
     snapshot_id=LONG, taken_at=TIME, **dict.fromkeys(RATE_COLUMNS.values(), DOUBLE), revision=LONG

@@ -78,6 +78,10 @@ class StoredTable:
         """The current rows, of the given partitions only if any are named."""
         return self._scan(self._select(self._state().layers, partitions))
 
+    def partitions(self) -> list[str]:
+        """The values of the partition expression that have rows, as text."""
+        return sorted(part for part, stack in self._state().layers.items() if stack)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._commit(self._state()._replace(layers=self._write(rows)))
@@ -161,12 +165,20 @@ class KeyedTable(StoredTable):
         self._deleted = deleted
         self._fan_in = fan_in
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(
+        self, partitions: Iterable[object] | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The current row of each key.
+
+        ``where`` is applied at the scan, before layers are merged. Once it holds for a key's row,
+        it must hold for every later row of that key.
+        """
+        wanted = F.lit(True) if where is None else where
         layers = self._select(self._state().layers, partitions)
         stacked = {part: stack for part, stack in layers.items() if len(stack) > 1}
-        rows = self._scan(self._select(layers, layers.keys() - stacked.keys()))
+        rows = self._scan(self._select(layers, layers.keys() - stacked.keys())).where(wanted)
         if stacked:
-            rows = rows.unionByName(self._merged(stacked))
+            rows = rows.unionByName(self._merge(self._scan(stacked).where(wanted), self.key))
         return self._live(rows)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:

@@ -1,5 +1 @@
-"""Structured Streaming jobs.
-
-Every ``start_*`` function takes a streaming DataFrame and an output folder, keeps its checkpoint in
-that folder and returns the running query. Starting it again on the same folder resumes it.
-"""
+"""Structured Streaming jobs; :class:`flowsentry.streaming.job.StreamJob` has what they share."""
