@@ -5,31 +5,39 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ASCII decimal number. A bare cast would also accept "7d", "0x1p3", "NaN" and "inf".
-DECIMAL_NUMBER = r"\A\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
-NON_FINITE_WORD = r"(?i)\A\s*[+-]?(?:nan|inf|infinity)\s*\z"
-BLANK = r"\A\s*\z"
+# Text of these characters alone casts to a number exactly if it is an ASCII decimal number. A cast
+# of any text would also accept "7d", "0x1p3", "NaN" and "inf".
+_DECIMAL_CHARACTERS = r"\A[0123456789.eE+\- \t\n\x0b\f\r]*\z"
+_NON_FINITE_WORD = r"(?i)\A\s*[+-]?(?:nan|inf|infinity)\s*\z"
+_BLANK = r"\A\s*\z"
 
 
-def is_finite(number: Column) -> Column:
-    """False for the infinities and for NaN, which Spark orders above infinity."""
-    return F.abs(number) < math.inf
+def finite(number: Column, number_type: str) -> Column:
+    """The number, or null for NaN and the infinities.
+
+    The remainder by infinity keeps a finite number and makes NaN of the others. Unlike a ``when``,
+    it names the number only once, so that Spark does not compute it twice.
+    """
+    return F.nanvl(number % F.expr(f"{number_type}('inf')"), F.expr(f"{number_type}(NULL)"))
+
+
+def _decimal_number(text: Column, number_type: str) -> Column:
+    return F.when(text.rlike(_DECIMAL_CHARACTERS), text).try_cast(number_type)
 
 
 def finite_number(text: Column, number_type: str = "float") -> Column:
     """The decimal number in ``text``; null for other text and for numbers the type cannot hold."""
-    number = text.cast(number_type)
-    return F.when(text.rlike(DECIMAL_NUMBER), F.when(is_finite(number), number))
+    return finite(_decimal_number(text, number_type), number_type)
 
 
 def cell_kind(text: Column) -> Column:
     """What a cell holds: 'zero', 'number', 'non_finite', 'blank' or 'other_text'."""
-    number = text.cast("double")
-    decimal = F.when(number == 0, "zero").when(is_finite(number), "number").otherwise("non_finite")
+    size = F.abs(_decimal_number(text, "double"))
     return (
-        F.when(text.rlike(DECIMAL_NUMBER), decimal)
-        .when(text.rlike(BLANK), "blank")
-        .when(text.rlike(NON_FINITE_WORD), "non_finite")
+        F.when(size == 0, "zero")
+        .when(size < math.inf, "number")
+        .when(size.isNotNull() | text.rlike(_NON_FINITE_WORD), "non_finite")
+        .when(text.rlike(_BLANK), "blank")
         .otherwise("other_text")
     )
 
@@ -40,13 +48,14 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """``part`` in percent of ``whole``, to one decimal, halves to even.
+    """``part`` in percent of ``whole``, to one decimal, halves to even; null if ``whole`` is 0.
 
     The rounding is done in integers, because a double cannot tell an exact half from a near one.
     """
     doubled = part * 2000 + whole
+    half_up = quotient(doubled, whole * 2)
     is_half_below_odd = doubled % (whole * 4) == whole * 2
-    return (quotient(doubled, whole * 2) - is_half_below_odd.cast("long")) / 10
+    return F.when(whole != 0, (half_up - is_half_below_odd.cast("long")) / 10)
 
 
 def percent_text(part: Column, whole: Column) -> Column:

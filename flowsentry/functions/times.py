@@ -12,25 +12,31 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
-# The shape of dd/MM/yyyy HH:mm:ss. Whether the date exists is left to the cast.
-_FLOW_TIME = r"\A\d\d/\d\d/(?!0000)\d\d\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+FLOW_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _SECONDS_FROM_YEAR_ONE_TO_1970 = 62_135_596_800
 
 
-def event_time(flow_time: Column) -> Column:
-    """Parse text written exactly as ``dd/MM/yyyy HH:mm:ss``; anything else gives null.
+def event_second(flow_time: Column) -> Column:
+    """The second since 1970 of text written exactly as ``dd/MM/yyyy HH:mm:ss``, else null.
 
-    Rearranging the bytes into ISO form and casting takes half the time of a pattern parser.
+    The parser alone would also take signed years and the year 0, and read the session's zone in.
     """
-    octets = flow_time.cast("binary")
-    year, month, day, clock = (
-        F.substring(octets, start, length).cast("string")
-        for start, length in ((7, 4), (4, 2), (1, 2), (11, 9))
-    )
-    iso = F.concat(F.concat_ws("-", year, month, day), clock)
-    return F.when(flow_time.rlike(_FLOW_TIME), iso.try_cast("timestamp_ntz"))
+    instant = F.try_to_timestamp(F.concat(flow_time, F.lit("Z")), F.lit(f"{FLOW_TIME_FORMAT}X"))
+    is_exact = (F.octet_length(flow_time) == len(FLOW_TIME_FORMAT)) & ~flow_time.contains("/0000")
+    return F.when(is_exact, F.unix_seconds(instant))
+
+
+def event_time(flow_time: Column) -> Column:
+    """Like :func:`event_second`, as a time."""
+    return time_of(event_second(flow_time))
+
+
+def event_date(flow_time: Column) -> Column:
+    """Like :func:`event_second`, as a date."""
+    return date_of(event_second(flow_time))
 
 
 def epoch_second(time: Column) -> Column:

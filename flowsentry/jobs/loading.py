@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.functions.times import event_time
+from flowsentry.functions.times import event_date
 from flowsentry.jobs.ingest import REJECTED_LINES
 from flowsentry.ml.store import ModelStore
 from flowsentry.operators import captures
@@ -84,21 +84,25 @@ def capture_verdicts(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, f"{location}/verdicts", _CAPTURE_VERDICTS, F.col("event_date"))
 
 
+def backfill_rejects(spark: SparkSession, location: str) -> KeyedTable:
+    """The lines that any run of :func:`backfill_scores` has rejected, each of them once."""
+    return KeyedTable(spark, f"{location}/rejected", REJECTED_LINES, key=["file_id", "line_no"])
+
+
 def backfill_scores(
     lines: DataFrame, models: ModelStore, location: str, day: date | None = None
 ) -> None:
     """Score archived capture lines with the serving model, replacing the days that they cover.
 
-    With ``day``, only that day is scored and replaced. Rejected lines go to ``rejected``.
+    With ``day``, only that day is scored and replaced.
     """
-    model = models.load()
+    spark, model = lines.sparkSession, models.load()
     checked = captures.check_lines(lines)
-    store(captures.rejected_lines(checked).to(REJECTED_LINES), f"{location}/rejected")
+    backfill_rejects(spark, location).upsert(captures.rejected_lines(checked))
     flows = captures.accepted_flows(checked, "float").withColumn(
-        "event_date", event_time(F.col("flow_time")).cast("date")
+        "event_date", event_date(F.col("flow_time"))
     )
     if day is not None:
         flows = flows.where(F.col("event_date") == day)
     verdicts = model.score(flows).withColumn("model_version", F.lit(model.version))
-    table = capture_verdicts(lines.sparkSession, location)
-    table.replace_partitions(verdicts, emptied=[day] if day else [])
+    capture_verdicts(spark, location).replace_partitions(verdicts, emptied=[day] if day else [])

@@ -69,4 +69,5 @@ def fit_clusters(flows: DataFrame, clusters: int = CLUSTERS, seed: int = SEED) -
     flows = materialize(flows.select(*FEATURES))
     scale = _Scale.of(flows)
     points = flows.select(array_to_vector(scale.point()).alias("features"))
-    return FlowClusters(scale, KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points))
+    learner = KMeans(k=clusters, seed=seed, predictionCol="cluster_id")
+    return FlowClusters(scale, learner.fit(points))

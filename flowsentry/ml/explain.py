@@ -9,18 +9,15 @@ the verdict's confidence minus the base rate of its class.
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from flowsentry.functions.verdicts import is_attack
-from flowsentry.ml.forest import AttackModel, feature_vector
-from flowsentry.schemas import DOUBLE, INT, schema_of
-from flowsentry.session import summary_frame
+from flowsentry.ml.forest import AttackModel
 from flowsentry.storage.scratch import materialize, scratch_folder
 
-_CREDITS = schema_of(tree=INT, leaf=INT, prediction=INT, credits=ArrayType(DOUBLE))
+_MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def _class_shares(node: Row) -> np.ndarray:
@@ -40,42 +37,44 @@ def _leaf_credits(nodes: dict[int, Row], node: Row, credits: np.ndarray) -> Iter
 
 
 def _credit_table(spark: SparkSession, model: AttackModel) -> DataFrame:
-    """The credits of every tree, leaf and class. Its size is set by the forest, not by the data."""
+    """The credits of every tree, leaf and class, in a column per feature.
+
+    Its size is set by the forest, not by the data, and it is broadcast if that size allows.
+    """
     saved = f"{scratch_folder(spark, 'forest')}/model"
     model.forest.save(saved)
     trees: dict[int, dict[int, Row]] = {}
     for tree, node in spark.read.parquet(f"{saved}/data").select("treeID", "nodeData").collect():
         trees.setdefault(tree, {})[node.id] = node
-    nothing = np.zeros((model.forest.numClasses, len(model.features)))
-    rows = [
-        (tree, leaf, prediction, by_feature / len(trees))
+    classes = model.forest.numClasses
+    nothing = np.zeros((classes, len(model.features)))
+    by_leaf = {
+        (tree, leaf): credits / len(trees)
         for tree, nodes in trees.items()
         for leaf, credits in enumerate(_leaf_credits(nodes, nodes[0], nothing))
-        for prediction, by_feature in enumerate(credits)
-    ]
-    return materialize(summary_frame(spark, rows, _CREDITS))
+    }
+    keys = np.array([(*place, verdict) for place in by_leaf for verdict in range(classes)], "int32")
+    credits = np.concatenate(list(by_leaf.values()))
+    names = ["tree", "leaf", "prediction", *(f"credit_{name}" for name in model.features)]
+    table = materialize(spark.createDataFrame(pa.table([*keys.T, *credits.T], names)))
+    return table.hint("broadcast" if credits.nbytes <= _MAX_BROADCAST_BYTES else "merge")
 
 
 def explain_alerts(flows: DataFrame, model: AttackModel, reasons: int = 3) -> DataFrame:
     """For each flow predicted as an attack, the ``reasons`` features that added most to that."""
     alert = ["message_id", "flow_time", "src_ip", "dst_ip", "predicted_label", "confidence"]
-    alerts = materialize(
-        model.score(flows).select(*alert, "prediction", *model.features).where(is_attack())
-    )
-    walker = model.forest.copy().setLeafCol("leaves").setPredictionCol("")
-    leaves = walker.transform(alerts.withColumn("features", feature_vector(model.features))).select(
-        "message_id",
-        "prediction",
-        F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf"),
-    )
+    verdicts = materialize(model.score(flows).select(*alert, "prediction", *model.features))
+    alerts = verdicts.where(is_attack())
     credits = (
-        leaves.join(_credit_table(flows.sparkSession, model), ["tree", "leaf", "prediction"])
+        model.leaves(alerts)
+        .select("message_id", "prediction", F.posexplode("leaves").alias("tree", "leaf"))
+        .join(_credit_table(flows.sparkSession, model), ["tree", "leaf", "prediction"])
         .groupBy("message_id")
-        .agg(*(F.expr(f"sum(credits[{n}]) AS credit_{n}") for n in range(len(model.features))))
+        .agg(*(F.sum(f"credit_{name}").alias(f"credit_{name}") for name in model.features))
     )
     entries = (
-        F.expr(f"named_struct('contribution', credit_{n}, 'feature', '{name}', 'value', {name})")
-        for n, name in enumerate(model.features)
+        F.expr(f"struct(credit_{name} AS contribution, '{name}' AS feature, {name} AS value)")
+        for name in model.features
     )
     strongest = F.slice(F.sort_array(F.array(*entries), asc=False), 1, reasons)
     return (

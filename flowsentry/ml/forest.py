@@ -1,12 +1,14 @@
-"""The attack classifier: a random forest together with the names of its classes."""
+"""The attack classifier: a Spark ML pipeline from feature columns to a named verdict."""
 
 import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.verdicts import is_correct
@@ -14,6 +16,7 @@ from flowsentry.ml.examples import Examples
 from flowsentry.operators.labels import SEED
 from flowsentry.schemas import FEATURES
 
+_MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 500_000
 
 # Memory for the node statistics that every task of a fit holds and then shuffles.
@@ -37,40 +40,58 @@ class Accuracy(NamedTuple):
         return self.correct / self.tested if self.tested else None
 
 
-def feature_vector(features: tuple[str, ...]) -> Column:
-    """The features as a dense vector, which trees index faster than an assembler's sparse ones."""
-    return array_to_vector(F.array(*features).cast("array<double>"))
-
-
 @dataclass(frozen=True)
 class AttackModel:
     """Class 0 is the most frequent training label, and every other class is an attack.
 
-    ``version`` is the model's number in its store, 0 if it has not been saved.
+    The pipeline gathers the features, runs the forest and names its class. ``version`` is the
+    model's number in its store, 0 if it has not been saved.
     """
 
-    forest: RandomForestClassificationModel
-    class_names: tuple[str, ...]
-    features: tuple[str, ...] = FEATURES
+    pipeline: PipelineModel
     version: int = 0
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        return tuple(self.pipeline.stages[0].getInputCols())
+
+    @property
+    def forest(self) -> RandomForestClassificationModel:
+        return self.pipeline.stages[1]
+
+    @property
+    def class_names(self) -> tuple[str, ...]:
+        return tuple(self.pipeline.stages[2].getLabels())
+
     def score(self, flows: DataFrame) -> DataFrame:
         """Add ``prediction``, ``predicted_label``, ``confidence`` and all ``probabilities``."""
-        scored = self.forest.transform(flows.withColumn("features", feature_vector(self.features)))
-        prediction, probabilities = F.col("prediction").cast("int"), vector_to_array("probability")
-        return scored.select(
+        probabilities = vector_to_array("probability")
+        return self.pipeline.transform(flows).select(
             *flows.columns,
-            prediction.alias("prediction"),
-            F.get(F.lit(list(self.class_names)), prediction).alias("predicted_label"),
+            F.col("prediction").cast("int").alias("prediction"),
+            "predicted_label",
             F.array_max(probabilities).alias("confidence"),
             probabilities.alias("probabilities"),
         )
 
+    def leaves(self, flows: DataFrame) -> DataFrame:
+        """Add ``leaves``: the leaf that a flow ends in on each tree, numbered from the left."""
+        vectors = self.pipeline.stages[0].transform(flows)
+        walked = self.forest.copy().setLeafCol("leaves").setPredictionCol("").transform(vectors)
+        leaves = vector_to_array("leaves").cast("array<int>")
+        return walked.select(*flows.columns, leaves.alias("leaves"))
+
     def accuracy(self, flows: DataFrame) -> Accuracy:
         """How many of the flows get their own label."""
         return Accuracy(*self.score(flows).agg(F.count("*"), F.count_if(is_correct())).first())
 
 
+def forest_tasks(spark: SparkSession, rows: int) -> int:
+    """The tasks for taking rows through a forest, which costs far more than their bytes suggest."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK + 1)
+    return max(busy_cores, math.ceil(rows / _MAX_ROWS_PER_TASK))
+
+
 def fit_forest(
     examples: Examples, settings: ForestSettings = ForestSettings(), weight: Column | None = None
 ) -> AttackModel:
@@ -78,23 +99,29 @@ def fit_forest(
 
     Rows are laid out by their ids, so a task that is run again draws the same bootstrap samples.
     """
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(examples.total / _MAX_ROWS_PER_TASK))
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(examples.class_names))}}
     rows = (
-        examples.rows.repartition(tasks, "flow_id")
-        .sortWithinPartitions("flow_id")
-        .select(
-            feature_vector(settings.features).alias("features"),
-            F.col("label_index").cast("double").alias("label", metadata=classes),
+        examples.rows.select(
+            "flow_id",
+            *settings.features,
+            F.col("label_index").cast("double").alias("target", metadata=classes),
             (F.lit(1.0) if weight is None else weight).alias("weight"),
         )
+        .repartition(forest_tasks(examples.rows.sparkSession, examples.total), "flow_id")
+        .sortWithinPartitions("flow_id")
     )
-    learner = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        seed=settings.seed,
-        weightCol="weight",
-        maxMemoryInMB=_TASK_STATISTICS_MB,
-    )
-    return AttackModel(learner.fit(rows), examples.class_names, settings.features)
+    stages = [
+        VectorAssembler(inputCols=list(settings.features), outputCol="features"),
+        RandomForestClassifier(
+            labelCol="target",
+            weightCol="weight",
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            seed=settings.seed,
+            maxMemoryInMB=_TASK_STATISTICS_MB,
+        ),
+        IndexToString(
+            inputCol="prediction", outputCol="predicted_label", labels=list(examples.class_names)
+        ),
+    ]
+    return AttackModel(Pipeline(stages=stages).fit(rows))

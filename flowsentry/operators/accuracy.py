@@ -148,7 +148,7 @@ def overall_accuracy(totals: DataFrame) -> DataFrame:
 def running_accuracy(verdicts: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Each label's totals and accuracy up to every event-time window in which it has flows."""
     running = running_totals(
-        class_totals(timed(verdicts), window_of(window_seconds)),
+        materialize(class_totals(timed(verdicts), window_of(window_seconds))),
         keys=["flow_label"],
         block=period_start(F.col("window"), HOUR),
         order=["window"],

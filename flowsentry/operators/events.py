@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions.times import WINDOW_SECONDS, epoch_second, event_time, period_start
+from flowsentry.functions.times import WINDOW_SECONDS, event_second, period_start
 from flowsentry.functions.verdicts import is_attack
 from flowsentry.schemas import Servers
 
@@ -19,7 +19,7 @@ def with_computed(rows: DataFrame, name: str, column: Column) -> DataFrame:
 
 def with_event_second(flows: DataFrame) -> DataFrame:
     """Add ``second``, the flow's time in seconds since 1970; null if ``flow_time`` is invalid."""
-    return with_computed(flows, "second", epoch_second(event_time(F.col("flow_time"))))
+    return with_computed(flows, "second", event_second(F.col("flow_time")))
 
 
 def timed(flows: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def timed(flows: DataFrame) -> DataFrame:
 
 def untimed(flows: DataFrame) -> DataFrame:
     """The flows that :func:`timed` leaves out."""
-    return flows.where(event_time(F.col("flow_time")).isNull())
+    return flows.where(event_second(F.col("flow_time")).isNull())
 
 
 def to_servers(flows: DataFrame, servers: Servers) -> DataFrame:

@@ -1,17 +1,16 @@
 """Flow messages: one flat JSON object per flow, keyed by the titles of the flow record."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions.numbers import finite_number
+from flowsentry.functions.numbers import finite, finite_number
 from flowsentry.functions.times import seconds_between, utc_time
 from flowsentry.operators.events import with_computed
 from flowsentry.schemas import (
     FEATURE_COLUMNS,
     FEATURE_TITLES,
-    FEATURES,
     FLOW_MESSAGES,
     RECORD_COLUMNS,
     TEXT_COLUMNS,
@@ -32,18 +31,26 @@ def encode_flows(flows: DataFrame) -> DataFrame:
     )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _fields(titles: Sequence[str], feature_type: str) -> str:
     types = dict.fromkeys(titles, feature_type) | dict.fromkeys(TEXT_COLUMNS, "string")
     return ", ".join(f"`{title}` {kind}" for title, kind in types.items())
 
 
-def _record(parsed: Column, numbers: Column) -> Column:
-    texts = (parsed[title].alias(name) for title, name in TEXT_COLUMNS.items())
-    return F.struct(numbers.alias("numbers"), *texts)
+def _plain_object(payload: Column, titles: Sequence[str], number_type: str) -> Column:
+    """Parse a flat object of bare numbers straight into its types; null for any other payload."""
+    typed = F.from_json(payload, f"{_fields(titles, number_type)}, _corrupt string", _JSON_OPTIONS)
+    up_to_first_brace = F.substring_index(payload, "}", 1)
+    ends_there = F.octet_length(up_to_first_brace) == F.octet_length(payload) - 1
+    return F.when(ends_there, _let(typed, lambda row: F.when(row["_corrupt"].isNull(), row)))
 
 
-def _careful_record(payload: Column, titles: Sequence[str], number_type: str) -> Column:
-    """Read every value as text, so that quoted numbers count; null if the payload is unreadable.
+def _any_object(payload: Column, titles: Sequence[str]) -> Column:
+    """Parse every value as text; null unless the payload is exactly one JSON object.
 
     Spark's parser stops after the first JSON value. Inside an envelope it has to read on, so a
     payload with anything after its object is noticed.
@@ -55,52 +62,49 @@ def _careful_record(payload: Column, titles: Sequence[str], number_type: str) ->
     )
 
     def unwrap(parsed: Column) -> Column:
-        only = F.get(parsed["records"], 0)
         is_whole = parsed["_corrupt"].isNull() & parsed["closed"] & (F.size(parsed["records"]) == 1)
-        cells = F.array(*(only[title] for title in titles)).cast("array<string>")
-        numbers = F.transform(cells, lambda cell: finite_number(cell, number_type))
-        return F.when(is_whole & only.isNotNull(), _record(only, numbers))
+        return F.when(is_whole, parsed["records"][0])
 
-    return F.transform(F.array(envelope), unwrap)[0]
+    return _let(envelope, unwrap)
 
 
 def parse_messages(
-    messages: DataFrame, titles: Sequence[str] = FEATURE_TITLES, number_type: str = "float"
+    messages: DataFrame,
+    titles: Sequence[str] = FEATURE_TITLES,
+    number_type: str = "float",
+    unusable: float | None = None,
 ) -> DataFrame:
     """Add ``readable``, the features named in ``titles`` and the four text fields.
 
-    A message is readable if its payload is exactly one JSON object. A feature is null unless it is
-    a finite number, bare or quoted. Nearly all payloads are flat objects of bare numbers, which are
-    parsed straight into their types; only the others take a second, slower reading.
+    A message is readable if its payload is exactly one JSON object; otherwise its fields are null.
+    A feature that is not a finite number, bare or quoted, gets the value ``unusable``. Nearly all
+    payloads are flat objects of bare numbers, and only the others take a second, slower reading.
     """
-    payload, quick = F.col("payload"), F.col("_quick")
-    typed = F.from_json(payload, f"{_fields(titles, number_type)}, _corrupt string", _JSON_OPTIONS)
-    ends_at_first_brace = (
-        F.octet_length(F.substring_index(payload, "}", 1)) == F.octet_length(payload) - 1
-    )
-    numbers = F.array(*(quick[title] for title in titles)).cast(f"array<{number_type}>")
-    record = F.when(
-        quick["_corrupt"].isNull() & ends_at_first_brace, _record(quick, numbers)
-    ).otherwise(_careful_record(payload, titles, number_type))
-    features = (
-        f"if(abs(_record.numbers[{nth}]) < double('inf'), _record.numbers[{nth}], NULL)"
-        f" AS {FEATURE_COLUMNS[title]}"
-        for nth, title in enumerate(titles)
-    )
-    texts = (f"_record.{name}" for name in TEXT_COLUMNS.values())
-    return with_computed(with_computed(messages, "_quick", typed), "_record", record).selectExpr(
-        *messages.columns, "_record IS NOT NULL AS readable", *features, *texts
+    fallback = F.lit(unusable).cast(number_type)
+
+    def record(parsed: Column, to_number: Callable[[Column, str], Column]) -> Column:
+        def convert(row: Column) -> Column:
+            cells = F.array(*(row[title] for title in titles))
+            numbers = F.transform(cells, lambda x: F.coalesce(to_number(x, number_type), fallback))
+            texts = (row[title].alias(name) for title, name in TEXT_COLUMNS.items())
+            return F.when(row.isNotNull(), F.struct(numbers.alias("numbers"), *texts))
+
+        return _let(parsed, convert)
+
+    payload = F.col("payload")
+    first_reading = record(_plain_object(payload, titles, number_type), finite)
+    second_reading = record(_any_object(payload, titles), finite_number)
+    return with_computed(messages, "_record", F.coalesce(first_reading, second_reading)).selectExpr(
+        *messages.columns,
+        "_record IS NOT NULL AS readable",
+        *(f"_record.numbers[{n}] AS {FEATURE_COLUMNS[title]}" for n, title in enumerate(titles)),
+        *(f"_record.{name}" for name in TEXT_COLUMNS.values()),
     )
 
 
-def decode_messages(messages: DataFrame, number_type: str = "float") -> DataFrame:
-    """Like :func:`parse_messages`, with 0 for the unusable features of readable messages."""
-    return parse_messages(messages, number_type=number_type).withColumns(
-        {
-            name: F.expr(f"if(readable, coalesce({name}, {number_type}(0)), NULL)")
-            for name in FEATURES
-        }
-    )
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """The messages as flow records the way the models take them: 0 for an unusable feature."""
+    return parse_messages(messages, unusable=0.0)
 
 
 def readable_flows(messages: DataFrame) -> DataFrame:

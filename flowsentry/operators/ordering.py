@@ -67,7 +67,7 @@ def with_lookback(rows: DataFrame, second: Column, block_seconds: int, lookback:
 
 
 def time_stretch(rows: DataFrame, time: str, stretches: int) -> Column:
-    """Cut the rows' time span into equal stretches, each including its end, and number them from 0."""
+    """Cut the rows' time span into equal stretches, each including its end, numbered from 0."""
     span = rows.agg(epoch_micros(F.min(time)), epoch_micros(F.max(time))).first()
     first, last = (micros or 0 for micros in span)
     ends = (first + (last - first) * nth // stretches for nth in range(1, stretches))

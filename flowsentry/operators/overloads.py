@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.functions.numbers import is_finite
+from flowsentry.functions.numbers import finite
 from flowsentry.functions.times import seconds_between
 from flowsentry.functions.verdicts import RATE_LIMIT
 from flowsentry.operators.ordering import before
@@ -138,7 +138,7 @@ def learned_limits(traffic: DataFrame, servers: Servers, deviations: float = 3.0
         rate = F.col("rate").cast("double")
         moments = (
             traffic.select(F.posexplode(rates).alias("server", "rate"))
-            .where(is_finite(rate) & (rate <= ceilings[F.col("server")]))
+            .where(finite(rate, "double") <= ceilings[F.col("server")])
             .groupBy("server")
             .agg(F.count("*"), F.avg(rate), F.stddev_pop(rate), F.min(rate), F.max(rate))
             .collect()

@@ -98,7 +98,7 @@ def wide_rates(
     window_seconds: int = WINDOW_SECONDS,
     complete_only: bool = False,
 ) -> DataFrame:
-    """Pivot the servers' :func:`window_counts` into an ``attack`` and a ``traffic`` struct of rates.
+    """Pivot :func:`window_counts` into an ``attack`` and a ``traffic`` struct of server rates.
 
     A quiet server has the rate 0. With ``complete_only``, only the windows in which every server
     was attacked are kept. The window's end is both ``taken_at`` and, in microseconds, the id.

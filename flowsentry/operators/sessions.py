@@ -106,7 +106,7 @@ def session_changes(
         .agg(
             F.max("ended").alias("ended"),
             F.sum(F.when(F.col("nth") == 0, F.col("attacks"))).alias("attacks"),
-            F.collect_set("kind").alias("kinds"),
+            F.array_distinct(F.collect_set("kind")).alias("kinds"),
             F.bool_or("is_new").alias("changed"),
             F.collect_set(F.when(absorbed, F.col("started"))).alias("absorbed"),
         )

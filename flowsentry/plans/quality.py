@@ -7,7 +7,6 @@ from flowsentry.operators import accuracy, predictions, sessions
 from flowsentry.sources.tables import read_classes, read_servers, read_table
 from flowsentry.storage.results import ResultTables
 from flowsentry.storage.scratch import scratch_folder
-from flowsentry.storage.tables import REVISION
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def accuracy_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ResultTables(spark, scratch_folder(spark, "results"))
     writes = read_table(spark, data_dir, "prediction_log")
     publishing.publish_accuracy(tables, writes, read_classes(spark, data_dir))
-    return tables.pred_accuracy.read().drop(REVISION)
+    return tables.pred_accuracy.read()
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

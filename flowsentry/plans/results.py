@@ -13,7 +13,7 @@ from flowsentry.storage.scratch import scratch_folder
 
 
 def setup_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and load the result tables; count the rows offered, refused, overwritten and stored."""
+    """Create and load the result tables, and count what became of the rows offered to each."""
     return loading.set_up_tables(
         ResultTables(spark, scratch_folder(spark, "results")),
         writes=read_table(spark, data_dir, "prediction_log"),

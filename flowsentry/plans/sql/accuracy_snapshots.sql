@@ -9,7 +9,8 @@ WITH counts AS (
     GROUP BY ALL
 ),
 running AS (
-    SELECT batch_end, flow_label, sum(flows) OVER so_far AS flows, sum(correct) OVER so_far AS correct
+    SELECT
+        batch_end, flow_label, sum(flows) OVER so_far AS flows, sum(correct) OVER so_far AS correct
     FROM (FROM (SELECT DISTINCT batch_end FROM counts), (SELECT DISTINCT flow_label FROM counts))
     LEFT JOIN counts USING (batch_end, flow_label)
     WINDOW so_far AS (PARTITION BY flow_label ORDER BY batch_end)

@@ -20,13 +20,14 @@ def _raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     return text.select(F.col("value").alias("line_text"), *(f"_metadata.{name}" for name in _SPLIT))
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def number_lines(raw: DataFrame, scratch: str | None = None) -> DataFrame:
     """Give raw lines their ``file_id`` and ``line_no``, keeping ``file_path``.
 
     A large file is read in many splits at once. Each task counts through its own split, and only
-    the sizes of the splits are put in order, so the lines themselves need no sort.
+    the sizes of the splits are put in order, so the lines themselves need no sort. The counted
+    lines are written to ``scratch``, which keeps their numbers the same for every later action.
     """
-    lines = materialize(raw.withColumn("count_up", F.monotonically_increasing_id()))
+    lines = materialize(raw.withColumn("count_up", F.monotonically_increasing_id()), scratch)
     folder_id = F.regexp_extract("file_path", r"/file_id=(-?\d+)/", 1).try_cast("long")
     earlier = before(Window.partitionBy("file_id").orderBy(*_SPLIT))
     lines_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
@@ -34,7 +35,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
         lines.groupBy(*_SPLIT)
         .agg(F.count("*").alias("size"), F.min("count_up").alias("first"))
         .withColumn("file_id", F.coalesce(folder_id, F.xxhash64("file_path")))
-        .withColumn("shift", lines_before + 1 - F.col("first"))
+        .withColumn("shift", lines_before + 1 - F.col("first")),
+        scratch,
     )
     return lines.join(splits, _SPLIT).select(
         "file_id", (F.col("count_up") + F.col("shift")).alias("line_no"), "line_text", "file_path"

@@ -42,6 +42,10 @@ class Commits:
         """A fresh folder name, relative to the location so that the location can be moved."""
         return f"data/{uuid4().hex}"
 
+    def folders(self) -> list[str]:
+        """All folders that have been written, whether or not a commit names them."""
+        return [f"data/{name}" for name in self.files.names(self.path("data"))]
+
     def path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 

@@ -1,5 +1,7 @@
 """File operations on any Hadoop-compatible file system that the session can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +23,35 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+    def folder_until_exit(self, parent: str, prefix: str) -> str:
         """Make a new folder in ``parent`` that is removed when the application ends."""
+        made = self._new_folder(parent, prefix)
+        self._system.deleteOnExit(self._path(made))
+        return made
+
+    @contextmanager
+    def folder_for_block(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a new folder in ``parent`` that is removed when the block ends."""
+        made = self._new_folder(parent, prefix)
+        try:
+            yield made
+        finally:
+            self._system.delete(self._path(made), True)
+
+    def _new_folder(self, parent: str, prefix: str) -> str:
         path = f"{parent}/{prefix}-{uuid4().hex}"
         self.make_folder(path)
-        self._system.deleteOnExit(self._path(path))
         return path
 
+    def names(self, folder: str) -> list[str]:
+        """The entries of a folder in order; none if there is no such folder."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The values for which a partitioned write made a ``column=value`` subfolder."""
-        names = [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
         prefix = f"{column}="
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return [name.removeprefix(prefix) for name in self.names(folder) if name.startswith(prefix)]
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken yet."""

@@ -1,19 +1,18 @@
 """The result tables that jobs and streams write and the dashboard reads."""
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.numbers import quotient
-from flowsentry.functions.times import DAY, date_of, event_time
+from flowsentry.functions.times import DAY, date_of, event_date
 from flowsentry.operators.accuracy import PERCENT_COLUMNS, TOTAL_COLUMNS
 from flowsentry.operators.merging import latest_per_key, sum_per_key
 from flowsentry.operators.predictions import PREDICTION_KEY
 from flowsentry.schemas import DOUBLE, FLOAT, LONG, RATE_COLUMNS, STRING, TIME, schema_of
-from flowsentry.storage.tables import REVISION, KeyedTable
-
-newest_revision = partial(latest_per_key, order=[REVISION])
+from flowsentry.storage.tables import KeyedTable
 
 # A verdict from the live stream has its message's time, partition and offset as ``written_at``,
 # ``topic_partition`` and ``write_id``, and carries the class name that its own model gave it.
@@ -29,13 +28,10 @@ PREDICTIONS = schema_of(
     **LIVE_COLUMNS,
 )
 WIDE_RATES = schema_of(
-    snapshot_id=LONG, taken_at=TIME, **dict.fromkeys(RATE_COLUMNS.values(), DOUBLE), revision=LONG
+    snapshot_id=LONG, taken_at=TIME, **dict.fromkeys(RATE_COLUMNS.values(), DOUBLE)
 )
 ACCURACY = schema_of(
-    batch_end=TIME,
-    **dict.fromkeys(PERCENT_COLUMNS, STRING),
-    **dict.fromkeys(TOTAL_COLUMNS, LONG),
-    revision=LONG,
+    batch_end=TIME, **dict.fromkeys(PERCENT_COLUMNS, STRING), **dict.fromkeys(TOTAL_COLUMNS, LONG)
 )
 WINDOW_COUNTS = schema_of(window=LONG, dst_ip=STRING, flows=LONG, attacks=LONG, correct=LONG)
 CLASS_TOTALS = schema_of(flow_label=STRING, flows=LONG, correct=LONG)
@@ -48,10 +44,13 @@ class ResultTables:
         self.spark = spark
         self.location = location
 
+    def __iter__(self) -> Iterator[KeyedTable]:
+        yield from (self.all_predictions, self.count_attack, self.count_traffic, self.pred_accuracy)
+        yield from (self.window_counts, self.class_totals)
+
     def create(self) -> None:
-        """Declare the dashboard's four tables; those that exist are left as they are."""
-        tables = self.all_predictions, self.count_attack, self.count_traffic, self.pred_accuracy
-        for table in tables:
+        """Declare all tables; those that exist are left as they are."""
+        for table in self:
             table.create()
 
     @property
@@ -62,7 +61,7 @@ class ResultTables:
             schema=PREDICTIONS,
             key=PREDICTION_KEY,
             merge=partial(latest_per_key, order=["written_at", "topic_partition", "write_id"]),
-            partition=event_time(F.col("flow_time")).cast("date"),
+            partition=event_date(F.col("flow_time")),
         )
 
     @property
@@ -82,7 +81,6 @@ class ResultTables:
             "pred_accuracy",
             schema=ACCURACY,
             key=["batch_end"],
-            merge=newest_revision,
             partition=F.col("batch_end").cast("date"),
         )
 
@@ -110,7 +108,6 @@ class ResultTables:
             name,
             schema=WIDE_RATES,
             key=["snapshot_id"],
-            merge=newest_revision,
             partition=quotient(F.col("snapshot_id"), DAY * 1_000_000),
         )
 

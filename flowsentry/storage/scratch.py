@@ -1,6 +1,8 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from contextlib import AbstractContextManager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,16 +23,22 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     shared = _shared_folder(spark)
-    return Files(spark, shared).make_temporary_folder(shared, f"flowsentry-{label}")
+    return Files(spark, shared).folder_until_exit(shared, f"flowsentry-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them from there.
+def brief_scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Like :func:`scratch_folder`, for one block only, so that an endless stream piles up none."""
+    shared = _shared_folder(spark)
+    return Files(spark, shared).folder_for_block(shared, f"flowsentry-{label}")
+
+
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute rows once into a table in ``scratch``, or in a new scratch folder, and read that.
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the real size
     of the rows, which it checks before it broadcasts them in a join.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{scratch or scratch_folder(spark, 'step')}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

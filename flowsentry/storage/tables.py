@@ -5,21 +5,22 @@ folders make up each partition; see :mod:`flowsentry.storage.commits`.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from flowsentry.operators.merging import latest_per_key
+from flowsentry.schemas import LONG
 from flowsentry.session import summary_frame
 from flowsentry.storage.commits import Commits
 
 # Reduces rows to one per key. Merging in several steps must give the same as merging at once.
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-# A keyed table that declares this column gets the commit number of each upsert in it.
-REVISION = "revision"
-
+_REVISION = "revision"
 _PART = "part"
 _WHOLE = "all"
 
@@ -92,6 +93,14 @@ class StoredTable:
         kept = self._select(state.layers, state.layers.keys() - set(map(str, emptied)))
         self._commit(state._replace(layers=kept | self._write(rows)))
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the table no longer reads, for a retention job to remove.
+
+        A write in progress is among them, and readers that began earlier may still need some.
+        """
+        live = {layer.folder for stack in self._state().layers.values() for layer in stack}
+        return [self._commits.path(name) for name in self._commits.folders() if name not in live]
+
     def _state(self) -> _State:
         number = self._commits.latest()
         if number == 0:
@@ -145,7 +154,8 @@ class KeyedTable(StoredTable):
     piled up they are folded into one of the next, so both the layers of a partition and the
     rewrites of a row grow with the logarithm of the number of upserts.
 
-    ``partition`` must depend on the key alone. A row for which ``deleted`` holds removes its key.
+    Without a ``merge``, the row of the newest upsert wins. ``partition`` must depend on the key
+    alone. A row for which ``deleted`` holds removes its key.
     """
 
     def __init__(
@@ -154,11 +164,14 @@ class KeyedTable(StoredTable):
         location: str,
         schema: StructType,
         key: Sequence[str],
-        merge: Merge,
+        merge: Merge | None = None,
         partition: Column | None = None,
         deleted: Column | None = None,
         fan_in: int = 8,
     ):
+        if merge is None:
+            schema = StructType([*schema, StructField(_REVISION, LONG)])
+            merge = partial(latest_per_key, order=[_REVISION])
         super().__init__(spark, location, schema, partition)
         self.key = key
         self._merge = merge
@@ -179,7 +192,7 @@ class KeyedTable(StoredTable):
         rows = self._scan(self._select(layers, layers.keys() - stacked.keys())).where(wanted)
         if stacked:
             rows = rows.unionByName(self._merge(self._scan(stacked).where(wanted), self.key))
-        return self._live(rows)
+        return self._live(rows).drop(_REVISION)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Insert new keys and merge the others. A stream's batch is applied at most once."""
@@ -188,7 +201,7 @@ class KeyedTable(StoredTable):
             if state.batches.get(batch.stream, -1) >= batch.number:
                 return
             state.batches[batch.stream] = batch.number
-        rows = rows.withColumn(REVISION, F.lit(state.number + 1)).to(self.schema)
+        rows = rows.withColumn(_REVISION, F.lit(state.number + 1)).to(self.schema)
         for part, stack in self._write(self._merge(rows, self.key)).items():
             state.layers.setdefault(part, []).extend(stack)
         state = self._commit(state)

@@ -18,7 +18,6 @@ from flowsentry.operators.overloads import overload_alerts
 from flowsentry.schemas import BOOLEAN, DOUBLE, FLOAT, LONG, STRING, TIME, Servers, schema_of
 from flowsentry.session import cached
 from flowsentry.storage.files import append_once, read_appended
-from flowsentry.storage.results import newest_revision
 from flowsentry.storage.tables import BatchId, KeyedTable
 from flowsentry.streaming.job import StreamJob
 
@@ -38,7 +37,6 @@ _SESSIONS = schema_of(
     attacks=LONG,
     kinds=ArrayType(FLOAT),
     superseded=BOOLEAN,
-    revision=LONG,
 )
 _TIME_RANGES = 8
 
@@ -111,7 +109,6 @@ class AttackSessions(StreamJob):
             f"{self.output}/sessions",
             _SESSIONS,
             key=[*sessions.HOST_PAIR, "started"],
-            merge=newest_revision,
             partition=date_of(F.col("started")),
             deleted=F.col("superseded"),
         )

@@ -8,6 +8,7 @@ from flowsentry.jobs.ingest import REJECTED_LINES, publish_captures
 from flowsentry.sources.capture_files import number_lines
 from flowsentry.sources.topics import Topic
 from flowsentry.storage.files import read_appended
+from flowsentry.storage.scratch import brief_scratch_folder
 from flowsentry.storage.tables import BatchId
 from flowsentry.streaming.job import StreamJob
 
@@ -22,7 +23,9 @@ class CaptureIngest(StreamJob):
     topic: Topic
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        publish_captures(number_lines(rows), self.topic, f"{self.output}/rejected", batch.name)
+        with brief_scratch_folder(self.spark, "lines") as scratch:
+            lines = number_lines(rows, scratch)
+            publish_captures(lines, self.topic, f"{self.output}/rejected", batch.name)
 
     def rejected(self) -> DataFrame:
         return read_appended(self.spark, f"{self.output}/rejected", REJECTED_LINES)

@@ -34,10 +34,10 @@ _MINUTE_SKETCHES = schema_of(window=LONG, server_ip=STRING, attacks=LONG, attack
 
 
 def record_accuracy(tables: ResultTables, totals: DataFrame, batch: BatchId) -> None:
-    """Add the leading classes of ``totals`` to the accuracy table, stamped with the present time."""
-    row = accuracy.leader_board(totals).select(
-        utc_time(F.current_timestamp()).alias("batch_end"), *accuracy.accuracy_columns()
-    )
+    """Add the leaders of ``totals``, if any, to the accuracy table under the present time."""
+    board = accuracy.leader_board(totals).where(F.size("board") > 0)
+    now = utc_time(F.current_timestamp())
+    row = board.select(now.alias("batch_end"), *accuracy.accuracy_columns())
     tables.pred_accuracy.upsert(row, batch)
 
 
@@ -121,7 +121,7 @@ class RunningAccuracy(StreamJob):
 
 @dataclass(frozen=True)
 class PredictionUpserts(StreamJob):
-    """Upserts writes into the predictions table, where the latest write wins whenever it arrives."""
+    """Upserts into the predictions table, where the latest write wins whenever it arrives."""
 
     @property
     def table(self) -> KeyedTable:

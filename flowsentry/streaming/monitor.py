@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowsentry.functions.times import date_of, event_time
+from flowsentry.functions.times import date_of, event_second
 from flowsentry.functions.verdicts import is_correct
 from flowsentry.jobs.publishing import upsert_wide_rates
 from flowsentry.ml.store import ModelStore
@@ -45,7 +45,7 @@ class ServerMonitor(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         fault = (
             F.when(~F.col("readable"), "unreadable")
-            .when(event_time(F.col("flow_time")).isNull(), "invalid_time")
+            .when(event_second(F.col("flow_time")).isNull(), "invalid_time")
             .when(~has_key(), "missing_address")
         )
         return (
