@@ -37,6 +37,11 @@ def is_hostile(benign_label: str) -> Column:
     return F.nullif(F.col("flow_label"), F.lit("")) != benign_label
 
 
+def is_truly_hostile(classes: Classes) -> Column:
+    """Like :func:`is_hostile`, but null for every label that is not in the class dictionary."""
+    return lookup({name: index != BENIGN for index, name in classes.items()}, F.col("flow_label"))
+
+
 def over_limit(rate: Column, limit: float = RATE_LIMIT) -> Column:
     """True if a rate per second is strictly above the limit; false for null and NaN."""
     return F.coalesce(~F.isnan(rate) & (rate > limit), F.lit(False))

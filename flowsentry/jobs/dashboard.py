@@ -18,8 +18,13 @@ def rate_panel(tables: ResultTables, servers: Servers) -> DataFrame:
     return snapshots.newest_rates(tables.count_attack.read(), tables.count_traffic.read(), servers)
 
 
+def live_accuracy_panel(tables: ResultTables) -> DataFrame:
+    """Accuracy of the leading classes from the monitor's running totals, without reading flows."""
+    return accuracy.accuracy_panel(tables.class_totals.read())
+
+
 def accuracy_panel(tables: ResultTables, classes: Classes) -> DataFrame:
-    """Accuracy of the leading classes. ``classes`` names the verdicts that came without a name."""
+    """The same, recounted from the predictions table. ``classes`` names its unnamed verdicts."""
     verdicts = tables.all_predictions.read().withColumn(
         "predicted_label", F.coalesce("predicted_label", predicted_label(classes))
     )

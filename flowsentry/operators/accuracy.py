@@ -16,7 +16,7 @@ from flowsentry.functions.times import (
     period_start,
     time_of,
 )
-from flowsentry.functions.verdicts import BENIGN, is_attack, is_correct, lookup, predicted_label
+from flowsentry.functions.verdicts import is_attack, is_correct, is_truly_hostile, predicted_label
 from flowsentry.operators.events import timed, to_servers, window_of
 from flowsentry.operators.merging import sum_per_key
 from flowsentry.operators.ordering import running_totals, so_far
@@ -298,12 +298,11 @@ def detection_quality(flows: DataFrame, servers: Servers, classes: Classes) -> D
 
     A flow whose label is in no class, or that has no prediction, is only counted as unjudged.
     """
-    hostility = {name: index != BENIGN for index, name in classes.items()}
     hostile, flagged = F.col("hostile"), is_attack()
     caught, false_alarms = F.col("caught"), F.col("false_alarms")
     return (
         timed(to_servers(flows, servers))
-        .withColumn("hostile", lookup(hostility, F.col("flow_label")))
+        .withColumn("hostile", is_truly_hostile(classes))
         .groupBy(F.col("dst_ip").alias("server_ip"), date_of(F.col("second")).alias("event_date"))
         .agg(
             F.count_if(hostile & flagged).alias("caught"),

@@ -213,6 +213,13 @@ def first_data_lines(laid_out: DataFrame, limit: int) -> DataFrame:
     return numbered.where(F.col("running_no") <= limit)
 
 
+def capped_lines(lines: DataFrame, limit: int) -> DataFrame:
+    """The headers and the first ``limit`` data lines, ready to be ingested."""
+    laid_out = with_layout(lines)
+    data = first_data_lines(laid_out, limit).drop("running_no")
+    return laid_out.where(~F.col("is_data")).select(*data.columns).union(data)
+
+
 def replay_progress(laid_out: DataFrame, selected: DataFrame) -> DataFrame:
     """Per file, how many data lines :func:`first_data_lines` took and where to resume."""
     last = selected.select("file_id", "line_no", "running_no").orderBy(F.desc("running_no")).first()

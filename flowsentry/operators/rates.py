@@ -24,9 +24,10 @@ from flowsentry.functions.times import (
 from flowsentry.functions.verdicts import RATE_LIMIT, is_attack, over_limit
 from flowsentry.operators.events import timed, to_servers, window_of
 from flowsentry.operators.merging import sum_per_key
-from flowsentry.operators.ordering import with_lookback
+from flowsentry.operators.ordering import running_totals, with_lookback
 from flowsentry.schemas import LONG, RATE_COLUMNS, STRING, Servers, schema_of
 from flowsentry.session import summary_frame
+from flowsentry.storage.scratch import materialize
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 LOAD_PERCENTILES = {
@@ -155,6 +156,39 @@ def window_completeness(
     )
 
 
+def server_silences(flows: DataFrame, servers: Servers, min_minutes: int = 30) -> DataFrame:
+    """Stretches in which a server got no flow for ``min_minutes`` in which other servers did.
+
+    Minutes without any flows neither count nor end a stretch: then the capture was down, not one
+    server. A server that never answers is silent from the first minute to the last.
+    """
+    minutes = materialize(
+        timed(to_servers(flows, servers))
+        .groupBy(window_of(MINUTE))
+        .agg(F.count("*").alias("n"), F.bit_or(server_bit(F.col("dst_ip"), servers)).alias("seen"))
+    )
+    answered = F.col("seen").bitwiseAND(server_bit(F.col("server_ip"), servers)) != 0
+    stretches = running_totals(
+        minutes.withColumn("server_ip", F.explode(F.lit(list(servers)))),
+        keys=["server_ip"],
+        block=period_start(F.col("window"), DAY),
+        order=["window"],
+        totals={"stretch": answered.cast("int")},
+    )
+    return (
+        stretches.where(~answered)
+        .groupBy("server_ip", "stretch")
+        .agg(
+            time_of(F.min("window")).alias("silent_from"),
+            time_of(F.max("window") + MINUTE).alias("silent_until"),
+            F.count("*").alias("silent_minutes"),
+            F.sum("n").alias("flows_elsewhere"),
+        )
+        .where(F.col("silent_minutes") >= min_minutes)
+        .drop("stretch")
+    )
+
+
 def rate_rollups(flows: DataFrame, servers: Servers) -> DataFrame:
     """Rates per minute, hour and day, per server and for 'all', with each period's peak window."""
 

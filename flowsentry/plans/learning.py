@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.verdicts import BENIGN, is_hostile
 from flowsentry.jobs import training
-from flowsentry.ml import studies
+from flowsentry.ml import reliability, studies
 from flowsentry.ml.clustering import fit_clusters
 from flowsentry.ml.examples import prepare_examples
 from flowsentry.ml.explain import explain_alerts
@@ -127,6 +127,17 @@ def binary_attack_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caught attacks and false alarms in live traffic at each threshold of attack probability."""
+    return reliability.threshold_curve(binary_attack_scores(spark, data_dir))
+
+
+def verdict_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the classifier is right on live traffic as often as its confidence says."""
+    model = training.train_model(_cells(spark, data_dir))
+    return reliability.calibration(model.score(_live_flows(spark, data_dir)))
+
+
 def flow_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training flows grouped by their features alone."""
     flows = _training_flows(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.jobs import publishing
-from flowsentry.operators import attackers, graphs, predictions, sketches
+from flowsentry.operators import attackers, behaviour, graphs, predictions, sketches
 from flowsentry.sources.tables import read_classes, read_servers, read_table
 from flowsentry.storage.scratch import scratch_folder
 
@@ -42,6 +42,21 @@ def attacking_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
     return attackers.attacking_subnets(_flows(spark, data_dir))
 
 
+def attacker_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's attackers are new, continuing or back after a pause."""
+    return behaviour.attacker_turnover(_flows(spark, data_dir))
+
+
+def beaconing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that call a host at a steady beat, as bots do."""
+    return behaviour.beaconing_pairs(_flows(spark, data_dir))
+
+
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hostile flows that automatic blocking would have stopped, and the benign ones lost."""
+    return behaviour.blocklist_backtest(_flows(spark, data_dir), read_classes(spark, data_dir))
+
+
 def approx_heavy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few sources behind a noticeable share of all attacks."""
     return attackers.heavy_sources(_flows(spark, data_dir))

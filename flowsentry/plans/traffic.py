@@ -36,6 +36,12 @@ def window_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.window_completeness(flows, read_servers(spark, data_dir))
 
 
+def server_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of half an hour or more in which a server got no traffic while others did."""
+    flows = read_table(spark, data_dir, "prediction_log")
+    return rates.server_silences(flows, read_servers(spark, data_dir))
+
+
 def publish_rate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dashboard's two wide rate tables from the scored flows, and return both."""
     tables = ResultTables(spark, scratch_folder(spark, "results"))

@@ -15,13 +15,20 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
 
+_DEFAULT_SETTINGS = {
+    "spark.app.name": "flowsentry",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every expression slows down the plans built for each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Sizing and the checkpoint folder are left to the cluster."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("flowsentry").config(map=defaults | dict(settings or {}))
+    builder = SparkSession.builder.config(map=_DEFAULT_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

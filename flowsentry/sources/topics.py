@@ -59,16 +59,18 @@ class KafkaTopic:
 
     @property
     def read_options(self) -> dict[str, str]:
+        """``minPartitions`` lets several tasks share a heavily loaded topic partition."""
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
 
     @property
     def stream_options(self) -> dict[str, str]:
         """Spark caps a batch as a whole, so the cap per partition is multiplied out."""
-        per_batch = self.rate_cap * self.batch_seconds * self.partitions
+        per_batch = self.rate_cap * max(self.batch_seconds, 1) * self.partitions
         return self.read_options | {"maxOffsetsPerTrigger": str(per_batch)}
 
     def publish(self, messages: DataFrame, delivery: str) -> None:

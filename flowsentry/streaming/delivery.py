@@ -1,6 +1,5 @@
 """Streams that tidy up how messages arrive: too many at once, or more than once."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -42,11 +41,11 @@ class BacklogCatchUp(StreamJob):
     """Works off a stored topic in offset order, at most ``rate_cap`` messages a second a partition.
 
     Spark's file source has no cap on rows, so the backlog is cut into deliveries that each hold
-    five seconds' worth. Every batch goes to ``consume`` and then has its offsets recorded.
+    five seconds' worth. A batch goes to ``forward_to``, if given, and has its offsets recorded.
     """
 
     rate_cap: int = RATE_CAP
-    consume: Callable[[DataFrame, BatchId], None] | None = None
+    forward_to: Topic | None = None
 
     def catch_up(self, messages: DataFrame, max_batches: int | None = None) -> None:
         """Finish a batch that a stop interrupted, then go on from the recorded offsets."""
@@ -74,8 +73,8 @@ class BacklogCatchUp(StreamJob):
         replay.play(self.start)
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        if self.consume is not None:
-            self.consume(rows, batch)
+        if self.forward_to is not None:
+            self.forward_to.publish(rows, batch.name)
         ranges = (
             parse_messages(rows, titles=())
             .groupBy(F.lit(batch.number).cast("long").alias("batch_id"), "topic_partition")
