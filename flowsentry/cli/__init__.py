@@ -4,22 +4,14 @@ import argparse
 from collections.abc import Sequence
 
 from flowsentry.cli import batch, streams
+from flowsentry.cli.options import pairs
 from flowsentry.session import build_session
 
 
-def _setting(text: str) -> tuple[str, str]:
-    name, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
-    return name, value
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("flowsentry", description="Network-attack monitoring.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    parser.add_argument(
-        "--conf", action="append", default=[], type=_setting, help="Spark setting as NAME=VALUE"
-    )
+    parser.add_argument("--conf", **pairs("Spark setting"))
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*batch.COMMANDS, *streams.COMMANDS):
         command.add_to(commands)

@@ -107,6 +107,13 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
         panels.live_accuracy_panel(tables).show(truncate=False)
 
 
+@COMMANDS.add("table", "--tables", "--format", "--option")
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Append a result table's current rows to files or, through its connector, to a database."""
+    rows = ResultTables(spark, options.tables)[options.table].read()
+    rows.write.format(options.format).options(**dict(options.option)).mode("append").save()
+
+
 @COMMANDS.add("--tables")
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Compact the result tables while nothing writes them; print the folders no longer read."""

@@ -1,6 +1,6 @@
 """Subcommands, and the options that they pick from."""
 
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from flowsentry.ml.forest import ForestSettings
 from flowsentry.plans.catalog import QUERIES
 from flowsentry.sources.topics import RATE_CAP
+from flowsentry.storage.results import TABLE_NAMES
 from flowsentry.streaming.job import BATCH_SECONDS
 
 Run = Callable[[SparkSession, Namespace], None]
@@ -27,6 +28,18 @@ def _switch(meaning: str) -> dict:
     return {"action": "store_true", "help": meaning}
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
+def pairs(meaning: str) -> dict:
+    """An option that takes NAME=VALUE and may be repeated."""
+    return {"action": "append", "default": [], "type": _pair, "help": f"{meaning} as NAME=VALUE"}
+
+
 _OPTIONS = {
     "--data": _needed("folder of Parquet input tables, such as servers.parquet"),
     "--captures": _needed("folder of CSV capture files"),
@@ -52,6 +65,9 @@ _OPTIONS = {
     "--limit": {"type": int, "help": "stop after this many data lines"},
     "--day": {"type": date.fromisoformat, "help": "score and replace only this day, YYYY-MM-DD"},
     "--write": {"help": "write all rows to this new Parquet folder instead of printing some"},
+    "--format": {"default": "parquet", "help": "any Spark data source (default: parquet)"},
+    "--option": pairs("option of that data source, such as its path,"),
+    "table": {"choices": TABLE_NAMES, "help": "result table"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the command 'queries'"},
 }
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Text of these characters alone casts to a number exactly if it is an ASCII decimal number. A cast
 # of any text would also accept "7d", "0x1p3", "NaN" and "inf".
-_DECIMAL_CHARACTERS = r"\A[0123456789.eE+\- \t\n\x0b\f\r]*\z"
+_DECIMAL_CHARACTERS = r"\A[0123456789.eE+\- \t\n\x0b\f\r]+\z"
 _NON_FINITE_WORD = r"(?i)\A\s*[+-]?(?:nan|inf|infinity)\s*\z"
 _BLANK = r"\A\s*\z"
 

@@ -12,30 +12,32 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
-FLOW_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
+_FLOW_TIME_SHAPE = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _SECONDS_FROM_YEAR_ONE_TO_1970 = 62_135_596_800
 
 
-def event_second(flow_time: Column) -> Column:
-    """The second since 1970 of text written exactly as ``dd/MM/yyyy HH:mm:ss``, else null.
+def event_time(flow_time: Column) -> Column:
+    """The time in text written exactly as ``dd/MM/yyyy HH:mm:ss``; null if there is no such time.
 
-    The parser alone would also take signed years and the year 0, and read the session's zone in.
+    Putting the year first and casting is about twice as fast as parsing by a pattern.
     """
-    instant = F.try_to_timestamp(F.concat(flow_time, F.lit("Z")), F.lit(f"{FLOW_TIME_FORMAT}X"))
-    is_exact = (F.octet_length(flow_time) == len(FLOW_TIME_FORMAT)) & ~flow_time.contains("/0000")
-    return F.when(is_exact, F.unix_seconds(instant))
+    day, month, year, clock = (
+        F.substring(flow_time, start, size) for start, size in ((1, 2), (4, 2), (7, 4), (11, 9))
+    )
+    year_first = F.concat(year, F.lit("-"), month, F.lit("-"), day, clock)
+    return F.when(flow_time.rlike(_FLOW_TIME_SHAPE), year_first).try_cast("timestamp_ntz")
 
 
-def event_time(flow_time: Column) -> Column:
-    """Like :func:`event_second`, as a time."""
-    return time_of(event_second(flow_time))
+def event_second(flow_time: Column) -> Column:
+    """Like :func:`event_time`, as a second since 1970."""
+    return F.unix_timestamp(event_time(flow_time))
 
 
 def event_date(flow_time: Column) -> Column:
-    """Like :func:`event_second`, as a date."""
+    """Like :func:`event_time`, as a date."""
     return date_of(event_second(flow_time))
 
 

@@ -40,7 +40,7 @@ def set_up_tables(
     """
 
     def load(name: str, rows: DataFrame | None) -> tuple:
-        table: KeyedTable = getattr(tables, name)
+        table = tables[name]
         offered = refused = 0
         if rows is not None:
             lacks_key = " OR ".join(f"{column} IS NULL" for column in table.key)

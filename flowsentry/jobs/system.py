@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from flowsentry.jobs.dashboard import server_summary
 from flowsentry.jobs.ingest import publish_captures
 from flowsentry.jobs.training import train_model
+from flowsentry.ml.forest import ForestSettings
 from flowsentry.ml.store import ModelStore
 from flowsentry.schemas import Servers
 from flowsentry.sources.topics import FolderTopic
@@ -17,6 +18,7 @@ def run_system(
     servers: Servers,
     home: str,
     delivery: str = "captures",
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Create the tables, train, publish the captures, score them as a stream and report per server.
 
@@ -31,7 +33,7 @@ def run_system(
 
     monitor.tables.create()
     if not models.serving_version():
-        models.save(train_model(training_cells))
+        models.save(train_model(training_cells, settings))
     publish_captures(lines, topic, f"{home}/rejected_lines", delivery)
     monitor.start(topic.stream(), batch_seconds=None).awaitTermination()
     return server_summary(monitor.tables, topic.read(), servers)

@@ -13,35 +13,40 @@ from flowsentry.storage.scratch import materialize
 
 CLUSTERS = 13
 
-# Features span ten orders of magnitude, so distances are taken between their signed logarithms.
-_LOGARITHMS = [f"signum({name}) * log1p(abs({name}))" for name in FEATURES]
+
+def _logarithm(value: Column) -> Column:
+    """Features span ten orders of magnitude, so distances are taken between signed logarithms."""
+    return F.signum(value) * F.log1p(F.abs(value))
 
 
 @dataclass(frozen=True)
 class _Scale:
-    """The mean and population deviation of each feature's logarithm."""
+    """What brings each feature's logarithm to mean 0 and deviation 1, or to 0 if it is constant."""
 
-    moments: list[tuple[float, float]]
+    means: list[float]
+    factors: list[float]
 
     @classmethod
     def of(cls, flows: DataFrame) -> "_Scale":
-        moments = (
-            flows.select(F.posexplode(F.array(*map(F.expr, _LOGARITHMS))).alias("nth", "value"))
+        logarithm = _logarithm(F.col("value"))
+        factor = F.when(F.min("value") < F.max("value"), 1 / F.stddev_pop(logarithm)).otherwise(0.0)
+        figures = (
+            flows.select(F.posexplode(F.array(*FEATURES)).alias("nth", "value"))
             .groupBy("nth")
-            .agg(F.avg("value"), F.stddev_pop("value"), F.min("value") < F.max("value"))
+            .agg(F.avg(logarithm), factor)
             .collect()
         )
-        if not moments:
+        if not figures:
             raise ValueError("there are no flows to cluster")
-        return cls([(mean, spread * varies) for _, mean, spread, varies in sorted(moments)])
+        _, means, factors = zip(*sorted(figures))
+        return cls(list(means), list(factors))
 
     def point(self) -> Column:
-        """The flow's standardized coordinates; 0 for a constant feature."""
-        coordinates = (
-            (F.expr(logarithm) - mean) / spread if spread else F.lit(0.0)
-            for logarithm, (mean, spread) in zip(_LOGARITHMS, self.moments)
+        """The flow's standardized coordinates."""
+        means, factors = F.lit(self.means), F.lit(self.factors)
+        return F.transform(
+            F.array(*FEATURES), lambda value, nth: (_logarithm(value) - means[nth]) * factors[nth]
         )
-        return F.array(*coordinates)
 
 
 @dataclass(frozen=True)
@@ -52,12 +57,11 @@ class FlowClusters:
     def assign(self, flows: DataFrame) -> DataFrame:
         """Add ``cluster_id``, the nearest centre, and the ``squared_distance`` to it."""
         points = flows.withColumn("point", self.scale.point())
-        centres = F.array(*map(F.lit, self.model.clusterCenters()))
-        squares = " + ".join(f"pow(point[{n}] - centre[{n}], 2)" for n in range(len(FEATURES)))
-        return (
-            self.model.transform(points.withColumn("features", array_to_vector("point")))
-            .withColumn("centre", centres[F.col("cluster_id")])
-            .select(*flows.columns, "cluster_id", F.expr(squares).alias("squared_distance"))
+        centre = F.array(*map(F.lit, self.model.clusterCenters()))[F.col("cluster_id")]
+        offsets = F.zip_with("point", centre, lambda own, central: own - central)
+        distance = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
+        return self.model.transform(points.withColumn("features", array_to_vector("point"))).select(
+            *flows.columns, "cluster_id", distance.alias("squared_distance")
         )
 
 

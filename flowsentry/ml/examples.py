@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.verdicts import lookup
@@ -22,6 +22,10 @@ class Examples:
     rows: DataFrame
     class_sizes: dict[str, int]
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.rows.sparkSession
+
     @property
     def class_names(self) -> tuple[str, ...]:
         return tuple(self.class_sizes)

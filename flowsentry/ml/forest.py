@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +15,7 @@ from flowsentry.functions.verdicts import is_correct
 from flowsentry.ml.examples import Examples
 from flowsentry.operators.labels import SEED
 from flowsentry.schemas import FEATURES
+from flowsentry.session import cached
 
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 500_000
@@ -101,27 +102,23 @@ def fit_forest(
     """
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(examples.class_names))}}
     rows = (
-        examples.rows.select(
-            "flow_id",
-            *settings.features,
-            F.col("label_index").cast("double").alias("target", metadata=classes),
-            (F.lit(1.0) if weight is None else weight).alias("weight"),
-        )
-        .repartition(forest_tasks(examples.rows.sparkSession, examples.total), "flow_id")
+        examples.rows.repartition(forest_tasks(examples.spark, examples.total), "flow_id")
         .sortWithinPartitions("flow_id")
+        .withColumn("target", F.col("label_index").cast("double"))
+        .withColumn("weight", F.lit(1.0) if weight is None else weight)
+    )
+    gather = VectorAssembler(inputCols=list(settings.features), outputCol="features")
+    learner = RandomForestClassifier(
+        labelCol="target",
+        weightCol="weight",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        seed=settings.seed,
+        maxMemoryInMB=_TASK_STATISTICS_MB,
+    )
+    with cached(gather.transform(rows).select("features", "target", "weight")) as vectors:
+        forest = learner.fit(vectors.withMetadata("target", classes))
+    name = IndexToString(
+        inputCol="prediction", outputCol="predicted_label", labels=list(examples.class_names)
     )
-    stages = [
-        VectorAssembler(inputCols=list(settings.features), outputCol="features"),
-        RandomForestClassifier(
-            labelCol="target",
-            weightCol="weight",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            seed=settings.seed,
-            maxMemoryInMB=_TASK_STATISTICS_MB,
-        ),
-        IndexToString(
-            inputCol="prediction", outputCol="predicted_label", labels=list(examples.class_names)
-        ),
-    ]
-    return AttackModel(Pipeline(stages=stages).fit(rows))
+    return AttackModel(PipelineModel([gather, forest, name]))

@@ -9,18 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions.numbers import cell_kind, finite_number
+from flowsentry.functions.numbers import cell_kind
 from flowsentry.operators.events import with_computed
+from flowsentry.operators.features import clean_features
 from flowsentry.operators.ordering import running_totals
-from flowsentry.schemas import (
-    FEATURE_TITLES,
-    FEATURES,
-    INT,
-    RECORD_COLUMNS,
-    STRING,
-    TEXT_COLUMNS,
-    schema_of,
-)
+from flowsentry.schemas import FEATURE_TITLES, FEATURES, INT, RECORD_COLUMNS, STRING, schema_of
 from flowsentry.session import summary_frame
 
 # A file's layout takes about 160 bytes, so a broadcast stays near 30 MB.
@@ -141,12 +134,7 @@ def _accepted_cells(checked: DataFrame) -> DataFrame:
 
 def accepted_flows(checked: DataFrame, number_type: str = "double") -> DataFrame:
     """The other lines of :func:`check_lines` as flow records; unusable features become 0."""
-    features = (finite_number(F.col(name), number_type).alias(name) for name in FEATURES)
-    return (
-        _accepted_cells(checked)
-        .select("file_id", "line_no", *features, *TEXT_COLUMNS.values())
-        .fillna(0, FEATURES)
-    )
+    return clean_features(_accepted_cells(checked), number_type)
 
 
 def cleaning_report(checked: DataFrame) -> DataFrame:

@@ -21,14 +21,20 @@ _SKETCH_SIZE = 2_048
 _SKETCH_LANES = 64
 
 
-def type_features(cells: DataFrame) -> DataFrame:
-    """Turn the feature columns from text into 32-bit floats; unusable cells become null."""
-    return cells.withColumns({name: finite_number(F.col(name)) for name in FEATURES})
+def type_features(cells: DataFrame, number_type: str = "float") -> DataFrame:
+    """Turn the feature columns from text into numbers; unusable cells become null.
+
+    The cells go through one shared expression. A copy of it for each feature would generate a
+    method too long for the JVM to compile.
+    """
+    numbers = F.transform(F.array(*FEATURES), lambda cell: finite_number(cell, number_type))
+    typed = {name: F.expr(f"_numbers[{nth}]") for nth, name in enumerate(FEATURES)}
+    return cells.withColumn("_numbers", numbers).withColumns(typed).drop("_numbers")
 
 
-def clean_features(cells: DataFrame) -> DataFrame:
+def clean_features(cells: DataFrame, number_type: str = "float") -> DataFrame:
     """Like :func:`type_features`, with 0 for unusable cells, as the models take them."""
-    return type_features(cells).fillna(0, FEATURES)
+    return type_features(cells, number_type).fillna(0, FEATURES)
 
 
 def with_bad_cells(typed: DataFrame) -> DataFrame:

@@ -92,13 +92,19 @@ def key_collision_loss(writes: DataFrame) -> DataFrame:
 
 
 def scoring_lag(writes: DataFrame, late_seconds: int = 10) -> DataFrame:
-    """Per hour of writing, how long after their own time flows were written, in seconds."""
+    """Per hour of writing, how long after their own time flows were written, in seconds.
+
+    The writes of a batch share their time, so a lag is computed once per batch and flow second.
+    """
     lag = F.col("lag")
     lags = materialize(
-        writes.groupBy(
+        writes.groupBy("written_at", "flow_time")
+        .count()
+        .select(
             period_start(epoch_second(F.col("written_at")), HOUR).alias("hour"),
             micros_between(event_time(F.col("flow_time")), F.col("written_at")).alias("lag"),
-        ).count()
+            "count",
+        )
     )
 
     def writes_where(condition: Column) -> Column:

@@ -7,12 +7,16 @@ input tables as views, and may use the common table expressions in ``_common.sql
 from importlib.resources import files
 
 
+def with_common_tables(statement: str) -> str:
+    """Make a statement that uses the common table expressions complete."""
+    common = files(__name__).joinpath("_common.sql").read_text(encoding="utf-8")
+    return f"{common}SELECT * FROM (\n{statement})"
+
+
 def statements() -> dict[str, str]:
     """The complete statement for each query that has one."""
-    texts = {
-        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
-        for path in files(__name__).iterdir()
-        if path.name.endswith(".sql")
+    return {
+        path.name.removesuffix(".sql"): with_common_tables(path.read_text(encoding="utf-8"))
+        for path in sorted(files(__name__).iterdir(), key=str)
+        if path.name.endswith(".sql") and not path.name.startswith("_")
     }
-    common = texts.pop("_common")
-    return {name: f"{common}SELECT * FROM (\n{texts[name]})" for name in sorted(texts)}

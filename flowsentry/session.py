@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _DEFAULT_SETTINGS = {
     "spark.app.name": "flowsentry",
     "spark.sql.session.timeZone": "UTC",
@@ -47,9 +48,14 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows within the block. Lineage is kept, so a lost executor only costs a recompute."""
+    """Cache rows within the block. Lineage is kept, so a lost executor only costs a recompute.
+
+    Spark may combine small shuffle partitions first, or a few rows would be written as many files.
+    """
+    with session_setting(rows.sparkSession, _COALESCE_CACHES, "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsentry.session import session_setting
 from flowsentry.sources.capture_files import watch_capture_files, write_capture_files
 from flowsentry.storage.files import Files, watch_appended
 from flowsentry.storage.scratch import scratch_folder
@@ -22,6 +23,9 @@ StartJob = Callable[..., StreamingQuery]
 
 _DELIVERY = "delivery"
 
+# Left alone, Spark starts a task for every subfolder each time it looks for new files.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Replay:
     """Staged deliveries, and the stream that they arrive on."""
@@ -38,15 +42,17 @@ class Replay:
 
         With ``up_to``, the deliveries with a greater number keep waiting.
         """
-        query = start(self._stream, batch_seconds=0)
-        try:
-            while self._waiting and (up_to is None or self._waiting[0] <= up_to):
-                name = f"{_DELIVERY}={self._waiting.popleft()}"
-                self._files.move(f"{self._staged}/{name}", f"{self._watched}/{name}")
+        spark = self._stream.sparkSession
+        with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+            query = start(self._stream, batch_seconds=0)
+            try:
+                while self._waiting and (up_to is None or self._waiting[0] <= up_to):
+                    name = f"{_DELIVERY}={self._waiting.popleft()}"
+                    self._files.move(f"{self._staged}/{name}", f"{self._watched}/{name}")
+                    query.processAllAvailable()
                 query.processAllAvailable()
-            query.processAllAvailable()
-        finally:
-            query.stop()
+            finally:
+                query.stop()
 
     def play_with_restart(self, start: StartJob) -> None:
         """Play everything, stopping the job after the first delivery and resuming it."""

@@ -36,6 +36,15 @@ ACCURACY = schema_of(
 WINDOW_COUNTS = schema_of(window=LONG, dst_ip=STRING, flows=LONG, attacks=LONG, correct=LONG)
 CLASS_TOTALS = schema_of(flow_label=STRING, flows=LONG, correct=LONG)
 
+TABLE_NAMES = (
+    "all_predictions",
+    "count_attack",
+    "count_traffic",
+    "pred_accuracy",
+    "window_counts",
+    "class_totals",
+)
+
 
 class ResultTables:
     """The tables under one location, each with its schema, its key and its rule for equal keys."""
@@ -44,9 +53,13 @@ class ResultTables:
         self.spark = spark
         self.location = location
 
+    def __getitem__(self, name: str) -> KeyedTable:
+        if name not in TABLE_NAMES:
+            raise KeyError(name)
+        return getattr(self, name)
+
     def __iter__(self) -> Iterator[KeyedTable]:
-        yield from (self.all_predictions, self.count_attack, self.count_traffic, self.pred_accuracy)
-        yield from (self.window_counts, self.class_totals)
+        return (self[name] for name in TABLE_NAMES)
 
     def create(self) -> None:
         """Declare all tables; those that exist are left as they are."""

@@ -12,7 +12,7 @@ from flowsentry.operators.merging import latest_per_key
 from flowsentry.operators.messages import parse_messages
 from flowsentry.operators.ordering import running_totals
 from flowsentry.schemas import BINARY, FLOW_MESSAGES, LONG, TIME, schema_of
-from flowsentry.session import cached, session_setting
+from flowsentry.session import session_setting
 from flowsentry.sources.replay import replay_rows
 from flowsentry.sources.topics import RATE_CAP, FolderTopic, Topic
 from flowsentry.storage.files import append_once, read_appended
@@ -131,17 +131,16 @@ class ResendFilter(StreamJob):
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         """A payload is new if all of its copies so far came in this batch."""
-        with cached(rows):
-            totals = rows.where(F.col("copies").isNotNull()).select(*_COPIES.names)
-            arrivals = rows.where(F.col("copies").isNull()).select("digest", *FLOW_MESSAGES.names)
-            self._copies.upsert(totals, batch)
-            firsts = (
-                arrivals.groupBy("digest")
-                .agg(F.count("*").alias("copies"), F.min("message_id").alias("message_id"))
-                .join(totals, ["digest", "copies"], "left_semi")
-            )
-            fresh = arrivals.join(firsts, ["message_id", "digest"], "left_semi")
-            self.forward_to.publish(fresh, batch.name)
+        totals = rows.where(F.col("copies").isNotNull()).select(*_COPIES.names)
+        arrivals = rows.where(F.col("copies").isNull()).select("digest", *FLOW_MESSAGES.names)
+        self._copies.upsert(totals, batch)
+        firsts = (
+            arrivals.groupBy("digest")
+            .agg(F.count("*").alias("copies"), F.min("message_id").alias("message_id"))
+            .join(totals, ["digest", "copies"], "left_semi")
+        )
+        fresh = arrivals.join(firsts, ["message_id", "digest"], "left_semi")
+        self.forward_to.publish(fresh, batch.name)
 
     def copies(self) -> DataFrame:
         return self._copies.read().drop("digest")

@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsentry.session import cached
 from flowsentry.storage.tables import BatchId
 
 BATCH_SECONDS = 5
@@ -51,7 +52,15 @@ class StreamJob(ABC):
         )
 
     def _handle(self, rows: DataFrame, number: int) -> None:
-        """Pass over an empty batch, unless it has to be read in full for its state to be saved."""
-        if self.state_mode or not rows.isEmpty():
-            stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.store(rows, BatchId(stream, number))
+        """Store a batch unless it is empty.
+
+        Spark saves a stream's state while the batch is being read. A stateful batch is therefore
+        read in full first, even if it turns out that all of its writes have been applied before.
+        """
+        batch = BatchId(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        if self.state_mode:
+            with cached(rows):
+                if rows.count():
+                    self.store(rows, batch)
+        elif not rows.isEmpty():
+            self.store(rows, batch)

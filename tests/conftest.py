@@ -31,6 +31,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Each of the two sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def models(spark, tmp_path_factory) -> ModelStore:
     """A store with a small forest that tells the three separable classes apart."""

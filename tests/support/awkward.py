@@ -105,7 +105,7 @@ def _snapshots(random: Random, first_id: int, delays: list[float]) -> list[dict]
     for snapshot_id in random.sample(range(first_id, first_id + 300), 300):
         second += random.choice([0, 5, 5, 5, 5, 5, 5, 25, 30, 1_800])
         rates = {column: rate() for column in RATE_COLUMNS.values()}
-        special = {"rate_j": random.paretovariate(1), "rate_k": 400.0, "rate_l": 7.0, "rate_m": None}
+        special = dict(rate_j=random.paretovariate(1), rate_k=400.0, rate_l=7.0, rate_m=None)
         rows.append(snapshot(snapshot_id, second + random.choice(delays), **rates | special))
     return rows
 

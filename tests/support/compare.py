@@ -33,14 +33,14 @@ def dicts_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def _near(cell: object) -> object:
+    return pytest.approx(cell, rel=1e-6, abs=1e-9, nan_ok=True) if isinstance(cell, float) else cell
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
-        near = tuple(
-            pytest.approx(cell, rel=1e-6, abs=1e-9, nan_ok=True) if isinstance(cell, float) else cell
-            for cell in wanted
-        )
-        assert got == near, f"got {got}, expected {wanted}"
+        assert got == tuple(map(_near, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
