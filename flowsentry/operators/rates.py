@@ -191,25 +191,20 @@ def server_silences(flows: DataFrame, servers: Servers, min_minutes: int = 30) -
 
 def rate_rollups(flows: DataFrame, servers: Servers) -> DataFrame:
     """Rates per minute, hour and day, per server and for 'all', with each period's peak window."""
-
-    def rolled_up(counts: DataFrame, *keys: Column | str) -> DataFrame:
-        return counts.groupBy(*keys, "scope").agg(
-            F.sum("flows").alias("flows"),
-            F.sum("attacks").alias("attacks"),
-            F.max("peak").alias("peak"),
-        )
-
     scoped = window_counts(to_servers(flows, servers)).select(
         "window", F.explode(F.array("dst_ip", F.lit("all"))).alias("scope"), "flows", "attacks"
     )
-    windows = sum_per_key(scoped, ["window", "scope"]).withColumn("peak", F.col("flows"))
-    minutes = rolled_up(windows, period_start(F.col("window"), MINUTE).alias("minute"))
     grains = F.map_from_arrays(F.lit(list(GRAINS)), F.lit(list(GRAINS.values())))
-    periods = rolled_up(
-        minutes.select("*", F.explode(grains).alias("grain", "seconds")),
-        "grain",
-        "seconds",
-        period_start(F.col("minute"), F.col("seconds")).alias("start"),
+    periods = (
+        sum_per_key(scoped, ["window", "scope"])
+        .select("*", F.explode(grains).alias("grain", "seconds"))
+        .withColumn("start", period_start(F.col("window"), F.col("seconds")))
+        .groupBy("grain", "seconds", "start", "scope")
+        .agg(
+            F.sum("flows").alias("flows"),
+            F.sum("attacks").alias("attacks"),
+            F.max("flows").alias("peak"),
+        )
     )
     return periods.select(
         "grain",

@@ -86,7 +86,7 @@ def test_a_candidate_serves_only_if_it_is_strictly_better(spark, folder):
     assert "Beacon" in store.load().class_names
 
 
-def test_an_alert_is_explained_by_the_one_feature_that_matters(spark):
+def test_an_alert_is_explained_by_the_one_feature_that_matters(spark, folder):
     others = dict.fromkeys(set(FEATURES) - {"active_min"}, "1")
     flows = clean_features(cells(spark, [row | others for row in separable_training_rows()]))
     model = fit_forest(prepare_examples(flows), ForestSettings(trees=1))
@@ -94,7 +94,11 @@ def test_an_alert_is_explained_by_the_one_feature_that_matters(spark):
     reasons = explain_alerts(live, model, reasons=2)
     columns = "reason_rank", "message_id", "feature", "feature_value", "contribution"
     first, second = rows_of(reasons, *columns)
-    assert first == (1, 1, "active_min", 100_000.0, pytest.approx(1 - 40 / 300))
+
+    model.forest.save(f"{folder}/forest")
+    nodes = spark.read.parquet(f"{folder}/forest/data").select("nodeData.*")
+    drawn = nodes.where("id = 0").first().impurityStats
+    assert first == (1, 1, "active_min", 100_000.0, pytest.approx(1 - drawn[2] / sum(drawn)))
     assert second[-1] == 0
 
 
