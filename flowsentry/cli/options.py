@@ -57,6 +57,7 @@ _OPTIONS = {
     "--batch-seconds": _number(BATCH_SECONDS, "seconds between batches"),
     "--rate-cap": _number(RATE_CAP, "messages per second and topic partition"),
     "--topic-partitions": _number(1, "partitions of a Kafka topic, for its rate cap"),
+    "--batch-bytes": _number(2**34, "most bytes of files that a batch takes from a folder"),
     "--show": _number(20, "rows to print"),
     "--once": _switch("work off what has arrived, then end"),
     "--multiline": _switch("allow line breaks in quoted CSV cells"),

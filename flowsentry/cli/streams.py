@@ -9,7 +9,7 @@ from flowsentry.ml.store import ModelStore
 from flowsentry.schemas import PREDICTION_LOG, RATE_SNAPSHOTS
 from flowsentry.sources.capture_files import watch_capture_files
 from flowsentry.sources.tables import read_classes, read_servers
-from flowsentry.sources.topics import open_topic
+from flowsentry.sources.topics import BatchLimit, open_topic
 from flowsentry.storage.files import watch_appended
 from flowsentry.streaming import alerts, delivery, metrics, scoring
 from flowsentry.streaming.ingest import CaptureIngest
@@ -19,8 +19,8 @@ from flowsentry.streaming.monitor import ServerMonitor
 COMMANDS = Commands()
 
 _PACE = "--batch-seconds", "--once"
-_FROM_TOPIC = "--topic", "--topic-partitions", "--rate-cap", *_PACE
-_FROM_FOLDER = "--source", *_PACE
+_FROM_TOPIC = "--topic", "--topic-partitions", "--rate-cap", "--batch-bytes", *_PACE
+_FROM_FOLDER = "--source", "--batch-bytes", *_PACE
 
 
 def _run(job: StreamJob, source: DataFrame, options: Namespace) -> None:
@@ -28,18 +28,15 @@ def _run(job: StreamJob, source: DataFrame, options: Namespace) -> None:
 
 
 def _run_on_topic(job: StreamJob, options: Namespace) -> None:
-    topic = open_topic(
-        job.spark,
-        options.topic,
-        partitions=options.topic_partitions,
-        rate_cap=options.rate_cap,
-        batch_seconds=options.batch_seconds,
+    limit = BatchLimit(
+        options.rate_cap, options.topic_partitions, options.batch_seconds, options.batch_bytes
     )
-    _run(job, topic.stream(), options)
+    _run(job, open_topic(job.spark, options.topic, limit).stream(), options)
 
 
 def _run_on_scored_flows(job: StreamJob, options: Namespace) -> None:
-    _run(job, watch_appended(job.spark, options.source, PREDICTION_LOG), options)
+    flows = watch_appended(job.spark, options.source, PREDICTION_LOG, options.batch_bytes)
+    _run(job, flows, options)
 
 
 @COMMANDS.add("--captures", "--topic", "--output", *_PACE)
@@ -125,7 +122,7 @@ def track_sessions(spark: SparkSession, options: Namespace) -> None:
     _run_on_scored_flows(alerts.AttackSessions(spark, options.output), options)
 
 
-@COMMANDS.add("--data", "--output", *_FROM_FOLDER)
+@COMMANDS.add("--data", "--output", "--source", *_PACE)
 def track_overloads(spark: SparkSession, options: Namespace) -> None:
     """Raise and clear overload alerts from arriving traffic snapshots."""
     job = alerts.OverloadAlerts(spark, options.output, read_servers(spark, options.data))

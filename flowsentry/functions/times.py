@@ -22,7 +22,7 @@ _SECONDS_FROM_YEAR_ONE_TO_1970 = 62_135_596_800
 def event_time(flow_time: Column) -> Column:
     """The time in text written exactly as ``dd/MM/yyyy HH:mm:ss``; null if there is no such time.
 
-    Putting the year first and casting is about twice as fast as parsing by a pattern.
+    With the year put first a cast can read it, which is cheaper than parsing by a pattern.
     """
     day, month, year, clock = (
         F.substring(flow_time, start, size) for start, size in ((1, 2), (4, 2), (7, 4), (11, 9))

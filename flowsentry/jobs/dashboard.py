@@ -14,8 +14,11 @@ from flowsentry.storage.results import ResultTables
 
 
 def rate_panel(tables: ResultTables, servers: Servers) -> DataFrame:
-    """Each server's newest attack and traffic rate."""
-    return snapshots.newest_rates(tables.count_attack.read(), tables.count_traffic.read(), servers)
+    """Each server's newest attack and traffic rate. Only each table's last day is read."""
+    attacks, traffic = (
+        table.read(table.partitions()[-1:]) for table in (tables.count_attack, tables.count_traffic)
+    )
+    return snapshots.newest_rates(attacks, traffic, servers)
 
 
 def live_accuracy_panel(tables: ResultTables) -> DataFrame:

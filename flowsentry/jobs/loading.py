@@ -76,7 +76,6 @@ def merge_by_day(tables: ResultTables, writes: DataFrame) -> None:
     predictions = tables.all_predictions
     for written_date in increments.partitions():
         predictions.upsert(increments.read([written_date]))
-    predictions.compact()
 
 
 def capture_verdicts(spark: SparkSession, location: str) -> StoredTable:

@@ -1,5 +1,7 @@
 """Jobs that derive stored rate, accuracy and sketch tables from scored flows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from flowsentry.functions.times import date_of
 from flowsentry.operators import accuracy, rates, sketches
 from flowsentry.operators.events import to_servers, untimed
 from flowsentry.schemas import Classes, Servers
-from flowsentry.session import cached
+from flowsentry.session import cached, run_together
 from flowsentry.storage.results import ResultTables
 from flowsentry.storage.tables import BatchId, StoredTable, store
 
@@ -20,9 +22,13 @@ def destination_rates(flows: DataFrame, invalid_times: str) -> DataFrame:
 
 def upsert_wide_rates(tables: ResultTables, wide: DataFrame, batch: BatchId | None = None) -> None:
     """Write :func:`~flowsentry.operators.rates.wide_rates` to the attack and the traffic table."""
+
+    def upsert(metric: str) -> None:
+        rows = wide.select("snapshot_id", "taken_at", f"{metric}.*")
+        tables[f"count_{metric}"].upsert(rows, batch)
+
     with cached(wide):
-        tables.count_attack.upsert(wide.select("snapshot_id", "taken_at", "attack.*"), batch)
-        tables.count_traffic.upsert(wide.select("snapshot_id", "taken_at", "traffic.*"), batch)
+        run_together(tables.spark, [partial(upsert, "attack"), partial(upsert, "traffic")])
 
 
 def publish_rates(

@@ -17,7 +17,7 @@ from flowsentry.operators.labels import SEED
 from flowsentry.schemas import FEATURES
 from flowsentry.session import cached
 
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 500_000
 
 # Memory for the node statistics that every task of a fit holds and then shuffles.

@@ -1,4 +1,4 @@
-"""How sources behave over time: whether they come back, keep a beat, and can be kept out.
+"""How sources behave over time: whether they come back, escalate, keep a beat or can be kept out.
 
 Flows are first aggregated per source and day, hour or second. What a window then orders for one
 source is bounded by the calendar, however many flows that source sends.
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.times import HOUR, date_of, time_of
-from flowsentry.functions.verdicts import is_attack, is_truly_hostile
+from flowsentry.functions.verdicts import is_attack, is_truly_hostile, predicted_label
 from flowsentry.operators.events import attacks_with_source, timed, window_of
 from flowsentry.operators.sessions import HOST_PAIR
 from flowsentry.schemas import Classes
@@ -41,6 +41,28 @@ def attacker_turnover(flows: DataFrame) -> DataFrame:
     )
 
 
+def attack_transitions(flows: DataFrame, classes: Classes) -> DataFrame:
+    """Which kind of attack a source takes up next on the same day, and how soon.
+
+    A source's kinds are ordered by their first flow of the day, then by class. ``cases`` counts
+    sources once per day, and ``next_attack`` is null where the source took up nothing further.
+    """
+    in_day = Window.partitionBy("src_ip", "event_date").orderBy("began", "prediction")
+    return (
+        timed(attacks_with_source(flows).where(F.col("prediction").isin(*classes)))
+        .groupBy("src_ip", date_of(F.col("second")).alias("event_date"), "prediction")
+        .agg(F.min("second").alias("began"))
+        .withColumn("attack", predicted_label(classes))
+        .withColumn("next", F.lead(F.struct("attack", "began")).over(in_day))
+        .groupBy("attack", F.col("next.attack").alias("next_attack"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.avg(F.col("next.began") - F.col("began")).alias("mean_seconds_between"),
+        )
+        .withColumn("share", F.col("cases") / F.sum("cases").over(Window.partitionBy("attack")))
+    )
+
+
 def beaconing_pairs(
     flows: DataFrame, min_contacts: int = 8, min_period: int = 5, max_jitter: float = 0.1
 ) -> DataFrame:

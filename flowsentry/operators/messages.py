@@ -53,17 +53,19 @@ def _any_object(payload: Column, titles: Sequence[str]) -> Column:
     """Parse every value as text; null unless the payload is exactly one JSON object.
 
     Spark's parser stops after the first JSON value. Inside an envelope it has to read on, so a
-    payload with anything after its object is noticed.
+    payload with anything after its object is noticed. The envelope ends with the payload's hash,
+    which keeps a crafted payload from closing it early.
     """
+    seal = F.xxhash64(payload)
     envelope = F.from_json(
-        F.concat(F.lit('{"records": ['), payload, F.lit('], "closed": true}')),
-        f"records array<struct<{_fields(titles, 'string')}>>, closed boolean, _corrupt string",
+        F.format_string('{"records": [%s], "seal": %s}', payload, seal),
+        f"records array<struct<{_fields(titles, 'string')}>>, seal long, _corrupt string",
         _JSON_OPTIONS,
     )
 
     def unwrap(parsed: Column) -> Column:
-        is_whole = parsed["_corrupt"].isNull() & parsed["closed"] & (F.size(parsed["records"]) == 1)
-        return F.when(is_whole, parsed["records"][0])
+        is_whole = parsed["_corrupt"].isNull() & (parsed["seal"] == seal)
+        return F.when(is_whole & (F.size(parsed["records"]) == 1), parsed["records"][0])
 
     return _let(envelope, unwrap)
 

@@ -21,11 +21,11 @@ from flowsentry.functions.times import (
     period_start,
     time_of,
 )
-from flowsentry.functions.verdicts import RATE_LIMIT, is_attack, over_limit
+from flowsentry.functions.verdicts import RATE_LIMIT, is_attack, over_limit, predicted_label
 from flowsentry.operators.events import timed, to_servers, window_of
 from flowsentry.operators.merging import sum_per_key
 from flowsentry.operators.ordering import running_totals, with_lookback
-from flowsentry.schemas import LONG, RATE_COLUMNS, STRING, Servers, schema_of
+from flowsentry.schemas import LONG, RATE_COLUMNS, STRING, Classes, Servers, schema_of
 from flowsentry.session import summary_frame
 from flowsentry.storage.scratch import materialize
 
@@ -156,6 +156,28 @@ def window_completeness(
     )
 
 
+def attack_mix(flows: DataFrame, servers: Servers, classes: Classes) -> DataFrame:
+    """Each server's predicted attacks per hour by kind, with each kind's share and peak rate.
+
+    Predictions that are in no class together form the kind null.
+    """
+    server_hour = Window.partitionBy("hour_start", "server_ip")
+    return (
+        timed(to_servers(flows.where(is_attack()), servers))
+        .groupBy(window_of(), "dst_ip", predicted_label(classes).alias("predicted_label"))
+        .count()
+        .groupBy(
+            time_of(period_start(F.col("window"), HOUR)).alias("hour_start"),
+            F.col("dst_ip").alias("server_ip"),
+            "predicted_label",
+        )
+        .agg(
+            F.sum("count").alias("attacks"), (F.max("count") / WINDOW_SECONDS).alias("peak_per_sec")
+        )
+        .withColumn("share", F.col("attacks") / F.sum("attacks").over(server_hour))
+    )
+
+
 def server_silences(flows: DataFrame, servers: Servers, min_minutes: int = 30) -> DataFrame:
     """Stretches in which a server got no flow for ``min_minutes`` in which other servers did.
 

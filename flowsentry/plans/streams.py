@@ -3,6 +3,8 @@
 Each table arrives in several batches, and the job is stopped and resumed after the first.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from flowsentry.ml.examples import prepare_examples
 from flowsentry.ml.forest import fit_forest
 from flowsentry.ml.store import ModelStore
 from flowsentry.operators.features import clean_features
-from flowsentry.operators.ordering import time_stretch
-from flowsentry.sources.replay import DELIVERIES, Replay, replay_captures, replay_rows
+from flowsentry.session import run_together
+from flowsentry.sources.replay import DELIVERIES, Replay, replay_by_time, replay_captures
 from flowsentry.sources.tables import read_classes, read_servers, read_table
 from flowsentry.sources.topics import RATE_CAP, FolderTopic
 from flowsentry.storage.results import LIVE_COLUMNS
@@ -24,13 +26,12 @@ from flowsentry.streaming.monitor import ServerMonitor
 
 def _replay_log(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
     """The prediction log in the order of writing, narrowed to ``columns`` if any are named."""
-    log = read_table(spark, data_dir, "prediction_log")
-    return replay_rows(log, time_stretch(log, "written_at", DELIVERIES), columns)
+    return replay_by_time(read_table(spark, data_dir, "prediction_log"), "written_at", columns)
 
 
 def _replay_messages(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> Replay:
     messages = read_table(spark, data_dir, "flow_messages")
-    return replay_rows(messages, time_stretch(messages, "sent_at", deliveries))
+    return replay_by_time(messages, "sent_at", deliveries=deliveries)
 
 
 def _trained_store(spark: SparkSession, data_dir: str) -> ModelStore:
@@ -70,10 +71,10 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     models = ModelStore(spark, scratch_folder(spark, "model"))
     job = scoring.MessageScoring(spark, scratch_folder(spark, "scoring"), models)
     halves = _replay_messages(spark, data_dir, deliveries=2)
-    models.save(fit_forest(examples.split()[0]))
-    halves.play(job.start, up_to=0)
-    models.save(fit_forest(examples))
-    halves.play(job.start)
+    fits = (partial(fit_forest, rows) for rows in (examples.split()[0], examples))
+    for half, model in enumerate(run_together(spark, fits)):
+        models.save(model)
+        halves.play(job.start, up_to=half)
     return job.verdicts().select("message_id", "model_version", "flow_label", "predicted_label")
 
 
@@ -183,5 +184,5 @@ def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     traffic = read_table(spark, data_dir, "traffic_snapshots")
     servers = read_servers(spark, data_dir)
     job = alerts.OverloadAlerts(spark, scratch_folder(spark, "alerts"), servers)
-    replay_rows(traffic, time_stretch(traffic, "taken_at", DELIVERIES)).play_with_restart(job.start)
+    replay_by_time(traffic, "taken_at").play_with_restart(job.start)
     return job.alerts()

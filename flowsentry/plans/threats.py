@@ -47,6 +47,11 @@ def attacker_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.attacker_turnover(_flows(spark, data_dir))
 
 
+def attack_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kind of attack sources take up after each kind, to know what to expect next."""
+    return behaviour.attack_transitions(_flows(spark, data_dir), read_classes(spark, data_dir))
+
+
 def beaconing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources that call a host at a steady beat, as bots do."""
     return behaviour.beaconing_pairs(_flows(spark, data_dir))

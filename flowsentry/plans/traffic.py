@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowsentry.jobs import publishing
 from flowsentry.operators import overloads, rates, snapshots
 from flowsentry.schemas import RATE_COLUMNS
-from flowsentry.sources.tables import read_servers, read_table
+from flowsentry.sources.tables import read_classes, read_servers, read_table
 from flowsentry.storage.results import ResultTables
 from flowsentry.storage.scratch import scratch_folder
 
@@ -36,6 +36,12 @@ def window_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.window_completeness(flows, read_servers(spark, data_dir))
 
 
+def attack_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of attack make up each server's hostile load, hour by hour."""
+    flows = read_table(spark, data_dir, "prediction_log")
+    return rates.attack_mix(flows, read_servers(spark, data_dir), read_classes(spark, data_dir))
+
+
 def server_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of half an hour or more in which a server got no traffic while others did."""
     flows = read_table(spark, data_dir, "prediction_log")

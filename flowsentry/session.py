@@ -22,6 +22,9 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every expression slows down the plans built for each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let a stream reuse its generated code from batch to batch and after a restart.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

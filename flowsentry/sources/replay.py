@@ -4,6 +4,7 @@ The rows are written once, unchanged, as a few deliveries, which are then moved
 folder that the job watches.
 """
 
+import math
 from collections import deque
 from collections.abc import Callable, Sequence
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsentry.operators.ordering import time_stretch
 from flowsentry.session import session_setting
 from flowsentry.sources.capture_files import watch_capture_files, write_capture_files
 from flowsentry.storage.files import Files, watch_appended
@@ -22,6 +24,7 @@ DELIVERIES = 3
 StartJob = Callable[..., StreamingQuery]
 
 _DELIVERY = "delivery"
+_MIN_FILE_ROWS = 10_000
 
 # Left alone, Spark starts a task for every subfolder each time it looks for new files.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -61,20 +64,34 @@ class Replay:
 
 
 def replay_rows(
-    rows: DataFrame, delivery: Column, columns: Sequence[str] = (), watched: str | None = None
+    rows: DataFrame,
+    delivery: Column,
+    columns: Sequence[str] = (),
+    watched: str | None = None,
+    file_rows: int = 0,
 ) -> Replay:
     """Stage all or some ``columns`` of the rows as Parquet deliveries numbered by ``delivery``.
 
     The stream is read with their declared schema, from ``watched`` or else from a scratch folder.
+    No file gets more than ``file_rows`` rows, unless that is 0.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     staged, watched = f"{folder}/staged", watched or f"{folder}/watched"
     numbered = rows.select(*(columns or rows.columns), delivery.alias(_DELIVERY))
-    numbered.write.partitionBy(_DELIVERY).parquet(staged)
+    numbered.write.option("maxRecordsPerFile", file_rows).partitionBy(_DELIVERY).parquet(staged)
     return Replay(watch_appended(spark, watched, numbered.drop(_DELIVERY).schema), staged, watched)
 
 
+def replay_by_time(
+    rows: DataFrame, time: str, columns: Sequence[str] = (), deliveries: int = DELIVERIES
+) -> Replay:
+    """Stage rows as equal stretches of ``time``, each in enough files to keep all cores busy."""
+    files = deliveries * rows.sparkSession.sparkContext.defaultParallelism
+    file_rows = max(math.ceil(rows.count() / files), _MIN_FILE_ROWS)
+    return replay_rows(rows, time_stretch(rows, time, deliveries), columns, file_rows=file_rows)
+
+
 def replay_captures(lines: DataFrame, deliveries: int = DELIVERIES) -> Replay:
     """Stage capture lines as CSV files, each of which arrives as a whole."""
     spark = lines.sparkSession

@@ -15,12 +15,28 @@ RATE_CAP = 5_000
 _KAFKA_SCHEME = "kafka://"
 
 
+@dataclass(frozen=True)
+class BatchLimit:
+    """How much one batch takes from a topic: counted in messages from Kafka, in bytes of files."""
+
+    rate_cap: int = RATE_CAP
+    partitions: int = 1
+    seconds: int = WINDOW_SECONDS
+    file_bytes: int | None = None
+
+    @property
+    def messages(self) -> int:
+        """Spark caps a batch as a whole, so the cap per partition and second is multiplied out."""
+        return self.rate_cap * self.partitions * max(self.seconds, 1)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files of JSON payloads, with their partition, offset and time."""
 
     spark: SparkSession
     folder: str
+    limit: BatchLimit = BatchLimit()
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Publish messages exactly once: repeating a delivery's name does nothing."""
@@ -31,7 +47,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """All messages from the earliest one on."""
-        return watch_appended(self.spark, self.folder, FLOW_MESSAGES)
+        return watch_appended(self.spark, self.folder, FLOW_MESSAGES, self.limit.file_bytes)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -53,9 +69,7 @@ class KafkaTopic:
     spark: SparkSession
     brokers: str
     name: str
-    partitions: int = 1
-    rate_cap: int = RATE_CAP
-    batch_seconds: int = WINDOW_SECONDS
+    limit: BatchLimit = BatchLimit()
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -69,9 +83,7 @@ class KafkaTopic:
 
     @property
     def stream_options(self) -> dict[str, str]:
-        """Spark caps a batch as a whole, so the cap per partition is multiplied out."""
-        per_batch = self.rate_cap * max(self.batch_seconds, 1) * self.partitions
-        return self.read_options | {"maxOffsetsPerTrigger": str(per_batch)}
+        return self.read_options | {"maxOffsetsPerTrigger": str(self.limit.messages)}
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Publish messages at least once. The key names their delivery, file and line."""
@@ -94,11 +106,11 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str, **kafka_settings: int) -> Topic:
+def open_topic(spark: SparkSession, address: str, limit: BatchLimit = BatchLimit()) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else the folder of that name."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, limit)
     brokers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not (brokers and name):
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/name, not {address}")
-    return KafkaTopic(spark, brokers, name, **kafka_settings)
+    return KafkaTopic(spark, brokers, name, limit)

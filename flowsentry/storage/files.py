@@ -104,8 +104,13 @@ def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataF
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def watch_appended(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
-    """The deliveries in a folder as a stream, from the earliest one."""
+def watch_appended(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """The deliveries in a folder as a stream, from the earliest one.
+
+    With ``batch_bytes``, a backlog is taken in batches of whole files up to about that size.
+    """
     Files(spark, folder).make_folder(folder)
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(folder)
+    cap = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **cap).parquet(folder)

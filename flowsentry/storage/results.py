@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.functions.numbers import quotient
-from flowsentry.functions.times import DAY, date_of, event_date
+from flowsentry.functions.times import date_of, event_date
 from flowsentry.operators.accuracy import PERCENT_COLUMNS, TOTAL_COLUMNS
 from flowsentry.operators.merging import latest_per_key, sum_per_key
 from flowsentry.operators.predictions import PREDICTION_KEY
@@ -116,12 +115,12 @@ class ResultTables:
         )
 
     def _wide_rates(self, name: str) -> KeyedTable:
-        """A window's snapshot id is its end in microseconds, which makes a partition a day."""
+        """A snapshot keeps its time when it is written again, so it stays in its day."""
         return self._table(
             name,
             schema=WIDE_RATES,
             key=["snapshot_id"],
-            partition=quotient(F.col("snapshot_id"), DAY * 1_000_000),
+            partition=F.col("taken_at").cast("date"),
         )
 
     def _table(self, name: str, **definition) -> KeyedTable:

@@ -7,16 +7,16 @@ from pyspark.sql import SparkSession
 from flowsentry.session import build_session
 
 # Most generated code runs only once here, so compiling it thoroughly would be wasted.
-_SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"
+_JVM_FLAGS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def small_session(shared_folder: Path) -> SparkSession:
     """The zone is far from UTC and has daylight saving, so a result that depends on it shows."""
     spark = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(shared_folder),
-            "spark.driver.extraJavaOptions": " ".join(_SHORT_JOB_OPTIONS),
+            "spark.driver.extraJavaOptions": _JVM_FLAGS,
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "3",

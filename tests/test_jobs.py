@@ -71,6 +71,15 @@ def test_republishing_replaces_only_the_windows_it_covers(spark, folder):
     assert rows_of(tables.count_traffic.read(), *columns) == [(at(5), 0.2), (at(10), 0.4)]
 
 
+def test_the_rate_panel_reads_only_the_last_day(spark, folder):
+    tables = ResultTables(spark, folder)
+    assert rows_of(dashboard.rate_panel(tables, SERVERS), "traffic_per_sec") == [(None,)] * 13
+    publishing.publish_rates(tables, log(spark, [attack(0), write(3_600)]), SERVERS)
+    panel = dashboard.rate_panel(tables, SERVERS)
+    assert rows_of(panel, "slot", "attacks_per_sec", "traffic_per_sec")[0] == ("a", 0.0, 0.2)
+    assert all("2025-05-01" in file for file in panel.inputFiles())
+
+
 def test_publishing_can_demand_an_attack_on_every_server(spark, folder):
     tables = ResultTables(spark, folder)
     flows = [attack(second, dst_ip=server) for second in (0, 5) for server in SERVERS]

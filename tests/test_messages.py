@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 from flowsentry.jobs.ingest import decode_topic
 from flowsentry.operators import captures
 from flowsentry.operators.messages import decode_messages, encode_flows, parse_messages
-from flowsentry.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
+from flowsentry.sources.topics import (
+    BatchLimit,
+    FolderTopic,
+    KafkaTopic,
+    from_kafka_records,
+    open_topic,
+)
 from flowsentry.storage.tables import read_stored
 from tests.support.build import TITLES, at, capture, capture_lines, frame, messages, record
 from tests.support.compare import rows_of
 
-READABLE = ["{}", ' {"Label": "}"} ', '{"x": {"y": [1]}}', '{"Active Min": NaN}', '{"closed": 0}']
+READABLE = ["{}", ' {"Label": "}"} ', '{"x": {"y": [1]}}', '{"Active Min": NaN}', '{"seal": 0}']
 UNREADABLE = [
     *(None, "", " ", "null", "7", '"text"', "[]", "[{}]", '{"Label": "a"', "{'Label': 'a'}"),
     *("{} {}", "{},{}", "{}x", "{}]", '{"Label": "a",}', '{"Active Min": 01}', "{Label: 1}"),
+    '{}], "seal": 0} and more',
 ]
 
 
@@ -72,8 +79,19 @@ def test_a_folder_topic_takes_each_delivery_once(spark, folder):
     assert rows_of(topic.read(), "message_id") == [(0,), (2,)]
 
 
+def test_a_backlog_of_files_is_taken_in_limited_batches(spark, folder):
+    topic = open_topic(spark, f"{folder}/topic", BatchLimit(file_bytes=1))
+    for delivery in "ab":
+        topic.publish(messages(spark, ["{}"] * 3).coalesce(1), delivery)
+    writer = topic.stream().writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=f"{folder}/checkpoint")
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [3, 3]
+
+
 def test_a_kafka_topic_is_read_from_the_start_under_the_rate_cap(spark):
-    topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/flows", partitions=4)
+    address = "kafka://a.example:9092,b.example:9092/flows"
+    topic = open_topic(spark, address, BatchLimit(partitions=4))
     assert isinstance(topic, KafkaTopic)
     assert topic.stream_options.items() >= {
         ("kafka.bootstrap.servers", "a.example:9092,b.example:9092"),
