@@ -20,4 +20,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    options.run(build_session(options.master, dict(options.conf)), options)
+    try:
+        options.run(build_session(options.master, dict(options.conf)), options)
+    except FileNotFoundError as error:
+        raise SystemExit(f"flowsentry: {error}") from error

@@ -22,6 +22,8 @@ from flowsentry.storage.scratch import materialize
 
 COMMANDS = Commands()
 
+_QUERY_LIST = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
+
 
 def _training_cells(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_training_cells(spark, options.csv, options.multiline)
@@ -99,7 +101,7 @@ def rebuild(spark: SparkSession, options: Namespace) -> None:
 @COMMANDS.add("--data", "--tables", "--recount")
 def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Print each server's newest rates and the accuracy of the leading classes."""
-    tables = ResultTables(spark, options.tables)
+    tables = ResultTables.existing(spark, options.tables)
     panels.rate_panel(tables, read_servers(spark, options.data)).show(truncate=False)
     if options.recount:
         panels.accuracy_panel(tables, read_classes(spark, options.data)).show(truncate=False)
@@ -110,27 +112,20 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
 @COMMANDS.add("table", "--tables", "--format", "--option")
 def export(spark: SparkSession, options: Namespace) -> None:
     """Append a result table's current rows to files or, through its connector, to a database."""
-    rows = ResultTables(spark, options.tables)[options.table].read()
+    rows = ResultTables.existing(spark, options.tables)[options.table].read()
     rows.write.format(options.format).options(**dict(options.option)).mode("append").save()
 
 
 @COMMANDS.add("--tables")
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Compact the result tables while nothing writes them; print the folders no longer read."""
-    for table in ResultTables(spark, options.tables):
+    for table in ResultTables.existing(spark, options.tables):
         table.compact()
         for folder in table.obsolete_folders():
             print(folder)
 
 
-@COMMANDS.add()
-def queries(spark: SparkSession, options: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, function in QUERIES.items():
-        print(f"{name}: {function.__doc__}")
-
-
-@COMMANDS.add("name", "--data", "--show", "--write")
+@COMMANDS.add("name", "--data", "--show", "--write", epilog=_QUERY_LIST)
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over the input tables."""
     rows = QUERIES[options.name](spark, options.data)

@@ -1,6 +1,6 @@
 """Subcommands, and the options that they pick from."""
 
-from argparse import ArgumentTypeError, Namespace
+from argparse import ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -69,7 +69,7 @@ _OPTIONS = {
     "--format": {"default": "parquet", "help": "any Spark data source (default: parquet)"},
     "--option": pairs("option of that data source, such as its path,"),
     "table": {"choices": TABLE_NAMES, "help": "result table"},
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the command 'queries'"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries listed below"},
 }
 
 
@@ -79,21 +79,27 @@ class Command:
 
     run: Run
     options: tuple[str, ...]
+    epilog: str | None
 
     def add_to(self, commands) -> None:
-        name, purpose = self.run.__name__.replace("_", "-"), self.run.__doc__
-        parser = commands.add_parser(name, help=purpose, description=purpose)
+        parser = commands.add_parser(
+            self.run.__name__.replace("_", "-"),
+            help=self.run.__doc__,
+            description=self.run.__doc__,
+            epilog=self.epilog,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         for option in self.options:
             parser.add_argument(option, **_OPTIONS[option])
         parser.set_defaults(run=self.run)
 
 
 class Commands(list[Command]):
-    def add(self, *options: str) -> Callable[[Run], Run]:
+    def add(self, *options: str, epilog: str | None = None) -> Callable[[Run], Run]:
         """A decorator that makes a function a subcommand with these options."""
 
         def register(run: Run) -> Run:
-            self.append(Command(run, options))
+            self.append(Command(run, options, epilog))
             return run
 
         return register

@@ -52,6 +52,14 @@ class ResultTables:
         self.spark = spark
         self.location = location
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> "ResultTables":
+        """For readers, to whom a mistyped location would otherwise look like idle servers."""
+        tables = cls(spark, location)
+        if not any(table.exists() for table in tables):
+            raise FileNotFoundError(f"no result tables are stored at {location}")
+        return tables
+
     def __getitem__(self, name: str) -> KeyedTable:
         if name not in TABLE_NAMES:
             raise KeyError(name)

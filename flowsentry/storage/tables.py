@@ -75,6 +75,9 @@ class StoredTable:
         if state.number == 0:
             self._commit(state)
 
+    def exists(self) -> bool:
+        return self._commits.latest() > 0
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of the given partitions only if any are named."""
         return self._scan(self._select(self._state().layers, partitions))

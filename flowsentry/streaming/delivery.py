@@ -5,14 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from flowsentry.functions.numbers import quotient
 from flowsentry.operators.merging import latest_per_key
 from flowsentry.operators.messages import parse_messages
 from flowsentry.operators.ordering import running_totals
 from flowsentry.schemas import BINARY, FLOW_MESSAGES, LONG, TIME, schema_of
-from flowsentry.session import session_setting
 from flowsentry.sources.replay import replay_rows
 from flowsentry.sources.topics import RATE_CAP, FolderTopic, Topic
 from flowsentry.storage.files import append_once, read_appended
@@ -32,7 +30,6 @@ _COPIES = schema_of(
     digest=BINARY, least_message_id=LONG, copies=LONG, first_sent_at=TIME, last_sent_at=TIME
 )
 _OFFSET_BLOCK_BITS = 14
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -104,18 +101,13 @@ class ResendFilter(StreamJob):
     forward_to: Topic
 
     state_mode = "update"
+    state_settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
 
     @property
     def _copies(self) -> KeyedTable:
         merge = partial(latest_per_key, order=["copies"])
         return KeyedTable(self.spark, f"{self.output}/copies", _COPIES, ["digest"], merge)
 
-    def start(
-        self, source: DataFrame, batch_seconds: float | None = BATCH_SECONDS
-    ) -> StreamingQuery:
-        with session_setting(source.sparkSession, _STATE_STORE, _ROCKSDB):
-            return super().start(source, batch_seconds)
-
     def transform(self, source: DataFrame) -> DataFrame:
         """A batch holds the updated counts and, with ``copies`` null, the messages themselves."""
         arrivals = source.where(F.col("payload").isNotNull()).withColumn(

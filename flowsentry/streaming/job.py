@@ -1,13 +1,15 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsentry.session import cached
+from flowsentry.session import cached, session_setting
 from flowsentry.storage.tables import BatchId
 
 BATCH_SECONDS = 5
@@ -27,6 +29,9 @@ class StreamJob(ABC):
     # Set by jobs whose :meth:`transform` aggregates: "append", "update" or "complete".
     state_mode: ClassVar[str | None] = None
 
+    # SQL settings that suit this job's state. They apply unless the session has its own.
+    state_settings: ClassVar[Mapping[str, str]] = {}
+
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return source
@@ -42,14 +47,17 @@ class StreamJob(ABC):
         trigger = {"availableNow": True}
         if batch_seconds is not None:
             trigger = {"processingTime": f"{batch_seconds} seconds"}
-        return (
+        writer = (
             self.transform(source)
             .writeStream.foreachBatch(self._handle)
             .outputMode(self.state_mode or "append")
             .option("checkpointLocation", f"{self.output}/_checkpoints/{type(self).__name__}")
             .trigger(**trigger)
-            .start()
         )
+        with ExitStack() as settings:
+            for name, value in self.state_settings.items():
+                settings.enter_context(session_setting(source.sparkSession, name, value))
+            return writer.start()
 
     def _handle(self, rows: DataFrame, number: int) -> None:
         """Store a batch unless it is empty.

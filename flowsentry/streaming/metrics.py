@@ -32,6 +32,9 @@ from flowsentry.streaming.job import StreamJob
 _CLOSED_WINDOWS = schema_of(window_start=TIME, server_ip=STRING, flows=LONG, attacks=LONG)
 _MINUTE_SKETCHES = schema_of(window=LONG, server_ip=STRING, attacks=LONG, attackers=BINARY)
 
+# Every partition of a stream's state is saved in every batch, however few keys there are.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 def record_accuracy(tables: ResultTables, totals: DataFrame, batch: BatchId) -> None:
     """Add the leaders of ``totals``, if any, to the accuracy table under the present time."""
@@ -73,6 +76,7 @@ class ClosedWindows(StreamJob):
     wait_seconds: int = 10
 
     state_mode = "append"
+    state_settings = _SMALL_STATE
 
     def transform(self, source: DataFrame) -> DataFrame:
         return (
@@ -99,6 +103,7 @@ class RunningAccuracy(StreamJob):
     classes: Classes
 
     state_mode = "complete"
+    state_settings = _SMALL_STATE
 
     @property
     def tables(self) -> ResultTables:

@@ -109,8 +109,20 @@ def test_topics_can_be_chained(spark, run, folder):
     assert rows_of(FolderTopic(spark, f"{folder}/distinct").read(), "payload") == [("a",), ("b",)]
 
 
-def test_queries_are_listed_shown_and_written(run, folder):
-    assert [line.partition(":")[0] for line in run("queries").splitlines()] == list(QUERIES)
+def test_a_mistyped_location_does_not_pass_for_idle_servers(run):
+    with pytest.raises(FileNotFoundError, match="no result tables"):
+        run("dashboard --data ~ --tables ~/mistyped")
+
+
+def test_the_help_lists_every_query_with_its_purpose(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    listed = capsys.readouterr().out.splitlines()[-len(QUERIES) :]
+    assert [line.partition(": ")[0] for line in listed] == list(QUERIES)
+    assert all(line.endswith(".") for line in listed)
+
+
+def test_queries_are_shown_and_written(run, folder):
     assert f"|{SERVER_A}|true|2|1|0|0.5|" in run("query server_totals --data ~")
     run("query server_totals --data ~ --write ~/totals")
     assert pq.read_table(f"{folder}/totals").num_rows == len(SERVERS)

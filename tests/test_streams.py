@@ -190,6 +190,15 @@ def test_a_resent_payload_is_forwarded_once(spark, folder):
     ]
 
 
+def test_the_growing_state_is_kept_in_rocksdb_without_changing_the_session(spark, folder):
+    job = delivery.ResendFilter(spark, folder, FolderTopic(spark, f"{folder}/onward"))
+    query = job.start(deliver(job, messages(spark, ["a"])), batch_seconds=None)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert all(spark.conf.get(name, None) is None for name in job.state_settings)
+
+
 def test_a_backlog_is_worked_off_in_offset_order_under_the_cap(spark, folder):
     offsets = [(0, 9_000 * nth) for nth in range(12)] + [(1, 2**33)]
     rows = [
