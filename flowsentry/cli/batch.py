@@ -11,7 +11,7 @@ from flowsentry.jobs.ingest import publish_captures
 from flowsentry.jobs.system import run_system
 from flowsentry.ml.forest import ForestSettings
 from flowsentry.ml.store import ModelStore
-from flowsentry.operators.captures import capped_lines
+from flowsentry.operators.capping import LineCap
 from flowsentry.plans.catalog import QUERIES
 from flowsentry.sources.capture_files import read_capture_files
 from flowsentry.sources.tables import read_classes, read_servers, read_table
@@ -71,7 +71,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     """Publish capture files as cleaned JSON messages and quarantine the unusable lines."""
     lines = read_capture_files(spark, options.captures)
     if options.limit is not None:
-        lines = materialize(capped_lines(lines, options.limit))
+        lines = materialize(LineCap(lines, options.limit).with_headers())
     publish_captures(lines, open_topic(spark, options.topic), options.quarantine, options.delivery)
 
 

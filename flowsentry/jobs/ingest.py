@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.times import event_time
 from flowsentry.operators import captures
+from flowsentry.operators.capping import LineCap
 from flowsentry.operators.messages import (
     decode_messages,
     encode_flows,
@@ -40,9 +41,8 @@ def quarantine_rejects(lines: DataFrame, quarantine: str) -> DataFrame:
 
 def select_replay(lines: DataFrame, location: str, limit: int = REPLAY_LIMIT) -> DataFrame:
     """Store the first ``limit`` data lines, numbered, and return where each file must resume."""
-    laid_out = captures.with_layout(lines)
-    selected = store(captures.first_data_lines(laid_out, limit), location)
-    return captures.replay_progress(laid_out, selected)
+    cap = LineCap(lines, limit)
+    return cap.progress(store(cap.selected(), location))
 
 
 def decode_topic(messages: DataFrame, quarantine: str) -> DataFrame:

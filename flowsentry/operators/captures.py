@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 from flowsentry.functions.numbers import cell_kind
 from flowsentry.operators.events import with_computed
 from flowsentry.operators.features import clean_features
-from flowsentry.operators.ordering import running_totals
 from flowsentry.schemas import FEATURE_TITLES, FEATURES, INT, RECORD_COLUMNS, STRING, schema_of
 from flowsentry.session import summary_frame
 
 # A file's layout takes about 160 bytes, so a broadcast stays near 30 MB.
 MAX_BROADCAST_FILES = 200_000
 
-# Long files are worked in blocks of 2 ** 16 line numbers, and many files in blocks of 2 ** 10 ids.
 _LINE_BLOCK_BITS = 16
-_FILE_BLOCK_BITS = 10
 
 
 class _Headers(NamedTuple):
@@ -34,7 +31,8 @@ def bare_text(text: Column) -> Column:
     return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\r")), F.lit("\n"))
 
 
-def _line_block() -> Column:
+def line_block() -> Column:
+    """The block of its file that a line is in, by which a long file is worked in parallel."""
     return F.shiftright("line_no", _LINE_BLOCK_BITS)
 
 
@@ -63,8 +61,8 @@ def _headers(lines: DataFrame) -> _Headers:
     return _Headers(rows, files)
 
 
-def with_layout(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """Add to every line its file's ``positions`` and ``fields_needed``, and ``is_data``.
+def _data_lines(lines: DataFrame, max_broadcast_files: int) -> DataFrame:
+    """The lines after the headers, each with its file's ``positions`` and ``fields_needed``.
 
     ``fields_needed`` is null if the header lacks a title. The layouts are broadcast if there are
     few enough files. Otherwise they are joined block by block, which spreads out a huge file.
@@ -75,11 +73,10 @@ def with_layout(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES
     if headers.files <= max_broadcast_files:
         joined = lines.join(F.broadcast(layouts), "file_id")
     else:
-        blocked = lines.withColumn("block", _line_block())
+        blocked = lines.withColumn("block", line_block())
         blocks = blocked.select("file_id", "block").distinct().join(layouts, "file_id")
         joined = blocked.join(blocks, ["file_id", "block"]).drop("block")
-    is_data = F.col("line_no") > F.col("header_line_no")
-    return joined.withColumn("is_data", is_data).drop("header_line_no")
+    return joined.where(F.col("line_no") > F.col("header_line_no")).drop("header_line_no")
 
 
 def header_report(lines: DataFrame) -> DataFrame:
@@ -109,9 +106,8 @@ def check_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES
         .when(text == "", "blank_line")
         .otherwise("short_line")
     )
-    data = with_layout(lines, max_broadcast_files).where("is_data").drop("is_data")
     return (
-        with_computed(data, "fields", F.split(text, ","))
+        with_computed(_data_lines(lines, max_broadcast_files), "fields", F.split(text, ","))
         .withColumn("field_count", F.size("fields"))
         .withColumn("reason", reason)
     )
@@ -156,72 +152,3 @@ def cleaning_report(checked: DataFrame) -> DataFrame:
         checked.sparkSession, enumerate(FEATURE_TITLES), schema_of(nth=INT, feature=STRING)
     )
     return titles.join(counts, "nth", "left").drop("nth").fillna(0)
-
-
-def _is_up_to(file_id: int, column: Column, last: int) -> Column:
-    """True up to and including a place in the order of files; the file bound reaches the scan."""
-    return (F.col("file_id") <= file_id) & ((F.col("file_id") < file_id) | (column <= last))
-
-
-def _with_lines_so_far(counts: DataFrame, *order: str) -> DataFrame:
-    return running_totals(
-        counts,
-        keys=[],
-        block=F.shiftright("file_id", _FILE_BLOCK_BITS),
-        order=order,
-        totals={"so_far": F.col("data_lines")},
-    )
-
-
-def first_data_lines(laid_out: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` data lines of :func:`with_layout`, with their ``running_no`` from 1.
-
-    Counts per block find the block in which the limit falls, and only the lines up to there are
-    numbered, block by block in parallel.
-    """
-    data = laid_out.where("is_data").select("file_id", "line_no", "line_text")
-    blocks = data.groupBy("file_id", _line_block().alias("block")).agg(
-        F.count("*").alias("data_lines")
-    )
-    last_block = (
-        _with_lines_so_far(blocks, "file_id", "block")
-        .where(F.col("so_far") >= limit)
-        .orderBy("file_id", "block")
-        .first()
-    )
-    if last_block is not None:
-        data = data.where(_is_up_to(last_block.file_id, _line_block(), last_block.block))
-    numbered = running_totals(
-        data,
-        keys=[],
-        block=F.struct("file_id", _line_block().alias("block")),
-        order=["line_no"],
-        totals={"running_no": F.lit(1)},
-    )
-    return numbered.where(F.col("running_no") <= limit)
-
-
-def capped_lines(lines: DataFrame, limit: int) -> DataFrame:
-    """The headers and the first ``limit`` data lines, ready to be ingested."""
-    laid_out = with_layout(lines)
-    data = first_data_lines(laid_out, limit).drop("running_no")
-    return laid_out.where(~F.col("is_data")).select(*data.columns).union(data)
-
-
-def replay_progress(laid_out: DataFrame, selected: DataFrame) -> DataFrame:
-    """Per file, how many data lines :func:`first_data_lines` took and where to resume."""
-    last = selected.select("file_id", "line_no", "running_no").orderBy(F.desc("running_no")).first()
-    taken = _is_up_to(last.file_id, F.col("line_no"), last.line_no) if last else F.lit(False)
-    is_data = F.col("is_data")
-    files = laid_out.groupBy("file_id").agg(
-        F.count_if(is_data).alias("data_lines"),
-        F.count_if(is_data & taken).alias("selected"),
-        F.min(F.when(is_data & ~taken, F.col("line_no"))).alias("resume_line_no"),
-    )
-    return _with_lines_so_far(files, "file_id").select(
-        "file_id",
-        "data_lines",
-        (F.col("so_far") - F.col("data_lines")).alias("lines_before"),
-        "selected",
-        "resume_line_no",
-    )

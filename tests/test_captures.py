@@ -6,6 +6,7 @@ import pytest
 
 from flowsentry.jobs.ingest import REJECTED_LINES, publish_captures, select_replay
 from flowsentry.operators import captures
+from flowsentry.operators.capping import LineCap
 from flowsentry.schemas import CAPTURE_LINES
 from flowsentry.session import session_setting
 from flowsentry.sources.capture_files import read_capture_files, write_capture_files
@@ -80,5 +81,5 @@ def test_a_capped_replay_takes_exactly_the_first_lines(spark, folder, limit):
 
 def test_capped_lines_keep_the_headers(spark):
     lines = capture_lines(spark, {1: ["h1", "a", "b"], 2: ["h2", "c", "d"]})
-    capped = captures.capped_lines(lines, 3)
+    capped = LineCap(lines, 3).with_headers()
     assert [text for *_, text in rows_of(capped)] == ["h1", "a", "b", "h2", "c"]

@@ -4,10 +4,24 @@ import pytest
 
 from flowsentry.plans.catalog import QUERIES
 from flowsentry.plans.sql import statements
+from tests.support.awkward import settings_tables, write_tables
 from tests.support.compare import assert_matches_sql
 
 STATEMENTS = statements()
 
+# The queries that have to return rows even when there are no flows, and two that run a loop.
+WITHOUT_FLOWS = [
+    "adaptive_rate_limits",
+    "dashboard_accuracy_table",
+    "dashboard_server_rates",
+    "numeric_cleaning_report",
+    "overall_accuracy",
+    "server_totals",
+    "setup_result_tables",
+    "attack_campaigns",
+    "stream_server_rates",
+]
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables(spark, awkward_dir, name):
@@ -17,3 +31,9 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+
+
+@pytest.mark.parametrize("name", WITHOUT_FLOWS)
+def test_on_empty_tables(spark, tmp_path, name):
+    empty_dir = write_tables(tmp_path, settings_tables())
+    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
