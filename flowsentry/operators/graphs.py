@@ -1,7 +1,9 @@
 """Attacks as a graph: who attacks together, and how far an intruder could get.
 
 Both searches repeat until nothing changes, with no cap. Every step is written to shared scratch
-space, so plans stay short and a lost executor costs only its own tasks.
+space and freed once the next is there, so plans stay short and a lost executor costs only its own
+tasks. Both sides of every join are such plain tables, which lets Spark spread a hub's links over
+several tasks.
 """
 
 from itertools import count
@@ -10,83 +12,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.functions.times import time_of
+from flowsentry.operators.components import connected_components
 from flowsentry.operators.events import attacks_between_hosts, timed, window_of
 from flowsentry.schemas import Servers
-from flowsentry.storage.scratch import materialize
+from flowsentry.storage.scratch import Steps
 
 _WAVE = ["window", "dst_ip", "prediction"]
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point every link at its parent's own least parent."""
-    grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(grandparents, "parent", "left").select(
-        "node", F.coalesce("least", "parent").alias("parent")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each node's link to its least parent, and link its other parents there too."""
-    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return (
-        links.join(_least_parents(links), "node")
-        .select(moved.alias("node"), F.col("least").alias("parent"))
-        .distinct()
-    )
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """True if every node with a parent has just that one, and no children."""
-    ends = links.select(F.posexplode(F.array("node", "parent")).alias("end", "node"))
-    tangled = F.bool_or(F.col("end") == 0) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Link every ``node`` straight to the least node of its component, its ``parent``.
-
-    Links go from a greater ``node`` to a lesser ``parent``; the least nodes themselves get no row.
-    This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Long chains shrink geometrically and the number of links never grows.
-    """
-    links = materialize(links.where(F.col("node") != F.col("parent")).distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
-
-
 def attack_campaigns(writes: DataFrame, min_attacks: int = 3) -> DataFrame:
     """Group sources that join the same waves, directly or through companions, into campaigns.
 
     A wave is one window, destination and kind of attack, and a source joins it with ``min_attacks``
     distinct writes. Each member is linked only to its wave's least member, not to all the others.
     """
-    members = materialize(
-        timed(attacks_between_hosts(writes))
-        .groupBy(window_of(), "dst_ip", "prediction", "src_ip")
-        .agg(F.count_distinct("write_id").alias("attacks"))
-        .where(F.col("attacks") >= min_attacks)
-        .drop("attacks")
+    with Steps(writes.sparkSession, "campaigns") as steps:
+        members = steps.save(
+            timed(attacks_between_hosts(writes))
+            .groupBy(window_of(), "dst_ip", "prediction", "src_ip")
+            .agg(F.count_distinct("write_id").alias("attacks"))
+            .where(F.col("attacks") >= min_attacks)
+            .drop("attacks")
+        )
+        leaders = steps.save(members.groupBy(*_WAVE).agg(F.min("src_ip").alias("parent")))
+        links = members.join(leaders, _WAVE).select(F.col("src_ip").alias("node"), "parent")
+        roots = connected_components(links, steps).withColumnRenamed("node", "src_ip")
+        sources = steps.result(
+            members.groupBy("src_ip")
+            .agg(F.count("*").alias("waves"))
+            .join(roots, "src_ip", "left")
+            .select("src_ip", F.coalesce("parent", "src_ip").alias("campaign"), "waves")
+        )
+        sizes = steps.result(sources.groupBy("campaign").count())
+    return sources.join(sizes, "campaign").select(
+        "src_ip", "campaign", F.col("count").alias("campaign_sources"), "waves"
+    )
+
+
+def _one_hop_further(reached: DataFrame, attacks: DataFrame, hops: int) -> DataFrame:
+    frontier = reached.where("improved").select(F.col("host_ip").alias("src_ip"), "arrival")
+    onward = (
+        attacks.join(frontier, "src_ip")
+        .where(F.col("second") >= F.col("arrival"))
+        .select("host_ip", "second", F.lit(hops).alias("hops"))
     )
-    leaders = members.groupBy(*_WAVE).agg(F.min("src_ip").alias("parent"))
-    links = members.join(leaders, _WAVE).select(F.col("src_ip").alias("node"), "parent")
-    roots = connected_components(links).withColumnRenamed("node", "src_ip")
-    followers = roots.groupBy(F.col("parent").alias("campaign")).count()
+    earliest = F.least(F.min("arrival"), F.min("second"))
     return (
-        members.groupBy("src_ip")
-        .agg(F.count("*").alias("waves"))
-        .join(roots, "src_ip", "left")
-        .withColumn("campaign", F.coalesce("parent", "src_ip"))
-        .join(followers, "campaign", "left")
-        .select(
-            "src_ip",
-            "campaign",
-            (F.coalesce("count", F.lit(0)) + 1).alias("campaign_sources"),
-            "waves",
+        reached.unionByName(onward, allowMissingColumns=True)
+        .groupBy("host_ip")
+        .agg(
+            earliest.alias("arrival"),
+            F.min("hops").alias("hops"),
+            (~earliest.eqNullSafe(F.min("arrival"))).alias("improved"),
         )
     )
 
@@ -98,34 +75,22 @@ def attack_spread(flows: DataFrame, servers: Servers) -> DataFrame:
     is the step that first reaches it. Only hosts whose arrival has just improved are followed.
     Attacks on the servers themselves lead nowhere new, which removes most flows at the scan.
     """
-    attacks = materialize(
-        timed(attacks_between_hosts(flows).where(~F.col("dst_ip").isin(*servers)))
-        .select("src_ip", F.col("dst_ip").alias("host_ip"), "second")
-        .distinct()
-    )
-    reached = materialize(
-        attacks.where(F.col("src_ip").isin(*servers))
-        .groupBy("host_ip")
-        .agg(F.min("second").alias("arrival"))
-        .withColumns({"hops": F.lit(1), "improved": F.lit(True)})
-    )
-    for hops in count(2):
-        frontier = reached.where("improved").select(F.col("host_ip").alias("src_ip"), "arrival")
-        if frontier.isEmpty():
-            break
-        onward = (
-            attacks.join(frontier, "src_ip")
-            .where(F.col("second") >= F.col("arrival"))
-            .select("host_ip", "second", F.lit(hops).alias("hops"))
+    with Steps(flows.sparkSession, "spread") as steps:
+        attacks = steps.save(
+            timed(attacks_between_hosts(flows).where(~F.col("dst_ip").isin(*servers)))
+            .select("src_ip", F.col("dst_ip").alias("host_ip"), "second")
+            .distinct()
         )
-        earliest = F.least(F.min("arrival"), F.min("second"))
-        reached = materialize(
-            reached.unionByName(onward, allowMissingColumns=True)
+        reached = steps.save(
+            attacks.where(F.col("src_ip").isin(*servers))
             .groupBy("host_ip")
-            .agg(
-                earliest.alias("arrival"),
-                F.min("hops").alias("hops"),
-                (~earliest.eqNullSafe(F.min("arrival"))).alias("improved"),
-            )
+            .agg(F.min("second").alias("arrival"))
+            .withColumns({"hops": F.lit(1), "improved": F.lit(True)})
         )
-    return reached.select("host_ip", time_of(F.col("arrival")).alias("reached_at"), "hops")
+        for hops in count(2):
+            if reached.where("improved").isEmpty():
+                break
+            earlier, reached = reached, steps.save(_one_hop_further(reached, attacks, hops))
+            steps.free(earlier)
+        reached_at = time_of(F.col("arrival")).alias("reached_at")
+        return steps.result(reached.select("host_ip", reached_at, "hops"))

@@ -36,7 +36,7 @@ class Commits:
 
     def add(self, number: int, state: dict) -> None:
         """Make ``state`` current. Raises ``FileExistsError`` if another writer took the number."""
-        self.files.create_text(self._commit_path(number), json.dumps(state))
+        self.files.create(self._commit_path(number), json.dumps(state).encode())
 
     def new_folder(self) -> str:
         """A fresh folder name, relative to the location so that the location can be moved."""

@@ -67,12 +67,12 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a new file that appears with all of its text or not at all."""
+    def create(self, path: str, content: bytes) -> None:
+        """Make a new file that appears with all of its content or not at all."""
         draft = _draft_beside(path)
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

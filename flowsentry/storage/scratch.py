@@ -1,15 +1,18 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsentry.session import session_setting
 from flowsentry.storage.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,9 +39,47 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute rows once into a table in ``scratch``, or in a new scratch folder, and read that.
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the real size
-    of the rows, which it checks before it broadcasts them in a join.
+    of the rows, which it checks before it broadcasts them in a join. And where the rows are an
+    aggregate on the join key, it is what lets Spark split a skewed join with them.
     """
     spark = rows.sparkSession
     path = f"{scratch or scratch_folder(spark, 'step')}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Steps(AbstractContextManager):
+    """The intermediate tables of one computation. Those not freed earlier go when the block ends.
+
+    Spark keeps shuffle files until it happens to collect garbage. Nothing can need those of a saved
+    step again, so they go at once and the disk holds only the shuffles of one step at a time.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._label = label
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows until they are freed."""
+        with ExitStack() as cleanup:
+            folder = cleanup.enter_context(brief_scratch_folder(self._spark, self._label))
+            table = self._write(rows, folder)
+            self._folders[table] = cleanup.pop_all()
+        return table
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows that are to outlast the block."""
+        return self._write(rows, scratch_folder(self._spark, self._label))
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`save` returned."""
+        for table in tables:
+            self._folders.pop(table).close()
+
+    def __exit__(self, *error: object) -> None:
+        self.free(*self._folders)
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        with session_setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
+            return materialize(rows, folder)

@@ -2,7 +2,9 @@
 
 from random import Random
 
-from flowsentry.operators.graphs import attack_spread, connected_components
+from flowsentry.operators.components import connected_components
+from flowsentry.operators.graphs import attack_spread
+from flowsentry.storage.scratch import Steps
 from tests.support.build import SERVER_A, SERVERS, at, attack, frame, log
 from tests.support.compare import rows_of
 
@@ -19,7 +21,9 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
         joined = groups[node] | groups[parent]
         groups.update(dict.fromkeys(joined, joined))
     expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
-    assert rows_of(connected_components(frame(spark, links, "node int, parent int"))) == expected
+    with Steps(spark, "test") as steps:
+        found = connected_components(frame(spark, links, "node int, parent int"), steps)
+        assert rows_of(found) == expected
 
 
 def test_the_earliest_and_the_shortest_chain_may_differ(spark):
