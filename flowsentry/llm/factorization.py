@@ -17,7 +17,7 @@ class DescentSettings:
     """AdaGrad on mini-batches. The penalties are those on the loss summed over all examples."""
 
     factors: int = 8
-    steps: int = 1500
+    steps: int = 1000
     batch_size: int = 256
     weight_rate: float = 1.0
     factor_rate: float = 0.1

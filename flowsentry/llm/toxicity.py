@@ -1,9 +1,10 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text's terms are its words in lower case and their stems. Spark counts them in a bounded sample of
-labelled texts and keeps those that go with the label more than chance would have it. The machine
-learns their weights and what pairs of them mean together, such as an insult with the name of a
-group. Terms count by presence, so one slur is not diluted by a long text around it.
+A text's terms are its words in lower case and their stems. They count by presence, so one slur is
+not diluted by a long text around it, and once more if the text keeps repeating them. Spark counts
+the terms in a bounded sample of labelled texts and keeps those that go with the label more than
+chance would have it. The machine learns their weights and what pairs of them mean together, such as
+an insult with the name of a group.
 """
 
 from collections.abc import Sequence
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from flowsentry.llm.arrays import Lists, offsets_of, places_in, run_offsets
 from flowsentry.llm.factorization import DescentSettings, FactorizationMachine, fit_machine
 from flowsentry.llm.sampling import bounded_sample
-from flowsentry.llm.words import blocks_of, folding, texts_of
+from flowsentry.llm.words import Block, blocks_of, folding, texts_of
 from flowsentry.llm.workers import Columns, map_batches, map_column
 from flowsentry.storage.scratch import Steps
 
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-_STEM_LENGTHS = 4, 5, 6
+_STEM_LENGTHS = range(3, 9)
+_INSISTENT_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -38,26 +40,40 @@ class ToxicitySettings:
     descent: DescentSettings = DescentSettings()
 
 
+def _occurrences(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An even hash for every word and stem, the text of each, and the text of each word."""
+    words, owners = block.words()
+    sums = offsets_of(words.values.view(np.int64))
+    found = [(~np.diff(sums[words.offsets]), owners)]
+    for length in _STEM_LENGTHS:
+        starts = words.starts[longer := words.lengths > length]
+        found.append((sums[starts + length] - sums[starts], owners[longer]))
+    hashes, holders = map(np.concatenate, zip(*found))
+    return hashes & ~1, holders, owners
+
+
 def _terms(texts: Sequence[str], known: np.ndarray | None = None) -> Lists:
-    """Each text's distinct term hashes or, given the ``known`` terms, their places among those."""
-    terms, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    """Each text's distinct term hashes or, given the ``known`` terms, their places among those.
+
+    A term that recurs and makes up a fair share of its text also gives the odd hash next to it.
+    """
+    terms, owners, sizes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.zeros(len(texts))
     for block in blocks_of(texts, folding(_WORD_CHARACTER, lower=True)):
-        words, word_owners = block.words()
-        sums = offsets_of(words.values.view(np.int64))
-        found = [(~np.diff(sums[words.offsets]), word_owners)]
-        for length in _STEM_LENGTHS:
-            starts = words.starts[long_enough := words.lengths >= length]
-            found.append((sums[starts + length] - sums[starts], word_owners[long_enough]))
-        hashes, holders = map(np.concatenate, zip(*found))
-        if known is not None:
-            places = places_in(known, hashes)
-            hashes, holders = places[places >= 0], holders[places >= 0]
-        terms.append(hashes)
-        owners.append(holders)
+        hashes, holders, word_owners = _occurrences(block)
+        wanted = slice(None) if known is None else places_in(known & ~1, hashes) >= 0
+        terms.append(hashes[wanted])
+        owners.append(holders[wanted])
+        np.add.at(sizes, word_owners, 1.0)
     terms, owners = np.concatenate(terms), np.concatenate(owners)
-    order = np.lexsort((terms, owners))
-    distinct = order[run_offsets(terms[order], owners[order])[:-1]]
-    return Lists.from_owners(terms[distinct], owners[distinct], len(texts))
+    order = np.argsort(terms + owners)
+    runs = run_offsets(terms[order], owners[order])
+    terms, owners, counts = terms[order[runs[:-1]]], owners[order[runs[:-1]]], np.diff(runs)
+    insistent = counts >= np.maximum(_INSISTENT_SHARE * sizes[owners], 2)
+    terms, owners = np.append(terms, terms[insistent] | 1), np.append(owners, owners[insistent])
+    if known is not None:
+        places = places_in(known, terms)
+        terms, owners = places[places >= 0], owners[places >= 0]
+    return Lists.from_owners(terms[np.argsort(owners, kind="stable")], owners, len(texts))
 
 
 @dataclass(frozen=True, eq=False)
