@@ -42,15 +42,16 @@ class Examples:
         return self.where(~is_held_out(seed)), self.where(is_held_out(seed))
 
 
-def prepare_examples(flows: DataFrame) -> Examples:
+def prepare_examples(flows: DataFrame, max_classes: int = MAX_CLASSES) -> Examples:
     """Keep the labelled flows and number their classes from 0 by falling frequency, ties by name.
 
     The features must be clean numbers. They are stored in scratch space, so that the many passes of
-    a fit do not parse the source again.
+    a fit do not parse the source again. A fit's memory grows with its classes, so more labels than
+    ``max_classes`` are refused as a sign of a junk feed. No row or label is ever dropped for it.
     """
     rows = materialize(labelled(flows).select("flow_id", *FEATURES, "flow_label"))
-    sizes = dict(label_counts(rows).orderBy(F.desc("flows"), "flow_label").take(MAX_CLASSES + 1))
-    if not 0 < len(sizes) <= MAX_CLASSES:
-        raise ValueError(f"a classifier needs between 1 and {MAX_CLASSES} distinct labels")
+    sizes = dict(label_counts(rows).orderBy(F.desc("flows"), "flow_label").take(max_classes + 1))
+    if not 0 < len(sizes) <= max_classes:
+        raise ValueError(f"expected 1 to {max_classes} distinct labels; see max_classes")
     numbers = {name: index for index, name in enumerate(sizes)}
     return Examples(rows.withColumn("label_index", lookup(numbers, F.col("flow_label"))), sizes)

@@ -4,81 +4,87 @@ On the way from a tree's root to a leaf, every split changes the probability of
 change is credited to the split's feature (Palczewska et al., "Interpreting random forest models
 using a feature contribution method", 2013). Averaged over the trees, the credits add up exactly to
 the verdict's confidence minus the base rate of its class.
+
+Each task walks its own alerts down the trees and sums their credits as it goes, without a shuffle.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from flowsentry.functions.verdicts import is_attack
 from flowsentry.ml.forest import AttackModel
-from flowsentry.storage.scratch import materialize, scratch_folder
+from flowsentry.operators.events import with_computed
+from flowsentry.schemas import DOUBLE
+from flowsentry.storage.scratch import brief_scratch_folder
 
-_MAX_BROADCAST_BYTES = 64 * 2**20
 
+def _nodes(spark: SparkSession, model: AttackModel) -> dict[str, np.ndarray]:
+    """The nodes of all trees as arrays, with children as indices into them.
 
-def _class_shares(node: Row) -> np.ndarray:
-    weights = np.array(node.impurityStats)
-    return weights / (weights.sum() or 1.0)
+    They are the numbers of the model itself, so they are no larger than what scoring broadcasts.
+    """
+    with brief_scratch_folder(spark, "forest") as folder:
+        model.forest.save(f"{folder}/model")
+        nodes = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+        threshold = F.get("split.leftCategoriesOrThreshold", 0).alias("threshold")
+        table = nodes.select("*", "split.featureIndex", threshold).drop("split").toArrow()
+    table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    ids, left, right = (table[name].to_numpy() for name in ("id", "leftChild", "rightChild"))
+    weights = np.stack(table["impurityStats"].to_numpy())
+    own_root = np.arange(len(ids)) - ids
+    return {
+        "roots": np.flatnonzero(ids == 0),
+        "is_split": left >= 0,
+        "children": np.stack([left, right], axis=1) + own_root[:, None],
+        "feature": table["featureIndex"].to_numpy(),
+        "threshold": table["threshold"].to_numpy(),
+        "shares": weights / np.maximum(weights.sum(axis=1, keepdims=True), np.finfo(float).tiny),
+    }
 
 
-def _leaf_credits(nodes: dict[int, Row], node: Row, credits: np.ndarray) -> Iterator[np.ndarray]:
-    """For each leaf below ``node``, from left to right, the credits by class and feature."""
-    if node.leftChild < 0:
-        yield credits
-        return
-    for child in (nodes[node.leftChild], nodes[node.rightChild]):
-        onward = credits.copy()
-        onward[:, node.split.featureIndex] += _class_shares(child) - _class_shares(node)
-        yield from _leaf_credits(nodes, child, onward)
+def _with_credits(alerts: DataFrame, model: AttackModel) -> DataFrame:
+    """Add ``credits``: what each feature gave to the probability of the row's ``prediction``."""
+    spark, features = alerts.sparkSession, model.features
+    shared = spark.sparkContext.broadcast(_nodes(spark, model))
 
+    def credit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes = shared.value
+        for batch in batches:
+            values = np.stack([batch[name].to_numpy() for name in features], axis=1, dtype=float)
+            classes, credits = batch["prediction"].to_numpy(), np.zeros(values.shape)
+            for root in nodes["roots"]:
+                rows, here = np.arange(len(batch)), np.full(len(batch), root)
+                while (going_on := nodes["is_split"][here]).any():
+                    rows, parent = rows[going_on], here[going_on]
+                    feature, verdict = nodes["feature"][parent], classes[rows]
+                    goes_right = values[rows, feature] > nodes["threshold"][parent]
+                    here = nodes["children"][parent, goes_right.astype(int)]
+                    gain = nodes["shares"][here, verdict] - nodes["shares"][parent, verdict]
+                    credits[rows, feature] += gain / len(nodes["roots"])
+            lists = pa.FixedSizeListArray.from_arrays(credits.ravel(), len(features))
+            yield batch.append_column("credits", lists.cast(pa.list_(pa.float64())))
 
-def _credit_table(spark: SparkSession, model: AttackModel) -> DataFrame:
-    """The credits of every tree, leaf and class, in a column per feature.
-
-    Its size is set by the forest, not by the data, and it is broadcast if that size allows.
-    """
-    saved = f"{scratch_folder(spark, 'forest')}/model"
-    model.forest.save(saved)
-    trees: dict[int, dict[int, Row]] = {}
-    for tree, node in spark.read.parquet(f"{saved}/data").select("treeID", "nodeData").collect():
-        trees.setdefault(tree, {})[node.id] = node
-    classes = model.forest.numClasses
-    nothing = np.zeros((classes, len(model.features)))
-    by_leaf = {
-        (tree, leaf): credits / len(trees)
-        for tree, nodes in trees.items()
-        for leaf, credits in enumerate(_leaf_credits(nodes, nodes[0], nothing))
-    }
-    keys = np.array([(*place, verdict) for place in by_leaf for verdict in range(classes)], "int32")
-    credits = np.concatenate(list(by_leaf.values()))
-    names = ["tree", "leaf", "prediction", *(f"credit_{name}" for name in model.features)]
-    table = materialize(spark.createDataFrame(pa.table([*keys.T, *credits.T], names)))
-    return table.hint("broadcast" if credits.nbytes <= _MAX_BROADCAST_BYTES else "merge")
+    schema = StructType([*alerts.schema, StructField("credits", ArrayType(DOUBLE))])
+    return alerts.mapInArrow(credit, schema)
 
 
 def explain_alerts(flows: DataFrame, model: AttackModel, reasons: int = 3) -> DataFrame:
     """For each flow predicted as an attack, the ``reasons`` features that added most to that."""
     alert = ["message_id", "flow_time", "src_ip", "dst_ip", "predicted_label", "confidence"]
-    verdicts = materialize(model.score(flows).select(*alert, "prediction", *model.features))
-    alerts = verdicts.where(is_attack())
-    credits = (
-        model.leaves(alerts)
-        .select("message_id", "prediction", F.posexplode("leaves").alias("tree", "leaf"))
-        .join(_credit_table(flows.sparkSession, model), ["tree", "leaf", "prediction"])
-        .groupBy("message_id")
-        .agg(*(F.sum(f"credit_{name}").alias(f"credit_{name}") for name in model.features))
-    )
+    verdict = F.struct(*alert, "prediction", *model.features)
+    alerts = with_computed(model.score(flows), "row", verdict).select("row.*").where(is_attack())
     entries = (
-        F.expr(f"struct(credit_{name} AS contribution, '{name}' AS feature, {name} AS value)")
-        for name in model.features
+        F.expr(f"struct(credits[{nth}] AS contribution, '{name}' AS feature, {name} AS value)")
+        for nth, name in enumerate(model.features)
     )
     strongest = F.slice(F.sort_array(F.array(*entries), asc=False), 1, reasons)
     return (
-        alerts.join(credits, "message_id")
+        _with_credits(alerts, model)
         .select(*alert, F.posexplode(strongest).alias("nth", "reason"))
         .select(
             *alert,

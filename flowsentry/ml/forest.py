@@ -1,6 +1,8 @@
 """The attack classifier: a Spark ML pipeline from feature columns to a named verdict."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,28 +10,39 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.functions.verdicts import is_correct
 from flowsentry.ml.examples import Examples
 from flowsentry.operators.labels import SEED
-from flowsentry.schemas import FEATURES
+from flowsentry.schemas import FEATURES, MAX_CLASSES
 from flowsentry.session import cached
 
-_MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 500_000
+_TASKS_FOR_FEW_ROWS = 64
 
-# Memory for the node statistics that every task of a fit holds and then shuffles.
-_TASK_STATISTICS_MB = 64
+# Memory for the node statistics that every task of a fit holds and then shuffles. More of it saves
+# passes over the rows, which pays only where a task has many.
+_STATISTICS_MB = 64
+_STATISTICS_MB_FOR_MANY_ROWS = 256
+_MANY_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """Training data with more than ``max_classes`` distinct labels is refused."""
+
     trees: int = 100
     max_depth: int = 5
     features: tuple[str, ...] = FEATURES
     seed: int = SEED
+    max_classes: int = MAX_CLASSES
+
+    @property
+    def leaves(self) -> int:
+        """The most leaves that the forest can have."""
+        return self.trees * 2**self.max_depth
 
 
 class Accuracy(NamedTuple):
@@ -75,50 +88,62 @@ class AttackModel:
             probabilities.alias("probabilities"),
         )
 
-    def leaves(self, flows: DataFrame) -> DataFrame:
-        """Add ``leaves``: the leaf that a flow ends in on each tree, numbered from the left."""
-        vectors = self.pipeline.stages[0].transform(flows)
-        walked = self.forest.copy().setLeafCol("leaves").setPredictionCol("").transform(vectors)
-        leaves = vector_to_array("leaves").cast("array<int>")
-        return walked.select(*flows.columns, leaves.alias("leaves"))
-
     def accuracy(self, flows: DataFrame) -> Accuracy:
         """How many of the flows get their own label."""
         return Accuracy(*self.score(flows).agg(F.count("*"), F.count_if(is_correct())).first())
 
 
-def forest_tasks(spark: SparkSession, rows: int) -> int:
-    """The tasks for taking rows through a forest, which costs far more than their bytes suggest."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK + 1)
-    return max(busy_cores, math.ceil(rows / _MAX_ROWS_PER_TASK))
+def forest_tasks(rows: int, settings: ForestSettings = ForestSettings()) -> int:
+    """The tasks for taking rows through a forest, which costs far more than their bytes suggest.
 
+    Each task of a fit shuffles statistics for every node, so it should have more rows than that.
+    The number decides the bootstrap samples, and therefore must not depend on the cluster.
+    """
+    worthwhile = min(rows // settings.leaves + 1, _TASKS_FOR_FEW_ROWS)
+    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
-def fit_forest(
-    examples: Examples, settings: ForestSettings = ForestSettings(), weight: Column | None = None
-) -> AttackModel:
-    """Fit a forest, optionally with a ``weight`` per row.
+
+@contextmanager
+def forest_fitter(
+    examples: Examples, largest: ForestSettings, weight: Column | None = None
+) -> Iterator[Callable[[ForestSettings], AttackModel]]:
+    """Lay out and cache the examples once, for fits of any size up to ``largest`` on its features.
 
     Rows are laid out by their ids, so a task that is run again draws the same bootstrap samples.
     """
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(examples.class_names))}}
+    tasks = forest_tasks(examples.total, largest)
     rows = (
-        examples.rows.repartition(forest_tasks(examples.spark, examples.total), "flow_id")
+        examples.rows.repartition(tasks, "flow_id")
         .sortWithinPartitions("flow_id")
         .withColumn("target", F.col("label_index").cast("double"))
         .withColumn("weight", F.lit(1.0) if weight is None else weight)
     )
-    gather = VectorAssembler(inputCols=list(settings.features), outputCol="features")
-    learner = RandomForestClassifier(
-        labelCol="target",
-        weightCol="weight",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        seed=settings.seed,
-        maxMemoryInMB=_TASK_STATISTICS_MB,
-    )
-    with cached(gather.transform(rows).select("features", "target", "weight")) as vectors:
-        forest = learner.fit(vectors.withMetadata("target", classes))
+    gather = VectorAssembler(inputCols=list(largest.features), outputCol="features")
     name = IndexToString(
         inputCol="prediction", outputCol="predicted_label", labels=list(examples.class_names)
     )
-    return AttackModel(PipelineModel([gather, forest, name]))
+    many_rows = examples.total / tasks >= _MANY_ROWS
+
+    def fit(settings: ForestSettings) -> AttackModel:
+        learner = RandomForestClassifier(
+            labelCol="target",
+            weightCol="weight",
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            seed=settings.seed,
+            maxMemoryInMB=_STATISTICS_MB_FOR_MANY_ROWS if many_rows else _STATISTICS_MB,
+        )
+        forest = learner.fit(vectors.withMetadata("target", classes))
+        return AttackModel(PipelineModel([gather, forest, name]))
+
+    with cached(gather.transform(rows).select("features", "target", "weight")) as vectors:
+        yield fit
+
+
+def fit_forest(
+    examples: Examples, settings: ForestSettings = ForestSettings(), weight: Column | None = None
+) -> AttackModel:
+    """Fit a forest, optionally with a ``weight`` per row. Equal data gives an equal model."""
+    with forest_fitter(examples, settings, weight) as fit:
+        return fit(settings)

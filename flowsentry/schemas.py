@@ -105,5 +105,5 @@ INPUT_TABLES = {
 Servers = dict[str, str]
 Classes = dict[int, str]
 
-# No class dictionary or classifier may have more classes than this.
+# The most classes of a class dictionary, and by default of a classifier.
 MAX_CLASSES = 1_000

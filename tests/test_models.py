@@ -1,5 +1,7 @@
 """Training, saving and replacing the classifier, on small hand-built data."""
 
+from functools import partial
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -57,6 +59,38 @@ def test_the_split_and_the_forest_do_not_depend_on_how_rows_are_stored(spark):
     )
 
 
+def test_the_forest_does_not_depend_on_the_cores(spark, monkeypatch):
+    noisy = [
+        row | {"flow_id": nth, "flow_label": "ab"[nth % 7 % 2]}
+        for nth, row in enumerate(separable_training_rows() * 8)
+    ]
+
+    def verdicts(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = training.train_model(cells(spark, noisy), ForestSettings(trees=20))
+        return rows_of(model.score(clean_features(cells(spark))), "prediction", "confidence")
+
+    assert verdicts(2) == verdicts(3)
+
+
+def test_the_guard_against_junk_labels_can_be_raised(spark):
+    rows = [{"flow_id": nth, "flow_label": str(nth)} for nth in range(1_001)]
+    with pytest.raises(ValueError, match="max_classes"):
+        training.train_model(cells(spark, rows), SMALL)
+    generous = ForestSettings(trees=1, max_depth=10, max_classes=2_000)
+    assert len(training.train_model(cells(spark, rows), generous).class_names) == 1_001
+
+
+def test_tuning_saves_the_chosen_forest(spark, folder, monkeypatch):
+    small_grid = partial(training.cross_validate, trees=(3, 7), depths=(0, 5), folds=2)
+    monkeypatch.setattr(training, "cross_validate", small_grid)
+    report = training.tune_and_save(cells(spark), ModelStore(spark, folder))
+    saved = ModelStore(spark, folder).load()
+    chosen = rows_of(report.where("chosen"), "trees", "max_depth", "mean_accuracy")
+    assert chosen == [(saved.forest.getNumTrees, 5, 1.0)] and saved.forest.getMaxDepth() == 5
+    assert saved.class_names == ("Benign", "Flood", "Sweep")
+
+
 def test_a_saved_model_is_a_plain_pipeline_with_its_class_names(spark, models):
     pipeline = PipelineModel.load(models.path(models.serving_version()))
     flows = readable_flows(messages(spark, map(record, ["Benign", "Flood", "Sweep"])))

@@ -2,14 +2,17 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from contextlib import ExitStack, redirect_stdout
 
 import pytest
 
-from flowsentry.operators import captures
+from flowsentry.ml.explain import explain_alerts
+from flowsentry.operators import captures, components
+from flowsentry.operators.messages import readable_flows
 from flowsentry.plans.catalog import QUERIES
 from flowsentry.session import session_setting
 from flowsentry.sources.tables import read_table
+from flowsentry.storage.scratch import Steps
 from flowsentry.streaming.scoring import score_messages
 
 # The JVM leaves longer methods to its interpreter.
@@ -79,3 +82,26 @@ def test_the_wide_steps_stay_short_enough_to_be_compiled(spark, awkward_dir, mod
         code += explained(score_messages(topic, models.load()), "codegen")
     sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))
     assert max(sizes) <= LONGEST_COMPILED_METHOD
+
+
+def test_alerts_are_explained_without_a_shuffle(spark, awkward_dir, models):
+    flows = readable_flows(read_table(spark, awkward_dir, "flow_messages"))
+    assert "Exchange" not in explained(explain_alerts(flows, models.load()), "simple")
+
+
+def test_the_links_of_a_hub_are_joined_in_several_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    to_hub = spark.range(1, 100_000).selectExpr("id AS node", "least(id - 1, 1) AS parent")
+    with ExitStack() as stack, Steps(spark, "test") as steps:
+        for setting in settings.items():
+            stack.enter_context(session_setting(spark, *setting))
+        links = steps.save(to_hub)
+        shortened = components._shortened(links, steps.save(components._least_parents(links)))
+        next_links = components._downhill(shortened)
+        assert set(next_links.toArrow()["parent"].to_pylist()) == {0}
+        assert "skew=true" in explained(next_links, "simple")
