@@ -19,17 +19,18 @@ from flowsentry.schemas import Classes
 def attacker_turnover(flows: DataFrame) -> DataFrame:
     """Each day's attackers: seen for the first time, there the day before, or back after a pause.
 
-    The share of attacks by first-time attackers is what no list of known addresses can stop.
+    The share of attacks by first-time attackers is what no list of known addresses can stop. Days
+    go by ``written_at``, when an address became known, as a flow's own clock may be decades off.
     """
-    previous = F.lag("event_date").over(Window.partitionBy("src_ip").orderBy("event_date"))
+    previous = F.lag("written_date").over(Window.partitionBy("src_ip").orderBy("written_date"))
     days_since = F.col("days_since")
     by_newcomers = F.sum(F.when(days_since.isNull(), F.col("count")).otherwise(0))
     return (
-        timed(attacks_with_source(flows))
-        .groupBy("src_ip", date_of(F.col("second")).alias("event_date"))
+        attacks_with_source(flows)
+        .groupBy("src_ip", F.col("written_at").cast("date").alias("written_date"))
         .count()
-        .withColumn("days_since", F.datediff("event_date", previous))
-        .groupBy("event_date")
+        .withColumn("days_since", F.datediff("written_date", previous))
+        .groupBy("written_date")
         .agg(
             F.count("*").alias("attackers"),
             F.count_if(days_since.isNull()).alias("first_time"),

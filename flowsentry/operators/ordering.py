@@ -74,7 +74,7 @@ def time_stretch(rows: DataFrame, time: str, stretches: int) -> Column:
     return sum(((F.col(time) > time_of_micros(F.lit(end))).cast("int") for end in ends), F.lit(0))
 
 
-def _band(value: Column) -> Column:
+def value_band(value: Column) -> Column:
     """A number that never falls as the value rises; the values of a band differ by about 1%."""
     magnitude = (F.log2(F.abs(value.cast("double"))) - _LEAST_EXPONENT) * _BANDS_PER_DOUBLING
     return F.coalesce((F.signum(value) * magnitude).cast("int"), F.lit(0))
@@ -96,7 +96,7 @@ def exact_quantiles(
     values = rows.where(F.col(value).isNotNull()).select(
         *keys,
         value,
-        _band(F.col(value)).alias("band"),
+        value_band(F.col(value)).alias("band"),
         (F.lit(1) if weight is None else weight).alias("weight"),
     )
     group = Window.partitionBy(*keys)

@@ -10,7 +10,7 @@ from flowsentry.ml.clustering import fit_clusters
 from flowsentry.ml.examples import prepare_examples
 from flowsentry.ml.explain import explain_alerts
 from flowsentry.ml.store import ModelStore
-from flowsentry.operators import features, labels
+from flowsentry.operators import correlations, features, labels
 from flowsentry.operators.messages import parse_messages, readable_flows
 from flowsentry.sources.tables import read_classes, read_table
 from flowsentry.sources.training_csv import read_training_cells, write_training_cells
@@ -47,6 +47,11 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_index(_cells(spark, data_dir), read_classes(spark, data_dir))
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each pair of features moves together, to find those that say the same."""
+    return correlations.feature_correlations(_training_flows(spark, data_dir))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled flows 75 to 25, store both sides, and return each flow's side."""
     stored = training.store_split(_cells(spark, data_dir), scratch_folder(spark, "split"))

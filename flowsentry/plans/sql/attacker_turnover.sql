@@ -1,15 +1,15 @@
 WITH days AS (
     SELECT
         src_ip,
-        event_time::DATE AS event_date,
+        written_at::DATE AS written_date,
         count(*) AS attacks,
-        event_date = min(event_date) OVER (PARTITION BY src_ip) AS is_first
-    FROM timed
+        written_date = min(written_date) OVER (PARTITION BY src_ip) AS is_first
+    FROM verdicts
     WHERE is_attack AND src_ip IS NOT NULL
-    GROUP BY src_ip, event_date
+    GROUP BY src_ip, written_date
 )
 SELECT
-    today.event_date,
+    today.written_date,
     count(*) AS attackers,
     count(*) FILTER (today.is_first) AS first_time,
     count(yesterday.src_ip) AS continuing,
@@ -18,5 +18,5 @@ SELECT
     coalesce(sum(today.attacks) FILTER (today.is_first), 0) / sum(today.attacks) AS first_time_share
 FROM days AS today
 LEFT JOIN days AS yesterday
-    ON yesterday.src_ip = today.src_ip AND yesterday.event_date + 1 = today.event_date
-GROUP BY today.event_date
+    ON yesterday.src_ip = today.src_ip AND yesterday.written_date + 1 = today.written_date
+GROUP BY today.written_date

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.jobs import publishing
-from flowsentry.operators import overloads, rates, snapshots
+from flowsentry.operators import forecasts, overloads, rates, snapshots
 from flowsentry.schemas import RATE_COLUMNS
 from flowsentry.sources.tables import read_classes, read_servers, read_table
 from flowsentry.storage.results import ResultTables
@@ -106,3 +106,9 @@ def adaptive_rate_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert limit for each server, derived from its own history."""
     traffic = read_table(spark, data_dir, "traffic_snapshots")
     return overloads.learned_limits(traffic, read_servers(spark, data_dir))
+
+
+def server_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's hourly load on the last day, next to its forecast from the days before."""
+    traffic = read_table(spark, data_dir, "traffic_snapshots")
+    return forecasts.load_forecast(traffic, read_servers(spark, data_dir))

@@ -7,13 +7,16 @@ from pyspark.sql import SparkSession
 from flowsentry.session import build_session
 
 # Most generated code runs only once here, so compiling it thoroughly would be wasted.
-_JVM_FLAGS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_FLAGS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    " -XX:+UseParallelGC -XX:ParallelGCThreads=2 -Xms2g"
+)
 
 
 def small_session(shared_folder: Path) -> SparkSession:
     """The zone is far from UTC and has daylight saving, so a result that depends on it shows."""
     spark = build_session(
-        "local[*]",
+        "local[3]",
         {
             "spark.checkpoint.dir": str(shared_folder),
             "spark.driver.extraJavaOptions": _JVM_FLAGS,

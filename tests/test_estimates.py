@@ -125,7 +125,7 @@ def test_closed_windows_lose_only_flows_that_came_too_late(spark, data_dir):
     key = "window_start", "server_ip"
     statement = """
         SELECT
-            window_start, server_ip, count(*) AS flows,
+            window_start, server_ip, count(*) AS flows, count(*) FILTER (is_attack) AS attacks,
             count(*) FILTER (seen - event_time <= INTERVAL 10 SECOND) AS punctual
         FROM (SELECT *, max(event_time) OVER (ORDER BY written_at) AS seen FROM listed)
         WHERE window_start + INTERVAL 15 SECOND <= (SELECT max(event_time) FROM listed)
@@ -136,3 +136,6 @@ def test_closed_windows_lose_only_flows_that_came_too_late(spark, data_dir):
     assert result.keys() <= closed.keys()
     for window, truth in closed.items():
         assert truth["punctual"] <= result.get(window, {"flows": 0})["flows"] <= truth["flows"]
+    for window, row in result.items():
+        lost_flows = closed[window]["flows"] - row["flows"]
+        assert 0 <= closed[window]["attacks"] - row["attacks"] <= lost_flows
