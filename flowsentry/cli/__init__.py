@@ -22,5 +22,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     try:
         options.run(build_session(options.master, dict(options.conf)), options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"flowsentry: {error}") from error

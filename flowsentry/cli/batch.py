@@ -7,21 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsentry.cli.options import Commands
 from flowsentry.jobs import dashboard as panels
 from flowsentry.jobs import loading, publishing, training
-from flowsentry.jobs.ingest import publish_captures
+from flowsentry.jobs.ingest import ResumableIngest, publish_captures
 from flowsentry.jobs.system import run_system
 from flowsentry.ml.forest import ForestSettings
 from flowsentry.ml.store import ModelStore
-from flowsentry.operators.capping import LineCap
 from flowsentry.plans.catalog import QUERIES
 from flowsentry.sources.capture_files import read_capture_files
 from flowsentry.sources.tables import read_classes, read_servers, read_table
 from flowsentry.sources.topics import open_topic
 from flowsentry.sources.training_csv import read_training_cells
 from flowsentry.storage.results import ResultTables
-from flowsentry.storage.scratch import materialize
 
 COMMANDS = Commands()
 
+_TRAINING = "--multiline", "--max-classes"
 _QUERY_LIST = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
 
 
@@ -29,12 +28,14 @@ def _training_cells(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_training_cells(spark, options.csv, options.multiline)
 
 
-@COMMANDS.add("--captures", "--csv", "--data", "--output", "--delivery", "--multiline")
+@COMMANDS.add("--captures", "--csv", "--data", "--output", "--delivery", *_TRAINING)
 def run_all(spark: SparkSession, options: Namespace) -> None:
     """Create the tables, train, publish, score and report. Repeat it to finish a stopped run."""
     lines, servers = read_capture_files(spark, options.captures), read_servers(spark, options.data)
     cells = _training_cells(spark, options)
-    run_system(lines, cells, servers, options.output, options.delivery).show(truncate=False)
+    settings = ForestSettings(max_classes=options.max_classes)
+    report = run_system(lines, cells, servers, options.output, options.delivery, settings)
+    report.show(truncate=False)
 
 
 @COMMANDS.add("--data", "--tables")
@@ -45,34 +46,40 @@ def setup_tables(spark: SparkSession, options: Namespace) -> None:
     loading.set_up_tables(ResultTables(spark, options.tables), *inputs).show(truncate=False)
 
 
-@COMMANDS.add("--csv", "--model", "--trees", "--max-depth", "--multiline")
+@COMMANDS.add("--csv", "--model", "--trees", "--max-depth", *_TRAINING)
 def train(spark: SparkSession, options: Namespace) -> None:
     """Fit the attack classifier, measure it on held-out rows and make it the serving model."""
-    settings = ForestSettings(options.trees, options.max_depth)
+    settings = ForestSettings(options.trees, options.max_depth, max_classes=options.max_classes)
     report = training.train_from_csv(spark, options.csv, options.model, settings, options.multiline)
     report.show(truncate=False, vertical=True)
 
 
-@COMMANDS.add("--csv", "--model", "--multiline")
+@COMMANDS.add("--csv", "--model", *_TRAINING)
 def tune(spark: SparkSession, options: Namespace) -> None:
     """Cross-validate the forest's size and depth, and make the best one the serving model."""
-    training.tune_and_save(_training_cells(spark, options), ModelStore(spark, options.model)).show()
+    cells, models = _training_cells(spark, options), ModelStore(spark, options.model)
+    training.tune_and_save(cells, models, options.max_classes).show()
 
 
-@COMMANDS.add("--csv", "--topic", "--model", "--multiline")
+@COMMANDS.add("--csv", "--topic", "--model", *_TRAINING)
 def retrain(spark: SparkSession, options: Namespace) -> None:
     """Retrain with the topic's labelled messages, and serve the new model if it does better."""
     messages, models = open_topic(spark, options.topic).read(), ModelStore(spark, options.model)
-    training.retrain_and_promote(_training_cells(spark, options), messages, models).show()
+    settings = ForestSettings(max_classes=options.max_classes)
+    training.retrain_and_promote(_training_cells(spark, options), messages, models, settings).show()
 
 
 @COMMANDS.add("--captures", "--topic", "--quarantine", "--delivery", "--limit")
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Publish capture files as cleaned JSON messages and quarantine the unusable lines."""
-    lines = read_capture_files(spark, options.captures)
-    if options.limit is not None:
-        lines = materialize(LineCap(lines, options.limit).with_headers())
-    publish_captures(lines, open_topic(spark, options.topic), options.quarantine, options.delivery)
+    outputs = open_topic(spark, options.topic), options.quarantine, options.delivery
+    lines = read_capture_files(spark, options.captures, in_name_order=True)
+    if options.limit is None:
+        print("published: {}\nquarantined: {}".format(*publish_captures(lines, *outputs)))
+    elif report := ResumableIngest(*outputs).run(lines, options.limit):
+        print(*(f"{name}: {value}" for name, value in report._asdict().items()), sep="\n")
+    else:
+        print("no lines are left")
 
 
 @COMMANDS.add("--captures", "--model", "--output", "--day")
@@ -98,31 +105,29 @@ def rebuild(spark: SparkSession, options: Namespace) -> None:
     publishing.publish_accuracy(tables, writes, read_classes(spark, options.data))
 
 
-@COMMANDS.add("--data", "--tables", "--recount")
+@COMMANDS.add("--data", "--tables", "--running-totals")
 def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Print each server's newest rates and the accuracy of the leading classes."""
     tables = ResultTables.existing(spark, options.tables)
     panels.rate_panel(tables, read_servers(spark, options.data)).show(truncate=False)
-    if options.recount:
-        panels.accuracy_panel(tables, read_classes(spark, options.data)).show(truncate=False)
+    if options.running_totals:
+        panels.running_totals_panel(tables).show(truncate=False)
     else:
-        panels.live_accuracy_panel(tables).show(truncate=False)
+        panels.accuracy_panel(tables, read_classes(spark, options.data)).show(truncate=False)
 
 
-@COMMANDS.add("table", "--tables", "--format", "--option")
+@COMMANDS.add("table", "--tables", "--format", "--option", "--mode")
 def export(spark: SparkSession, options: Namespace) -> None:
-    """Append a result table's current rows to files or, through its connector, to a database."""
+    """Write a result table's current rows to files or, through its connector, to a database."""
     rows = ResultTables.existing(spark, options.tables)[options.table].read()
-    rows.write.format(options.format).options(**dict(options.option)).mode("append").save()
+    rows.write.format(options.format).options(**dict(options.option)).mode(options.mode).save()
 
 
-@COMMANDS.add("--tables")
+@COMMANDS.add("--tables", "--before")
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Compact the result tables while nothing writes them; print the folders no longer read."""
-    for table in ResultTables.existing(spark, options.tables):
-        table.compact()
-        for folder in table.obsolete_folders():
-            print(folder)
+    """Fold the tables' appended batches, beside running streams; print what may be removed."""
+    for folder in ResultTables.existing(spark, options.tables).compact(options.before):
+        print(folder)
 
 
 @COMMANDS.add("name", "--data", "--show", "--write", epilog=_QUERY_LIST)

@@ -55,15 +55,22 @@ _OPTIONS = {
     "--trees": _number(ForestSettings.trees, "trees in the forest"),
     "--max-depth": _number(ForestSettings.max_depth, "depth of the trees"),
     "--batch-seconds": _number(BATCH_SECONDS, "seconds between batches"),
-    "--rate-cap": _number(RATE_CAP, "messages per second and topic partition"),
-    "--topic-partitions": _number(1, "partitions of a Kafka topic, for its rate cap"),
+    "--max-classes": _number(ForestSettings.max_classes, "most distinct labels to accept"),
+    "--rate-cap": {"type": int, "help": f"messages a second per partition (default: {RATE_CAP})"},
+    "--topic-partitions": {"type": int, "help": "partitions of a Kafka topic, for its rate cap"},
     "--batch-bytes": _number(2**34, "most bytes of files that a batch takes from a folder"),
     "--show": _number(20, "rows to print"),
     "--once": _switch("work off what has arrived, then end"),
     "--multiline": _switch("allow line breaks in quoted CSV cells"),
     "--complete-only": _switch("publish only windows in which every server was attacked"),
-    "--recount": _switch("count accuracy from the predictions table, not the running totals"),
-    "--limit": {"type": int, "help": "stop after this many data lines"},
+    "--running-totals": _switch("show accuracy over all flows streamed, not the stored ones"),
+    "--limit": {"type": int, "help": "take this many data lines; the next call goes on from there"},
+    "--before": {"type": date.fromisoformat, "help": "leave predictions from this day on pending"},
+    "--mode": {
+        "choices": ("error", "append"),
+        "default": "error",
+        "help": "what to do if the target exists (default: error)",
+    },
     "--day": {"type": date.fromisoformat, "help": "score and replace only this day, YYYY-MM-DD"},
     "--write": {"help": "write all rows to this new Parquet folder instead of printing some"},
     "--format": {"default": "parquet", "help": "any Spark data source (default: parquet)"},

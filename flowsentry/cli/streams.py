@@ -8,30 +8,34 @@ from flowsentry.cli.options import Commands
 from flowsentry.ml.store import ModelStore
 from flowsentry.schemas import PREDICTION_LOG, RATE_SNAPSHOTS
 from flowsentry.sources.capture_files import watch_capture_files
-from flowsentry.sources.tables import read_classes, read_servers
-from flowsentry.sources.topics import BatchLimit, open_topic
+from flowsentry.sources.tables import read_classes, read_servers, read_table
+from flowsentry.sources.topics import RATE_CAP, BatchLimit, FolderTopic, Topic, open_topic
 from flowsentry.storage.files import watch_appended
 from flowsentry.streaming import alerts, delivery, metrics, scoring
 from flowsentry.streaming.ingest import CaptureIngest
 from flowsentry.streaming.job import StreamJob
-from flowsentry.streaming.monitor import ServerMonitor
+from flowsentry.streaming.monitor import LiveRates, ServerMonitor
 
 COMMANDS = Commands()
 
 _PACE = "--batch-seconds", "--once"
-_FROM_TOPIC = "--topic", "--topic-partitions", "--rate-cap", "--batch-bytes", *_PACE
+_TOPIC = "--topic", "--topic-partitions", "--rate-cap", "--batch-bytes"
+_FROM_TOPIC = *_TOPIC, *_PACE
 _FROM_FOLDER = "--source", "--batch-bytes", *_PACE
 
 
-def _run(job: StreamJob, source: DataFrame, options: Namespace) -> None:
+def _run(job: StreamJob, source: DataFrame | Topic, options: Namespace) -> None:
     job.start(source, None if options.once else options.batch_seconds).awaitTermination()
 
 
+def _topic(spark: SparkSession, options: Namespace) -> Topic:
+    rate_cap, seconds = options.rate_cap or RATE_CAP, options.batch_seconds
+    limit = BatchLimit(rate_cap, options.topic_partitions, seconds, options.batch_bytes)
+    return open_topic(spark, options.topic, limit)
+
+
 def _run_on_topic(job: StreamJob, options: Namespace) -> None:
-    limit = BatchLimit(
-        options.rate_cap, options.topic_partitions, options.batch_seconds, options.batch_bytes
-    )
-    _run(job, open_topic(job.spark, options.topic, limit).stream(), options)
+    _run(job, _topic(job.spark, options), options)
 
 
 def _run_on_scored_flows(job: StreamJob, options: Namespace) -> None:
@@ -39,11 +43,11 @@ def _run_on_scored_flows(job: StreamJob, options: Namespace) -> None:
     _run(job, flows, options)
 
 
-@COMMANDS.add("--captures", "--topic", "--output", *_PACE)
+@COMMANDS.add("--captures", "--topic", "--output", "--batch-bytes", *_PACE)
 def watch_captures(spark: SparkSession, options: Namespace) -> None:
     """Publish capture files as they are moved into a folder."""
     job = CaptureIngest(spark, options.output, open_topic(spark, options.topic))
-    _run(job, watch_capture_files(spark, options.captures), options)
+    _run(job, watch_capture_files(spark, options.captures, options.batch_bytes), options)
 
 
 @COMMANDS.add("--model", "--data", "--tables", *_FROM_TOPIC)
@@ -53,6 +57,13 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     _run_on_topic(ServerMonitor(spark, options.tables, models, servers), options)
 
 
+@COMMANDS.add("--model", "--data", "--tables", *_FROM_TOPIC)
+def live_rates(spark: SparkSession, options: Namespace) -> None:
+    """Score the topic and keep only the dashboard's rate panel and its history current."""
+    models, servers = ModelStore(spark, options.model), read_servers(spark, options.data)
+    _run_on_topic(LiveRates(spark, options.tables, models, servers), options)
+
+
 @COMMANDS.add("--model", "--output", *_FROM_TOPIC)
 def score(spark: SparkSession, options: Namespace) -> None:
     """Score the topic and append a verdict for each message."""
@@ -70,16 +81,17 @@ def measure_pace(spark: SparkSession, options: Namespace) -> None:
 @COMMANDS.add("--forward-to", "--output", *_FROM_TOPIC)
 def drop_resent(spark: SparkSession, options: Namespace) -> None:
     """Forward each distinct message of the topic once."""
-    onward = open_topic(spark, options.forward_to)
-    _run_on_topic(delivery.ResendFilter(spark, options.output, onward), options)
+    topic, onward = _topic(spark, options), open_topic(spark, options.forward_to)
+    if options.rate_cap and isinstance(topic, FolderTopic):
+        raise ValueError("drop-resent takes whole files from a folder; use --batch-bytes")
+    _run(delivery.ResendFilter(spark, options.output, onward), topic.stream(), options)
 
 
-@COMMANDS.add("--topic", "--forward-to", "--output", "--rate-cap")
+@COMMANDS.add("--forward-to", "--output", *_TOPIC, "--batch-seconds")
 def catch_up(spark: SparkSession, options: Namespace) -> None:
-    """Forward a stored topic's backlog in offset order, in batches of five seconds at the cap."""
-    onward = open_topic(spark, options.forward_to)
-    job = delivery.BacklogCatchUp(spark, options.output, options.rate_cap, onward)
-    job.catch_up(open_topic(spark, options.topic).read())
+    """Forward a topic's backlog in offset order, in batches under the rate cap, then end."""
+    job = delivery.BacklogCatchUp(spark, options.output, open_topic(spark, options.forward_to))
+    job.start(_topic(spark, options), batch_seconds=None).awaitTermination()
 
 
 @COMMANDS.add("--tables", *_FROM_FOLDER)
@@ -88,6 +100,14 @@ def track_predictions(spark: SparkSession, options: Namespace) -> None:
     _run_on_scored_flows(metrics.PredictionUpserts(spark, options.tables), options)
 
 
+@COMMANDS.add("--data", "--tables", *_FROM_FOLDER)
+def track_stored_accuracy(spark: SparkSession, options: Namespace) -> None:
+    """Load the prediction log, upsert arriving scored flows, and record the accuracy by hour."""
+    job = metrics.StoredAccuracy(spark, options.tables, read_classes(spark, options.data))
+    job.load(read_table(spark, options.data, "prediction_log"))
+    _run_on_scored_flows(job, options)
+
+
 @COMMANDS.add("--data", "--output", *_FROM_FOLDER)
 def track_rates(spark: SparkSession, options: Namespace) -> None:
     """Keep each server's rates from arriving scored flows; late ones correct their window."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.functions.verdicts import is_attack, is_correct, predicted_label
-from flowsentry.operators import accuracy, snapshots
+from flowsentry.operators import accuracy, arrivals, rates, snapshots
 from flowsentry.operators.events import to_servers
 from flowsentry.operators.merging import sum_per_key
 from flowsentry.operators.messages import parse_messages
@@ -14,26 +14,35 @@ from flowsentry.storage.results import ResultTables
 
 
 def rate_panel(tables: ResultTables, servers: Servers) -> DataFrame:
-    """Each server's newest attack and traffic rate. Only each table's last day is read."""
-    attacks, traffic = (
-        table.read(table.partitions()[-1:]) for table in (tables.count_attack, tables.count_traffic)
-    )
-    return snapshots.newest_rates(attacks, traffic, servers)
-
+    """Each server's attack and traffic rate in the live stream's newest complete window.
 
-def live_accuracy_panel(tables: ResultTables) -> DataFrame:
-    """Accuracy of the leading classes from the monitor's running totals, without reading flows."""
-    return accuracy.accuracy_panel(tables.class_totals.read())
+    Where no stream has run, they are those of the newest snapshots, of which one day is read.
+    """
+    if tables.recent_counts.exists():
+        wide = rates.wide_rates(arrivals.current_counts(tables.recent_counts.read()), servers)
+        both = (wide.select("snapshot_id", "taken_at", f"{of}.*") for of in ("attack", "traffic"))
+    else:
+        stored = tables.count_attack, tables.count_traffic
+        both = (table.read(table.partitions()[-1:]) for table in stored)
+    return snapshots.newest_rates(*both, servers)
 
 
 def accuracy_panel(tables: ResultTables, classes: Classes) -> DataFrame:
-    """The same, recounted from the predictions table. ``classes`` names its unnamed verdicts."""
+    """Accuracy of the leading classes over all stored predictions, loaded or streamed.
+
+    ``classes`` names the verdicts that were stored without a name.
+    """
     verdicts = tables.all_predictions.read().withColumn(
         "predicted_label", F.coalesce("predicted_label", predicted_label(classes))
     )
     return accuracy.accuracy_panel(accuracy.class_totals(verdicts))
 
 
+def running_totals_panel(tables: ResultTables) -> DataFrame:
+    """The same over all flows that a stream has scored, overwritten or not. It reads no flows."""
+    return accuracy.accuracy_panel(tables.class_totals.read())
+
+
 def server_summary(tables: ResultTables, messages: DataFrame, servers: Servers) -> DataFrame:
     """Per server, the messages published and the verdicts stored; zeros for an idle one."""
     idle = summary_frame(tables.spark, zip(servers), schema_of(dst_ip=STRING))

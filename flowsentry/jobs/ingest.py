@@ -1,20 +1,21 @@
 """From capture lines to messages, and from messages back to flow records."""
 
+import time
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.functions.times import event_time
 from flowsentry.operators import captures
-from flowsentry.operators.capping import LineCap
-from flowsentry.operators.messages import (
-    decode_messages,
-    encode_flows,
-    parse_messages,
-    unreadable_messages,
-)
+from flowsentry.operators.capping import LineCap, lines_from
+from flowsentry.operators.messages import decode_messages, parse_messages, unreadable_messages
 from flowsentry.schemas import INT, LONG, RECORD_COLUMNS, STRING, schema_of
 from flowsentry.sources.topics import Topic
+from flowsentry.storage.commits import Commits
 from flowsentry.storage.files import append_once
+from flowsentry.storage.scratch import Steps
 from flowsentry.storage.tables import store
 
 REPLAY_LIMIT = 10_000_000
@@ -24,14 +25,76 @@ REJECTED_LINES = schema_of(
 )
 
 
-def publish_captures(lines: DataFrame, topic: Topic, quarantine: str, delivery: str) -> None:
-    """Publish the acceptable lines as cleaned JSON messages and quarantine the others.
+def publish_captures(
+    lines: DataFrame, topic: Topic, quarantine: str, delivery: str
+) -> tuple[int, int]:
+    """Publish the acceptable lines as cleaned JSON messages, quarantine the others, and count both.
+
+    Each line is split once. ``delivery`` names this set of lines, so that running the job again
+    adds nothing twice.
+    """
+    with Steps(lines.sparkSession, "ingest") as steps:
+        outcomes = steps.save(captures.line_outcomes(captures.check_lines(lines), delivery))
+        messages, rejects = (
+            outcomes.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in outcomes.columns
+        )
+        append_once(rejects, quarantine, delivery)
+        topic.publish(messages, delivery)
+        return tuple(outcomes.agg(F.count("message.log_offset"), F.count("reject.line_no")).first())
+
+
+class IngestRun(NamedTuple):
+    """What a bounded run did, and where the next one begins; nowhere after the last."""
 
-    ``delivery`` names this set of lines, so that running the job again adds nothing twice.
+    run_no: int
+    published: int
+    quarantined: int
+    published_per_sec: float
+    resume_file_id: int | None
+    resume_line_no: int | None
+
+
+@dataclass(frozen=True)
+class ResumableIngest:
+    """Publishes one delivery of captures in bounded runs, each going on where the last stopped.
+
+    A run is recorded under the quarantine once its outputs are written. One that stopped earlier is
+    repeated with the limit that it began with, so no line is lost or published twice. The captures
+    of the delivery must not change between runs.
     """
-    checked = captures.check_lines(lines)
-    append_once(captures.rejected_lines(checked), quarantine, delivery)
-    topic.publish(encode_flows(captures.accepted_flows(checked)), delivery)
+
+    topic: Topic
+    quarantine: str
+    delivery: str
+
+    def name_of(self, run_no: int) -> str:
+        """The name under which a run writes to the topic and to the quarantine."""
+        return f"{self.delivery}-{run_no:06d}"
+
+    def run(self, lines: DataFrame, limit: int = REPLAY_LIMIT) -> IngestRun | None:
+        """Take the next ``limit`` data lines by file and line. None if there are none left."""
+        if limit < 1:
+            raise ValueError("a run must take at least one line")
+        began, records = time.perf_counter(), f"{self.quarantine}/_runs/{self.delivery}"
+        limits, runs = (Commits(lines.sparkSession, f"{records}/{n}") for n in ("begun", "done"))
+        run_no = runs.latest() + 1
+        if run_no > 1:
+            last = IngestRun(**runs.state(run_no - 1))
+            if last.resume_file_id is None:
+                return None
+            lines = lines_from(lines, last.resume_file_id, last.resume_line_no)
+        if limits.latest() < run_no:
+            limits.add(run_no, {"limit": limit})
+        cap = LineCap(lines, limits.state(run_no)["limit"])
+        with Steps(lines.sparkSession, "run") as steps:
+            taken = steps.save(cap.with_headers())
+            counts = publish_captures(taken, self.topic, self.quarantine, self.name_of(run_no))
+        if not any(counts):
+            return None
+        pace = counts[0] / (time.perf_counter() - began)
+        report = IngestRun(run_no, *counts, pace, *(cap.first_left_out() or (None, None)))
+        runs.add(run_no, report._asdict())
+        return report
 
 
 def quarantine_rejects(lines: DataFrame, quarantine: str) -> DataFrame:

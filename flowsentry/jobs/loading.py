@@ -1,20 +1,22 @@
 """Jobs that bring existing verdicts and snapshots into stored tables. All can be run again."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.times import event_date
+from flowsentry.functions.verdicts import is_attack
 from flowsentry.jobs.ingest import REJECTED_LINES
 from flowsentry.ml.store import ModelStore
 from flowsentry.operators import captures
-from flowsentry.operators.predictions import has_key
+from flowsentry.operators.merging import latest_per_key
+from flowsentry.operators.predictions import PREDICTION_KEY, WRITE_ORDER, has_key
 from flowsentry.schemas import DATE, INT, LONG, STRING, TEXT_COLUMNS, schema_of
 from flowsentry.session import run_together, summary_frame
 from flowsentry.storage.results import ResultTables
-from flowsentry.storage.scratch import scratch_folder
+from flowsentry.storage.scratch import brief_scratch_folder
 from flowsentry.storage.tables import KeyedTable, StoredTable, store
 
 _LOAD_REPORT = schema_of(
@@ -63,19 +65,31 @@ def set_up_tables(
 
 
 def merge_by_day(tables: ResultTables, writes: DataFrame) -> None:
-    """Merge writes into the predictions table, one commit per day of ``written_at``.
+    """Merge writes into the predictions table, as one batch per day of ``written_at``.
 
-    The writes are divided by day in a single pass first, so each day's merge reads only its own.
-    Rows with a null key column are kept by day under ``refused/daily``.
+    A single pass keeps each key's last write of each day and divides those by day. Rows with a null
+    key column are kept by day under ``refused/daily``.
     """
-    spark, day = tables.spark, F.col("written_at").cast("date")
-    refused = StoredTable(spark, f"{tables.location}/refused/daily", writes.schema, day)
+    day = F.col("written_at").cast("date")
+    refused = StoredTable(tables.spark, f"{tables.location}/refused/daily", writes.schema, day)
     refused.replace_partitions(writes.where(~has_key()))
-    increments = StoredTable(spark, scratch_folder(spark, "days"), writes.schema, day)
-    increments.replace(writes.where(has_key()))
-    predictions = tables.all_predictions
-    for written_date in increments.partitions():
-        predictions.upsert(increments.read([written_date]))
+    dated = writes.where(has_key()).withColumn("day", day)
+    winners = latest_per_key(dated, ["day", *PREDICTION_KEY], WRITE_ORDER)
+    tables.all_predictions.upsert_each(winners, day)
+
+
+def storage_report(predictions: KeyedTable) -> DataFrame:
+    """Per event date, the rows in the table's batches and base, and those that readers see."""
+    parts = predictions.stored_rows() | {"visible": predictions.read()}
+    kind, rows = F.col("kind"), (part.withColumn("kind", F.lit(n)) for n, part in parts.items())
+    return (
+        reduce(DataFrame.unionByName, rows)
+        .groupBy(event_date(F.col("flow_time")).alias("event_date"))
+        .agg(
+            *(F.count_if(kind == name).alias(f"{name}_rows") for name in parts),
+            F.count_if((kind == "visible") & is_attack()).alias("visible_attacks"),
+        )
+    )
 
 
 def capture_verdicts(spark: SparkSession, location: str) -> StoredTable:
@@ -91,9 +105,10 @@ def backfill_rejects(spark: SparkSession, location: str) -> KeyedTable:
 def backfill_scores(
     lines: DataFrame, models: ModelStore, location: str, day: date | None = None
 ) -> None:
-    """Score archived capture lines with the serving model, replacing the days that they cover.
+    """Score archived capture lines with the serving model, and store the verdicts by day.
 
-    With ``day``, only that day is scored and replaced.
+    A line that was scored before gets the new verdict, and all other stored ones stay. With
+    ``day``, only that day's lines are scored, and they replace all that is stored for it.
     """
     spark, model = lines.sparkSession, models.load()
     checked = captures.check_lines(lines)
@@ -101,7 +116,15 @@ def backfill_scores(
     flows = captures.accepted_flows(checked, "float").withColumn(
         "event_date", event_date(F.col("flow_time"))
     )
-    if day is not None:
-        flows = flows.where(F.col("event_date") == day)
     verdicts = model.score(flows).withColumn("model_version", F.lit(model.version))
-    capture_verdicts(spark, location).replace_partitions(verdicts, emptied=[day] if day else [])
+    table = capture_verdicts(spark, location)
+    if day is not None:
+        table.replace_partitions(verdicts.where(F.col("event_date") == day), emptied=[day])
+    elif not table.exists():
+        table.replace(verdicts)
+    else:
+        with brief_scratch_folder(spark, "backfill") as scratch:
+            new = capture_verdicts(spark, scratch)
+            new.replace(verdicts)
+            others = table.read(new.partitions()).join(new.read(), ["file_id", "line_no"], "anti")
+            table.replace_partitions(others.unionByName(new.read()))

@@ -166,38 +166,79 @@ def running_accuracy(verdicts: DataFrame, window_seconds: int = WINDOW_SECONDS)
 
 
 def _hourly_balances(counts: DataFrame) -> DataFrame:
-    """Each label's totals at the start and the end of every hour with writes since its first.
-
-    The list of those hours is bounded by the calendar, whatever the traffic.
-    """
-    hours = sorted(row.hour for row in counts.select("hour").distinct().collect())
-    calendar = F.lit(hours).cast("array<long>")
+    """Each label's totals at the start and the end of every hour with writes since its first."""
+    hours = counts.select("hour").distinct()
+    calendar = hours.select(
+        "hour",
+        F.row_number().over(Window.orderBy("hour")).alias("place"),
+        F.count("*").over(Window.partitionBy()).alias("hours"),
+    )
     by_label = Window.partitionBy("flow_label").orderBy("hour")
     ledger = (
-        sum_per_key(counts.drop("batch"), ["flow_label", "hour"])
-        .withColumn("place", F.array_position(calendar, F.col("hour")))
+        sum_per_key(counts.dropna(subset="flow_label").drop("batch"), ["flow_label", "hour"])
+        .join(calendar, "hour")
         .select(
-            "*",
+            "flow_label",
+            "flows",
+            "correct",
             F.sum("flows").over(so_far(by_label)).alias("closing_flows"),
             F.sum("correct").over(so_far(by_label)).alias("closing_correct"),
-            (F.lead("place", 1, len(hours) + 1).over(by_label) - F.col("place")).alias("lasts"),
+            F.col("place").alias("since"),
+            F.coalesce(F.lead("place").over(by_label) - 1, "hours").alias("until"),
         )
-        .drop("hour")
     )
-    active = F.col("idle_hours") == 0
+    active = F.col("place") == F.col("since")
 
     def opening(count: str) -> Column:
         gained = F.when(active, F.col(count)).otherwise(0)
         return (F.col(f"closing_{count}") - gained).alias(f"opening_{count}")
 
-    until_next = F.posexplode(F.slice(calendar, "place", "lasts")).alias("idle_hours", "hour")
-    return ledger.select("*", until_next).select(
-        "hour",
-        "flow_label",
-        active.alias("active"),
-        opening("flows"),
-        opening("correct"),
-        "closing_flows",
+    return (
+        ledger.withColumn("place", F.explode(F.sequence("since", "until")))
+        .join(calendar, "place")
+        .select(
+            "hour",
+            "flow_label",
+            active.alias("active"),
+            opening("flows"),
+            opening("correct"),
+            "closing_flows",
+            "closing_correct",
+        )
+    )
+
+
+def _boards(totals: DataFrame, period: str) -> DataFrame:
+    """For each ``period``, the ``board`` of the six labels with the most flows, if it has any."""
+    standing = Window.partitionBy(period).orderBy(F.desc("flows"), "flow_label")
+    return (
+        totals.where(F.col("flows") > 0)
+        .withColumn("rank", F.row_number().over(standing))
+        .where(F.col("rank") <= LEADERS)
+        .groupBy(period)
+        .agg(_board())
+    )
+
+
+def hourly_boards(opening: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``board`` at the end of each ``hour`` of changes to some totals; null if it is empty."""
+    first_hour = changes.agg(F.min("hour")).scalar()
+    counts = changes.unionByName(opening.withColumn("hour", first_hour))
+    closing = _hourly_balances(counts).withColumnsRenamed(
+        {"closing_flows": "flows", "closing_correct": "correct"}
+    )
+    return changes.select("hour").distinct().join(_boards(closing, "hour"), "hour", "left")
+
+
+def board_rows(boards: DataFrame) -> DataFrame:
+    """:func:`hourly_boards` as one row per hour and leading label."""
+    return boards.select("hour", F.posexplode("board").alias("nth", "leader")).select(
+        time_of(F.col("hour") + HOUR).alias("hour_end"),
+        (F.col("nth") + 1).alias("label_rank"),
+        "leader.flow_label",
+        F.col("leader.flows").alias("stored"),
+        "leader.correct",
+        percent(F.col("leader.correct"), F.col("leader.flows")).alias("accuracy_pct"),
     )
 
 
@@ -231,20 +272,15 @@ def accuracy_history(verdicts: DataFrame, batch_seconds: int = WINDOW_SECONDS) -
         count: F.col(f"opening_{count}") + F.coalesce(F.sum(count).over(in_hour), F.lit(0))
         for count in ("flows", "correct")
     }
-    standing = Window.partitionBy("batch").orderBy(F.desc("flows"), "flow_label")
-    return (
+    totals = (
         counts.select("hour", "batch")
         .distinct()
         .join(_contenders(_hourly_balances(counts)), "hour")
         .join(counts, ["hour", "batch", "flow_label"], "left")
         .withColumns(running)
-        .where(F.col("flows") > 0)
-        .withColumn("rank", F.row_number().over(standing))
-        .where(F.col("rank") <= LEADERS)
-        .groupBy("batch")
-        .agg(_board())
-        .select(time_of(F.col("batch") + batch_seconds).alias("batch_end"), *accuracy_columns())
     )
+    batch_end = time_of(F.col("batch") + batch_seconds).alias("batch_end")
+    return _boards(totals, "batch").select(batch_end, *accuracy_columns())
 
 
 def confusion_matrix(verdicts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Lines are counted per block, only those counts are put in order, and only the bl
 limit have their text read and numbered.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flowsentry.operators.captures import line_block
@@ -28,7 +28,15 @@ class LineCap:
 
     def selected(self) -> DataFrame:
         """The data lines within the limit, with their ``running_no`` from 1."""
-        begun = self._blocks.where(F.col("lines_before") < self._limit)
+        return self._up_to(self._limit)
+
+    def first_left_out(self) -> Row | None:
+        """The ``file_id`` and ``line_no`` of the first data line beyond the limit, if any."""
+        beyond = self._up_to(self._limit + 1).where(F.col("running_no") > self._limit)
+        return beyond.select("file_id", "line_no").first()
+
+    def _up_to(self, limit: int) -> DataFrame:
+        begun = self._blocks.where(F.col("lines_before") < limit)
         (last_file,) = begun.agg(F.max("file_id")).first()
         place = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("line_no"))
         return (
@@ -36,7 +44,7 @@ class LineCap:
             .join(begun, _BLOCK)
             .where(_is_data())
             .select(*_LINE, (F.col("lines_before") + place).alias("running_no"))
-            .where(F.col("running_no") <= self._limit)
+            .where(F.col("running_no") <= limit)
         )
 
     def with_headers(self) -> DataFrame:
@@ -63,6 +71,14 @@ class LineCap:
         )
 
 
+def lines_from(lines: DataFrame, file_id: int, line_no: int) -> DataFrame:
+    """The given line and all later ones, with the header of the file that is entered midway."""
+    in_file, line = F.col("file_id") == file_id, F.col("line_no")
+    (header,) = lines.where(in_file).agg(F.min(line)).first()
+    rest_of_file = in_file & ((line >= line_no) | (line == F.lit(header)))
+    return lines.where((F.col("file_id") > file_id) | rest_of_file)
+
+
 def _is_data() -> Column:
     return F.col("line_no") > F.col("header_line_no")
 

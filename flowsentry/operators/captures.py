@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowsentry.functions.numbers import cell_kind
 from flowsentry.operators.events import with_computed
 from flowsentry.operators.features import clean_features
+from flowsentry.operators.messages import message_columns
 from flowsentry.schemas import FEATURE_TITLES, FEATURES, INT, RECORD_COLUMNS, STRING, schema_of
 from flowsentry.session import summary_frame
 
@@ -120,12 +121,24 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*first, *others)
 
 
-def _accepted_cells(checked: DataFrame) -> DataFrame:
-    cells = (
-        f"element_at(fields, positions[{nth}]) AS {name}"
+def _cells() -> list[str]:
+    return [
+        f"get(fields, positions[{nth}] - 1) AS {name}"
         for nth, name in enumerate(RECORD_COLUMNS.values())
+    ]
+
+
+def _accepted_cells(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull()).selectExpr("file_id", "line_no", *_cells())
+
+
+def line_outcomes(checked: DataFrame, delivery: str) -> DataFrame:
+    """Each line of :func:`check_lines` as either a ``message`` or a ``reject``, in one pass."""
+    is_accepted = F.col("reason").isNull()
+    return clean_features(checked.selectExpr("*", *_cells()), "double").select(
+        F.when(is_accepted, F.struct(*message_columns(delivery))).alias("message"),
+        F.when(~is_accepted, F.struct(*rejected_lines(checked).columns)).alias("reject"),
     )
-    return checked.where(F.col("reason").isNull()).selectExpr("file_id", "line_no", *cells)
 
 
 def accepted_flows(checked: DataFrame, number_type: str = "double") -> DataFrame:

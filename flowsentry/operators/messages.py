@@ -19,16 +19,16 @@ from flowsentry.schemas import (
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
-def encode_flows(flows: DataFrame) -> DataFrame:
-    """Turn capture records into messages. The file is the partition and the line the offset."""
+def message_columns(delivery: str = "") -> list[Column]:
+    """A delivery's capture record as a message: its file is the partition, its line the offset."""
     record = F.struct(*(F.col(name).alias(title) for title, name in RECORD_COLUMNS.items()))
-    return flows.select(
-        F.xxhash64("file_id", "line_no").alias("message_id"),
+    return [
+        F.xxhash64(F.lit(delivery), "file_id", "line_no").alias("message_id"),
         F.col("file_id").alias("topic_partition"),
         F.col("line_no").alias("log_offset"),
         utc_time(F.current_timestamp()).alias("sent_at"),
         F.to_json(record).alias("payload"),
-    )
+    ]
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

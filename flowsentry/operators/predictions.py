@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.times import (
@@ -35,6 +35,35 @@ def surviving_writes(writes: DataFrame) -> DataFrame:
     return latest_per_key(writes.where(has_key()), PREDICTION_KEY, WRITE_ORDER)
 
 
+def hourly_changes(stored: DataFrame, writes: DataFrame, classes: Classes) -> DataFrame:
+    """What writes do to a table's ``flows`` and ``correct`` per label, by ``hour`` of writing.
+
+    A key's last write of an hour adds its own verdict and takes away the one that it replaces.
+    Every hour with a write has a row, if only one without a label.
+    """
+    key, hour = list(PREDICTION_KEY), period_start(epoch_second(F.col("written_at")), HOUR)
+    known = stored.join(writes, key, "left_semi").select(*writes.columns, F.lit(None).alias("hour"))
+    accepted = writes.where(has_key()).withColumn("hour", hour)
+    versions = (
+        latest_per_key(accepted, [*key, "hour"], WRITE_ORDER)
+        .unionByName(known)
+        .withColumn("predicted_label", predicted_label(classes))
+    )
+    # A write that is no newer than the stored row, which has no hour, changes nothing.
+    in_order = Window.partitionBy(*key).orderBy(*WRITE_ORDER, F.asc_nulls_last("hour"))
+    onward = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    takes_effect = ~F.bool_or(F.col("hour").isNull()).over(onward)
+
+    def verdict(sign: int) -> Column:
+        correct = F.when(is_correct(), sign).otherwise(0).alias("correct")
+        return F.struct("flow_label", F.lit(sign).alias("flows"), correct)
+
+    moves = F.when(takes_effect, F.array(verdict(1), F.lag(verdict(-1)).over(in_order)))
+    changes = versions.withColumn("moves", moves).select("hour", F.inline("moves"))
+    hours = writes.select(hour, F.lit(None), F.lit(0), F.lit(0))
+    return sum_per_key(changes.union(hours), ["hour", "flow_label"])
+
+
 def named_attacks(writes: DataFrame, classes: Classes) -> DataFrame:
     """Every write predicted as an attack, with its class name and parsed time."""
     return (

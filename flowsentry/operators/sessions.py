@@ -86,33 +86,19 @@ def attack_spans(flows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Da
     )
 
 
-def session_changes(
-    sessions: DataFrame, spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
+def merge_sessions(
+    spans: DataFrame, key: Sequence[str] = HOST_PAIR, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
-    """What new spans do to known sessions.
-
-    The result has the sessions that are new or have grown, and, marked ``superseded``, the known
-    ones that have become part of a session with an earlier start.
-    """
-    known = sessions.select(*spans.columns).join(spans, list(HOST_PAIR), "left_semi")
-    pieces = spans.withColumn("is_new", F.lit(True)).unionByName(
-        known.withColumn("is_new", F.lit(False))
-    )
-    absorbed = ~F.col("is_new") & (F.col("started") != F.col("session"))
+    """Join the spans or sessions that no long pause parts. The result has the same columns."""
     return (
-        _with_session(pieces, HOST_PAIR, gap_seconds)
+        _with_session(spans, key, gap_seconds)
         .select("*", F.posexplode("kinds").alias("nth", "kind"))
-        .groupBy(*HOST_PAIR, "session")
+        .groupBy(*key, F.col("session").alias("started"))
         .agg(
             F.max("ended").alias("ended"),
             F.sum(F.when(F.col("nth") == 0, F.col("attacks"))).alias("attacks"),
             F.array_distinct(F.collect_set("kind")).alias("kinds"),
-            F.bool_or("is_new").alias("changed"),
-            F.collect_set(F.when(absorbed, F.col("started"))).alias("absorbed"),
         )
-        .where("changed")
-        .withColumn("started", F.explode(F.array_append("absorbed", F.col("session"))))
-        .select(*spans.columns, (F.col("started") != F.col("session")).alias("superseded"))
     )
 
 

@@ -1,15 +1,27 @@
 """Queries on capture files and on the message topic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.jobs import ingest
 from flowsentry.operators import captures, messages
-from flowsentry.schemas import RECORD_COLUMNS
+from flowsentry.schemas import INT, LONG, RECORD_COLUMNS, schema_of
+from flowsentry.session import summary_frame
 from flowsentry.sources.tables import read_table
 from flowsentry.sources.topics import FolderTopic
 from flowsentry.storage.scratch import scratch_folder
 
+_RUNS = schema_of(
+    run_no=INT,
+    data_lines=LONG,
+    published=LONG,
+    quarantined=LONG,
+    resume_file_id=LONG,
+    resume_line_no=LONG,
+)
+
 
 def ingest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the capture lines as JSON messages, and decode what was published."""
@@ -49,6 +61,22 @@ def capped_replay(
     return ingest.select_replay(lines, scratch_folder(spark, "selected"), limit)
 
 
+def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all captures in runs of a third of their lines at most, and account for each run."""
+    folder, lines = scratch_folder(spark, "ingest"), read_table(spark, data_dir, "capture_lines")
+    job = ingest.ResumableIngest(FolderTopic(spark, f"{folder}/topic"), f"{folder}/rejected", "run")
+    (data_lines,) = lines.agg(F.count("*") - F.count_distinct("file_id")).first()
+    limit = min(ingest.REPLAY_LIMIT, max(-(-data_lines // 3), 1))
+
+    def account(run: ingest.IngestRun) -> tuple:
+        outputs = (f"{out}/{job.name_of(run.run_no)}" for out in (job.topic.folder, job.quarantine))
+        written = (spark.read.parquet(output).count() for output in outputs)
+        taken = run.published + run.quarantined
+        return run.run_no, taken, *written, run.resume_file_id, run.resume_line_no
+
+    return summary_frame(spark, map(account, iter(partial(job.run, lines, limit), None)), _RUNS)
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages as typed flow records, with the unreadable ones marked."""
     topic = read_table(spark, data_dir, "flow_messages")

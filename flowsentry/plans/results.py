@@ -1,6 +1,7 @@
 """Queries that fill the stored verdict tables and account for what they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsentry.jobs import loading
 from flowsentry.jobs.system import run_system
@@ -29,6 +30,15 @@ def merge_daily_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.all_predictions.read().drop(*LIVE_COLUMNS)
 
 
+def compact_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log as daily batches, fold all but the last day's, and count the table's rows."""
+    tables, day = ResultTables(spark, scratch_folder(spark, "results")), F.to_date("written_at")
+    writes = read_table(spark, data_dir, "prediction_log")
+    tables.all_predictions.upsert_each(writes.where(predictions.has_key()), day)
+    tables.compact(before=writes.agg(F.max(day)).first()[0])
+    return loading.storage_report(tables.all_predictions)
+
+
 def key_collision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, the flows and the attack verdicts that the predictions table's key swallows."""
     return predictions.key_collision_loss(read_table(spark, data_dir, "prediction_log"))

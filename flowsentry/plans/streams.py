@@ -15,13 +15,13 @@ from flowsentry.ml.store import ModelStore
 from flowsentry.operators.features import clean_features
 from flowsentry.session import run_together
 from flowsentry.sources.replay import DELIVERIES, Replay, replay_by_time, replay_captures
-from flowsentry.sources.tables import read_classes, read_servers, read_table
-from flowsentry.sources.topics import RATE_CAP, FolderTopic
+from flowsentry.sources.tables import read_classes, read_servers, read_table, table_path
+from flowsentry.sources.topics import RATE_CAP, BatchLimit, FolderTopic
 from flowsentry.storage.results import LIVE_COLUMNS
 from flowsentry.storage.scratch import scratch_folder
 from flowsentry.streaming import alerts, delivery, metrics, scoring
 from flowsentry.streaming.ingest import CaptureIngest
-from flowsentry.streaming.monitor import ServerMonitor
+from flowsentry.streaming.monitor import LiveRates, ServerMonitor
 
 
 def _replay_log(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
@@ -94,6 +94,14 @@ def stream_monitor_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic under the rate cap; return the rate panel's current and earlier windows."""
+    models, servers = _trained_store(spark, data_dir), read_servers(spark, data_dir)
+    job = LiveRates(spark, scratch_folder(spark, "results"), models, servers)
+    _replay_messages(spark, data_dir).as_topic().play_with_restart(job.start)
+    return job.rates()
+
+
 def stream_batch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each batch, the per-server rates and the scoring throughput by the wall clock."""
     models, servers = _trained_store(spark, data_dir), read_servers(spark, data_dir)
@@ -106,10 +114,10 @@ def stream_backlog_catchup(
     spark: SparkSession, data_dir: str, rate_cap: int = RATE_CAP
 ) -> DataFrame:
     """Work off the topic under the rate cap; sum up the recorded batches per topic partition."""
-    messages = read_table(spark, data_dir, "flow_messages")
-    job = delivery.BacklogCatchUp(spark, scratch_folder(spark, "backlog"), rate_cap)
-    job.catch_up(messages, max_batches=1)
-    job.catch_up(messages)
+    topic = FolderTopic(spark, table_path(data_dir, "flow_messages"), BatchLimit(rate_cap))
+    job = delivery.BacklogCatchUp(spark, scratch_folder(spark, "backlog"))
+    job.work_off(topic, max_batches=1)
+    job.work_off(topic)
     return (
         job.offset_ranges()
         .groupBy("topic_partition")
@@ -162,6 +170,17 @@ def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read().drop(*LIVE_COLUMNS)
 
 
+def stream_stored_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first day's predictions and stream the rest; return the stored accuracy by hour."""
+    writes, day = read_table(spark, data_dir, "prediction_log"), F.col("written_at").cast("date")
+    is_first_day = day == F.lit(writes.agg(F.min(day)).first()[0])
+    classes = read_classes(spark, data_dir)
+    job = metrics.StoredAccuracy(spark, scratch_folder(spark, "results"), classes)
+    job.load(writes.where(is_first_day))
+    replay_by_time(writes.where(~is_first_day), "written_at").play_with_restart(job.start)
+    return job.hourly_panels()
+
+
 def stream_approx_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every minute the distinct attackers of each server within ten minutes."""
     servers = read_servers(spark, data_dir)

@@ -4,54 +4,106 @@ A capture is a CSV file, or a folder ``file_id=N`` whose files are its parts in
 gives the capture the id N; a plain file is identified by a hash of its path.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from flowsentry.operators.ordering import before
-from flowsentry.storage.files import Files
+from flowsentry.storage.files import Files, literal_path
 from flowsentry.storage.scratch import materialize
 
 _SPLIT = ["file_path", "file_block_start"]
+_CAPTURE_FOLDER = r"/file_id=(-?\d+)/"
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def _lost_mark() -> Column:
+    """Whether the reader has dropped a byte-order mark from the start of this split.
+
+    It then leaves three bytes of the file unaccounted for, or two if the last line has no feed.
+    """
+    unaccounted = F.col("file_size") - F.sum("bytes").over(Window.partitionBy("file_path"))
+    is_start = (F.col("file_block_start") == 0) & ~F.col("file_path").rlike(_COMPRESSED)
+    return is_start & unaccounted.isin(2, 3)
+
 
+def _file_id(in_name_order: bool) -> Column:
+    folder_id = F.regexp_extract("file_path", _CAPTURE_FOLDER, 1).try_cast("long")
+    if not in_name_order:
+        return F.coalesce(folder_id, F.xxhash64("file_path"))
+    last_folder = F.coalesce(F.max(folder_id).over(Window.partitionBy()), F.lit(0))
+    return F.coalesce(folder_id, last_folder + F.dense_rank().over(Window.orderBy("file_path")))
 
-def _raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    text = reader.options(lineSep="\n", recursiveFileLookup=True).text(folder)
-    return text.select(F.col("value").alias("line_text"), *(f"_metadata.{name}" for name in _SPLIT))
 
+def read_capture_files(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    scratch: str | None = None,
+    in_name_order: bool = False,
+) -> DataFrame:
+    """The lines of all captures under ``paths``, with ``file_id``, ``line_no`` and ``file_path``.
 
-def number_lines(raw: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Give raw lines their ``file_id`` and ``line_no``, keeping ``file_path``.
+    With ``in_name_order``, plain files get rising ids by name, after those of the folders.
 
     A large file is read in many splits at once. Each task counts through its own split, and only
     the sizes of the splits are put in order, so the lines themselves need no sort. The counted
     lines are written to ``scratch``, which keeps their numbers the same for every later action.
     """
-    lines = materialize(raw.withColumn("count_up", F.monotonically_increasing_id()), scratch)
-    folder_id = F.regexp_extract("file_path", r"/file_id=(-?\d+)/", 1).try_cast("long")
+    text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(paths)
+    places = (f"_metadata.{name}" for name in (*_SPLIT, "file_size"))
+    count_up = F.monotonically_increasing_id().alias("count_up")
+    lines = materialize(text.select("value", *places, count_up), scratch)
     earlier = before(Window.partitionBy("file_id").orderBy(*_SPLIT))
     lines_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
     splits = materialize(
-        lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("size"), F.min("count_up").alias("first"))
-        .withColumn("file_id", F.coalesce(folder_id, F.xxhash64("file_path")))
+        lines.groupBy(*_SPLIT, "file_size")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("count_up").alias("first"),
+            F.sum(F.octet_length("value") + 1).alias("bytes"),
+        )
+        .withColumns({"file_id": _file_id(in_name_order), "lost_mark": _lost_mark()})
         .withColumn("shift", lines_before + 1 - F.col("first")),
         scratch,
     )
+    mark = F.when(F.col("lost_mark") & (F.col("count_up") == F.col("first")), _BYTE_ORDER_MARK)
     return lines.join(splits, _SPLIT).select(
-        "file_id", (F.col("count_up") + F.col("shift")).alias("line_no"), "line_text", "file_path"
+        "file_id",
+        (F.col("count_up") + F.col("shift")).alias("line_no"),
+        F.concat_ws("", mark, "value").alias("line_text"),
+        "file_path",
     )
 
 
-def read_capture_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all captures in a folder."""
-    return number_lines(_raw_lines(spark.read, folder))
+def watch_capture_files(
+    spark: SparkSession, folder: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The paths of the files of captures that are moved, each as a whole, into a folder.
 
-
-def watch_capture_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines of the captures that are moved, each as a whole, into a folder."""
+    With ``batch_bytes``, a backlog comes in batches of files up to about that size.
+    """
     Files(spark, folder).make_folder(folder)
-    return _raw_lines(spark.readStream, folder)
+    cap = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True, **cap)
+    return files.select("_metadata.file_path")
+
+
+def captures_begun(files: DataFrame) -> list[str]:
+    """The captures whose first file is in a batch of :func:`watch_capture_files`.
+
+    A batch takes these whole, so a limit on batches never parts lines from their header.
+    """
+    spark, arrived = files.sparkSession, {unquote(path) for (path,) in files.collect()}
+    in_folders = {path: re.match(f".*?{_CAPTURE_FOLDER}", path) for path in arrived}
+    folders = {found[0] for found in in_folders.values() if found}
+    begun = (name for name in folders if Files(spark, name).first_file(name) in arrived)
+    plain = (path for path, found in in_folders.items() if not found)
+    return sorted(map(literal_path, (*begun, *plain)))
 
 
 def write_capture_files(lines: DataFrame, folder: str, *subfolders: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowsentry.operators.ordering import time_stretch
 from flowsentry.session import session_setting
 from flowsentry.sources.capture_files import watch_capture_files, write_capture_files
+from flowsentry.sources.topics import FolderTopic
 from flowsentry.storage.files import Files, watch_appended
 from flowsentry.storage.scratch import scratch_folder
 
@@ -34,20 +35,26 @@ class Replay:
     """Staged deliveries, and the stream that they arrive on."""
 
     def __init__(self, stream: DataFrame, staged: str, watched: str):
-        self._stream = stream
+        self._spark = stream.sparkSession
+        self._source: DataFrame | FolderTopic = stream
         self._staged = staged
         self._watched = watched
         self._files = Files(stream.sparkSession, staged)
         self._waiting = deque(sorted(map(int, self._files.partition_values(staged, _DELIVERY))))
 
+    def as_topic(self) -> "Replay":
+        """Let staged messages arrive in a topic, so that jobs take them under the rate cap."""
+        self._source = FolderTopic(self._spark, self._watched)
+        return self
+
     def play(self, start: StartJob, up_to: int | None = None) -> None:
         """Start the job, feed it the waiting deliveries as one batch each, and stop it.
 
         With ``up_to``, the deliveries with a greater number keep waiting.
         """
-        spark = self._stream.sparkSession
+        spark = self._spark
         with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-            query = start(self._stream, batch_seconds=0)
+            query = start(self._source, batch_seconds=0)
             try:
                 while self._waiting and (up_to is None or self._waiting[0] <= up_to):
                     name = f"{_DELIVERY}={self._waiting.popleft()}"
@@ -64,20 +71,15 @@ class Replay:
 
 
 def replay_rows(
-    rows: DataFrame,
-    delivery: Column,
-    columns: Sequence[str] = (),
-    watched: str | None = None,
-    file_rows: int = 0,
+    rows: DataFrame, delivery: Column, columns: Sequence[str] = (), file_rows: int = 0
 ) -> Replay:
     """Stage all or some ``columns`` of the rows as Parquet deliveries numbered by ``delivery``.
 
-    The stream is read with their declared schema, from ``watched`` or else from a scratch folder.
     No file gets more than ``file_rows`` rows, unless that is 0.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    staged, watched = f"{folder}/staged", watched or f"{folder}/watched"
+    staged, watched = f"{folder}/staged", f"{folder}/watched"
     numbered = rows.select(*(columns or rows.columns), delivery.alias(_DELIVERY))
     numbered.write.option("maxRecordsPerFile", file_rows).partitionBy(_DELIVERY).parquet(staged)
     return Replay(watch_appended(spark, watched, numbered.drop(_DELIVERY).schema), staged, watched)

@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsentry.schemas import INPUT_TABLES, MAX_CLASSES, RATE_COLUMNS, Classes, Servers
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def _read_mapping(spark: SparkSession, data_dir: str, name: str, max_rows: int) -> dict:

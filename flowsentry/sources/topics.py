@@ -1,13 +1,15 @@
 """The message topic between ingest and scoring: a folder, or a Kafka topic."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.times import WINDOW_SECONDS, utc_time
 from flowsentry.schemas import FLOW_MESSAGES
-from flowsentry.storage.files import append_once, read_appended, watch_appended
+from flowsentry.storage.files import append_once, literal_path, read_appended, watch_appended
 
 # Messages per second and topic partition that a consumer takes at most.
 RATE_CAP = 5_000
@@ -17,17 +19,37 @@ _KAFKA_SCHEME = "kafka://"
 
 @dataclass(frozen=True)
 class BatchLimit:
-    """How much one batch takes from a topic: counted in messages from Kafka, in bytes of files."""
+    """How much one batch of ``seconds`` takes from a topic.
+
+    A Kafka topic needs its number of ``partitions``. From a folder, ``file_bytes`` of new files are
+    looked at at a time.
+    """
 
     rate_cap: int = RATE_CAP
-    partitions: int = 1
+    partitions: int | None = None
     seconds: int = WINDOW_SECONDS
     file_bytes: int | None = None
 
+    @property
+    def per_partition(self) -> int:
+        return self.rate_cap * max(self.seconds, 1)
+
     @property
     def messages(self) -> int:
-        """Spark caps a batch as a whole, so the cap per partition and second is multiplied out."""
-        return self.rate_cap * self.partitions * max(self.seconds, 1)
+        """Spark caps a batch from Kafka as a whole, so the cap per partition is multiplied out."""
+        if self.partitions is None:
+            raise ValueError("the rate cap of a Kafka topic needs its number of partitions")
+        return self.per_partition * self.partitions
+
+
+def _with_file(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("file", F.col("_metadata.file_path"))
+
+
+def read_message_files(spark: SparkSession, files: Collection[str]) -> DataFrame:
+    """The messages in some files of :meth:`FolderTopic.positions`, each with its ``file``."""
+    paths = (literal_path(unquote(file)) for file in sorted(files))
+    return _with_file(spark.read.schema(FLOW_MESSAGES).parquet(*paths))
 
 
 @dataclass(frozen=True)
@@ -46,9 +68,13 @@ class FolderTopic:
         return read_appended(self.spark, self.folder, FLOW_MESSAGES)
 
     def stream(self) -> DataFrame:
-        """All messages from the earliest one on."""
+        """All messages from the earliest one on, in batches of whole files."""
         return watch_appended(self.spark, self.folder, FLOW_MESSAGES, self.limit.file_bytes)
 
+    def positions(self) -> DataFrame:
+        """The same without payloads but with their ``file``, from which a job cuts its batches."""
+        return _with_file(self.stream()).select("file", "topic_partition", "log_offset", "sent_at")
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give the rows of Spark's Kafka source the columns of a flow message."""

@@ -6,6 +6,7 @@ that stops at any point leaves the previous state intact. Nothing is overwritten
 """
 
 import json
+import time
 from bisect import bisect_left
 from uuid import uuid4
 
@@ -39,8 +40,8 @@ class Commits:
         self.files.create(self._commit_path(number), json.dumps(state).encode())
 
     def new_folder(self) -> str:
-        """A fresh folder name, relative to the location so that the location can be moved."""
-        return f"data/{uuid4().hex}"
+        """A fresh name that sorts after earlier ones. It is relative, so the location can move."""
+        return f"data/{time.time_ns()}-{uuid4().hex}"
 
     def folders(self) -> list[str]:
         """All folders that have been written, whether or not a commit names them."""

@@ -1,5 +1,6 @@
 """File operations on any Hadoop-compatible file system that the session can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -48,6 +49,21 @@ class Files:
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a glob pattern, relative to it and in order."""
+        entries = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(str(entry.getPath()).split("/")[-depth:]) for entry in entries)
+
+    def first_file(self, folder: str) -> str:
+        """The first file of a folder, by name, that is neither empty nor hidden from readers."""
+        visible = (name for name in self.names(folder) if not name.startswith((".", "_")))
+        paths = (f"{folder.rstrip('/')}/{name}" for name in visible)
+        return next(path for path in paths if self._system.getFileStatus(self._path(path)).getLen())
+
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
+
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The values for which a partitioned write made a ``column=value`` subfolder."""
         prefix = f"{column}="
@@ -69,7 +85,7 @@ class Files:
 
     def create(self, path: str, content: bytes) -> None:
         """Make a new file that appears with all of its content or not at all."""
-        draft = _draft_beside(path)
+        draft = draft_beside(path)
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(content)
@@ -78,7 +94,12 @@ class Files:
         self.move(draft, path)
 
 
-def _draft_beside(path: str) -> str:
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def draft_beside(path: str) -> str:
     """A fresh name next to ``path``. Spark's readers skip names that start with an underscore."""
     return f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
 
@@ -92,7 +113,7 @@ def append_once(rows: DataFrame, folder: str, name: str) -> None:
     files = Files(rows.sparkSession, folder)
     target = f"{folder}/{name}"
     if not files.exists(target):
-        draft = _draft_beside(target)
+        draft = draft_beside(target)
         rows.write.parquet(draft)
         files.move(draft, target)
 
@@ -107,10 +128,15 @@ def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataF
 def watch_appended(
     spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The deliveries in a folder as a stream, from the earliest one.
+    """The deliveries in a folder, or a single file, as a stream from the earliest one.
 
     With ``batch_bytes``, a backlog is taken in batches of whole files up to about that size.
     """
-    Files(spark, folder).make_folder(folder)
+    files = Files(spark, folder)
+    if files.is_file(folder):
+        # Spark streams a folder or a pattern, but not a plain file name.
+        folder = f"{folder[:-1]}[{folder[-1]}]"
+    else:
+        files.make_folder(folder)
     cap = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **cap).parquet(folder)

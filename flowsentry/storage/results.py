@@ -1,17 +1,21 @@
 """The result tables that jobs and streams write and the dashboard reads."""
 
 from collections.abc import Iterator
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from flowsentry.functions.times import date_of, event_date
 from flowsentry.operators.accuracy import PERCENT_COLUMNS, TOTAL_COLUMNS
 from flowsentry.operators.merging import latest_per_key, sum_per_key
 from flowsentry.operators.predictions import PREDICTION_KEY
-from flowsentry.schemas import DOUBLE, FLOAT, LONG, RATE_COLUMNS, STRING, TIME, schema_of
-from flowsentry.storage.tables import KeyedTable
+from flowsentry.operators.sessions import HOST_PAIR, SESSION_GAP_SECONDS, merge_sessions
+from flowsentry.operators.sketches import merge_sketches
+from flowsentry.schemas import BINARY, DOUBLE, FLOAT, LONG, RATE_COLUMNS, STRING, TIME, schema_of
+from flowsentry.storage.tables import KeyedTable, StoredTable
 
 # A verdict from the live stream has its message's time, partition and offset as ``written_at``,
 # ``topic_partition`` and ``write_id``, and carries the class name that its own model gave it.
@@ -34,6 +38,14 @@ ACCURACY = schema_of(
 )
 WINDOW_COUNTS = schema_of(window=LONG, dst_ip=STRING, flows=LONG, attacks=LONG, correct=LONG)
 CLASS_TOTALS = schema_of(flow_label=STRING, flows=LONG, correct=LONG)
+ARRIVAL_COUNTS = {"window": LONG, "dst_ip": STRING, "flows": LONG, "attacks": LONG}
+HOURLY_PANELS = schema_of(
+    hour=LONG, board=ArrayType(schema_of(place=LONG, flow_label=STRING, flows=LONG, correct=LONG))
+)
+SESSIONS = schema_of(
+    src_ip=STRING, dst_ip=STRING, started=LONG, ended=LONG, attacks=LONG, kinds=ArrayType(FLOAT)
+)
+MINUTE_SKETCHES = schema_of(window=LONG, server_ip=STRING, attacks=LONG, attackers=BINARY)
 
 TABLE_NAMES = (
     "all_predictions",
@@ -41,16 +53,23 @@ TABLE_NAMES = (
     "count_traffic",
     "pred_accuracy",
     "window_counts",
+    "arrival_counts",
+    "recent_counts",
     "class_totals",
+    "stored_totals",
+    "hourly_panels",
+    "sessions",
+    "attacker_sketches",
 )
 
 
 class ResultTables:
     """The tables under one location, each with its schema, its key and its rule for equal keys."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, gap_seconds: int = SESSION_GAP_SECONDS):
         self.spark = spark
         self.location = location
+        self._gap_seconds = gap_seconds
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> "ResultTables":
@@ -60,18 +79,30 @@ class ResultTables:
             raise FileNotFoundError(f"no result tables are stored at {location}")
         return tables
 
-    def __getitem__(self, name: str) -> KeyedTable:
+    def __getitem__(self, name: str) -> KeyedTable | StoredTable:
         if name not in TABLE_NAMES:
             raise KeyError(name)
         return getattr(self, name)
 
-    def __iter__(self) -> Iterator[KeyedTable]:
+    def __iter__(self) -> Iterator[KeyedTable | StoredTable]:
         return (self[name] for name in TABLE_NAMES)
 
     def create(self) -> None:
-        """Declare all tables; those that exist are left as they are."""
-        for table in self:
-            table.create()
+        """Declare the dashboard's four main tables; those that exist are left as they are."""
+        for name in TABLE_NAMES[:4]:
+            self[name].create()
+
+    def compact(self, before: date | None = None) -> list[str]:
+        """Fold the appended batches of all tables, and list the folders that may be removed.
+
+        With ``before``, batches of predictions that were written on that day or later stay pending.
+        Streams may go on meanwhile.
+        """
+        is_past = None if before is None else F.col("written_at") < before
+        for name in TABLE_NAMES:
+            if isinstance(table := self[name], KeyedTable):
+                table.compact(is_past if name == "all_predictions" else None)
+        return [folder for table in self for folder in table.obsolete_folders()]
 
     @property
     def all_predictions(self) -> KeyedTable:
@@ -116,10 +147,52 @@ class ResultTables:
         )
 
     @property
-    def class_totals(self) -> KeyedTable:
-        """Flows and correct verdicts per true class. Upserts add up."""
+    def arrival_counts(self) -> KeyedTable:
+        """Counts per server and window of the time at which the topic received the messages."""
+        return self._table(
+            "arrival_counts",
+            schema=schema_of(**ARRIVAL_COUNTS),
+            key=["window", "dst_ip"],
+            merge=sum_per_key,
+            partition=date_of(F.col("window")),
+        )
+
+    @property
+    def recent_counts(self) -> StoredTable:
+        """The same from the ``current`` window on: the few rows behind the live rate panel."""
+        schema = schema_of(**ARRIVAL_COUNTS, current=LONG)
+        return StoredTable(self.spark, f"{self.location}/recent_counts", schema)
+
+    @property
+    def class_totals(self) -> StoredTable:
+        """Flows and correct verdicts per true class, of all that a stream has seen."""
+        return StoredTable(self.spark, f"{self.location}/class_totals", CLASS_TOTALS)
+
+    @property
+    def stored_totals(self) -> StoredTable:
+        """The same of the stored predictions, so without the verdicts that were overwritten."""
+        return StoredTable(self.spark, f"{self.location}/stored_totals", CLASS_TOTALS)
+
+    @property
+    def hourly_panels(self) -> KeyedTable:
+        """The leading classes of the stored predictions at the end of each hour."""
+        return self._table("hourly_panels", schema=HOURLY_PANELS, key=["hour"])
+
+    @property
+    def sessions(self) -> KeyedTable:
+        """Attack sessions per source and destination. Those that touch become one."""
+        merge = partial(merge_sessions, gap_seconds=self._gap_seconds)
+        return self._table("sessions", schema=SESSIONS, key=HOST_PAIR, merge=merge)
+
+    @property
+    def attacker_sketches(self) -> KeyedTable:
+        """A sketch of each server's attackers per minute."""
         return self._table(
-            "class_totals", schema=CLASS_TOTALS, key=["flow_label"], merge=sum_per_key
+            "attacker_sketches",
+            schema=MINUTE_SKETCHES,
+            key=["window", "server_ip"],
+            merge=merge_sketches,
+            partition=date_of(F.col("window")),
         )
 
     def _wide_rates(self, name: str) -> KeyedTable:

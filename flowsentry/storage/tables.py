@@ -1,14 +1,16 @@
-"""Parquet tables with atomic replacement and upserts, for clusters without a table format.
+"""Parquet tables that change atomically, for clusters without a table format.
 
-All work on rows is ordinary Spark writes and aggregations. These classes only keep track of which
-folders make up each partition; see :mod:`flowsentry.storage.commits`.
+All work on rows is ordinary Spark writes and aggregations. A table's *base* is named by a small
+pointer file; see :mod:`flowsentry.storage.commits`.
 """
 
+import time
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -16,15 +18,22 @@ from flowsentry.operators.merging import latest_per_key
 from flowsentry.schemas import LONG
 from flowsentry.session import summary_frame
 from flowsentry.storage.commits import Commits
+from flowsentry.storage.files import draft_beside
 
-# Reduces rows to one per key. Merging in several steps must give the same as merging at once.
+# Combines the rows of each key. Merging in several steps must give the same as merging at once.
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-_REVISION = "revision"
+_STORED_AT = "stored_at"
+_BATCHES = "batches"
 _PART = "part"
 _WHOLE = "all"
 
 
+def _part_name(value: object) -> str:
+    """A partition's value as Spark writes it in the folder's name."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
 class BatchId(NamedTuple):
     """One micro-batch of one stream. A batch that is replayed after a restart keeps its id."""
 
@@ -33,27 +42,20 @@ class BatchId(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"{self.stream}-{self.number:012d}"
-
-
-class Layer(NamedTuple):
-    """A folder with rows of a partition, and how many times they have been folded together."""
+        return f"{self.stream}-{self.number:016d}"
 
-    folder: str
-    level: int = 0
 
+@dataclass(frozen=True)
+class _State:
+    """The folder of each partition of the base, and the batches that it is known to include."""
 
-Layers = dict[str, list[Layer]]
+    number: int = 0
+    base: dict[str, str] = field(default_factory=dict)
+    batches: list[str] = field(default_factory=list)
 
 
-class _State(NamedTuple):
-    number: int
-    layers: Layers
-    batches: dict[str, int]
-
-
-class StoredTable:
-    """A table whose content, or single partitions of it, can be replaced atomically."""
+class Table:
+    """A location with a declared schema, and rows that are divided by ``partition``."""
 
     key: Sequence[str] = ()
 
@@ -66,8 +68,9 @@ class StoredTable:
     ):
         self.spark = spark
         self.schema = schema
-        self._partition = partition
+        self._partition = F.lit(_WHOLE) if partition is None else partition
         self._commits = Commits(spark, location)
+        self._files = self._commits.files
 
     def create(self) -> None:
         """Declare the table with its schema and key. An existing table is left as it is."""
@@ -78,87 +81,96 @@ class StoredTable:
     def exists(self) -> bool:
         return self._commits.latest() > 0
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, of the given partitions only if any are named."""
-        return self._scan(self._select(self._state().layers, partitions))
-
-    def partitions(self) -> list[str]:
-        """The values of the partition expression that have rows, as text."""
-        return sorted(part for part, stack in self._state().layers.items() if stack)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._commit(self._state()._replace(layers=self._write(rows)))
-
-    def replace_partitions(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and the ``emptied`` ones in any case."""
-        state = self._state()
-        kept = self._select(state.layers, state.layers.keys() - set(map(str, emptied)))
-        self._commit(state._replace(layers=kept | self._write(rows)))
-
     def obsolete_folders(self) -> list[str]:
         """The folders that the table no longer reads, for a retention job to remove.
 
-        A write in progress is among them, and readers that began earlier may still need some.
+        Readers that began earlier may still need some of them.
         """
-        live = {layer.folder for stack in self._state().layers.values() for layer in stack}
-        return [self._commits.path(name) for name in self._commits.folders() if name not in live]
+        live = set(self._state().base.values())
+        older = (name for name in self._commits.folders() if name < max(live, default=""))
+        return [self._commits.path(name) for name in older if name not in live]
 
     def _state(self) -> _State:
         number = self._commits.latest()
         if number == 0:
-            return _State(0, {}, {})
+            return _State()
         stored = self._commits.state(number)
         if stored["key"] != list(self.key):
             raise ValueError(f"{self._commits.location} is keyed by {stored['key']}")
-        layers = {
-            part: [Layer(*layer) for layer in stack] for part, stack in stored["layers"].items()
-        }
-        return _State(number, layers, stored["batches"])
+        return _State(number, stored["base"], stored["batches"])
 
-    def _commit(self, state: _State) -> _State:
-        state = state._replace(number=state.number + 1)
+    def _commit(self, state: _State) -> None:
+        state = replace(state, number=state.number + 1)
         declaration = {"schema": self.schema.jsonValue(), "key": list(self.key)}
-        self._commits.add(state.number, declaration | state._asdict())
-        return state
+        self._commits.add(state.number, declaration | asdict(state))
+
+    def _write(self, rows: DataFrame, path: str, **outer_partitions: Column) -> None:
+        partitions = outer_partitions | {_PART: self._partition}
+        rows.to(self.schema).withColumns(partitions).write.partitionBy(*partitions).parquet(path)
 
-    def _write(self, rows: DataFrame) -> Layers:
+    def _write_base(self, rows: DataFrame) -> dict[str, str]:
         folder = self._commits.new_folder()
-        path = self._commits.path(folder)
-        rows = rows.to(self.schema)
-        if self._partition is None:
-            rows.write.parquet(f"{path}/{_PART}={_WHOLE}")
-        else:
-            rows.withColumn(_PART, self._partition).write.partitionBy(_PART).parquet(path)
-        return {part: [Layer(folder)] for part in self._commits.files.partition_values(path, _PART)}
-
-    def _scan(self, layers: Layers) -> DataFrame:
-        paths = [
-            self._commits.path(f"{layer.folder}/{_PART}={part}")
-            for part, stack in layers.items()
-            for layer in stack
-        ]
-        if not paths:
+        self._write(rows, path := self._commits.path(folder))
+        return dict.fromkeys(self._files.partition_values(path, _PART), folder)
+
+    def _base_paths(self, state: _State, partitions: Iterable[object] | None = None) -> list[str]:
+        wanted = state.base if partitions is None else map(_part_name, partitions)
+        return [f"{state.base[part]}/{_PART}={part}" for part in sorted(state.base.keys() & wanted)]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return summary_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(self._commits.path, folders))
+
+
+class StoredTable(Table):
+    """A table whose content, or single partitions of it, one writer replaces atomically."""
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows, of the given partitions only if any are named."""
+        return self._scan(self._base_paths(self._state(), partitions))
+
+    def partitions(self) -> list[str]:
+        """The values of the partition expression that have rows, as text."""
+        return sorted(self._state().base)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._commit(replace(self._state(), base=self._write_base(rows)))
+
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and the ``emptied`` ones in any case."""
+        state, gone = self._state(), set(map(_part_name, emptied))
+        kept = {part: folder for part, folder in state.base.items() if part not in gone}
+        self._commit(replace(state, base=kept | self._write_base(rows)))
+
+    def update(self, change: Callable[[DataFrame], DataFrame], batch: BatchId) -> None:
+        """Replace a stream's small state by ``change`` of it, unless the batch has done so."""
+        state = self._state()
+        if batch.name not in state.batches:
+            base = self._write_base(change(self._scan(self._base_paths(state))))
+            self._commit(replace(state, base=base, batches=[batch.name]))
+
+
+class _Piece(NamedTuple):
+    """The rows of an appended batch that fall in one partition."""
+
+    batch: str
+    part: str
 
-    @staticmethod
-    def _select(layers: Layers, partitions: Iterable[object] | None) -> Layers:
-        if partitions is None:
-            return layers
-        return {part: layers[part] for part in map(str, partitions) if part in layers}
+    @property
+    def folder(self) -> str:
+        return f"{_BATCHES}/{self.batch}/{_PART}={self.part}"
 
 
-class KeyedTable(StoredTable):
-    """A table in which readers always see one row per key.
+class KeyedTable(Table):
+    """A table that is written by appending batches, and whose readers merge the rows of each key.
 
-    An upsert writes only its own rows, as a new layer of the partitions they fall in, and reads
-    merge the layers of partitions that have several. Whenever ``fan_in`` layers of one level have
-    piled up they are folded into one of the next, so both the layers of a partition and the
-    rewrites of a row grow with the logarithm of the number of upserts.
+    A batch is one folder that appears by a rename. It writes only its own rows and reads nothing,
+    so any number of writers may append. :meth:`compact`, a job of its own that can run beside
+    them, folds batches into the base, whose rows need no merge.
 
-    Without a ``merge``, the row of the newest upsert wins. ``partition`` must depend on the key
-    alone. A row for which ``deleted`` holds removes its key.
+    Without a ``merge``, the row stored last wins. ``partition`` must depend on the key alone.
     """
 
     def __init__(
@@ -169,76 +181,113 @@ class KeyedTable(StoredTable):
         key: Sequence[str],
         merge: Merge | None = None,
         partition: Column | None = None,
-        deleted: Column | None = None,
-        fan_in: int = 8,
     ):
-        if merge is None:
-            schema = StructType([*schema, StructField(_REVISION, LONG)])
-            merge = partial(latest_per_key, order=[_REVISION])
-        super().__init__(spark, location, schema, partition)
+        stamp = [] if merge else [StructField(_STORED_AT, LONG)]
+        super().__init__(spark, location, StructType([*schema, *stamp]), partition)
         self.key = key
-        self._merge = merge
-        self._deleted = deleted
-        self._fan_in = fan_in
+        self._merge = merge or (lambda rows, key: latest_per_key(rows, key, [_STORED_AT]))
 
-    def read(
-        self, partitions: Iterable[object] | None = None, where: Column | None = None
-    ) -> DataFrame:
-        """The current row of each key.
+    def exists(self) -> bool:
+        return super().exists() or self._files.exists(self._commits.path(_BATCHES))
 
-        ``where`` is applied at the scan, before layers are merged. Once it holds for a key's row,
-        it must hold for every later row of that key.
-        """
-        wanted = F.lit(True) if where is None else where
-        layers = self._select(self._state().layers, partitions)
-        stacked = {part: stack for part, stack in layers.items() if len(stack) > 1}
-        rows = self._scan(self._select(layers, layers.keys() - stacked.keys())).where(wanted)
-        if stacked:
-            rows = rows.unionByName(self._merge(self._scan(stacked).where(wanted), self.key))
-        return self._live(rows).drop(_REVISION)
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The merged rows. Only the partitions with batches that are still pending are shuffled."""
+        state = self._state()
+        pending = self._pending(state)
+        wanted = {*state.base, *(piece.part for piece in pending)}
+        if partitions is not None:
+            wanted &= set(map(_part_name, partitions))
+        pending = [piece for piece in pending if piece.part in wanted]
+        rows = self._scan(self._base_paths(state, wanted - {piece.part for piece in pending}))
+        if pending:
+            rows = rows.unionByName(self._merged(state, pending))
+        return rows.drop(_STORED_AT)
 
-    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Insert new keys and merge the others. A stream's batch is applied at most once."""
+    def partitions(self) -> list[str]:
         state = self._state()
-        if batch is not None:
-            if state.batches.get(batch.stream, -1) >= batch.number:
-                return
-            state.batches[batch.stream] = batch.number
-        rows = rows.withColumn(_REVISION, F.lit(state.number + 1)).to(self.schema)
-        for part, stack in self._write(self._merge(rows, self.key)).items():
-            state.layers.setdefault(part, []).extend(stack)
-        state = self._commit(state)
-        while piled := self._piled_up(state.layers):
-            state = self._fold(state, piled, self._merged(piled))
-
-    def compact(self) -> None:
-        """Rewrite the partitions that have several layers, so that reads need no shuffle."""
+        return sorted({*state.base, *(piece.part for piece in self._pending(state))})
+
+    def stored_rows(self) -> dict[str, DataFrame]:
+        """The rows as they lie in the ``base``, and in the ``folded`` and ``pending`` batches."""
         state = self._state()
-        if stacked := {part: stack for part, stack in state.layers.items() if len(stack) > 1}:
-            self._fold(state, stacked, self._live(self._merged(stacked)))
-
-    def _piled_up(self, layers: Layers) -> Layers:
-        tops = {part: stack[-self._fan_in :] for part, stack in layers.items()}
-        return {
-            part: top
-            for part, top in tops.items()
-            if len(top) == self._fan_in and top[0].level <= top[-1].level
+        pending = self._pending(state)
+        folders = {
+            "folded": [piece.folder for piece in set(self._pieces()) - set(pending)],
+            "base": self._base_paths(state),
+            "pending": [piece.folder for piece in pending],
         }
+        return {name: self._scan(paths).drop(_STORED_AT) for name, paths in folders.items()}
+
+    def has_batch(self, batch: BatchId) -> bool:
+        return self._files.exists(self._batch_path(batch.name))
+
+    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Append rows as one batch. A stream's batch that is there already is left as it is."""
+        target = self._batch_path(batch.name if batch else uuid4().hex)
+        if not self._files.exists(target):
+            self._write(self._stamped(rows), draft := draft_beside(target))
+            self._files.move(draft, target)
+
+    def upsert_each(self, rows: DataFrame, increment: Column) -> None:
+        """Append a batch for each value of ``increment``, in their order, after a single pass."""
+        draft = draft_beside(self._batch_path("increments"))
+        self._write(self._stamped(rows), draft, increment=increment)
+        for value in self._files.partition_values(draft, "increment"):
+            self._files.move(f"{draft}/increment={value}", self._batch_path(uuid4().hex))
+
+    def compact(self, settled: Column | None = None) -> None:
+        """Fold pending batches into a new base: all, or those in which every row is ``settled``.
+
+        Only the partitions that they touch are rewritten. Readers move to the new base once its
+        files are found to hold exactly the keys of what it replaces.
+        """
+        state = self._state()
+        pieces = self._pending(state)
+        if pieces and settled is not None:
+            unsettled = self._batches_with(pieces, ~F.coalesce(settled, F.lit(False)))
+            pieces = [piece for piece in pieces if piece.batch not in unsettled]
+        if not pieces:
+            return
+        merged = self._merged(state, pieces)
+        written = _State(base=self._write_base(merged))
+        if self._key_summary(self._scan(self._base_paths(written))) != self._key_summary(merged):
+            raise OSError(f"the new base of {self._commits.location} differs from its batches")
+        folded = {*state.batches, *(piece.batch for piece in pieces)}
+        folded &= {piece.batch for piece in self._pieces()}
+        self._commit(replace(state, base=state.base | written.base, batches=sorted(folded)))
+
+    def obsolete_folders(self) -> list[str]:
+        """Older bases and folded batches. A stream's last batch stays, as it may be replayed."""
+        present = sorted({piece.batch for piece in self._pieces()})
+        last_of_stream = {name.rpartition("-")[0]: name for name in present if "-" in name}
+        folded = set(self._state().batches).intersection(present) - set(last_of_stream.values())
+        return [*super().obsolete_folders(), *map(self._batch_path, sorted(folded))]
+
+    def _batch_path(self, name: str) -> str:
+        return self._commits.path(f"{_BATCHES}/{name}")
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_STORED_AT, F.lit(time.time_ns()))
+
+    def _pieces(self) -> list[_Piece]:
+        found = self._files.matches(self._commits.path(_BATCHES), f"[^_]*/{_PART}=*")
+        return [_Piece(*name.split(f"/{_PART}=")) for name in found]
+
+    def _pending(self, state: _State) -> list[_Piece]:
+        folded = set(state.batches)
+        return [piece for piece in self._pieces() if piece.batch not in folded]
 
-    def _fold(self, state: _State, tops: Layers, rows: DataFrame) -> _State:
-        """Put ``rows`` in place of the topmost layers ``tops`` of their partitions."""
-        written = self._write(rows)
-        layers = dict(state.layers)
-        for part, top in tops.items():
-            folded = [Layer(new.folder, top[0].level + 1) for new in written.get(part, [])]
-            layers[part] = layers[part][: -len(top)] + folded
-        return self._commit(state._replace(layers=layers))
+    def _merged(self, state: _State, pieces: Sequence[_Piece]) -> DataFrame:
+        base = self._base_paths(state, (piece.part for piece in pieces))
+        return self._merge(self._scan([*base, *(piece.folder for piece in pieces)]), self.key)
 
-    def _merged(self, layers: Layers) -> DataFrame:
-        return self._merge(self._scan(layers), self.key)
+    def _batches_with(self, pieces: Sequence[_Piece], condition: Column) -> set[str]:
+        batch = F.element_at(F.split("_metadata.file_path", "/"), -3)
+        rows = self._scan([piece.folder for piece in pieces]).where(condition)
+        return {name for (name,) in rows.select(batch).distinct().collect()}
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows if self._deleted is None else rows.where(~self._deleted)
+    def _key_summary(self, rows: DataFrame) -> Row:
+        return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.key))).first()
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:

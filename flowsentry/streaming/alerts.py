@@ -1,24 +1,20 @@
 """Streams that turn many readings into the few cases that an admin has to look at."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from flowsentry.functions.times import HOUR, date_of, period_start
 from flowsentry.functions.verdicts import RATE_LIMIT
 from flowsentry.operators import sessions
 from flowsentry.operators.events import attacks_between_hosts
 from flowsentry.operators.merging import latest_per_key
 from flowsentry.operators.overloads import overload_alerts
-from flowsentry.schemas import BOOLEAN, DOUBLE, FLOAT, LONG, STRING, TIME, Servers, schema_of
+from flowsentry.schemas import DOUBLE, FLOAT, LONG, STRING, TIME, Servers, schema_of
 from flowsentry.session import cached
 from flowsentry.storage.files import append_once, read_appended
-from flowsentry.storage.tables import BatchId, KeyedTable
+from flowsentry.storage.results import ResultTables
+from flowsentry.storage.tables import BatchId, KeyedTable, StoredTable
 from flowsentry.streaming.job import StreamJob
 
 _ALERTS = schema_of(
@@ -29,16 +25,6 @@ _ALERTS = schema_of(
     alert=STRING,
     overloaded_seconds=DOUBLE,
 )
-_SESSIONS = schema_of(
-    src_ip=STRING,
-    dst_ip=STRING,
-    started=LONG,
-    ended=LONG,
-    attacks=LONG,
-    kinds=ArrayType(FLOAT),
-    superseded=BOOLEAN,
-)
-_TIME_RANGES = 8
 
 
 @dataclass(frozen=True)
@@ -53,20 +39,17 @@ class OverloadAlerts(StreamJob):
     limit: float = RATE_LIMIT
 
     @property
-    def _last_alerts(self) -> KeyedTable:
-        return KeyedTable(
-            self.spark,
-            f"{self.output}/last_alerts",
-            _ALERTS,
-            key=["server_ip"],
-            merge=partial(latest_per_key, order=["taken_at", "snapshot_id"]),
-        )
+    def _last_alerts(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output}/last_alerts", _ALERTS)
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         changes = overload_alerts(rows, self.servers, self.open_alerts(), self.limit)
         with cached(changes.to(_ALERTS)) as alerts:
             append_once(alerts, f"{self.output}/alerts", batch.name)
-            self._last_alerts.upsert(alerts, batch)
+            order = ["taken_at", "snapshot_id"]
+            self._last_alerts.update(
+                lambda last: latest_per_key(last.union(alerts), ["server_ip"], order), batch
+            )
 
     def open_alerts(self) -> DataFrame:
         return self._last_alerts.read().where(F.col("alert") == "raised")
@@ -75,52 +58,26 @@ class OverloadAlerts(StreamJob):
         return read_appended(self.spark, f"{self.output}/alerts", _ALERTS)
 
 
-def _near_in_time(spans: DataFrame, gap_seconds: int) -> Column:
-    """A filter, fit for a Parquet scan, that passes every session which the spans could touch.
-
-    The spans' hours are covered by a few ranges that leave out the widest stretches between them,
-    so that one flow with a very old time does not pull in all sessions since.
-    """
-    hour = period_start(F.col("started"), HOUR)
-    hours = sorted(start for (start,) in spans.select(hour).distinct().collect())
-    stretches = sorted(pairwise(hours), key=lambda pair: pair[0] - pair[1])[: _TIME_RANGES - 1]
-    ends = sorted([*hours[:1], *(end for stretch in stretches for end in stretch), *hours[-1:]])
-    overlaps = (
-        (F.col("ended") >= first - gap_seconds)
-        & (F.col("started") <= last + HOUR + 2 * gap_seconds)
-        for first, last in zip(ends[::2], ends[1::2])
-    )
-    return reduce(or_, overlaps, F.lit(False))
-
-
 @dataclass(frozen=True)
 class AttackSessions(StreamJob):
     """Keeps a table of attack sessions per source and destination.
 
-    However late a flow comes, it extends or joins the stored sessions around its time.
+    A batch appends only its own sessions and reads none. The table joins those that touch, so a
+    flow extends or links the sessions around its time however late it comes.
     """
 
     gap_seconds: int = sessions.SESSION_GAP_SECONDS
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(
-            self.spark,
-            f"{self.output}/sessions",
-            _SESSIONS,
-            key=[*sessions.HOST_PAIR, "started"],
-            partition=date_of(F.col("started")),
-            deleted=F.col("superseded"),
-        )
+        return ResultTables(self.spark, self.output, self.gap_seconds).sessions
 
     def transform(self, source: DataFrame) -> DataFrame:
         return attacks_between_hosts(source).select(*sessions.HOST_PAIR, "flow_time", "prediction")
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        table = self._table
-        with cached(sessions.attack_spans(rows, self.gap_seconds)) as spans:
-            known = table.read(where=_near_in_time(spans, self.gap_seconds))
-            table.upsert(sessions.session_changes(known, spans, self.gap_seconds), batch)
+        spans = sessions.attack_spans(rows, self.gap_seconds)
+        self._table.upsert(sessions.merge_sessions(spans, gap_seconds=self.gap_seconds), batch)
 
     def sessions(self) -> DataFrame:
         return sessions.describe_sessions(self._table.read())

@@ -1,22 +1,18 @@
 """Streams that tidy up how messages arrive: too many at once, or more than once."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flowsentry.functions.numbers import quotient
-from flowsentry.operators.merging import latest_per_key
 from flowsentry.operators.messages import parse_messages
-from flowsentry.operators.ordering import running_totals
-from flowsentry.schemas import BINARY, FLOW_MESSAGES, LONG, TIME, schema_of
-from flowsentry.sources.replay import replay_rows
-from flowsentry.sources.topics import RATE_CAP, FolderTopic, Topic
-from flowsentry.storage.files import append_once, read_appended
-from flowsentry.storage.scratch import materialize
-from flowsentry.storage.tables import BatchId, KeyedTable
-from flowsentry.streaming.job import BATCH_SECONDS, StreamJob
+from flowsentry.schemas import FLOW_MESSAGES, LONG, TIME, schema_of
+from flowsentry.session import summary_frame
+from flowsentry.sources.topics import Topic
+from flowsentry.storage.files import Files, append_once, read_appended
+from flowsentry.storage.tables import BatchId
+from flowsentry.streaming.job import StreamJob
 
 _OFFSET_RANGES = schema_of(
     batch_id=LONG,
@@ -26,49 +22,16 @@ _OFFSET_RANGES = schema_of(
     first_offset=LONG,
     last_offset=LONG,
 )
-_COPIES = schema_of(
-    digest=BINARY, least_message_id=LONG, copies=LONG, first_sent_at=TIME, last_sent_at=TIME
-)
-_OFFSET_BLOCK_BITS = 14
+_COPIES = schema_of(least_message_id=LONG, copies=LONG, first_sent_at=TIME, last_sent_at=TIME)
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class BacklogCatchUp(StreamJob):
-    """Works off a stored topic in offset order, at most ``rate_cap`` messages a second a partition.
-
-    Spark's file source has no cap on rows, so the backlog is cut into deliveries that each hold
-    five seconds' worth. A batch goes to ``forward_to``, if given, and has its offsets recorded.
-    """
+    """Records the offsets of each batch of a topic, and hands it on to ``forward_to``, if given."""
 
-    rate_cap: int = RATE_CAP
     forward_to: Topic | None = None
 
-    def catch_up(self, messages: DataFrame, max_batches: int | None = None) -> None:
-        """Finish a batch that a stop interrupted, then go on from the recorded offsets."""
-        inbox = FolderTopic(self.spark, f"{self.output}/inbox")
-        self.start(inbox.stream(), batch_seconds=None).awaitTermination()
-        positions = materialize(
-            self.offset_ranges()
-            .groupBy("topic_partition")
-            .agg(F.max("last_offset").alias("position"), F.max("batch_id").alias("batch_id"))
-        )
-        (batches_done,) = positions.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()
-        backlog = messages.join(positions, "topic_partition", "left").where(
-            F.col("position").isNull() | (F.col("log_offset") > F.col("position"))
-        )
-        numbered = running_totals(
-            backlog,
-            keys=["topic_partition"],
-            block=F.shiftright("log_offset", _OFFSET_BLOCK_BITS),
-            order=["log_offset"],
-            totals={"nth": F.lit(1)},
-        )
-        delivery = quotient(F.col("nth") - 1, self.rate_cap * BATCH_SECONDS)
-        due = numbered if max_batches is None else numbered.where(delivery < max_batches)
-        replay = replay_rows(due, delivery + batches_done, FLOW_MESSAGES.names, inbox.folder)
-        replay.play(self.start)
-
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         if self.forward_to is not None:
             self.forward_to.publish(rows, batch.name)
@@ -93,9 +56,9 @@ class BacklogCatchUp(StreamJob):
 class ResendFilter(StreamJob):
     """Forwards each distinct payload once, and counts its copies.
 
-    A copy may come at any time, so the state never expires. It holds a SHA-256 digest and four
+    A copy may come at any time, so the state never expires. It holds a SHA-256 digest and a few
     figures per payload, and is kept in RocksDB unless the session names another store. Unlike
-    ``dropDuplicates``, the aggregation combines copies before its shuffle.
+    ``dropDuplicates``, the aggregation combines copies before its shuffle and moves no payload.
     """
 
     forward_to: Topic
@@ -103,36 +66,35 @@ class ResendFilter(StreamJob):
     state_mode = "update"
     state_settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
 
-    @property
-    def _copies(self) -> KeyedTable:
-        merge = partial(latest_per_key, order=["copies"])
-        return KeyedTable(self.spark, f"{self.output}/copies", _COPIES, ["digest"], merge)
-
     def transform(self, source: DataFrame) -> DataFrame:
-        """A batch holds the updated counts and, with ``copies`` null, the messages themselves."""
-        arrivals = source.where(F.col("payload").isNotNull()).withColumn(
-            "digest", F.unhex(F.sha2("payload", 256))
-        )
-        totals = arrivals.groupBy("digest").agg(
-            F.min("message_id").alias("least_message_id"),
-            F.count("*").alias("copies"),
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
+        """A batch holds its messages and, without a payload, the id of each one to forward.
+
+        All rows of a batch see the same current time, so it tells which payloads no earlier had.
+        """
+        arrivals = source.where(F.col("payload").isNotNull())
+        totals = (
+            arrivals.withColumn("batch", F.current_timestamp())
+            .groupBy(F.unhex(F.sha2("payload", 256)).alias("digest"))
+            .agg(
+                F.min("message_id").alias("message_id"),
+                F.count("*").alias("copies"),
+                F.min("sent_at").alias("first_sent_at"),
+                F.max("sent_at").alias("last_sent_at"),
+                (F.min("batch") == F.max("batch")).alias("is_new"),
+            )
         )
-        return totals.unionByName(arrivals, allowMissingColumns=True)
+        return totals.where("is_new").unionByName(arrivals, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        """A payload is new if all of its copies so far came in this batch."""
-        totals = rows.where(F.col("copies").isNotNull()).select(*_COPIES.names)
-        arrivals = rows.where(F.col("copies").isNull()).select("digest", *FLOW_MESSAGES.names)
-        self._copies.upsert(totals, batch)
-        firsts = (
-            arrivals.groupBy("digest")
-            .agg(F.count("*").alias("copies"), F.min("message_id").alias("message_id"))
-            .join(totals, ["digest", "copies"], "left_semi")
-        )
-        fresh = arrivals.join(firsts, ["message_id", "digest"], "left_semi")
+        arrivals = rows.where(F.col("payload").isNotNull()).select(*FLOW_MESSAGES.names)
+        fresh = arrivals.join(rows.where("is_new"), "message_id", "left_semi")
         self.forward_to.publish(fresh, batch.name)
 
     def copies(self) -> DataFrame:
-        return self._copies.read().drop("digest")
+        """The figures of each distinct payload, read from the stream's own state."""
+        if not Files(self.spark, self.output).names(f"{self.checkpoint}/commits"):
+            return summary_frame(self.spark, [], _COPIES)
+        aggregates = StructType([*_COPIES, *StructType.fromDDL("first timestamp, last timestamp")])
+        state = self.spark.read.format("statestore").load(self.checkpoint)
+        named = state.select(F.col("value").cast(aggregates).alias("figures"))
+        return named.select("figures.*").select(*_COPIES.names)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from flowsentry.jobs.ingest import REJECTED_LINES, publish_captures
-from flowsentry.sources.capture_files import number_lines
+from flowsentry.sources.capture_files import captures_begun, read_capture_files
 from flowsentry.sources.topics import Topic
 from flowsentry.storage.files import read_appended
 from flowsentry.storage.scratch import brief_scratch_folder
@@ -15,16 +15,18 @@ from flowsentry.streaming.job import StreamJob
 
 @dataclass(frozen=True)
 class CaptureIngest(StreamJob):
-    """Publishes the lines of :func:`~flowsentry.sources.capture_files.watch_capture_files`.
+    """Publishes the captures of :func:`~flowsentry.sources.capture_files.watch_capture_files`.
 
-    A batch holds whole files, so it is ingested exactly as the batch job would.
+    A batch takes whole captures, so it is ingested exactly as the batch job would.
     """
 
     topic: Topic
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
+        if not (captures := captures_begun(rows)):
+            return
         with brief_scratch_folder(self.spark, "lines") as scratch:
-            lines = number_lines(rows, scratch)
+            lines = read_capture_files(rows.sparkSession, captures, scratch)
             publish_captures(lines, self.topic, f"{self.output}/rejected", batch.name)
 
     def rejected(self) -> DataFrame:

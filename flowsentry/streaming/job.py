@@ -1,25 +1,39 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import count
+from time import monotonic, sleep
 from typing import ClassVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsentry.session import cached, session_setting
+from flowsentry.sources.topics import FolderTopic, Topic
+from flowsentry.storage.files import Files
+from flowsentry.storage.scratch import Steps
 from flowsentry.storage.tables import BatchId
+from flowsentry.streaming.pacing import capped_batches
 
 BATCH_SECONDS = 5
 
+# The capped batches of Spark's batch n are numbered from n times this.
+_BATCHES_PER_TRIGGER = 10_000_000
+
+
+class Paused(Exception):
+    """Ends a stream that has done as many batches as it was asked to."""
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its results under ``output``.
 
-    Starting a job again on the same folder resumes it. Spark may then hand :meth:`store` its last
+    Starting a job again on the same folder resumes it. It may then hand :meth:`store` its last
     batch a second time, so every write passes the batch's id along and is applied only once.
     """
 
@@ -32,8 +46,12 @@ class StreamJob(ABC):
     # SQL settings that suit this job's state. They apply unless the session has its own.
     state_settings: ClassVar[Mapping[str, str]] = {}
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.output}/_checkpoints/{type(self).__name__}"
+
     def transform(self, source: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """The part of the plan that comes before :meth:`store`."""
         return source
 
     @abstractmethod
@@ -41,34 +59,82 @@ class StreamJob(ABC):
         """Write one batch of :meth:`transform`'s rows."""
 
     def start(
-        self, source: DataFrame, batch_seconds: float | None = BATCH_SECONDS
+        self, source: DataFrame | Topic, batch_seconds: float | None = BATCH_SECONDS
+    ) -> StreamingQuery:
+        """Run a batch every ``batch_seconds``; with None, work off what is there and then end.
+
+        A topic is read from its earliest message, under its rate cap.
+        """
+        if isinstance(source, FolderTopic):
+            return self._start_capped(source, batch_seconds)
+        stream = source if isinstance(source, DataFrame) else source.stream()
+        return self._start(self.transform(stream), self._handle, batch_seconds)
+
+    def work_off(self, topic: FolderTopic, max_batches: int | None = None) -> None:
+        """Do the batches that are waiting in a topic, or only so many, without pauses."""
+        try:
+            self._start_capped(topic, None, max_batches).awaitTermination()
+        except StreamingQueryException as error:
+            if f"{Paused.__module__}.{Paused.__name__}" not in str(error):
+                raise
+
+    def _start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], seconds: float | None
     ) -> StreamingQuery:
-        """Run a batch every ``batch_seconds``; with None, work off what is there and then end."""
         trigger = {"availableNow": True}
-        if batch_seconds is not None:
-            trigger = {"processingTime": f"{batch_seconds} seconds"}
+        if seconds is not None:
+            trigger = {"processingTime": f"{seconds} seconds"}
         writer = (
-            self.transform(source)
-            .writeStream.foreachBatch(self._handle)
+            stream.writeStream.foreachBatch(handle)
             .outputMode(self.state_mode or "append")
-            .option("checkpointLocation", f"{self.output}/_checkpoints/{type(self).__name__}")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
         with ExitStack() as settings:
             for name, value in self.state_settings.items():
-                settings.enter_context(session_setting(source.sparkSession, name, value))
+                settings.enter_context(session_setting(stream.sparkSession, name, value))
             return writer.start()
 
+    def _start_capped(
+        self, topic: FolderTopic, batch_seconds: float | None, max_batches: int | None = None
+    ) -> StreamingQuery:
+        """Spark tracks the new files. More of them than the cap allows make several batches.
+
+        Those begin at least ``batch_seconds`` apart, and are ticked off beside the checkpoint.
+        """
+        if self.state_mode:
+            raise ValueError("a job with state cannot keep a rate cap on a folder topic")
+        files, begun, due = Files(self.spark, self.output), count(), monotonic()
+
+        def handle(positions: DataFrame, trigger: int) -> None:
+            nonlocal due
+            with Steps(positions.sparkSession, "offsets") as steps:
+                readers = capped_batches(positions, topic.limit.per_partition, steps)
+                for number, read in enumerate(readers, trigger * _BATCHES_PER_TRIGGER):
+                    if files.exists(done := f"{self.checkpoint}-done/{number}"):
+                        continue
+                    if next(begun) == max_batches:
+                        raise Paused
+                    sleep(max(due - monotonic(), 0))
+                    due = monotonic() + (batch_seconds or 0)
+                    self.store(self.transform(read()), self._batch(number))
+                    if read is not readers[-1]:
+                        files.create(done, b"")
+
+        return self._start(topic.positions(), handle, batch_seconds)
+
+    def _batch(self, number: int) -> BatchId:
+        return BatchId(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+
     def _handle(self, rows: DataFrame, number: int) -> None:
         """Store a batch unless it is empty.
 
         Spark saves a stream's state while the batch is being read. A stateful batch is therefore
         read in full first, even if it turns out that all of its writes have been applied before.
         """
-        batch = BatchId(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         if self.state_mode:
             with cached(rows):
                 if rows.count():
-                    self.store(rows, batch)
+                    self.store(rows, self._batch(number))
         elif not rows.isEmpty():
-            self.store(rows, batch)
+            self.store(rows, self._batch(number))

@@ -9,28 +9,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions.times import WINDOW_SECONDS, date_of, utc_time
+from flowsentry.functions.times import WINDOW_SECONDS, event_date, utc_time
 from flowsentry.functions.verdicts import is_attack
-from flowsentry.operators import accuracy, rates, sketches
+from flowsentry.operators import accuracy, predictions, rates, sketches
 from flowsentry.operators.events import timed, to_servers
-from flowsentry.operators.predictions import has_key
-from flowsentry.schemas import (
-    BINARY,
-    LONG,
-    PREDICTION_LOG,
-    STRING,
-    TIME,
-    Classes,
-    Servers,
-    schema_of,
-)
+from flowsentry.operators.merging import sum_per_key
+from flowsentry.operators.predictions import has_key, surviving_writes
+from flowsentry.schemas import LONG, PREDICTION_LOG, STRING, TIME, Classes, Servers, schema_of
 from flowsentry.storage.files import append_once, read_appended
-from flowsentry.storage.results import CLASS_TOTALS, ResultTables
-from flowsentry.storage.tables import BatchId, KeyedTable, StoredTable
+from flowsentry.storage.results import ResultTables
+from flowsentry.storage.scratch import Steps
+from flowsentry.storage.tables import BatchId, KeyedTable
 from flowsentry.streaming.job import StreamJob
 
 _CLOSED_WINDOWS = schema_of(window_start=TIME, server_ip=STRING, flows=LONG, attacks=LONG)
-_MINUTE_SKETCHES = schema_of(window=LONG, server_ip=STRING, attacks=LONG, attackers=BINARY)
+
+# Senders choose their flows' dates. A batch that names more than this many reads all partitions.
+_MAX_NAMED_DAYS = 1_000
 
 # Every partition of a stream's state is saved in every batch, however few keys there are.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
@@ -109,19 +104,15 @@ class RunningAccuracy(StreamJob):
     def tables(self) -> ResultTables:
         return ResultTables(self.spark, self.output)
 
-    @property
-    def _totals(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/running_totals", CLASS_TOTALS)
-
     def transform(self, source: DataFrame) -> DataFrame:
         return accuracy.class_totals(accuracy.name_verdicts(source, self.classes))
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
-        self._totals.replace(rows)
-        record_accuracy(self.tables, self._totals.read(), batch)
+        self.tables.class_totals.replace(rows)
+        record_accuracy(self.tables, self.tables.class_totals.read(), batch)
 
     def totals(self) -> DataFrame:
-        return accuracy.mark_leaders(self._totals.read())
+        return accuracy.mark_leaders(self.tables.class_totals.read())
 
 
 @dataclass(frozen=True)
@@ -134,12 +125,48 @@ class PredictionUpserts(StreamJob):
 
     def store(self, rows: DataFrame, batch: BatchId) -> None:
         append_once(rows.where(~has_key()), f"{self.output}/refused/stream", batch.name)
-        self.table.upsert(rows.where(has_key()), batch)
+        self.table.upsert(surviving_writes(rows), batch)
 
     def refused(self) -> DataFrame:
         return read_appended(self.spark, f"{self.output}/refused/stream", PREDICTION_LOG)
 
 
+@dataclass(frozen=True)
+class StoredAccuracy(PredictionUpserts):
+    """Also records the accuracy of the stored predictions hour by hour.
+
+    A batch counts what its writes add and what they overwrite, so the table is never recounted. The
+    job must be the table's only writer, and batches must come in the order of ``written_at``.
+    """
+
+    classes: Classes
+
+    @property
+    def tables(self) -> ResultTables:
+        return ResultTables(self.spark, self.output)
+
+    def load(self, writes: DataFrame) -> None:
+        """Take in existing predictions before the stream starts. Repeating it changes nothing."""
+        self.store(writes, BatchId("load", 0))
+
+    def store(self, rows: DataFrame, batch: BatchId) -> None:
+        """Each write reads only what the later ones change, so a replay finishes them rightly."""
+        if self.table.has_batch(batch):
+            return
+        dates = rows.select(event_date(F.col("flow_time"))).distinct().take(_MAX_NAMED_DAYS + 1)
+        days = [day for (day,) in dates] if len(dates) <= _MAX_NAMED_DAYS else None
+        stored, totals = self.table.read(days), self.tables.stored_totals
+        with Steps(rows.sparkSession, "accuracy") as steps:
+            changes = steps.save(predictions.hourly_changes(stored, rows, self.classes))
+            self.tables.hourly_panels.upsert(accuracy.hourly_boards(totals.read(), changes), batch)
+            gains = changes.drop("hour")
+            totals.update(lambda old: sum_per_key(old.unionByName(gains), ["flow_label"]), batch)
+        super().store(rows, batch)
+
+    def hourly_panels(self) -> DataFrame:
+        return accuracy.board_rows(self.tables.hourly_panels.read())
+
+
 @dataclass(frozen=True)
 class AttackerEstimates(StreamJob):
     """Keeps a sketch of each server's attackers per minute, from which any window is combined."""
@@ -148,14 +175,7 @@ class AttackerEstimates(StreamJob):
 
     @property
     def _minutes(self) -> KeyedTable:
-        return KeyedTable(
-            self.spark,
-            f"{self.output}/attacker_sketches",
-            _MINUTE_SKETCHES,
-            key=["window", "server_ip"],
-            merge=sketches.merge_sketches,
-            partition=date_of(F.col("window")),
-        )
+        return ResultTables(self.spark, self.output).attacker_sketches
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.where(is_attack()).select("flow_time", "src_ip", "dst_ip", "prediction")

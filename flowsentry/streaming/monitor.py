@@ -1,19 +1,25 @@
-"""The monitoring stream, which keeps all of the dashboard's tables current."""
+"""The streams that keep the dashboard's tables current.
 
+The dashboard's rates go by when the topic received a message, which no sender can choose. They show
+the newest window that is complete: a later one has begun, and the rate cap holds none of it back.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowsentry.functions.times import date_of, event_second
+from flowsentry.functions.times import event_second
 from flowsentry.functions.verdicts import is_correct
 from flowsentry.jobs.publishing import upsert_wide_rates
 from flowsentry.ml.store import ModelStore
-from flowsentry.operators import rates
+from flowsentry.operators import arrivals, rates
 from flowsentry.operators.accuracy import class_totals
 from flowsentry.operators.events import to_servers
+from flowsentry.operators.merging import sum_per_key
 from flowsentry.operators.predictions import has_key
 from flowsentry.schemas import FLOW_MESSAGES, STRING, Servers, schema_of
 from flowsentry.session import cached, run_together
@@ -22,18 +28,17 @@ from flowsentry.storage.results import ResultTables
 from flowsentry.storage.tables import BatchId
 from flowsentry.streaming.job import StreamJob
 from flowsentry.streaming.metrics import record_accuracy
+from flowsentry.streaming.pacing import backlog_since
 from flowsentry.streaming.scoring import score_messages
 
+Writer = Callable[[DataFrame, BatchId], None]
+
 _QUARANTINE = StructType([*FLOW_MESSAGES, *schema_of(fault=STRING)])
 
 
 @dataclass(frozen=True)
-class ServerMonitor(StreamJob):
-    """Scores each message once, then updates predictions, rates and accuracy side by side.
-
-    A message with a fault is quarantined and left out only where the fault matters: one with an
-    invalid time has no rate window, but its verdict is stored and counts for accuracy.
-    """
+class _ScoringForDashboard(StreamJob):
+    """Scores each message once, quarantines those with a fault, and runs writers side by side."""
 
     models: ModelStore
     servers: Servers
@@ -42,49 +47,89 @@ class ServerMonitor(StreamJob):
     def tables(self) -> ResultTables:
         return ResultTables(self.spark, self.output)
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        fault = (
-            F.when(~F.col("readable"), "unreadable")
-            .when(event_second(F.col("flow_time")).isNull(), "invalid_time")
-            .when(~has_key(), "missing_address")
-        )
+    def quarantined(self) -> DataFrame:
+        return read_appended(self.spark, f"{self.output}/quarantine", _QUARANTINE)
+
+    def _scored(self, source: DataFrame, fault: Column) -> DataFrame:
+        messages = source.withColumn("backlog_since", backlog_since(source))
         return (
-            score_messages(source, self.models.load())
+            score_messages(messages, self.models.load())
             .withColumn("fault", fault)
             .withColumn("payload", F.when(F.col("fault").isNotNull(), F.col("payload")))
         )
 
-    def store(self, rows: DataFrame, batch: BatchId) -> None:
+    def _write(self, rows: DataFrame, batch: BatchId, *writers: Writer) -> None:
         with cached(rows):
             faulty = rows.where(F.col("fault").isNotNull()).select(*_QUARANTINE.names)
             append_once(faulty, f"{self.output}/quarantine", batch.name)
-            writers = self._store_predictions, self._store_rates, self._store_accuracy
-            verdicts = rows.where("readable")
-            run_together(self.spark, (partial(write, verdicts, batch) for write in writers))
-
-    def _store_predictions(self, verdicts: DataFrame, batch: BatchId) -> None:
-        writes = verdicts.withColumnsRenamed({"sent_at": "written_at", "log_offset": "write_id"})
-        self.tables.all_predictions.upsert(writes.where(has_key()), batch)
-
-    def _store_rates(self, verdicts: DataFrame, batch: BatchId) -> None:
-        """Add the batch to the window counts, then republish the windows that it touched."""
-        to_listed = to_servers(verdicts, self.servers)
-        with cached(rates.window_counts(to_listed, also_count={"correct": is_correct()})) as counts:
-            table = self.tables.window_counts
-            table.upsert(counts, batch)
-            days = [day for (day,) in counts.select(date_of(F.col("window"))).distinct().collect()]
-            touched = table.read(days).join(counts, "window", "left_semi")
-            upsert_wide_rates(self.tables, rates.wide_rates(touched, self.servers), batch)
-
-    def _store_accuracy(self, verdicts: DataFrame, batch: BatchId) -> None:
-        totals = self.tables.class_totals
-        totals.upsert(class_totals(verdicts), batch)
+            run_together(self.spark, (partial(write, rows, batch) for write in writers))
+
+    def _store_recent_counts(self, rows: DataFrame, batch: BatchId) -> None:
+        counts = arrivals.arrival_counts(rows, self.servers)
+        self.tables.recent_counts.update(partial(arrivals.advance, counts=counts), batch)
+
+
+@dataclass(frozen=True)
+class LiveRates(_ScoringForDashboard):
+    """Keeps the rate panel true, and the history of its windows, without storing any verdict."""
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return self._scored(source, F.when(~F.col("readable"), "unreadable"))
+
+    def store(self, rows: DataFrame, batch: BatchId) -> None:
+        self._write(rows, batch, self._store_history, self._store_recent_counts)
+
+    def _store_history(self, rows: DataFrame, batch: BatchId) -> None:
+        counts = arrivals.arrival_counts(rows, self.servers)
+        self.tables.arrival_counts.upsert(counts.where(F.col("dst_ip").isNotNull()), batch)
+
+    def rates(self) -> DataFrame:
+        """Every server's rates in the current window and in each earlier one with messages."""
+        history, recent = self.tables.arrival_counts.read(), self.tables.recent_counts.read()
+        return arrivals.rate_history(history, recent, self.servers)
+
+
+@dataclass(frozen=True)
+class ServerMonitor(_ScoringForDashboard):
+    """Keeps the predictions, the rate panel, the rates by event time and the running accuracy.
+
+    A message with a fault is quarantined and left out only where the fault matters: one with an
+    invalid time has no event-time window, but its verdict is stored and counts for accuracy.
+    """
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        fault = (
+            F.when(~F.col("readable"), "unreadable")
+            .when(event_second(F.col("flow_time")).isNull(), "invalid_time")
+            .when(~has_key(), "missing_address")
+        )
+        return self._scored(source, fault)
+
+    def store(self, rows: DataFrame, batch: BatchId) -> None:
+        writers = self._store_predictions, self._store_counts, self._store_accuracy
+        self._write(rows, batch, self._store_current_rates, *writers)
+
+    def _store_predictions(self, rows: DataFrame, batch: BatchId) -> None:
+        writes = rows.withColumnsRenamed({"sent_at": "written_at", "log_offset": "write_id"})
+        self.tables.all_predictions.upsert(writes.where("readable").where(has_key()), batch)
+
+    def _store_counts(self, rows: DataFrame, batch: BatchId) -> None:
+        to_listed = to_servers(rows.where("readable"), self.servers)
+        counts = rates.window_counts(to_listed, also_count={"correct": is_correct()})
+        self.tables.window_counts.upsert(counts, batch)
+
+    def _store_current_rates(self, rows: DataFrame, batch: BatchId) -> None:
+        """Besides, each batch adds what the panel now shows to the two snapshot tables."""
+        self._store_recent_counts(rows, batch)
+        current = arrivals.current_counts(self.tables.recent_counts.read())
+        upsert_wide_rates(self.tables, rates.wide_rates(current, self.servers), batch)
+
+    def _store_accuracy(self, rows: DataFrame, batch: BatchId) -> None:
+        totals, gained = self.tables.class_totals, class_totals(rows.where("readable"))
+        totals.update(lambda known: sum_per_key(known.unionByName(gained), ["flow_label"]), batch)
         record_accuracy(self.tables, totals.read(), batch)
 
     def rates(self) -> DataFrame:
-        """Counts and rates per server and window, with the number of correct verdicts."""
+        """Counts and rates per server and event-time window, with the correct verdicts."""
         counts = self.tables.window_counts.read()
         return rates.per_second(counts).withColumnRenamed("dst_ip", "server_ip")
-
-    def quarantined(self) -> DataFrame:
-        return read_appended(self.spark, f"{self.output}/quarantine", _QUARANTINE)

@@ -52,7 +52,7 @@ _BATCH_COUNTS = schema_of(
 def score_messages(messages: DataFrame, model: AttackModel) -> DataFrame:
     """Add the text fields and the verdict to messages; it means nothing where not ``readable``."""
     return model.score(parse_messages(messages).fillna(0, FEATURES)).select(
-        *FLOW_MESSAGES.names,
+        *messages.columns,
         "readable",
         *TEXT_COLUMNS.values(),
         "prediction",
@@ -65,7 +65,7 @@ def score_messages(messages: DataFrame, model: AttackModel) -> DataFrame:
 class MessageScoring(StreamJob):
     """Appends a verdict for each readable message and quarantines the others.
 
-    The serving model is loaded at every start, so a restart takes up a newly saved one.
+    A newly saved model is taken up at the next start; on a folder topic, with the next batch.
     """
 
     models: ModelStore

@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from flowsentry.jobs.ingest import REJECTED_LINES, publish_captures, select_replay
+from flowsentry.jobs.ingest import REJECTED_LINES, ResumableIngest, publish_captures, select_replay
 from flowsentry.operators import captures
 from flowsentry.operators.capping import LineCap
 from flowsentry.schemas import CAPTURE_LINES
@@ -16,6 +16,7 @@ from flowsentry.storage.files import read_appended
 from flowsentry.storage.tables import read_stored
 from tests.support.build import TITLES, capture, capture_lines, frame, record
 from tests.support.compare import rows_of
+from tests.support.faults import stop_at_commit
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
@@ -83,3 +84,13 @@ def test_capped_lines_keep_the_headers(spark):
     lines = capture_lines(spark, {1: ["h1", "a", "b"], 2: ["h2", "c", "d"]})
     capped = LineCap(lines, 3).with_headers()
     assert [text for *_, text in rows_of(capped)] == ["h1", "a", "b", "h2", "c"]
+
+
+def test_a_stopped_run_is_repeated_with_its_own_limit(spark, folder):
+    lines = capture_lines(spark, {1: [*capture([record()] * 3), "cut"], 2: capture([record()])})
+    job = ResumableIngest(FolderTopic(spark, f"{folder}/topic"), f"{folder}/rejected", "monday")
+    stop_at_commit(4, lambda: job.run(lines, limit=2))
+    runs = [run._replace(published_per_sec=0) for run in iter(lambda: job.run(lines, 9), None)]
+    assert runs == [(1, 2, 0, 0, 1, 4), (2, 2, 1, 0, None, None)]
+    published = rows_of(job.topic.read(), "topic_partition", "log_offset")
+    assert published == [(1, 2), (1, 3), (1, 4), (2, 2)]

@@ -1,15 +1,18 @@
 """The command line, from files on disk to what it prints and stores."""
 
 import json
+import re
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from flowsentry import cli
 from flowsentry.ml.store import ModelStore
 from flowsentry.plans.catalog import QUERIES
-from flowsentry.schemas import PREDICTION_LOG, RATE_SNAPSHOTS
+from flowsentry.schemas import FLOW_MESSAGES, PREDICTION_LOG, RATE_SNAPSHOTS
 from flowsentry.sources.topics import FolderTopic
 from flowsentry.storage.results import ResultTables
 from flowsentry.streaming import alerts, metrics
@@ -21,6 +24,8 @@ from tests.support.build import (
     arrow_table,
     attack,
     capture,
+    frame,
+    message,
     messages,
     record,
     snapshot,
@@ -52,19 +57,30 @@ def test_train_ingest_monitor_and_show_the_dashboard(spark, run, tmp_path):
     write_csv(tmp_path / "captures", [record("Flood"), record(second=1), record(second=60)])
     run("train --csv ~/training --model ~/model --trees 3")
     assert ModelStore(spark, f"{tmp_path}/model").load().forest.getNumTrees == 3
-    run("ingest --captures ~/captures --topic ~/topic --quarantine ~/bad --delivery a --limit 2")
+    (tmp_path / "captures/later.csv").write_text("\n".join(capture([record()] * 2)))
+    ingest = "ingest --captures ~/captures --topic ~/topic --quarantine ~/no --delivery a --limit 2"
+    assert run(ingest).endswith("resume_file_id:1\nresume_line_no:4\n")
+
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    next_window = rows_of(topic.read(), "sent_at")[0][0] + timedelta(seconds=5)
+    topic.publish(frame(spark, [message(0, "", sent_at=next_window)], FLOW_MESSAGES), "b")
     run("monitor --topic ~/topic --model ~/model --data ~ --tables ~/tables --once")
     shown = run("dashboard --data ~ --tables ~/tables")
-    assert f"|{SERVER_A}|a|2025-04-3023:00:05|0.2|2025-04-3023:00:05|0.4|false|" in shown
+    assert re.search(rf"\|{SERVER_A}\|a\|[-:\d]+\|0.2\|[-:\d]+\|0.4\|false\|", shown)
     assert "|Accuracy|100.0%|100.0%|NULL|" in shown
+    assert run(ingest).endswith("resume_file_id:2\nresume_line_no:3\n")
 
 
 def test_load_rebuild_compact_and_export_the_tables(spark, run, tmp_path):
-    for command in ("setup-tables", "merge", "rebuild"):
+    run("setup-tables --data ~ --tables ~/tables")
+    assert "|Total|1|1|NULL|" in run("dashboard --data ~ --tables ~/tables")
+    for command in ("merge", "rebuild"):
         run(f"{command} --data ~ --tables ~/tables")
     assert "all_predictions" in run("compact --tables ~/tables")
     assert ResultTables(spark, f"{tmp_path}/tables").all_predictions.read().count() == 2
-    run("export count_traffic --tables ~/tables --format json --option path=~/exported")
+    run(export := "export count_traffic --tables ~/tables --format json --option path=~/exported")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run(export)
     exported = "".join(path.read_text() for path in tmp_path.glob("exported/*.json"))
     assert json.loads(exported)["rate_a"] == 0.4
 
@@ -107,6 +123,8 @@ def test_topics_can_be_chained(spark, run, folder):
     run("catch-up --topic ~/raw --forward-to ~/paced --output ~/pacing")
     run("drop-resent --topic ~/paced --forward-to ~/distinct --output ~/resends --once")
     assert rows_of(FolderTopic(spark, f"{folder}/distinct").read(), "payload") == [("a",), ("b",)]
+    with pytest.raises(ValueError, match="batch-bytes"):
+        run("drop-resent --topic ~/paced --forward-to ~/distinct --output ~/resends --rate-cap 1")
 
 
 def test_a_mistyped_location_does_not_pass_for_idle_servers(run):

@@ -110,6 +110,16 @@ def test_backfilling_one_day_leaves_the_others(spark, folder, models):
     assert rows_of(loading.backfill_rejects(spark, folder).read(), "line_text") == [("cut",)]
 
 
+def test_archives_that_share_a_day_keep_each_others_verdicts(spark, folder, models):
+    undated = record(Timestamp="")
+    april = {1: capture([record(), record(second=1), undated])}
+    may = {2: capture([record("Flood", 3_599), record("Flood", 3_600), undated])}
+    for archive in (april, may, may):
+        loading.backfill_scores(capture_lines(spark, archive), models, folder)
+    verdicts = loading.capture_verdicts(spark, folder).read()
+    assert rows_of(verdicts, "file_id", "line_no") == [(f, n) for f in (1, 2) for n in (2, 3, 4)]
+
+
 def test_the_whole_system_finishes_after_a_stop_at_every_stage(spark, folder):
     files = {
         1: capture([record(), record(second=1), record(Destination="10.0.0.9")]),

@@ -220,6 +220,31 @@ def test_stream_monitor_servers(query, sql):
     assert rates.correct.sum() >= 0.85 * rates.flows.sum()
 
 
+def test_stream_live_dashboard(query, sql):
+    rates = query("stream_live_dashboard")
+    expected = sql(f"""
+        WITH counted AS (
+            SELECT time_bucket(INTERVAL 5 SECOND, sent_at) + INTERVAL 5 SECOND AS window_end, *
+            FROM ({READABLE}) JOIN servers ON server_ip = dst_ip
+        ),
+        newest AS (SELECT time_bucket(INTERVAL 5 SECOND, max(sent_at)) AS last FROM flow_messages),
+        windows AS (SELECT window_end FROM counted UNION SELECT last FROM newest)
+        SELECT
+            window_end, server_ip, window_end = last AS is_current,
+            count(message_id) / 5 AS traffic_per_sec,
+            count(message_id) > 1500 AS over_limit,
+            count(*) FILTER (flow_label <> 'Benign') / 5 AS hostile_per_sec
+        FROM windows CROSS JOIN newest CROSS JOIN servers
+        LEFT JOIN counted USING (window_end, server_ip)
+        WHERE window_end <= last
+        GROUP BY ALL
+    """)
+    assert_same(rates, expected.drop(columns="hostile_per_sec"))
+    both = rates.merge(expected)
+    errors = (both.attacks_per_sec - both.hostile_per_sec).abs()
+    assert len(both) == len(rates) and errors.sum() <= 0.15 * both.traffic_per_sec.sum()
+
+
 def test_stream_batch_rates(query, sql):
     reports = query("stream_batch_rates")
     counts = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.jobs.ingest import decode_topic
 from flowsentry.operators import captures
-from flowsentry.operators.messages import decode_messages, encode_flows, parse_messages
+from flowsentry.operators.messages import decode_messages, parse_messages
 from flowsentry.sources.topics import (
     BatchLimit,
     FolderTopic,
@@ -55,7 +55,7 @@ def test_keys_match_exactly_and_in_any_order(spark):
 def test_a_published_message_holds_the_record_in_title_order(spark):
     flow = record(Label='a "b" \\ é', Source="") | {"Active Min": 0.1, "Flow Duration": 1e300}
     lines = capture_lines(spark, {4: capture([flow], header=["Port", *reversed(TITLES)])})
-    encoded = encode_flows(captures.accepted_flows(captures.check_lines(lines)))
+    encoded = captures.line_outcomes(captures.check_lines(lines), "a").select("message.*")
     ((partition, offset, payload),) = rows_of(encoded, "topic_partition", "log_offset", "payload")
     assert (partition, offset) == (4, 2)
     assert list(json.loads(payload).items()) == [(title, flow[title]) for title in TITLES]
@@ -101,6 +101,8 @@ def test_a_kafka_topic_is_read_from_the_start_under_the_rate_cap(spark):
     }
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://a.example:9092")
+    with pytest.raises(ValueError, match="number of partitions"):
+        open_topic(spark, address).stream()
 
 
 def test_kafka_records_become_flow_messages(spark):

@@ -9,7 +9,7 @@ from tests.support.compare import assert_matches_sql
 
 STATEMENTS = statements()
 
-# The queries that have to return rows even when there are no flows, and two that run a loop.
+# The queries that have to return rows even when there are no flows, and some that run a loop.
 WITHOUT_FLOWS = [
     "adaptive_rate_limits",
     "dashboard_accuracy_table",
@@ -20,6 +20,8 @@ WITHOUT_FLOWS = [
     "setup_result_tables",
     "attack_campaigns",
     "stream_server_rates",
+    "resumable_ingest",
+    "compact_predictions",
 ]
 
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from flowsentry.operators.merging import sum_per_key
 from flowsentry.schemas import LONG, schema_of
 from flowsentry.storage.commits import Commits
-from flowsentry.storage.scratch import brief_scratch_folder, materialize, scratch_folder
+from flowsentry.storage.scratch import Steps, brief_scratch_folder, materialize, scratch_folder
 from flowsentry.storage.tables import BatchId, KeyedTable, StoredTable, read_stored
 from tests.support.build import frame
 from tests.support.compare import rows_of
-from tests.support.faults import stopping_before_every_commit
+from tests.support.faults import stop_at_commit, stopping_before_every_commit
 
 PAIRS = schema_of(key=LONG, value=LONG)
 
@@ -24,28 +25,65 @@ def pairs(spark, *rows):
 
 
 def test_a_keyed_table_behaves_like_a_dict(spark, folder):
-    removed = F.col("value").isNull()
-    table = KeyedTable(
-        spark, folder, PAIRS, ["key"], partition=F.col("key") % 2, deleted=removed, fan_in=3
-    )
+    table = KeyedTable(spark, folder, PAIRS, ["key"], partition=F.col("key") % 2)
     random, expected = Random(5), {}
-    for _ in range(10):
+    for step in range(6):
         changes = {key: random.choice([None, 1, 2, 3]) for key in random.sample(range(8), 4)}
         table.upsert(pairs(spark, *changes.items()))
-        expected = {key: value for key, value in (expected | changes).items() if value}
+        if step % 3 == 2:
+            table.compact()
+        expected |= changes
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 6
-
-    table.compact()
-    assert rows_of(table.read()) == sorted(expected.items())
     assert rows_of(table.read([1])) == sorted(pair for pair in expected.items() if pair[0] % 2)
     obsolete = table.obsolete_folders()
-    assert obsolete
+    assert len(obsolete) == 6 + 1
     assert not any(name in file for name in obsolete for file in table.read().inputFiles())
 
 
+def test_a_batch_writes_only_its_own_rows(spark, folder):
+    table = KeyedTable(spark, folder, PAIRS, ["key"], merge=sum_per_key)
+    table.upsert(pairs(spark, (1, 1), (2, 1)))
+    before = {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+    table.upsert(pairs(spark, (2, 5)))
+    added = set(Path(folder).rglob("*.parquet")) - before.keys()
+    assert rows_of(spark.read.parquet(*map(str, added))) == [(2, 5)]
+    assert all(file.stat().st_mtime_ns == time for file, time in before.items())
+
+
+def test_compaction_runs_beside_a_stream_and_survives_stops(spark, folder, monkeypatch):
+    stream, upkeep = (KeyedTable(spark, folder, PAIRS, ["key"], sum_per_key) for _ in range(2))
+    for number, value in enumerate([1, 2, 100]):
+        stream.upsert(pairs(spark, (1, value)), BatchId("a", number))
+
+    def append_meanwhile(rows):
+        stream.upsert(pairs(spark, (1, 4)), BatchId("a", 3))
+        return KeyedTable._write_base(upkeep, rows)
+
+    monkeypatch.setattr(upkeep, "_write_base", append_meanwhile)
+    stop_at_commit(1, upkeep.compact)
+    assert rows_of(stream.read()) == [(1, 103)]
+    upkeep.compact(settled=F.col("value") < 50)
+    stored = {name: rows_of(rows, "value") for name, rows in stream.stored_rows().items()}
+    assert stored == {"folded": [(1,), (2,)], "base": [(3,)], "pending": [(4,), (100,)]}
+
+    upkeep.compact()
+    stream.upsert(pairs(spark, (1, 4)), BatchId("a", 3))
+    assert rows_of(stream.read()) == [(1, 107)]
+    removable = {Path(name).name for name in upkeep.obsolete_folders()}
+    assert [BatchId("a", number).name in removable for number in range(4)] == [True] * 3 + [False]
+
+
+def test_a_base_that_lacks_keys_is_never_served(spark, folder, monkeypatch):
+    table = KeyedTable(spark, folder, PAIRS, ["key"])
+    table.upsert(pairs(spark, (1, 1), (2, 1)))
+    monkeypatch.setattr(table, "_write_base", lambda r: KeyedTable._write_base(table, r.limit(1)))
+    with pytest.raises(OSError, match="differs"):
+        table.compact()
+    assert table.read().count() == 2
+
+
 def test_a_batch_is_added_once_per_stream_wherever_it_stops(spark, folder):
-    table = KeyedTable(spark, folder, PAIRS, ["key"], merge=sum_per_key, fan_in=2)
+    table = KeyedTable(spark, folder, PAIRS, ["key"], merge=sum_per_key)
 
     def add_batches():
         for batch in (BatchId("a", 0), BatchId("a", 1), BatchId("a", 1), BatchId("b", 0)):
@@ -95,6 +133,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert not Path(brief).exists() and Path(shared).exists()
 
 
+def test_steps_are_freed_and_their_result_stays(spark):
+    with Steps(spark, "test") as steps:
+        step = steps.save(pairs(spark, (1, 1)))
+        result, step_files = steps.result(step), step.inputFiles()
+    assert not any(Path(urlparse(file).path).exists() for file in step_files)
+    assert rows_of(result) == [(1, 1)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

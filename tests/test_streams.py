@@ -5,10 +5,10 @@ import pytest
 from flowsentry.jobs import dashboard
 from flowsentry.schemas import FLOW_MESSAGES, RATE_SNAPSHOTS
 from flowsentry.sources.capture_files import watch_capture_files
-from flowsentry.sources.topics import FolderTopic
+from flowsentry.sources.topics import BatchLimit, FolderTopic
 from flowsentry.streaming import alerts, delivery, metrics, scoring
 from flowsentry.streaming.ingest import CaptureIngest
-from flowsentry.streaming.monitor import ServerMonitor
+from flowsentry.streaming.monitor import LiveRates, ServerMonitor
 from tests.support.build import (
     CLASSES,
     SERVER_A,
@@ -52,6 +52,79 @@ def test_capture_files_are_published_as_they_land(spark, tmp_path):
     assert rows_of(job.rejected(), "line_no", "reason", "line_text") == [(3, "short_line", "cut")]
 
 
+def test_a_limited_batch_takes_whole_captures_and_keeps_a_byte_order_mark(spark, tmp_path):
+    job = CaptureIngest(spark, str(tmp_path), FolderTopic(spark, f"{tmp_path}/topic"))
+    header, line = capture([record()])
+    parts = {"1/a": "", "1/b": header, "1/c": line, "2/a": f"\ufeff{header}\n{line}\n"}
+    for name, text in parts.items():
+        (path := tmp_path / f"captures/file_id={name}").parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    work_off(job, watch_capture_files(spark, f"{tmp_path}/captures", batch_bytes=1))
+    assert rows_of(job.topic.read(), "topic_partition", "log_offset") == [(1, 2)]
+    assert rows_of(job.rejected(), "file_id", "reason") == [(2, "missing_column")]
+
+
+def test_scoring_keeps_the_rate_cap_on_a_folder_topic(spark, tmp_path, models, monkeypatch):
+    topic, pauses = FolderTopic(spark, f"{tmp_path}/topic", BatchLimit(rate_cap=1)), []
+    topic.publish(messages(spark, [record()] * 12), "backlog")
+    monkeypatch.setattr("flowsentry.streaming.job.sleep", pauses.append)
+    query = scoring.MessageScoring(spark, str(tmp_path), models).start(topic, batch_seconds=600)
+    while not query.lastProgress:
+        query.awaitTermination(0.2)
+    query.stop()
+    batches = sorted(tmp_path.glob("verdicts/*"))
+    assert [spark.read.parquet(str(batch)).count() for batch in batches] == [5, 5, 2]
+    assert sum(500 < pause < 600 for pause in pauses) == 2
+
+
+def test_a_steady_flood_is_flagged_wherever_a_batch_ends(spark, folder, models):
+    job = LiveRates(spark, folder, models, SERVERS)
+    flood = [message(nth, record("Flood"), sent_at=at(nth / 400)) for nth in range(4800)]
+    liar = message(9999, record(Timestamp="01/01/2099 00:00:00"), sent_at=at(11))
+    for batch, end in ((flood[:2100], 5), (flood[2100:3999], 5), ([*flood[3999:], liar], 10)):
+        work_off(job, deliver(job, frame(spark, batch, FLOW_MESSAGES)))
+        panel = dashboard.rate_panel(job.tables, SERVERS).where("over_limit")
+        assert rows_of(panel, "traffic_taken_at", "traffic_per_sec") == [(at(end), 400)]
+
+    feed(job, [messages(spark, ["unreadable"], first_id=60)])
+    history = job.rates().where(f"server_ip = '{SERVER_A}'")
+    assert rows_of(history, "window_end", "is_current", "traffic_per_sec", "attacks_per_sec") == [
+        (at(5), False, 400, 400),
+        (at(10), False, 400, 400),
+        (at(15), False, 160.2, 160),
+        (at(60), True, 0, 0),
+    ]
+
+
+def test_a_window_that_the_cap_holds_back_is_not_shown(spark, folder, models):
+    topic = FolderTopic(spark, f"{folder}/topic", BatchLimit(rate_cap=1))
+    busy = [message(nth, record(), sent_at=at(3 + nth)) for nth in range(7)]
+    topic.publish(frame(spark, [*busy, message(10, "{}", topic_partition=1)], FLOW_MESSAGES), "a")
+    job = LiveRates(spark, folder, models, SERVERS)
+    for shown in ((at(5), 0.4), (at(10), 1.0)):
+        job.work_off(topic, max_batches=1)
+        panel = dashboard.rate_panel(job.tables, SERVERS).where("slot = 'a'")
+        assert rows_of(panel, "traffic_taken_at", "traffic_per_sec") == [shown]
+
+
+def test_overwritten_verdicts_stop_counting(spark, folder):
+    job = metrics.StoredAccuracy(spark, folder, CLASSES)
+    job.load(log(spark, [write(0), write(1), write(flow_time="never")]))
+    stale = attack(1, written_at=at(0))
+    later = [attack(0, written_at=at(3_600)), write(flow_time="never", written_at=at(3_700))]
+    later[1]["prediction"] = 1.0
+    feed_log(job, [stale, *later, write(src_ip=None, written_at=at(11_000))])
+    assert rows_of(job.hourly_panels()) == [
+        (at(3_600), 1, "Benign", 3, 3, 100.0),
+        (at(7_200), 1, "Benign", 2, 1, 50.0),
+        (at(7_200), 2, "Flood", 1, 1, 100.0),
+        (at(14_400), 1, "Benign", 2, 1, 50.0),
+        (at(14_400), 2, "Flood", 1, 1, 100.0),
+    ]
+    panel = dashboard.accuracy_panel(job.tables, CLASSES)
+    assert rows_of(panel, "row_name", "class_1", "class_2")[0] == ("Accuracy", "50.0%", "100.0%")
+
+
 def test_each_message_gets_one_verdict_or_is_quarantined(spark, folder, models):
     job = scoring.MessageScoring(spark, folder, models)
     first = messages(spark, [record("Flood", Label="Benign"), "{"])
@@ -77,8 +150,8 @@ def test_the_monitor_keeps_all_outputs_whole_wherever_it_stops(spark, folder, mo
         (at(5), SERVER_A, 1, 1, 1),
     ]
     assert rows_of(job.tables.count_traffic.read(), "taken_at", "rate_a", "rate_b") == [
-        (at(5), 0.6, 0.0),
-        (at(10), 0.2, 0.0),
+        (at(0), 0.0, 0.0),
+        (at(5), 0.8, 0.0),
     ]
     assert rows_of(job.tables.all_predictions.read(), "write_id") == [(1,), (2,), (5,), (6,)]
     assert rows_of(job.quarantined(), "message_id", "fault") == [
@@ -89,7 +162,7 @@ def test_the_monitor_keeps_all_outputs_whole_wherever_it_stops(spark, folder, mo
     assert rows_of(job.tables.pred_accuracy.read(), "t7", "a7") == [(4, "100.0%"), (6, "83.3%")]
     rates = dashboard.rate_panel(job.tables, SERVERS)
     assert rows_of(rates, "slot", "attacks_per_sec")[:2] == [("a", 0.2), ("b", 0.0)]
-    assert rows_of(dashboard.live_accuracy_panel(job.tables)) == [
+    assert rows_of(dashboard.running_totals_panel(job.tables)) == [
         ("Accuracy", "100.0%", "100.0%", "0.0%", None, None, None),
         ("Total", "4", "1", "1", None, None, None),
         ("Traffic Class", "Benign", "Flood", "Sweep", None, None, None),
@@ -206,8 +279,12 @@ def test_a_backlog_is_worked_off_in_offset_order_under_the_cap(spark, folder):
         for nth, (partition, offset) in enumerate(reversed(offsets))
     ]
     backlog, onward = frame(spark, rows, FLOW_MESSAGES), FolderTopic(spark, f"{folder}/onward")
-    job = delivery.BacklogCatchUp(spark, folder, rate_cap=1, forward_to=onward)
-    stopping_before_every_commit(lambda: job.catch_up(backlog))
+    topic = FolderTopic(spark, f"{folder}/the topic", BatchLimit(rate_cap=1))
+    topic.publish(backlog.repartition(2), "backlog")
+    job = delivery.BacklogCatchUp(spark, folder, forward_to=onward)
+    job.work_off(topic, max_batches=1)
+    assert onward.read().count() == 6
+    stopping_before_every_commit(lambda: job.work_off(topic))
     assert rows_of(job.offset_ranges()) == [
         (0, 0, 5, 5, 0, 36_000),
         (0, 1, 1, 0, 2**33, 2**33),
