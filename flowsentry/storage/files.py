@@ -21,6 +21,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its file system's scheme, for calls that would take it for a local one."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
