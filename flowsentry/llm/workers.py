@@ -36,8 +36,9 @@ def _supply_package(spark: SparkSession) -> None:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     path = f"{scratch_folder(spark, 'code')}/flowsentry-workers.zip"
-    Files(spark, path).create(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    files = Files(spark, path)
+    files.create(path, content.getvalue())
+    spark.sparkContext.addPyFile(files.uri(path))
     _supplied.add(spark.sparkContext)
 
 
