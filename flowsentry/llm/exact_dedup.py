@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsentry.llm.cuckoo import CuckooFilter, LiveDigests
-from flowsentry.llm.groups import one_of_each_group, text_or_empty, text_sha256
+from flowsentry.llm.groups import broadcast_if_small, one_of_each_group, text_or_empty, text_sha256
 from flowsentry.llm.workers import Columns, map_batches, map_group_pairs, shard_count
 from flowsentry.session import summary_frame
 from flowsentry.storage.scratch import Steps, materialize
 from flowsentry.storage.tables import read_stored, store
 
 _BUCKET_DIGESTS = 250_000
+_HIT_BYTES = 32
 _STATE = "bucket int, filter binary, digests array<long>, copies array<long>, hits array<long>"
 
 
@@ -107,7 +108,7 @@ class DigestIndex:
 
 def _texts_behind(hits: DataFrame, documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", text_or_empty().alias("text"), _digest())
-    return texts.join(hits, "digest", "left_semi").drop("digest")
+    return texts.join(broadcast_if_small(hits, _HIT_BYTES), "digest", "left_semi").drop("digest")
 
 
 def _groups_of_copies(documents: DataFrame) -> DataFrame:

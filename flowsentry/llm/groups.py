@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_BROADCAST_BYTES = 32 << 20
+_MEMBER_BYTES = 192
+
 
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -12,6 +15,15 @@ def text_sha256() -> Column:
     return F.sha2(text_or_empty(), 256).alias("text_sha256")
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a saved table for broadcast if it measures 32 MB at most.
+
+    A join with it then moves no text. With a larger one, the texts are shuffled once.
+    """
+    (size,) = table.agg(F.sum(F.lit(row_bytes))).first()
+    return F.broadcast(table) if (size or 0) <= _MAX_BROADCAST_BYTES else table
+
+
 def one_of_each_group(documents: DataFrame, key: Column, members: DataFrame) -> DataFrame:
     """The documents outside any group, and exactly one of each group, with all their columns.
 
@@ -20,7 +32,7 @@ def one_of_each_group(documents: DataFrame, key: Column, members: DataFrame) ->
     other columns decide, in the same way on every run.
     """
     rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
-    rows = rows.join(members, "key", "left")
+    rows = rows.join(broadcast_if_small(members, _MEMBER_BYTES), "key", "left")
     stays = (F.col("key") == F.col("keep_key")) & F.col("row.doc_id").eqNullSafe(F.col("keep_id"))
     chosen = (
         rows.where(stays)
