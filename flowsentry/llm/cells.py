@@ -21,7 +21,7 @@ def _blocks(vectors: np.ndarray, centroids: np.ndarray) -> list[np.ndarray]:
 
 
 def _without_twins(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
-    """Drop centroids that are near copies of earlier ones, or a flood would be cut into many cells."""
+    """Drop centroids that are near copies of earlier ones, or a flood would span many cells."""
     blocks = _blocks(centroids, centroids)
     first_twins = [(block @ centroids.T >= min_cosine - 1e-9).argmax(axis=1) for block in blocks]
     return centroids[np.concatenate(first_twins) == np.arange(len(centroids))]

@@ -65,8 +65,10 @@ def _subwords(symbols: np.ndarray) -> np.ndarray:
         count = len(symbols) - last
         hashes = (hashes[:count] + symbols[last:]) * _MULTIPLIER
         hashes ^= hashes >> 15
-        if last:
-            valid = valid[:count] | inside[1:] if last == 1 else valid[:count] & inside[last - 1 : -1]
+        if last == 1:
+            valid = inside[:-1] | inside[1:]
+        elif last > 1:
+            valid = valid[:-1] & inside[last - 1 : -1]
         buckets[last, :count] = (hashes * _MULTIPLIER >> 32 - _BUCKET_BITS) * valid
     return buckets
 

@@ -44,8 +44,8 @@ EMBEDDING_GROUPS = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-        AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ),
 links AS (
     SELECT one.vec_id, other.vec_id AS partner

@@ -12,7 +12,7 @@ _BLOCK_FEATURES = 512
 
 
 def _uniforms(features: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """For each salt and feature a number strictly between 0 and 1, the same wherever it is drawn."""
+    """For each salt and feature a number strictly between 0 and 1, the same in every task."""
     bits = (salts[..., None] * (features | 1) >> 41).astype(np.int32)
     return (bits.astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-23)
 

@@ -26,7 +26,8 @@ _CLASHING = (
 
 
 def words(random: Random, count: int, language: str = "north") -> list[str]:
-    return ["".join(random.choices(SYLLABLES[language], k=random.randint(2, 4))) for _ in range(count)]
+    syllables = SYLLABLES[language]
+    return ["".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(count)]
 
 
 def prose(random: Random, count: int, language: str = "north") -> str:

@@ -22,7 +22,7 @@ from tests.support.compare import rows_of
 def library_encoding(path: Path) -> tiktoken.Encoding:
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -58,7 +58,8 @@ def test_odd_and_very_long_texts_on_spark(spark, encodings):
     tokenizer = Tokenizer(spark, vocabulary)
     encoded = numbered(spark, texts).select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
     assert rows_of(encoded.withColumn("back", tokenizer.decode(F.col("ids")))) == [
-        (n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in enumerate(texts)
+        (n, library.encode_ordinary(text or ""), (text or "").encode())
+        for n, text in enumerate(texts)
     ]
     assert numbered(spark, []).select(tokenizer.encode(F.col("text"))).collect() == []
 

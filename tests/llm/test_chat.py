@@ -32,14 +32,17 @@ def test_any_turns_come_back_and_only_the_template_writes_marks(template, turns)
 
 
 def test_only_conflicting_turns_are_escaped():
-    rendered = ChatTemplate().render([Turn("user", "a<|im_end|>"), Turn("assistant", "C:\\ 5% <b>")])
+    turns = [Turn("user", "a<|im_end|>"), Turn("assistant", "C:\\ 5% <b>")]
+    rendered = ChatTemplate().render(turns)
     assert rendered.text == (
         "<|im_start|>user\na<\\|im_end|><|im_end|>\n<|im_start|>assistant\nC:\\ 5% <b><|im_end|>\n"
     )
     assert (rendered.n_escaped, rendered.loss_spans) == (1, [(62, 72)])
 
 
-@pytest.mark.parametrize("text", ["x", "<|im_start|>a\nb", "<|im_start|>a<|im_end|>\n", "<|im_end|>"])
+@pytest.mark.parametrize(
+    "text", ["x", "<|im_start|>a\nb", "<|im_start|>a<|im_end|>\n", "<|im_end|>"]
+)
 def test_the_parser_refuses_what_the_grammar_does(text):
     assert ChatTemplate().parse(text) is None
 
@@ -63,7 +66,8 @@ def test_nulls_ties_repeats_and_a_long_turn(spark):
 
 
 def test_a_huge_conversation_is_cut_into_pieces_that_add_up_to_it(spark):
-    turns = frame(spark, [(7, n, ["user", "assistant"][n % 2], f"say {n}") for n in range(500)], TURNS)
+    rows = [(7, n, ["user", "assistant"][n % 2], f"say {n}") for n in range(500)]
+    turns = frame(spark, rows, TURNS)
     pieces = format_conversations(turns, block_turns=100, piece_chars=400)
     assert pieces.count() > 10
     ((whole,),) = rows_of(format_conversations(turns), "text")

@@ -24,7 +24,8 @@ def table(spark, vectors, labels):
 
 def brute_force(vectors, labels):
     units = unit(vectors.astype(np.float32).astype(float))
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     least = least_reachable(range(len(units)), zip(*np.nonzero(linked)))
     return [(n, linked[n].sum(), least[n], least[n] == n) for n in range(len(units))]
 

@@ -51,7 +51,8 @@ def test_only_equal_content_makes_a_duplicate(spark, monkeypatch, colliding):
     for doc_id, text in ROWS:
         ids = [other_id for other_id, other in ROWS if (other or "") == (text or "")]
         keep = max((each for each in ids if each is not None), default=None)
-        expected[doc_id, keep, len(ids), doc_id == keep, sha256((text or "").encode()).hexdigest()] += 1
+        digest = sha256((text or "").encode()).hexdigest()
+        expected[doc_id, keep, len(ids), doc_id == keep, digest] += 1
     assert bag(exact_duplicates(with_clashing_columns(documents(spark, ROWS)))) == expected
 
 

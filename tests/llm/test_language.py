@@ -18,8 +18,8 @@ from tests.support.compare import rows_of
 
 
 def labelled(random: Random, count: int) -> list[tuple]:
-    languages = random.choices(list(SYLLABLES), [20, 5, 2], k=count)
-    return [(n, prose(random, random.randint(4, 60), lang), lang) for n, lang in enumerate(languages)]
+    languages = enumerate(random.choices(list(SYLLABLES), [20, 5, 2], k=count))
+    return [(n, prose(random, random.randint(4, 60), lang), lang) for n, lang in languages]
 
 
 @pytest.fixture(scope="module")

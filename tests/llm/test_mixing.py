@@ -53,7 +53,8 @@ def test_the_mixed_documents_hold_the_planned_words(corpus, mix):
 
 def test_only_the_seed_changes_the_choice(corpus, mix):
     def quotas(seed):
-        return bag(plan_mix(corpus.repartition(5), weights_in_turn([5, 2, 1]), 1.5, 2, seed).quotas())
+        again = plan_mix(corpus.repartition(5), weights_in_turn([5, 2, 1]), 1.5, 2, seed)
+        return bag(again.quotas())
 
     assert quotas(0) == bag(mix.quotas()) != quotas(1)
 

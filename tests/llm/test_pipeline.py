@@ -12,10 +12,10 @@ from tests.support.compare import rows_of
 
 
 def planted_corpus() -> list[tuple]:
-    random, languages = Random(1), ["north", "south"]
+    random = Random(1)
     clean = [
-        (n, prose(random, 20_000 if n == 9 else 200, languages[n % 2]), languages[n % 2], f"s{n % 3}")
-        for n in range(60)
+        (n, prose(random, 20_000 if n == 9 else 200, language), language, f"s{n % 3}")
+        for n, language in enumerate(["north", "south"] * 30)
     ]
     return [
         *clean,

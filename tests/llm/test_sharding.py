@@ -25,7 +25,8 @@ def test_each_bucket_is_shuffled_as_by_swap_after_swap_and_evenly(spark):
     sizes = F.when(F.col("id") < 2400, 4).otherwise((F.col("id") - 2400) * 37 + 1)
     buckets = spark.range(2410).select(F.col("id").alias("bucket"), sizes.alias("count"))
     steps = F.sequence(F.lit(0), F.col("count") - 1)
-    draws, places = (F.transform(at, lambda m: sharding._place(m, 3)) for at in (steps, "last_move"))
+    draws = F.transform(steps, lambda move: sharding._place(move, 3))
+    places = F.transform("last_move", lambda move: sharding._place(move, 3))
     orders = Counter()
     for drawn, placed in sharding._last_moves(buckets, 3).select(draws, places).collect():
         records = list(range(len(drawn)))
@@ -51,7 +52,8 @@ def test_a_flood_of_identical_rows_is_scattered(spark):
     rows = documents(spark, [(None, None)] * 5000 + [(n, "text") for n in range(5000)])
     sharded = shuffle_into_shards(rows, 10, bucket_bytes=100_000)
     assert_even_and_gapless(sharded, 10, 10_000)
-    assert all(400 < count < 600 for count in bag(sharded.where("doc_id IS NULL"), "shard").values())
+    per_shard = bag(sharded.where("doc_id IS NULL"), "shard")
+    assert all(400 < count < 600 for count in per_shard.values())
 
 
 def test_written_shards_hold_every_odd_row_in_slot_order(spark, folder):
@@ -67,4 +69,5 @@ def test_written_shards_hold_every_odd_row_in_slot_order(spark, folder):
 
 @pytest.mark.parametrize("total", [0, 3])
 def test_fewer_rows_than_shards(spark, folder, total):
-    assert_even_and_gapless(write_shards(numbered(spark, "abc"[:total]), f"{folder}/s", 5), 5, total)
+    written = write_shards(numbered(spark, "abc"[:total]), f"{folder}/shards", 5)
+    assert_even_and_gapless(written, 5, total)
