@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from flowsentry.llm.groups import text_or_empty
 from flowsentry.llm.language import drop_unidentified, fit_language_model
 from flowsentry.llm.near_dedup import drop_near_duplicates
 from flowsentry.llm.recipes import read_corpus_table, standard_mix, standard_tokenizer
+from flowsentry.session import build_session
 from flowsentry.storage.scratch import Steps
 
 
@@ -78,3 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             steps.free(*stored)
             stored = [docs]
         return steps.result(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Prepare a text corpus for training.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the tokens")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
