@@ -48,8 +48,7 @@ def set_up_tables(
             lacks_key = " OR ".join(f"{column} IS NULL" for column in table.key)
             offered = rows.count()
             refused = store(rows.where(lacks_key), f"{tables.location}/refused/{name}").count()
-            table.upsert(rows.dropna(subset=list(table.key)))
-            table.compact()
+            table.load(rows.dropna(subset=list(table.key)))
         stored = table.read().count()
         return name, offered, refused, offered - refused - stored, stored
 

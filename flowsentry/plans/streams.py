@@ -70,11 +70,11 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = prepare_examples(clean_features(read_table(spark, data_dir, "training_flows")))
     models = ModelStore(spark, scratch_folder(spark, "model"))
     job = scoring.MessageScoring(spark, scratch_folder(spark, "scoring"), models)
-    halves = _replay_messages(spark, data_dir, deliveries=2)
     fits = (partial(fit_forest, rows) for rows in (examples.split()[0], examples))
-    for half, model in enumerate(run_together(spark, fits)):
-        models.save(model)
-        halves.play(job.start, up_to=half)
+    with _replay_messages(spark, data_dir, deliveries=2) as halves:
+        for half, model in enumerate(run_together(spark, fits)):
+            models.save(model)
+            halves.play(job.start, up_to=half)
     return job.verdicts().select("message_id", "model_version", "flow_label", "predicted_label")
 
 

@@ -7,8 +7,10 @@ folder that the job watches.
 import math
 from collections import deque
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +19,7 @@ from flowsentry.session import session_setting
 from flowsentry.sources.capture_files import watch_capture_files, write_capture_files
 from flowsentry.sources.topics import FolderTopic
 from flowsentry.storage.files import Files, watch_appended
-from flowsentry.storage.scratch import scratch_folder
+from flowsentry.storage.scratch import brief_scratch_folder
 
 DELIVERIES = 3
 
@@ -31,16 +33,25 @@ _MIN_FILE_ROWS = 10_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-class Replay:
-    """Staged deliveries, and the stream that they arrive on."""
+class Replay(AbstractContextManager):
+    """Staged deliveries, and the stream that they arrive on. Both go when the block ends."""
 
-    def __init__(self, stream: DataFrame, staged: str, watched: str):
-        self._spark = stream.sparkSession
-        self._source: DataFrame | FolderTopic = stream
-        self._staged = staged
-        self._watched = watched
-        self._files = Files(stream.sparkSession, staged)
-        self._waiting = deque(sorted(map(int, self._files.partition_values(staged, _DELIVERY))))
+    def __init__(
+        self, spark: SparkSession, stage: Callable[[str], None], watch: Callable[[str], DataFrame]
+    ):
+        self._spark = spark
+        with ExitStack() as cleanup:
+            folder = cleanup.enter_context(brief_scratch_folder(spark, "replay"))
+            self._staged, self._watched = f"{folder}/staged", f"{folder}/watched"
+            stage(self._staged)
+            self._source: DataFrame | FolderTopic = watch(self._watched)
+            self._cleanup = cleanup.pop_all()
+        self._files = Files(spark, folder)
+        numbers = map(int, self._files.partition_values(self._staged, _DELIVERY))
+        self._waiting = deque(sorted(numbers))
+
+    def __exit__(self, *error: object) -> None:
+        self._cleanup.close()
 
     def as_topic(self) -> "Replay":
         """Let staged messages arrive in a topic, so that jobs take them under the rate cap."""
@@ -65,9 +76,10 @@ class Replay:
                 query.stop()
 
     def play_with_restart(self, start: StartJob) -> None:
-        """Play everything, stopping the job after the first delivery and resuming it."""
-        self.play(start, up_to=min(self._waiting, default=0))
-        self.play(start)
+        """Play everything, stopping the job after the first delivery and resuming it, and end."""
+        with self:
+            self.play(start, up_to=min(self._waiting, default=0))
+            self.play(start)
 
 
 def replay_rows(
@@ -78,11 +90,10 @@ def replay_rows(
     No file gets more than ``file_rows`` rows, unless that is 0.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    staged, watched = f"{folder}/staged", f"{folder}/watched"
     numbered = rows.select(*(columns or rows.columns), delivery.alias(_DELIVERY))
-    numbered.write.option("maxRecordsPerFile", file_rows).partitionBy(_DELIVERY).parquet(staged)
-    return Replay(watch_appended(spark, watched, numbered.drop(_DELIVERY).schema), staged, watched)
+    writer = numbered.write.option("maxRecordsPerFile", file_rows).partitionBy(_DELIVERY)
+    watch = partial(watch_appended, spark, schema=numbered.drop(_DELIVERY).schema)
+    return Replay(spark, writer.parquet, watch)
 
 
 def replay_by_time(
@@ -97,8 +108,6 @@ def replay_by_time(
 def replay_captures(lines: DataFrame, deliveries: int = DELIVERIES) -> Replay:
     """Stage capture lines as CSV files, each of which arrives as a whole."""
     spark = lines.sparkSession
-    folder = scratch_folder(spark, "replay")
-    staged, watched = f"{folder}/staged", f"{folder}/watched"
     numbered = lines.withColumn(_DELIVERY, F.pmod(F.xxhash64("file_id"), F.lit(deliveries)))
-    write_capture_files(numbered, staged, _DELIVERY)
-    return Replay(watch_capture_files(spark, watched), staged, watched)
+    watch = partial(watch_capture_files, spark)
+    return Replay(spark, lambda staged: write_capture_files(numbered, staged, _DELIVERY), watch)

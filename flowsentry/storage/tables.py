@@ -228,6 +228,15 @@ class KeyedTable(Table):
             self._write(self._stamped(rows), draft := draft_beside(target))
             self._files.move(draft, target)
 
+    def load(self, rows: DataFrame) -> None:
+        """Like :meth:`upsert`, but rows for a table without a base become its base at once."""
+        state = self._state()
+        if state.base:
+            self.upsert(rows)
+        else:
+            merged = self._merge(self._stamped(rows).to(self.schema), self.key)
+            self._commit(replace(state, base=self._write_base(merged)))
+
     def upsert_each(self, rows: DataFrame, increment: Column) -> None:
         """Append a batch for each value of ``increment``, in their order, after a single pass."""
         draft = draft_beside(self._batch_path("increments"))
@@ -239,7 +248,7 @@ class KeyedTable(Table):
         """Fold pending batches into a new base: all, or those in which every row is ``settled``.
 
         Only the partitions that they touch are rewritten. Readers move to the new base once its
-        files are found to hold exactly the keys of what it replaces.
+        files are found to hold the rows of what it replaces.
         """
         state = self._state()
         pieces = self._pending(state)
@@ -250,7 +259,7 @@ class KeyedTable(Table):
             return
         merged = self._merged(state, pieces)
         written = _State(base=self._write_base(merged))
-        if self._key_summary(self._scan(self._base_paths(written))) != self._key_summary(merged):
+        if self._checksum(self._scan(self._base_paths(written))) != self._checksum(merged):
             raise OSError(f"the new base of {self._commits.location} differs from its batches")
         folded = {*state.batches, *(piece.batch for piece in pieces)}
         folded &= {piece.batch for piece in self._pieces()}
@@ -286,8 +295,10 @@ class KeyedTable(Table):
         rows = self._scan([piece.folder for piece in pieces]).where(condition)
         return {name for (name,) in rows.select(batch).distinct().collect()}
 
-    def _key_summary(self, rows: DataFrame) -> Row:
-        return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.key))).first()
+    def _checksum(self, rows: DataFrame) -> Row:
+        """Sketches and sets are left out, as their bytes depend on the order of merging."""
+        exact = (name for name, kind in rows.dtypes if not kind.startswith(("binary", "array")))
+        return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*exact))).first()
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:

@@ -6,6 +6,7 @@ from flowsentry.jobs import dashboard
 from flowsentry.schemas import FLOW_MESSAGES, RATE_SNAPSHOTS
 from flowsentry.sources.capture_files import watch_capture_files
 from flowsentry.sources.topics import BatchLimit, FolderTopic
+from flowsentry.storage.tables import KeyedTable
 from flowsentry.streaming import alerts, delivery, metrics, scoring
 from flowsentry.streaming.ingest import CaptureIngest
 from flowsentry.streaming.monitor import LiveRates, ServerMonitor
@@ -169,6 +170,27 @@ def test_the_monitor_keeps_all_outputs_whole_wherever_it_stops(spark, folder, mo
     ]
 
 
+def test_a_batch_reads_no_history_that_it_does_not_touch(spark, tmp_path, models, monkeypatch):
+    scan, files = KeyedTable._scan, []
+
+    def watched_scan(table, folders):
+        files.extend((rows := scan(table, folders)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched_scan)
+    monitor = ServerMonitor(spark, f"{tmp_path}/monitor", models, SERVERS)
+    sessions = alerts.AttackSessions(spark, f"{tmp_path}/sessions")
+    for second in (0, 90_000):
+        work_off(monitor, deliver(monitor, messages(spark, [record(second=second)], second)))
+        work_off(sessions, deliver(sessions, log(spark, [attack(second)])))
+    assert not files
+
+    accuracy = metrics.StoredAccuracy(spark, f"{tmp_path}/accuracy", CLASSES)
+    accuracy.table.upsert(log(spark, [write(0), write(90_000)]))
+    accuracy.load(log(spark, [attack(90_000)]))
+    assert files and all("2025-05-02" in file for file in files)
+
+
 def test_each_batch_reports_its_pace_for_every_server(spark, folder, models):
     job = scoring.BatchRates(spark, folder, models, SERVERS)
     feed(job, [messages(spark, [record(), record("Flood"), record(Destination=None), ""])])
