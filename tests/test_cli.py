@@ -68,6 +68,8 @@ def test_train_ingest_monitor_and_show_the_dashboard(spark, run, tmp_path):
     shown = run("dashboard --data ~ --tables ~/tables")
     assert re.search(rf"\|{SERVER_A}\|a\|[-:\d]+\|0.2\|[-:\d]+\|0.4\|false\|", shown)
     assert "|Accuracy|100.0%|100.0%|NULL|" in shown
+    run("live-rates --topic ~/topic --model ~/model --data ~ --tables ~/live --once")
+    assert run("dashboard --data ~ --tables ~/live").split("\n\n")[0] == shown.split("\n\n")[0]
     assert run(ingest).endswith("resume_file_id:2\nresume_line_no:3\n")
 
 
@@ -96,6 +98,10 @@ def test_load_rebuild_compact_and_export_the_tables(spark, run, tmp_path):
             "track-accuracy --data ~ --output",
             lambda *at: metrics.RunningAccuracy(*at, CLASSES).totals(),
         ),
+        (
+            "track-stored-accuracy --data ~ --tables",
+            lambda *at: metrics.StoredAccuracy(*at, CLASSES).hourly_panels(),
+        ),
         (
             "track-attackers --data ~ --output",
             lambda *at: metrics.AttackerEstimates(*at, SERVERS).estimates(),
