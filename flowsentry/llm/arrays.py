@@ -87,7 +87,7 @@ class Lists(NamedTuple):
 
     @classmethod
     def from_owners(cls, values: np.ndarray, owners: np.ndarray, count: int) -> "Lists":
-        """Make ``count`` lists, given in rising order the list that each value belongs to."""
+        """Make ``count`` lists of values that stand in the order of their ``owners``."""
         return cls(values, offsets_of(np.bincount(owners, minlength=count)))
 
     @property

@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.llm.arrays import Lists, mix
+from flowsentry.llm.arrays import Lists
 from flowsentry.llm.groups import one_of_each_group
-from flowsentry.llm.shingles import SharedShingles, node, shingle_count
+from flowsentry.llm.shingles import SharedShingles, ShingledCorpus, node
 from flowsentry.llm.tiles import in_tiles
 from flowsentry.llm.weighted_minhash import band_keys, weighted_samples
-from flowsentry.llm.words import has_words
-from flowsentry.llm.workers import Columns, map_batches, map_groups
+from flowsentry.llm.workers import Columns, map_groups
 from flowsentry.operators.components import connected_components
 from flowsentry.storage.scratch import Steps
 
@@ -49,44 +48,31 @@ class NearSettings:
     passes: int = 2
 
 
-def _vectors(
-    documents: DataFrame, texts: DataFrame, settings: NearSettings, steps: Steps
-) -> DataFrame:
-    """The weights and bands of each text that shares enough of its shingles to be a near copy.
+def _vectors(corpus: ShingledCorpus, settings: NearSettings) -> DataFrame:
+    """The weights and bands of each text that shares enough of its weight to be a near copy.
 
     Its other shingles weigh ``private`` in all. They are sampled as one feature that no other text
-    has, which leaves every similarity as it is. They are also the heaviest, so a text with too many
-    of them cannot reach ``min_similarity`` with any other.
+    has, which leaves every similarity as it is. They are also the heaviest, so a text that shares
+    too few of its shingles shares too little weight as well.
     """
-    text_count, total = texts.agg(F.count("*"), F.nvl(F.sum("length"), F.lit(0))).first()
-    shared = SharedShingles(documents, settings.shingle_words, total, settings.passes, steps)
-    tallies = shared.tallies
-
-    def weigh(batch: pa.RecordBatch) -> Columns:
-        shingles, counts = (Lists.from_arrow(batch[name]) for name in ("shingles", "counts"))
-        frequencies = SharedShingles.frequencies(batch, tallies.value)
-        weights = counts.values * (1 + np.log(text_count / frequencies))
-        private = batch["unshared"].to_numpy() * (1 + np.log(text_count))
-        own_features = mix(batch["node"].to_numpy().view(np.uint64)).view(np.int64)
-        features = Lists(
-            np.insert(shingles.values, shingles.starts, own_features),
-            shingles.offsets + np.arange(len(batch) + 1),
+    size, share = max(corpus.size, 1), settings.min_similarity - _ROUNDING
+
+    def weigh(texts: SharedShingles) -> Columns:
+        tf_idf = texts.counts * (1 + np.log(size / texts.frequencies))
+        shared, private = texts.shingles.sums(tf_idf), texts.unshared * (1 + np.log(size))
+        hopeful = np.flatnonzero(shared >= share * (shared + private))
+        nodes, private, bounds = texts.nodes[hopeful], private[hopeful], np.arange(len(hopeful) + 1)
+        shingles = texts.shingles.take(hopeful)
+        weights = Lists(tf_idf, texts.shingles.offsets).take(hopeful)
+        samples = weighted_samples(
+            Lists(np.insert(shingles.values, shingles.starts, nodes), shingles.offsets + bounds),
+            np.insert(weights.values, shingles.starts, np.maximum(private, _ROUNDING)),
+            settings.bands * settings.band_samples,
         )
-        all_weights = np.insert(weights, shingles.starts, np.maximum(private, _ROUNDING))
-        samples = weighted_samples(features, all_weights, settings.bands * settings.band_samples)
-        keys = band_keys(samples, settings.bands)
-        bands = Lists(keys.ravel(), np.arange(len(batch) + 1) * settings.bands)
-        return batch["node"], shingles, Lists(weights, shingles.offsets), private, bands
-
-    unshared = F.col("length") - F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-    hopeful = (
-        shared.rows.join(texts.select("node", "length"), "node")
-        .withColumn("unshared", unshared)
-        .where(F.col("unshared") <= F.col("length") * (1 - settings.min_similarity + _ROUNDING))
-    )
-    vectors = steps.save(map_batches(hopeful, weigh, _VECTORS))
-    steps.free(*shared.tables)
-    return vectors
+        bands = Lists(band_keys(samples, settings.bands).ravel(), bounds * settings.bands)
+        return nodes, shingles, weights, private, bands
+
+    return corpus.map_shared(weigh, _VECTORS, share, settings.passes)
 
 
 def _verify(tile: pa.Table, min_similarity: float) -> Columns:
@@ -185,14 +171,9 @@ def _links(vectors: DataFrame, settings: NearSettings, steps: Steps) -> DataFram
 def _group_members(documents: DataFrame, settings: NearSettings) -> DataFrame:
     """The ``key`` of each text in a group of rows, with ``keep_id``, ``keep_key`` and the size."""
     with Steps(documents.sparkSession, "near") as steps:
-        length = shingle_count(settings.shingle_words).alias("length")
-        texts = steps.save(
-            documents.where(has_words(F.col("text")))
-            .groupBy(node(), length)
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        )
-        links = _links(_vectors(documents, texts, settings, steps), settings, steps)
-        members = texts.join(connected_components(links, steps), "node", "left").withColumn(
+        corpus = ShingledCorpus(documents, settings.shingle_words, steps)
+        links = _links(_vectors(corpus, settings), settings, steps)
+        members = corpus.texts.join(connected_components(links, steps), "node", "left").withColumn(
             "group", F.coalesce("parent", "node")
         )
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node"))

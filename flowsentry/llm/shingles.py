@@ -2,11 +2,13 @@
 
 Most shingles occur in one text only, and all that matters about those is how many a text has. So
 texts are never shuffled: their shingles' hashes go to shards in packed arrays, and only the shared
-ones come back. A text is named by its 64-bit hash, its ``node``, so exact copies count once.
+ones come back, packed by batches of texts. A text is named by its 64-bit hash, its ``node``, so
+exact copies count once.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +18,33 @@ from pyspark.sql import functions as F
 from flowsentry.llm.arrays import Lists, mix, offsets_of, places_in, ranges, run_offsets
 from flowsentry.llm.groups import text_or_empty
 from flowsentry.llm.sampling import frequent_hashes
-from flowsentry.llm.words import run_hashes, texts_of, word_count, word_hashes
-from flowsentry.llm.workers import Columns, map_groups, map_partitions, shard_count
+from flowsentry.llm.words import has_words, run_hashes, texts_of, word_count, word_hashes
+from flowsentry.llm.workers import Columns, map_group_pairs, map_groups, map_partitions, shard_count
 from flowsentry.storage.scratch import Steps
 
 _SHARD_SHINGLES = 1_000_000
 _REMEMBERED_NODES = 200_000
 _POSTINGS = "shard int, shingles array<long>, nodes array<long>, counts array<int>"
-_SHARED = "node long, shingles array<long>, counts array<int>, frequencies array<long>"
-_LISTS = "shingles", "counts", "frequencies"
+_SHARED = f"{_POSTINGS}, frequencies array<long>"
+_TALLIES = -1
 _UNCOUNTED = 0
 
 
-def node() -> Column:
-    return F.xxhash64(text_or_empty()).alias("node")
+class SharedShingles(NamedTuple):
+    """Some texts with the shingles that others may have too, and the number of their other ones.
+
+    ``counts`` says how often each shingle is in its text, and ``frequencies`` in how many texts.
+    """
 
+    nodes: np.ndarray
+    shingles: Lists
+    counts: np.ndarray
+    frequencies: np.ndarray
+    unshared: np.ndarray
 
-def shingle_count(words: int) -> Column:
-    """How many shingles the ``text`` has, if it has a word."""
-    return F.greatest(word_count(F.col("text")) - (words - 1), F.lit(1))
+
+def node() -> Column:
+    return F.xxhash64(text_or_empty()).alias("node")
 
 
 def _shingles(texts: Sequence[str], words: int) -> Lists:
@@ -46,32 +56,52 @@ def _shingles(texts: Sequence[str], words: int) -> Lists:
     return run_hashes(Lists(padded, offsets), words)
 
 
-def _postings(
-    shingles: np.ndarray, nodes: np.ndarray, shards: int, frequent: np.ndarray
-) -> Columns:
-    """One row per shard with its (shingle, node, count)s. Frequent shingles are salted by node."""
-    pairs = mix(shingles + nodes.view(np.uint64))
-    order = np.argsort(pairs)
-    runs = run_offsets(pairs[order])
-    counts = np.zeros(len(pairs), np.int32)
-    counts[order[runs[:-1]]] = np.diff(runs)
-    homes = np.where(places_in(frequent, shingles) < 0, shingles, pairs) % shards
-    kept = np.flatnonzero(counts)
-    kept = kept[np.argsort(homes[kept].astype(np.min_scalar_type(shards)), kind="stable")]
-    offsets = run_offsets(homes[kept])
-    columns = (Lists(column[kept], offsets) for column in (shingles, nodes, counts))
-    return homes[kept[offsets[:-1]]].astype(np.int32), *columns
-
-
-def _shared_in_shard(shard: pa.Table, frequent: np.ndarray) -> Columns:
-    """Per node, its shingles in this shard that other nodes have too, or that are frequent.
-
-    A frequent shingle is spread over the shards and cannot be counted here. A last row, with a null
-    node, has this shard's part of those counts.
+def _packed(shards: np.ndarray, *columns: np.ndarray) -> Columns:
+    """One row for each shard, with its part of each column as an array."""
+    order = np.argsort(shards, kind="stable")
+    offsets = run_offsets(shards[order])
+    parts = (Lists(column[order], offsets) for column in columns)
+    return shards[order[offsets[:-1]]].astype(np.int32), *parts
+
+
+def _unpacked(shard: pa.Table) -> list[np.ndarray]:
+    return [Lists.from_arrow(column).values for column in shard.drop_columns("shard").columns]
+
+
+def _scatter(
+    batches: Iterable[pa.RecordBatch],
+    words: int,
+    part: int,
+    parts: int,
+    shards: int,
+    frequent: np.ndarray,
+) -> Iterator[Columns]:
+    """The (shingle, node, count)s of one part of the shingles. Frequent ones are salted by node."""
+    seen = np.empty(0, np.int64)
+    for batch in batches:
+        nodes, rows = np.unique(batch["node"].to_numpy(), return_index=True)
+        new = ~np.isin(nodes, seen, assume_unique=True)
+        seen = np.append(seen, nodes[new])[:_REMEMBERED_NODES]
+        found = _shingles(texts_of(batch["text"].take(rows[new])), words)
+        own = (found.values >> 48) % parts == part
+        shingles, holders = found.values[own], nodes[new][found.owners[own]]
+        pairs = mix(shingles + holders.view(np.uint64))
+        order = np.argsort(pairs)
+        runs = run_offsets(pairs[order])
+        counts = np.zeros(len(pairs), np.int32)
+        counts[order[runs[:-1]]] = np.diff(runs)
+        homes = np.where(places_in(frequent, shingles) < 0, shingles, pairs) % shards
+        columns = homes.astype(np.min_scalar_type(shards)), shingles, holders, counts
+        yield _packed(*(column[counts > 0] for column in columns))
+
+
+def _count(shard: pa.Table, frequent: np.ndarray, node_shards: int) -> Columns:
+    """The postings whose shingle is shared or frequent, with its frequency, by their node's shard.
+
+    A frequent shingle is spread over the shards and cannot be counted here. This shard's part of
+    its count goes to a shard of tallies.
     """
-    shingles, nodes, counts = (
-        Lists.from_arrow(shard[name]).values for name in ("shingles", "nodes", "counts")
-    )
+    shingles, nodes, counts = _unpacked(shard)
     order = np.argsort(shingles)
     sizes = np.diff(run_offsets(shingles[order]))
     spread = places_in(frequent, shingles.view(np.uint64)) >= 0
@@ -82,70 +112,96 @@ def _shared_in_shard(shard: pa.Table, frequent: np.ndarray) -> Columns:
     frequencies = np.zeros(len(shingles), np.int64)
     frequencies[order] = np.repeat(np.diff(runs), np.diff(runs))
 
-    shared = order[(frequencies[order] > 1) | spread[order]]
-    shared = shared[np.argsort(nodes[shared], kind="stable")]
+    shared = np.sort(order[(frequencies[order] > 1) | spread[order]])
     tally = order[runs[:-1]][spread[order[runs[:-1]]]]
-    rows = run_offsets(nodes[shared])
-    chosen, offsets = np.append(shared, tally), np.append(rows, len(shared) + len(tally))
+    rows = np.append(shared, tally)
+    homes = np.append(nodes[shared] % node_shards, np.full(len(tally), _TALLIES))
     known = np.append(np.where(spread[shared], _UNCOUNTED, frequencies[shared]), frequencies[tally])
-    columns = (Lists(column, offsets) for column in (shingles[chosen], counts[chosen], known))
-    return [*nodes[shared[rows[:-1]]].tolist(), None], *columns
+    return _packed(homes, shingles[rows], nodes[rows], counts[rows], known)
+
+
+def _by_text(
+    shard: pa.Table, texts: pa.Table, tallies: Sequence[np.ndarray], min_share: float
+) -> SharedShingles:
+    shingles, holders, counts, frequencies = _unpacked(shard)
+    texts = texts.sort_by("node")
+    nodes, lengths = texts["node"].to_numpy(), texts["length"].to_numpy()
+    owners = places_in(nodes, holders)
+    shared = np.bincount(owners, counts, len(nodes))
+    chosen = np.flatnonzero(shared >= min_share * lengths)
+    rows, offsets = Lists.from_owners(np.argsort(owners), owners, len(nodes)).take(chosen)
+    shingles, frequencies = shingles[rows], frequencies[rows]
+    uncounted = frequencies == _UNCOUNTED
+    frequencies[uncounted] = tallies[1][places_in(tallies[0], shingles[uncounted])]
+    unshared = (lengths - shared)[chosen]
+    return SharedShingles(
+        nodes[chosen], Lists(shingles, offsets), counts[rows], frequencies, unshared
+    )
 
 
-class SharedShingles:
-    """For each text, the shingles that it may share with others.
+class ShingledCorpus:
+    """The distinct texts that have a word, seen as shingles of so many ``words``.
 
-    ``rows`` has a ``node`` with the arrays ``shingles``, their ``counts`` in the text and their
-    ``frequencies`` in the corpus, which :meth:`frequencies` completes. The shingles are counted in
-    several ``passes``, each over its own part of them, which divides the disk that is needed.
+    ``texts`` has each one's ``node``, ``length`` in shingles, least ``doc_id`` and ``copies``.
     """
 
-    def __init__(self, documents: DataFrame, words: int, total: int, passes: int, steps: Steps):
-        spark = documents.sparkSession
-        frequent = frequent_hashes(documents, partial(_shingles, words=words))
-        spread = spark.sparkContext.broadcast(frequent)
-        shards = shard_count(spark, total // passes, _SHARD_SHINGLES)
-
-        def scatter(batches: Iterable[pa.RecordBatch], part: int) -> Iterator[Columns]:
-            seen = np.empty(0, np.int64)
-            for batch in batches:
-                nodes, rows = np.unique(batch["node"].to_numpy(), return_index=True)
-                new = ~np.isin(nodes, seen, assume_unique=True)
-                seen = np.append(seen, nodes[new])[:_REMEMBERED_NODES]
-                shingles = _shingles(texts_of(batch["text"].take(rows[new])), words)
-                own = (shingles.values >> 48) % passes == part
-                holders = nodes[new][shingles.owners[own]]
-                yield _postings(shingles.values[own], holders, shards, spread.value)
-
-        def shared(part: int) -> DataFrame:
-            texts = documents.select(node(), "text")
-            postings = map_partitions(texts, partial(scatter, part=part), _POSTINGS)
+    def __init__(self, documents: DataFrame, words: int, steps: Steps):
+        self._documents, self._words, self._steps = documents, words, steps
+        length = F.greatest(word_count(F.col("text")) - (words - 1), F.lit(1)).alias("length")
+        self.texts = steps.save(
+            documents.where(has_words(F.col("text")))
+            .groupBy(node(), length)
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        )
+        totals = self.texts.agg(F.count("*"), F.nvl(F.sum("length"), F.lit(0)))
+        self.size, self._shingles = totals.first()
+
+    def map_shared(
+        self,
+        function: Callable[[SharedShingles], Columns],
+        schema: str,
+        min_share: float,
+        passes: int,
+    ) -> DataFrame:
+        """Save what ``function`` makes of the texts that share ``min_share`` of their shingles.
+
+        Each of the ``passes`` counts its own part of the shingles, which divides the disk needed.
+        """
+        spark, words = self._documents.sparkSession, self._words
+        frequent = spark.sparkContext.broadcast(
+            frequent_hashes(self._documents, partial(_shingles, words=words))
+        )
+        shards = shard_count(spark, self._shingles // passes, _SHARD_SHINGLES)
+        node_shards = shard_count(spark, self._shingles, _SHARD_SHINGLES)
+
+        def counted(part: int) -> DataFrame:
+            postings = map_partitions(
+                self._documents.select(node(), "text"),
+                lambda batches: _scatter(batches, words, part, passes, shards, frequent.value),
+                _POSTINGS,
+            )
             return map_groups(
-                postings, ["shard"], lambda shard: _shared_in_shard(shard, spread.value), _SHARED
+                postings, ["shard"], lambda rows: _count(rows, frequent.value, node_shards), _SHARED
             )
 
-        self.tables = [steps.save(shared(part)) for part in range(passes)]
-        parts = reduce(DataFrame.union, self.tables)
-        tallies = (
-            parts.where(F.col("node").isNull())
+        tables = [self._steps.save(counted(part)) for part in range(passes)]
+        shared = reduce(DataFrame.union, tables)
+        tallied = (
+            shared.where(F.col("shard") == _TALLIES)
             .select(F.inline(F.arrays_zip("shingles", "frequencies")))
             .groupBy("shingles")
             .agg(F.sum("frequencies"))
         )
-        tallied = tallies.toArrow().sort_by("shingles").columns
-        self.tallies = spark.sparkContext.broadcast([column.to_numpy() for column in tallied])
-        self.rows = (
-            parts.where(F.col("node").isNotNull())
-            .repartition("node")
-            .groupBy("node")
-            .agg(F.collect_list(F.struct(*_LISTS)).alias("parts"))
-            .select("node", *(F.flatten(f"parts.{name}").alias(name) for name in _LISTS))
+        tallies = spark.sparkContext.broadcast(
+            [column.to_numpy() for column in tallied.toArrow().sort_by("shingles").columns]
         )
-
-    @staticmethod
-    def frequencies(batch: pa.RecordBatch, tallies: Sequence[np.ndarray]) -> np.ndarray:
-        """In how many distinct texts each shingle of a batch of ``rows`` occurs."""
-        shingles, frequencies = (Lists.from_arrow(batch[name]).values for name in _LISTS[::2])
-        frequencies, open_ones = frequencies.copy(), frequencies == _UNCOUNTED
-        frequencies[open_ones] = tallies[1][places_in(tallies[0], shingles[open_ones])]
-        return frequencies
+        mapped = map_group_pairs(
+            shared.where(F.col("shard") != _TALLIES),
+            self.texts.withColumn("shard", F.pmod("node", F.lit(node_shards)).cast("int")),
+            "shard",
+            lambda _, rows, texts: function(_by_text(rows, texts, tallies.value, min_share)),
+            schema,
+        )
+        result = self._steps.save(mapped)
+        self._steps.free(*tables)
+        return result
