@@ -6,10 +6,16 @@ or Arrow array, or :class:`~flowsentry.llm.arrays.Lists`.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from io import BytesIO
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
+from queue import Queue
+from threading import Event, Thread
+from typing import TypeVar
 from weakref import WeakSet
 from zipfile import ZipFile
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowsentry.llm.arrays import Lists
+from flowsentry.llm.arrays import Lists, run_offsets
 from flowsentry.storage.files import Files
 from flowsentry.storage.scratch import scratch_folder
 
+Batch = TypeVar("Batch")
 Columns = Sequence[object]
 
+_MAX_AHEAD = 16
+_PATIENCE_SECONDS = 2
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -63,12 +72,39 @@ def _prepare(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordB
     return to_batch
 
 
+def read_ahead(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The same batches, taken by a thread that reads a few more whenever the caller is held up.
+
+    A worker's input and output share one socket. If unread input overflows its buffer, some Linux
+    kernels also block its output until it reads again, which a worker that is writing never would.
+    """
+    waiting, wanted, end = Queue(_MAX_AHEAD), Event(), object()
+
+    def read() -> None:
+        try:
+            for batch in batches:
+                wanted.clear()
+                waiting.put(batch)
+                wanted.wait(_PATIENCE_SECONDS)
+            waiting.put(end)
+        except Exception as error:
+            waiting.put(error)
+
+    Thread(target=read, daemon=True).start()
+    while (batch := waiting.get()) is not end:
+        if isinstance(batch, Exception):
+            raise batch
+        if waiting.empty():
+            wanted.set()
+        yield batch
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream the batches of each partition through ``function``."""
     to_batch = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(to_batch, function(batches)), schema)
+    return rows.mapInArrow(lambda batches: map(to_batch, function(read_ahead(batches))), schema)
 
 
 def map_batches(
@@ -81,11 +117,19 @@ def map_batches(
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to each whole group. The caller must have bounded the groups' size."""
-    to_batch = _prepare(rows.sparkSession, schema)
-    return rows.groupBy(*keys).applyInArrow(
-        lambda group: pa.table(to_batch(function(group))), schema
-    )
+    """Apply ``function`` to each whole group. Keys cannot be null, and groups must be bounded."""
+
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [np.asarray(batch[key]) for key in keys]
+            for start, end in pairwise(run_offsets(*columns).tolist()):
+                yield [column[start] for column in columns], batch[start:end]
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, group in groupby(pieces(batches), itemgetter(0)):
+            yield function(pa.Table.from_batches(piece for _, piece in group))
+
+    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys), apply, schema)
 
 
 def map_group_pairs(
@@ -96,19 +140,23 @@ def map_group_pairs(
     schema: str,
 ) -> DataFrame:
     """Apply ``function`` to each key with its bounded groups in two tables. One may be empty."""
-    to_batch = _prepare(left.sparkSession, schema)
-    pairs = left.groupBy(key).cogroup(right.groupBy(key))
-    return pairs.applyInArrow(
-        lambda keys, one, other: pa.table(to_batch(function(keys[0].as_py(), one, other))), schema
+
+    def apply(group: pa.Table) -> Columns:
+        sides = (group[side].drop_null().combine_chunks() for side in ("left", "right"))
+        return function(group[key][0].as_py(), *map(pa.Table.from_struct_array, sides))
+
+    both = left.select(key, F.struct("*").alias("left")).unionByName(
+        right.select(key, F.struct("*").alias("right")), allowMissingColumns=True
     )
+    return map_groups(both, [key], apply, schema)
 
 
 def map_column(column: Column, function: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct with the fields ``schema``, which ``function`` computes for batches of values."""
     to_batch = _prepare(SparkSession.active(), schema)
 
-    def apply(values: pa.Array) -> pa.Array:
-        return to_batch(function(values)).to_struct_array()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (to_batch(function(values)).to_struct_array() for values in read_ahead(batches))
 
     # Without the mark, Spark may evaluate the function once more for a filter or another function.
     return F.arrow_udf(apply, StructType.fromDDL(schema)).asNondeterministic()(column)
