@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from flowsentry.llm.arrays import Lists, in_groups, offsets_of
 from flowsentry.llm.perfect_hash import PerfectHash
 from flowsentry.llm.words import texts_of
-from flowsentry.llm.workers import map_column
+from flowsentry.llm.workers import Columns, map_column
 
 # The pre-tokens of the public 50k byte-level vocabularies: contractions, then runs of letters, of
 # digits or of other signs with at most one space before them, then white space.
@@ -159,3 +159,16 @@ class Tokenizer:
         """The bytes that an array of ids stands for; null if any id is null or unknown."""
         shared = self._vocabulary
         return map_column(ids, lambda lists: [shared.value.decode(lists)], "bytes binary")["bytes"]
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and the ``bytes`` that they decode to.
+
+        Unlike one function after the other, this needs a single Python worker for each task.
+        """
+        shared = self._vocabulary
+
+        def there_and_back(texts: pa.Array) -> Columns:
+            ids = shared.value.encode(texts_of(texts)).to_arrow()
+            return ids, shared.value.decode(ids)
+
+        return map_column(text, there_and_back, "ids array<int>, bytes binary")

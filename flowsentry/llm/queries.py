@@ -95,12 +95,12 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
     tokenizer = recipes.standard_tokenizer(spark)
-    documents, ids = read_corpus_table(spark, data_dir, "documents"), F.col("ids")
-    return documents.select("doc_id", tokenizer.encode(F.col("text")).alias("ids")).select(
+    documents, ids = read_corpus_table(spark, data_dir, "documents"), F.col("trip.ids")
+    return documents.select("doc_id", tokenizer.round_trip(F.col("text")).alias("trip")).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         map_column(ids, _ids_sha256, "digest string")["digest"].alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("trip.bytes", 256).alias("decoded_sha256"),
     )
 
 

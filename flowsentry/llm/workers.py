@@ -12,6 +12,7 @@ from pathlib import Path
 from queue import Queue
 from threading import Event, Thread
 from typing import TypeVar
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -44,7 +45,7 @@ def _supply_package(spark: SparkSession) -> None:
     with ZipFile(content := BytesIO(), "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/flowsentry-workers.zip"
+    path = f"{scratch_folder(spark, 'code')}/flowsentry-{uuid4().hex}.zip"
     files = Files(spark, path)
     files.create(path, content.getvalue())
     spark.sparkContext.addPyFile(files.uri(path))
@@ -99,12 +100,21 @@ def read_ahead(batches: Iterable[Batch]) -> Iterator[Batch]:
         yield batch
 
 
+def _then_release(results: Iterable[Batch]) -> Iterator[Batch]:
+    """A task's results. Workers outlive their tasks, so freed memory then returns to the system."""
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream the batches of each partition through ``function``."""
     to_batch = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(to_batch, function(read_ahead(batches))), schema)
+    return rows.mapInArrow(
+        lambda batches: _then_release(map(to_batch, function(read_ahead(batches)))), schema
+    )
 
 
 def map_batches(
@@ -156,7 +166,8 @@ def map_column(column: Column, function: Callable[[pa.Array], Columns], schema:
     to_batch = _prepare(SparkSession.active(), schema)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (to_batch(function(values)).to_struct_array() for values in read_ahead(batches))
+        results = map(to_batch, map(function, read_ahead(batches)))
+        return _then_release(batch.to_struct_array() for batch in results)
 
     # Without the mark, Spark may evaluate the function once more for a filter or another function.
     return F.arrow_udf(apply, StructType.fromDDL(schema)).asNondeterministic()(column)
