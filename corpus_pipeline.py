@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.llm.exact_dedup import drop_exact_duplicates
-from flowsentry.llm.groups import text_or_empty
+from flowsentry.llm.groups import text_sha256
 from flowsentry.llm.language import drop_unidentified, fit_language_model
 from flowsentry.llm.near_dedup import drop_near_duplicates
 from flowsentry.llm.recipes import read_corpus_table, standard_mix, standard_tokenizer
@@ -49,13 +49,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. Of the other columns, the id, language and source are kept.
     """
-    tokenizer = standard_tokenizer(spark)
-    token_ids = tokenizer.encode(F.col("text")).alias("token_ids")
-    round_trip = tokenizer.decode(F.col("token_ids")) == text_or_empty().cast("binary")
-    return (
-        docs.select("doc_id", "lang", "source", "text", token_ids)
-        .withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip})
-        .drop("text")
+    trip = standard_tokenizer(spark).round_trip(F.col("text")).alias("trip")
+    kept = "doc_id", "lang", "source"
+    return docs.select(*kept, text_sha256(), trip).select(
+        *kept,
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        (F.sha2("trip.bytes", 256) == F.col("text_sha256")).alias("round_trip"),
     )
 
 
