@@ -28,8 +28,8 @@ from flowsentry.llm.workers import Columns, map_column
 # digits or of other signs with at most one space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_PRE_TOKENS = 1 << 17
-_REMEMBERED_MERGES = 400_000
+_BLOCK_PRE_TOKENS = 1 << 16
+_REMEMBERED_MERGES = 250_000
 _REMEMBERED_BYTES = 32
 
 

@@ -5,7 +5,8 @@ fitted on a bounded sample by stochastic gradient descent, and calibrated on a p
 that it has not seen. Prediction reads every character of every text and needs no shuffle.
 """
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from flowsentry.llm.arrays import Lists
 from flowsentry.llm.sampling import bounded_sample
 from flowsentry.llm.words import blocks_of, folding, texts_of
-from flowsentry.llm.workers import Columns, map_column
+from flowsentry.llm.workers import Columns, map_column, map_partitions
 
 UNDETERMINED = "und"
 
@@ -197,20 +198,7 @@ def _descend(
     return np.ascontiguousarray((embeddings @ directions.astype(np.float32)).T), output
 
 
-def fit_language_model(
-    labelled: DataFrame, settings: LanguageSettings = LanguageSettings()
-) -> LanguageModel:
-    """Learn from the columns ``text`` and ``lang`` alone.
-
-    Rows without a language or a letter are left out, and repeated rows count once. A fifth of each
-    language's sample is held back for calibration, if it has five texts.
-    """
-    usable = labelled.select("text", "lang").dropna().where(F.col("text").rlike(_LETTER.pattern))
-    sample = bounded_sample(
-        usable, F.col("lang"), F.octet_length("text"), settings.sample_rows, settings.sample_bytes
-    ).toArrow()
-    if not sample.num_rows:
-        return LanguageModel((), np.zeros((0, 0)), np.zeros((0, 0)))
+def _fit(sample: pa.Table, settings: LanguageSettings) -> LanguageModel:
     texts = np.array(texts_of(sample["text"]), object)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     held = np.zeros(len(texts), bool)
@@ -227,6 +215,28 @@ def fit_language_model(
     return model.calibrated(unseen, np.concatenate([labels[held], labels[chosen]]), settings)
 
 
+def fit_language_model(
+    labelled: DataFrame, settings: LanguageSettings = LanguageSettings()
+) -> LanguageModel:
+    """Learn from the columns ``text`` and ``lang`` alone, in the task that holds the sample.
+
+    Rows without a language or a letter are left out, and repeated rows count once. A fifth of each
+    language's sample is held back for calibration, if it has five texts.
+    """
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        if batches := list(batches):
+            yield [[pickle.dumps(_fit(pa.Table.from_batches(batches), settings))]]
+
+    usable = labelled.select("text", "lang").dropna().where(F.col("text").rlike(_LETTER.pattern))
+    sample = bounded_sample(
+        usable, F.col("lang"), F.octet_length("text"), settings.sample_rows, settings.sample_bytes
+    )
+    if fitted := map_partitions(sample.coalesce(1), fit, "model binary").collect():
+        return pickle.loads(fitted[0].model)
+    return LanguageModel((), np.zeros((0, 0)), np.zeros((0, 0)))
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row, whatever its id and other columns: ``doc_id`` and :meth:`LanguageModel.predict`."""
     verdict = model.predict(F.col("text")).alias("verdict")

@@ -15,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.llm.arrays import Lists, mix, offsets_of, places_in, ranges, run_offsets
+from flowsentry.llm.arrays import Lists, in_groups, mix, offsets_of, places_in, ranges, run_offsets
 from flowsentry.llm.groups import text_or_empty
 from flowsentry.llm.sampling import frequent_hashes
 from flowsentry.llm.words import has_words, run_hashes, texts_of, word_count, word_hashes
 from flowsentry.llm.workers import Columns, map_group_pairs, map_groups, map_partitions, shard_count
 from flowsentry.storage.scratch import Steps
 
-_SHARD_SHINGLES = 1_000_000
+_SHARD_SHINGLES = 600_000
+_PACKED_TEXT_BYTES = 4 << 20
 _REMEMBERED_NODES = 200_000
 _POSTINGS = "shard int, shingles array<long>, nodes array<long>, counts array<int>"
 _SHARED = f"{_POSTINGS}, frequencies array<long>"
@@ -78,7 +79,8 @@ def _scatter(
 ) -> Iterator[Columns]:
     """The (shingle, node, count)s of one part of the shingles. Frequent ones are salted by node."""
     seen = np.empty(0, np.int64)
-    for batch in batches:
+    for group in in_groups(batches, lambda batch: batch.nbytes, _PACKED_TEXT_BYTES):
+        batch = pa.Table.from_batches(group)
         nodes, rows = np.unique(batch["node"].to_numpy(), return_index=True)
         new = ~np.isin(nodes, seen, assume_unique=True)
         seen = np.append(seen, nodes[new])[:_REMEMBERED_NODES]

@@ -31,8 +31,8 @@ from flowsentry.storage.scratch import scratch_folder
 Batch = TypeVar("Batch")
 Columns = Sequence[object]
 
-_MAX_AHEAD = 16
-_PATIENCE_SECONDS = 2
+_MAX_AHEAD = 32
+_PATIENCE_SECONDS = 1
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -60,7 +60,7 @@ def _prepare(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordB
     """
     _supply_package(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "1m")
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def to_batch(columns: Columns) -> pa.RecordBatch:
@@ -100,11 +100,15 @@ def read_ahead(batches: Iterable[Batch]) -> Iterator[Batch]:
         yield batch
 
 
-def _then_release(results: Iterable[Batch]) -> Iterator[Batch]:
-    """A task's results. Workers outlive their tasks, so freed memory then returns to the system."""
-    yield from results
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+def _frugally(results: Iterable[Batch]) -> Iterator[Batch]:
+    """A task's results. Arrow and NumPy share one allocator, which then gives back what is free."""
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield from results
+    finally:
+        pa.set_memory_pool(usual)
+        pa.system_memory_pool().release_unused()
 
 
 def map_partitions(
@@ -113,7 +117,7 @@ def map_partitions(
     """Stream the batches of each partition through ``function``."""
     to_batch = _prepare(rows.sparkSession, schema)
     return rows.mapInArrow(
-        lambda batches: _then_release(map(to_batch, function(read_ahead(batches)))), schema
+        lambda batches: _frugally(map(to_batch, function(read_ahead(batches)))), schema
     )
 
 
@@ -167,7 +171,7 @@ def map_column(column: Column, function: Callable[[pa.Array], Columns], schema:
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         results = map(to_batch, map(function, read_ahead(batches)))
-        return _then_release(batch.to_struct_array() for batch in results)
+        return _frugally(batch.to_struct_array() for batch in results)
 
     # Without the mark, Spark may evaluate the function once more for a filter or another function.
     return F.arrow_udf(apply, StructType.fromDDL(schema)).asNondeterministic()(column)
