@@ -20,11 +20,12 @@ def rate_panel(tables: ResultTables, servers: Servers) -> DataFrame:
     """
     if tables.recent_counts.exists():
         wide = rates.wide_rates(arrivals.current_counts(tables.recent_counts.read()), servers)
-        both = (wide.select("snapshot_id", "taken_at", f"{of}.*") for of in ("attack", "traffic"))
-    else:
-        stored = tables.count_attack, tables.count_traffic
-        both = (table.read(table.partitions()[-1:]) for table in stored)
-    return snapshots.newest_rates(*both, servers)
+        timed = {of: wide[of].withField("taken_at", wide.taken_at) for of in ("attack", "traffic")}
+        return snapshots.panel_rows(wide.withColumns(timed), servers)
+    attacks, traffic = (
+        table.read(table.partitions()[-1:]) for table in (tables.count_attack, tables.count_traffic)
+    )
+    return snapshots.newest_rates(attacks, traffic, servers)
 
 
 def accuracy_panel(tables: ResultTables, classes: Classes) -> DataFrame:

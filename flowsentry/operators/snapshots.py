@@ -60,19 +60,21 @@ def newest_rates(
         row = F.struct("taken_at", *RATE_COLUMNS.values())
         return F.max(F.when(F.col("metric") == metric, row)).alias(metric)
 
-    return (
-        both_metrics(newest(attacks), newest(traffic))
-        .agg(snapshot("attack"), snapshot("traffic"))
-        .select("*", per_server(servers, attacks_per_sec="attack.", traffic_per_sec="traffic."))
-        .select(
-            "server_ip",
-            "slot",
-            F.col("attack.taken_at").alias("attack_taken_at"),
-            "attacks_per_sec",
-            F.col("traffic.taken_at").alias("traffic_taken_at"),
-            "traffic_per_sec",
-            over_limit(F.col("traffic_per_sec"), limit).alias("over_limit"),
-        )
+    both = both_metrics(newest(attacks), newest(traffic))
+    return panel_rows(both.agg(snapshot("attack"), snapshot("traffic")), servers, limit)
+
+
+def panel_rows(shown: DataFrame, servers: Servers, limit: float = RATE_LIMIT) -> DataFrame:
+    """One row with an ``attack`` and a ``traffic`` snapshot, as a row per server."""
+    rates = per_server(servers, attacks_per_sec="attack.", traffic_per_sec="traffic.")
+    return shown.select("*", rates).select(
+        "server_ip",
+        "slot",
+        F.col("attack.taken_at").alias("attack_taken_at"),
+        "attacks_per_sec",
+        F.col("traffic.taken_at").alias("traffic_taken_at"),
+        "traffic_per_sec",
+        over_limit(F.col("traffic_per_sec"), limit).alias("over_limit"),
     )
 
 
