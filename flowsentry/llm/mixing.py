@@ -16,8 +16,6 @@ from flowsentry.llm.words import first_words, has_words, word_count
 from flowsentry.operators.ordering import before, running_totals
 from flowsentry.storage.scratch import Steps
 
-_RANGE_BITS = 14
-
 
 def weights_by_name(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
     """The weight of each named source, for :func:`plan_mix`."""
@@ -68,7 +66,8 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     keys = sizes.groupBy("group", "key").agg(
         F.sum("size").alias("words"), F.count("*").alias("copies")
     )
-    key_range = F.shiftright("key", 64 - _RANGE_BITS)
+    # With as many ranges as a range has keys, neither they nor their sums strain one task.
+    key_range = F.shiftright("key", 64 - max(sizes.count().bit_length() // 2, 1))
     summed = running_totals(keys, ["group"], key_range, ["key"], {"end": F.col("words")})
     lacking = F.col("rest") - (F.col("end") - F.col("words"))
     cut_words = _divided(lacking, F.col("copies")).alias("cut_words")
