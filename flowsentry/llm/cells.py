@@ -4,7 +4,9 @@ import numpy as np
 
 from flowsentry.llm.arrays import Lists
 
-_BLOCK_PRODUCTS = 1 << 21
+# The cosines that are held at a time.
+BLOCK_PRODUCTS = 1 << 20
+
 _ITERATIONS = 10
 
 
@@ -16,7 +18,7 @@ def unit_vectors(vectors: Lists) -> np.ndarray:
 
 
 def _blocks(vectors: np.ndarray, centroids: np.ndarray) -> list[np.ndarray]:
-    rows = max(_BLOCK_PRODUCTS // len(centroids), 1)
+    rows = max(BLOCK_PRODUCTS // len(centroids), 1)
     return np.split(vectors, range(rows, len(vectors), rows))
 
 

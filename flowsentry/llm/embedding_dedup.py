@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.arrays import Lists, least_connected, offsets_of, places_in
-from flowsentry.llm.cells import fit_centroids, place, unit_vectors
+from flowsentry.llm.cells import BLOCK_PRODUCTS, fit_centroids, place, unit_vectors
 from flowsentry.llm.sampling import bounded_sample
 from flowsentry.llm.tiles import in_tiles
 from flowsentry.llm.workers import Columns, map_column, map_groups
@@ -31,7 +31,7 @@ class CellSettings:
     """Centroids are fitted on at most ``sample_rows`` vectors and ``sample_bytes`` of doubles.
 
     There is a cell for every ``cell_vectors`` of the largest label, as far as the sample allows.
-    Larger cells are compared whole all the same, in blocks of ``block_vectors``.
+    Larger cells are compared whole all the same, in tiles of ``block_vectors`` by as many.
 
     Of two linked vectors on either side of a border, one is within half their distance of it. But
     in d dimensions a difference typically has only 1 / sqrt(d) of its length across the border.
@@ -40,7 +40,7 @@ class CellSettings:
     """
 
     cell_vectors: int = 1024
-    block_vectors: int = 1024
+    block_vectors: int = 8192
     border_sigmas: float = 3.0
     sample_rows: int = 200_000
     sample_bytes: int = 64 << 20
@@ -67,7 +67,7 @@ def _centroids(vectors: DataFrame, min_cosine: float, settings: CellSettings) ->
     most = min(settings.sample_rows, settings.sample_bytes // (8 * dimensions))
     cells = max(min(-(-largest // settings.cell_vectors), most // _MIN_SAMPLE_PER_CELL), 1)
     rows = max(min(most, cells * _SAMPLE_PER_CELL), 1)
-    sample = bounded_sample(vectors.where(length == dimensions), F.lit(0), F.lit(1), rows, rows)
+    sample = bounded_sample(vectors.where(length == dimensions), length, F.lit(1), rows, rows)
     drawn = sample.select("vector").toArrow()["vector"]
     if not len(drawn):
         return np.eye(1, dimensions)
@@ -115,18 +115,21 @@ def _counted_here(probes: pa.Table, residents: pa.Table) -> np.ndarray:
 
 def _compare(tile: pa.Table, min_cosine: float) -> Columns:
     """Per vector with links in the tile: their number, and the least id that they lead to."""
-    sides = [np.flatnonzero(tile[role].to_numpy()) for role in ("probe", "resident")]
-    if not all(map(len, sides)):
+    probes, residents = (tile.filter(tile[role]) for role in ("probe", "resident"))
+    if not (probes.num_rows and residents.num_rows):
         return [], [], []
-    probes, residents = sides
-    units = unit_vectors(Lists.from_arrow(tile["vector"]))
-    linked = units[probes] @ units[residents].T >= min_cosine
-    rows, columns = np.nonzero(linked & _counted_here(tile.take(probes), tile.take(residents)))
-    ids, places = np.unique(tile["id"].to_numpy(), return_inverse=True)
-    left, right = places[probes[rows]], places[residents[columns]]
-    links = np.bincount(left, minlength=len(ids)) + np.bincount(right, minlength=len(ids))
-    parents = ids[least_connected(len(ids), left, right)]
-    return ids[links > 0], parents[links > 0], links[links > 0]
+    ids = np.unique(tile["id"].to_numpy())
+    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    resident_units = unit_vectors(Lists.from_arrow(residents["vector"]))
+    step = max(BLOCK_PRODUCTS // residents.num_rows, 1)
+    for block in (probes.slice(start, step) for start in range(0, probes.num_rows, step)):
+        cosines = unit_vectors(Lists.from_arrow(block["vector"])) @ resident_units.T
+        rows, columns = np.nonzero((cosines >= min_cosine) & _counted_here(block, residents))
+        left = np.searchsorted(ids, block["id"])[rows]
+        right = np.searchsorted(ids, residents["id"])[columns]
+        links += np.bincount(left, minlength=len(ids)) + np.bincount(right, minlength=len(ids))
+        roots = least_connected(len(ids), roots[left], roots[right])[roots]
+    return ids[links > 0], ids[roots[links > 0]], links[links > 0]
 
 
 def _links(placed: DataFrame, min_cosine: float, block_vectors: int, steps: Steps) -> DataFrame:
