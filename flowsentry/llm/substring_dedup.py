@@ -22,11 +22,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.arrays import Lists, places_in, ranges, run_offsets
-from flowsentry.llm.groups import text_or_empty
 from flowsentry.llm.phrases import earliest_holders
 from flowsentry.llm.sampling import frequent_hashes
 from flowsentry.llm.words import run_hashes, texts_of, word_hashes
@@ -35,7 +34,9 @@ from flowsentry.storage.scratch import Steps
 
 _SHARD_BYTES = 1 << 19
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
-_STRETCHES = "doc_id long, row long, anchor long, offset int, text string"
+_ROW = ["doc_id", "text_hash"]
+_ANCHORS = "doc_id long, text_hash long, anchor long"
+_STRETCHES = f"{_ANCHORS}, offset int, text string"
 _LOCATED = "stretch binary, start int, end int, holder long"
 _TRIMMED = "doc_id long, text string, n_words long, n_removed long, removed array<array<int>>"
 
@@ -64,7 +65,7 @@ class _Anchoring:
 
     def anchors(self, batch: pa.RecordBatch) -> Columns:
         owners, anchors, _, _ = self._stretches(texts_of(batch["text"]))
-        return batch["doc_id"].take(owners), anchors
+        return *batch.select(_ROW).take(owners).columns, anchors
 
     def recurring_stretches(self, batch: pa.RecordBatch) -> Columns:
         """The stretches whose anchor recurs, with single spaces between their words."""
@@ -77,7 +78,7 @@ class _Anchoring:
             words = texts[owners[first]].encode().split()
             spans = zip(starts[first:beyond].tolist(), ends[first:beyond].tolist())
             pieces.extend(b" ".join(words[start:end]) for start, end in spans)
-        return batch["doc_id"].take(owners), batch["row"].take(owners), anchors, starts, pieces
+        return *batch.select(_ROW).take(owners).columns, anchors, starts, pieces
 
     def _stretches(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
         """Each stretch's text, anchor, first word and end. None has over ``window`` windows."""
@@ -93,25 +94,20 @@ class _Anchoring:
         return owners[firsts], anchors[firsts], places[firsts], ends
 
 
-def _row() -> Column:
-    """Tells apart the texts of rows that share an id."""
-    return F.xxhash64(text_or_empty()).alias("row")
-
-
 def _recurring_stretches(texts: DataFrame, window: int, steps: Steps) -> DataFrame:
     """Every occurrence of a ``stretch`` whose anchor is found in several documents."""
     frequent = frequent_hashes(texts, lambda batch: _anchor_runs(batch, window))
     anchoring = _Anchoring(window, texts.sparkSession.sparkContext.broadcast(frequent))
-    anchors = steps.save(map_batches(texts, anchoring.anchors, "doc_id long, anchor long"))
+    anchors = steps.save(map_batches(texts, anchoring.anchors, _ANCHORS))
     recurs = (F.min("doc_id") < F.max("doc_id")).alias("recurs")
     recurring = steps.save(anchors.groupBy("anchor").agg(recurs).where("recurs"))
     suspects = steps.save(
         anchors.join(recurring, "anchor", "left_semi")
-        .groupBy("doc_id")
+        .groupBy("text_hash")
         .agg(F.collect_set("anchor").alias("anchors"))
     )
     steps.free(anchors, recurring)
-    suspect_texts = texts.join(suspects, "doc_id").withColumn("row", _row())
+    suspect_texts = texts.join(suspects, "text_hash")
     stretches = map_batches(suspect_texts, anchoring.recurring_stretches, _STRETCHES)
     return steps.save(stretches.withColumn("stretch", F.unhex(F.sha2("text", 256)).substr(1, 16)))
 
@@ -169,15 +165,17 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    texts = documents.select(F.col("doc_id").cast("long"), "text", text_hash)
     with Steps(documents.sparkSession, "passages") as steps:
         stretches = _recurring_stretches(texts.dropna(), window, steps)
         span = F.array(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
         spans = steps.result(
             stretches.join(_located(stretches, window, steps), "stretch")
             .where(F.col("holder") < F.col("doc_id"))
-            .groupBy("doc_id", "row")
+            .groupBy(*_ROW)
             .agg(F.collect_set(span).alias("spans"))
         )
-    marked = texts.withColumn("row", _row()).join(spans, ["doc_id", "row"], "left")
-    return map_batches(marked.drop("row"), _trim, _TRIMMED)
+    # Spans grow with the repeated text, and take far more memory than their files suggest.
+    marked = texts.join(spans.hint("merge"), _ROW, "left")
+    return map_batches(marked.drop("text_hash"), _trim, _TRIMMED)
