@@ -5,19 +5,24 @@ import re
 from contextlib import ExitStack, redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowsentry.ml.explain import explain_alerts
-from flowsentry.operators import captures, components
+from flowsentry.operators import captures, components, predictions, snapshots
 from flowsentry.operators.messages import readable_flows
 from flowsentry.plans.catalog import QUERIES
+from flowsentry.schemas import RATE_COLUMNS
 from flowsentry.session import session_setting
 from flowsentry.sources.tables import read_table
 from flowsentry.storage.scratch import Steps
 from flowsentry.streaming.scoring import score_messages
+from tests.support.build import SERVER_A, at, attack, log, write
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8_000
 
+HOT_ROWS = 100_000
+
 SHUFFLES = {
     "attack_flows": 0,
     "decode_messages": 0,
@@ -89,19 +94,51 @@ def test_alerts_are_explained_without_a_shuffle(spark, awkward_dir, models):
     assert "Exchange" not in explained(explain_alerts(flows, models.load()), "simple")
 
 
-def test_the_links_of_a_hub_are_joined_in_several_tasks(spark):
+@pytest.fixture
+def steps(spark):
+    """Scratch tables in a session that broadcasts nothing and takes 10 kB for a skewed task."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     }
-    to_hub = spark.range(1, 100_000).selectExpr("id AS node", "least(id - 1, 1) AS parent")
-    with ExitStack() as stack, Steps(spark, "test") as steps:
+    with ExitStack() as stack:
         for setting in settings.items():
             stack.enter_context(session_setting(spark, *setting))
-        links = steps.save(to_hub)
-        shortened = components._shortened(links, steps.save(components._least_parents(links)))
-        next_links = components._downhill(shortened)
-        assert set(next_links.toArrow()["parent"].to_pylist()) == {0}
-        assert "skew=true" in explained(next_links, "simple")
+        yield stack.enter_context(Steps(spark, "test"))
+
+
+def test_the_links_of_a_hub_are_joined_in_several_tasks(spark, steps):
+    to_hub = spark.range(1, HOT_ROWS).selectExpr("id AS node", "least(id - 1, 1) AS parent")
+    links = steps.save(to_hub)
+    shortened = components._shortened(links, steps.save(components._least_parents(links)))
+    next_links = components._downhill(shortened)
+    assert set(next_links.toArrow()["parent"].to_pylist()) == {0}
+    assert "skew=true" in explained(next_links, "simple")
+
+
+def test_a_flood_on_one_key_is_joined_in_several_tasks(spark, steps):
+    last = log(spark, [write(write_id=HOT_ROWS)])
+    cells = {name: F.lit(str(value)) for name, value in attack().items()}
+    flood = spark.range(HOT_ROWS).withColumns(cells | {"write_id": F.col("id")})
+    flood = flood.select(*(flood[name].cast(kind) for name, kind in last.dtypes))
+    loss = predictions.key_collision_loss(steps.save(flood.union(last)))
+    assert sorted(loss.collect()) == [
+        ("Benign", 1, 0, 1, 0, 0),
+        ("Flood", HOT_ROWS, 0, 0, HOT_ROWS, HOT_ROWS),
+    ]
+    assert "skew=true" in explained(loss, "simple")
+
+
+def test_snapshots_of_one_moment_are_joined_in_several_tasks(spark, steps):
+    def tied(count, rate):
+        rates = (F.lit(rate).cast("float").alias(name) for name in RATE_COLUMNS.values())
+        taken_at = F.lit(str(at(0))).cast("timestamp_ntz").alias("taken_at")
+        return steps.save(spark.range(count).toDF("snapshot_id").select("*", taken_at, *rates))
+
+    shares = snapshots.attack_share(tied(2, 10), tied(HOT_ROWS, 40), {SERVER_A: "a"})
+    pairs = shares.groupBy("attack_snapshot_id", "attack_share")
+    counted = pairs.agg(F.count_distinct("snapshot_id"))
+    assert counted.collect() == [(1, 0.25, HOT_ROWS)]
+    assert "skew=true" in explained(counted, "simple")
