@@ -2,7 +2,8 @@
 
 A shingle weighs its count in the text times ``1 + ln(texts / texts that have it)``, so boilerplate
 counts for little. Texts that agree in a band of samples are candidates, and their exact weighted
-Jaccard similarity decides. Groups are what the verified links connect.
+Jaccard similarity decides. Groups are what the verified links connect. Wording that thousands of
+variants share is boilerplate by this measure too, so those must be more alike than a lone pair.
 
 No candidate pair is skipped unless it is connected anyway, yet pairs never become rows. The most
 typical text of each band bucket is its *pivot*. Each text is first compared with the pivot that it
