@@ -12,7 +12,7 @@ from flowsentry.jobs.system import run_system
 from flowsentry.ml.forest import ForestSettings
 from flowsentry.ml.store import ModelStore
 from flowsentry.plans.catalog import QUERIES
-from flowsentry.sources.capture_files import read_capture_files
+from flowsentry.sources.capture_files import list_captures, read_capture_files
 from flowsentry.sources.tables import read_classes, read_servers, read_table
 from flowsentry.sources.topics import open_topic
 from flowsentry.sources.training_csv import read_training_cells
@@ -73,10 +73,11 @@ def retrain(spark: SparkSession, options: Namespace) -> None:
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Publish capture files as cleaned JSON messages and quarantine the unusable lines."""
     outputs = open_topic(spark, options.topic), options.quarantine, options.delivery
-    lines = read_capture_files(spark, options.captures, in_name_order=True)
     if options.limit is None:
+        listing = list_captures(spark, options.captures)
+        lines = read_capture_files(spark, options.captures, listing=listing)
         print("published: {}\nquarantined: {}".format(*publish_captures(lines, *outputs)))
-    elif report := ResumableIngest(*outputs).run(lines, options.limit):
+    elif report := ResumableIngest(*outputs).run_on_files(spark, options.captures, options.limit):
         print(*(f"{name}: {value}" for name, value in report._asdict().items()), sep="\n")
     else:
         print("no lines are left")

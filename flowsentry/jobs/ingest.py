@@ -1,10 +1,12 @@
 """From capture lines to messages, and from messages back to flow records."""
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.times import event_time
@@ -12,6 +14,7 @@ from flowsentry.operators import captures
 from flowsentry.operators.capping import LineCap, lines_from
 from flowsentry.operators.messages import decode_messages, parse_messages, unreadable_messages
 from flowsentry.schemas import INT, LONG, RECORD_COLUMNS, STRING, schema_of
+from flowsentry.sources.capture_files import read_next_captures
 from flowsentry.sources.topics import Topic
 from flowsentry.storage.commits import Commits
 from flowsentry.storage.files import append_once
@@ -73,20 +76,33 @@ class ResumableIngest:
 
     def run(self, lines: DataFrame, limit: int = REPLAY_LIMIT) -> IngestRun | None:
         """Take the next ``limit`` data lines by file and line. None if there are none left."""
+        return self._run(lines.sparkSession, lambda begun_id, data_lines: lines, limit)
+
+    def run_on_files(
+        self, spark: SparkSession, folder: str, limit: int = REPLAY_LIMIT
+    ) -> IngestRun | None:
+        """Like :meth:`run` for capture files in name order, of which it reads only the next few."""
+        return self._run(spark, partial(read_next_captures, spark, folder), limit)
+
+    def _run(
+        self, spark: SparkSession, next_lines: Callable[[int | None, int], DataFrame], limit: int
+    ) -> IngestRun | None:
         if limit < 1:
             raise ValueError("a run must take at least one line")
         began, records = time.perf_counter(), f"{self.quarantine}/_runs/{self.delivery}"
-        limits, runs = (Commits(lines.sparkSession, f"{records}/{n}") for n in ("begun", "done"))
+        limits, runs = (Commits(spark, f"{records}/{n}") for n in ("begun", "done"))
         run_no = runs.latest() + 1
-        if run_no > 1:
-            last = IngestRun(**runs.state(run_no - 1))
-            if last.resume_file_id is None:
-                return None
-            lines = lines_from(lines, last.resume_file_id, last.resume_line_no)
+        last = IngestRun(**runs.state(run_no - 1)) if run_no > 1 else None
+        if last and last.resume_file_id is None:
+            return None
         if limits.latest() < run_no:
             limits.add(run_no, {"limit": limit})
-        cap = LineCap(lines, limits.state(run_no)["limit"])
-        with Steps(lines.sparkSession, "run") as steps:
+        limit = limits.state(run_no)["limit"]
+        lines = next_lines(last.resume_file_id if last else None, limit)
+        if last:
+            lines = lines_from(lines, last.resume_file_id, last.resume_line_no)
+        cap = LineCap(lines, limit)
+        with Steps(spark, "run") as steps:
             taken = steps.save(cap.with_headers())
             counts = publish_captures(taken, self.topic, self.quarantine, self.name_of(run_no))
         if not any(counts):

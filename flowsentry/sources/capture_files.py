@@ -6,12 +6,15 @@ gives the capture the id N; a plain file is identified by a hash of its path.
 
 import re
 from collections.abc import Sequence
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsentry.operators.ordering import before
+from flowsentry.schemas import CAPTURE_LINES
+from flowsentry.session import summary_frame
 from flowsentry.storage.files import Files, literal_path
 from flowsentry.storage.scratch import materialize
 
@@ -31,23 +34,31 @@ def _lost_mark() -> Column:
     return is_start & unaccounted.isin(2, 3)
 
 
-def _file_id(in_name_order: bool) -> Column:
+def _file_id(of_plain_file: Column) -> Column:
     folder_id = F.regexp_extract("file_path", _CAPTURE_FOLDER, 1).try_cast("long")
-    if not in_name_order:
-        return F.coalesce(folder_id, F.xxhash64("file_path"))
-    last_folder = F.coalesce(F.max(folder_id).over(Window.partitionBy()), F.lit(0))
-    return F.coalesce(folder_id, last_folder + F.dense_rank().over(Window.orderBy("file_path")))
+    return F.coalesce(folder_id, of_plain_file)
+
+
+def list_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` and ``file_id`` of the files under a folder, none of which is opened.
+
+    Plain files get rising ids by name, after those of the folders.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    last_folder = F.coalesce(F.max(_file_id(F.lit(None))).over(Window.partitionBy()), F.lit(0))
+    by_name = last_folder + F.row_number().over(Window.orderBy("file_path"))
+    return materialize(files.select("_metadata.file_path").withColumn("file_id", _file_id(by_name)))
 
 
 def read_capture_files(
     spark: SparkSession,
     paths: str | Sequence[str],
     scratch: str | None = None,
-    in_name_order: bool = False,
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     """The lines of all captures under ``paths``, with ``file_id``, ``line_no`` and ``file_path``.
 
-    With ``in_name_order``, plain files get rising ids by name, after those of the folders.
+    With a ``listing`` from :func:`list_captures`, the files have the ids that it gives them.
 
     A large file is read in many splits at once. Each task counts through its own split, and only
     the sizes of the splits are put in order, so the lines themselves need no sort. The counted
@@ -59,17 +70,17 @@ def read_capture_files(
     lines = materialize(text.select("value", *places, count_up), scratch)
     earlier = before(Window.partitionBy("file_id").orderBy(*_SPLIT))
     lines_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    splits = materialize(
-        lines.groupBy(*_SPLIT, "file_size")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("count_up").alias("first"),
-            F.sum(F.octet_length("value") + 1).alias("bytes"),
-        )
-        .withColumns({"file_id": _file_id(in_name_order), "lost_mark": _lost_mark()})
-        .withColumn("shift", lines_before + 1 - F.col("first")),
-        scratch,
+    splits = lines.groupBy(*_SPLIT, "file_size").agg(
+        F.count("*").alias("size"),
+        F.min("count_up").alias("first"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
     )
+    if listing is None:
+        splits = splits.withColumn("file_id", _file_id(F.xxhash64("file_path")))
+    else:
+        splits = splits.join(listing, "file_path")
+    shift = lines_before + 1 - F.col("first")
+    splits = materialize(splits.withColumns({"lost_mark": _lost_mark(), "shift": shift}), scratch)
     mark = F.when(F.col("lost_mark") & (F.col("count_up") == F.col("first")), _BYTE_ORDER_MARK)
     return lines.join(splits, _SPLIT).select(
         "file_id",
@@ -79,6 +90,28 @@ def read_capture_files(
     )
 
 
+def read_next_captures(
+    spark: SparkSession, folder: str, begun_id: int | None, data_lines: int
+) -> DataFrame:
+    """The capture ``begun_id``, if any, and enough whole later ones to exceed ``data_lines``.
+
+    Captures are read in doubling numbers until they suffice, so the cost of a bounded run does not
+    grow with the archive. Only file names are collected, which Spark's listing holds anyway.
+    """
+    listing = list_captures(spark, folder)
+    left = listing if begun_id is None else listing.where(F.col("file_id") >= begun_id)
+    captures = iter(sorted(left.groupBy("file_id").agg(F.collect_list("file_path")).collect()))
+    is_new_data = (F.col("line_no") > 1) & ~F.col("file_id").eqNullSafe(begun_id)
+    lines, found, step = summary_frame(spark, [], CAPTURE_LINES), 0, 2
+    while found <= data_lines and (taken := list(islice(captures, step))):
+        paths = [literal_path(unquote(path)) for _, parts in taken for path in parts]
+        more = read_capture_files(spark, paths, listing=listing).drop("file_path")
+        lines = lines.unionByName(more)
+        found += more.where(is_new_data).count()
+        step *= 2
+    return lines
+
+
 def watch_capture_files(
     spark: SparkSession, folder: str, batch_bytes: int | None = None
 ) -> DataFrame:

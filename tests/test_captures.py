@@ -9,7 +9,11 @@ from flowsentry.operators import captures
 from flowsentry.operators.capping import LineCap
 from flowsentry.schemas import CAPTURE_LINES
 from flowsentry.session import session_setting
-from flowsentry.sources.capture_files import read_capture_files, write_capture_files
+from flowsentry.sources.capture_files import (
+    read_capture_files,
+    read_next_captures,
+    write_capture_files,
+)
 from flowsentry.sources.tables import read_table
 from flowsentry.sources.topics import FolderTopic
 from flowsentry.storage.files import read_appended
@@ -94,3 +98,37 @@ def test_a_stopped_run_is_repeated_with_its_own_limit(spark, folder):
     assert runs == [(1, 2, 0, 0, 1, 4), (2, 2, 1, 0, None, None)]
     published = rows_of(job.topic.read(), "topic_partition", "log_offset")
     assert published == [(1, 2), (1, 3), (1, 4), (2, 2)]
+
+
+@pytest.fixture
+def archive(tmp_path):
+    """Captures 1 to 9 with two data lines each, except that 3 unpacks to nothing."""
+    (folder := tmp_path / "archive").mkdir()
+    for nth in range(1, 10):
+        text = "\n".join(capture([record()] * 2)) if nth != 3 else ""
+        (folder / f"day [{nth}] 100%.csv.gz").write_bytes(gzip.compress(text.encode()))
+    return str(folder)
+
+
+def test_a_bounded_run_reads_neither_finished_nor_distant_captures(spark, archive):
+    lines = read_next_captures(spark, archive, begun_id=2, data_lines=3)
+    assert rows_of(lines.select("file_id").distinct()) == [(2,), (4,), (5,), (6,), (7,)]
+
+
+def test_bounded_runs_over_files_publish_every_line_once(spark, folder, archive):
+    job = ResumableIngest(FolderTopic(spark, f"{folder}/topic"), f"{folder}/rejected", "monday")
+    runs = [job.run_on_files(spark, archive, limit) for limit in (4, 3, 9)]
+    assert [run._replace(published_per_sec=0) for run in runs] == [
+        (1, 4, 0, 0, 4, 2),
+        (2, 3, 0, 0, 5, 3),
+        (3, 9, 0, 0, None, None),
+    ]
+    assert job.run_on_files(spark, archive) is None
+    published = rows_of(job.topic.read(), "topic_partition", "log_offset")
+    assert published == [(file, line) for file in (1, 2, *range(4, 10)) for line in (2, 3)]
+
+
+def test_an_empty_archive_has_no_run(spark, tmp_path):
+    (captures_folder := tmp_path / "empty").mkdir()
+    job = ResumableIngest(FolderTopic(spark, f"{tmp_path}/topic"), f"{tmp_path}/rejected", "monday")
+    assert job.run_on_files(spark, str(captures_folder)) is None
