@@ -2,8 +2,12 @@
 
 A shingle weighs its count in the text times ``1 + ln(texts / texts that have it)``, so boilerplate
 counts for little. Texts that agree in a band of samples are candidates, and their exact weighted
-Jaccard similarity decides. Groups are what the verified links connect. Wording that thousands of
-variants share is boilerplate by this measure too, so those must be more alike than a lone pair.
+Jaccard similarity decides. Groups are what the verified links connect.
+
+The more variants a text has, the less its wording weighs, while their edits stay rare and heavy. So
+what two texts differ in counts at most as much, per shingle, as what they share. At that bound the
+similarity is that of their counts alone, whatever the size of their group. Texts are sampled by
+their counts as well, so that such pairs are as sure to become candidates as any other.
 
 No candidate pair is skipped unless it is connected anyway, yet pairs never become rows. The most
 typical text of each band bucket is its *pivot*. Each text is first compared with the pivot that it
@@ -12,13 +16,14 @@ apart from others around the same pivot are then compared with all of them, tile
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.llm.arrays import Lists
+from flowsentry.llm.arrays import Lists, places_in
 from flowsentry.llm.groups import one_of_each_group
 from flowsentry.llm.shingles import SharedShingles, ShingledCorpus, node
 from flowsentry.llm.tiles import in_tiles
@@ -27,16 +32,23 @@ from flowsentry.llm.workers import Columns, map_groups
 from flowsentry.operators.components import connected_components
 from flowsentry.storage.scratch import Steps
 
-_VECTORS = "id long, shingles array<long>, weights array<double>, private double, bands array<long>"
+_VECTORS = (
+    "id long, shingles array<long>, weights array<double>, private double,"
+    " counts array<int>, unshared double, rarity double, bands array<long>"
+)
 _ROUNDING = 1e-9
 # What a text counts for in a block besides its shingles, which bounds the texts in a block.
 _TEXT_SIZE = 128
+# Shingles that more than this share of a tile's texts have are compared as a dense matrix.
+_DENSE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class NearSettings:
     """With 24 bands of 5 samples, a pair right at a similarity of 0.8 is missed once in 14,000.
 
+    A text has so many ``bands`` by its weights, and as many by its counts.
+
     A tile compares two blocks of about ``block_shingles``. Shingles are counted in ``passes`` over
     the texts; more passes take more time and less disk. Neither setting changes a result.
     """
@@ -50,64 +62,96 @@ class NearSettings:
 
 
 def _vectors(corpus: ShingledCorpus, settings: NearSettings) -> DataFrame:
-    """The weights and bands of each text that shares enough of its weight to be a near copy.
+    """The weights, counts and bands of each text that shares enough shingles to be a near copy.
 
-    Its other shingles weigh ``private`` in all. They are sampled as one feature that no other text
-    has, which leaves every similarity as it is. They are also the heaviest, so a text that shares
-    too few of its shingles shares too little weight as well.
+    Its ``unshared`` shingles weigh ``private`` in all. They are sampled as one feature that no
+    other text has, which leaves every similarity as it is. They are also the heaviest, so a text
+    that shares too few of its shingles shares too little weight as well.
     """
     size, share = max(corpus.size, 1), settings.min_similarity - _ROUNDING
 
     def weigh(texts: SharedShingles) -> Columns:
-        tf_idf = texts.counts * (1 + np.log(size / texts.frequencies))
-        shared, private = texts.shingles.sums(tf_idf), texts.unshared * (1 + np.log(size))
-        hopeful = np.flatnonzero(shared >= share * (shared + private))
-        nodes, private, bounds = texts.nodes[hopeful], private[hopeful], np.arange(len(hopeful) + 1)
-        shingles = texts.shingles.take(hopeful)
-        weights = Lists(tf_idf, texts.shingles.offsets).take(hopeful)
-        samples = weighted_samples(
-            Lists(np.insert(shingles.values, shingles.starts, nodes), shingles.offsets + bounds),
-            np.insert(weights.values, shingles.starts, np.maximum(private, _ROUNDING)),
-            settings.bands * settings.band_samples,
-        )
-        bands = Lists(band_keys(samples, settings.bands).ravel(), bounds * settings.bands)
-        return nodes, shingles, weights, private, bands
+        nodes, shingles, counts, frequencies, unshared = texts
+        tf_idf, private = counts * (1 + np.log(size / frequencies)), unshared * (1 + np.log(size))
+        starts, offsets, bounds = shingles.starts, shingles.offsets, np.arange(len(nodes) + 1)
+        features = Lists(np.insert(shingles.values, starts, nodes), offsets + bounds)
+        rest = np.maximum([private, unshared], _ROUNDING)
+        both = np.insert(np.stack([tf_idf, counts]), starts, rest, axis=1)
+        samples = weighted_samples(features, both, settings.bands * settings.band_samples)
+        keys = band_keys(np.hstack([samples[:, 0], samples[:, 1]]), 2 * settings.bands)
+        weights, bands = Lists(tf_idf, offsets), Lists(keys.ravel(), bounds * keys.shape[1])
+        rarity = shingles.sums(tf_idf) / np.maximum(shingles.sums(counts), 1)
+        return nodes, shingles, weights, private, Lists(counts, offsets), unshared, rarity, bands
 
     return corpus.map_shared(weigh, _VECTORS, share, settings.passes)
 
 
+class _Weighting:
+    """The texts of a tile, with a weight for each shared shingle and one for all the ``rest``.
+
+    The wording that many of them have is a matrix, each shingle at its least weight in the tile.
+    All other weight is listed by shingle, so a probe only visits the texts that have its edits.
+    """
+
+    def __init__(self, columns: Lists, weights: np.ndarray, rest: np.ndarray, least: float):
+        self._least, self._shared = least - _ROUNDING, columns.sums(weights)
+        self._totals = self._shared + rest
+        numbers, owners, holders = columns.values, columns.owners, np.bincount(columns.values)
+        common = np.flatnonzero(holders > _DENSE_SHARE * len(rest))
+        places = places_in(common, numbers)
+        dense = places >= 0
+        self._has = np.zeros((len(rest), len(common)))
+        self._has[owners[dense], places[dense]] = 1
+        self._floors = np.full(len(common), np.inf)
+        excess = weights.astype(float)
+        np.minimum.at(self._floors, places[dense], excess[dense])
+        excess[dense] -= self._floors[places[dense]]
+        left = excess > 0
+        numbers, self._owners, self._excess = numbers[left], owners[left], excess[left]
+        self._by_text = Lists.from_owners(numbers, self._owners, len(rest))
+        self._by_shingle = Lists.from_owners(np.argsort(numbers), numbers, len(holders))
+
+    def similar(self, probe: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others whose weighted Jaccard similarity with the probe suffices."""
+        others = self._enough(np.minimum(self._shared[probe], self._shared[others]), probe, others)
+        if not len(others):
+            return others
+        own = slice(*self._by_text.offsets[probe : probe + 2])
+        met = self._by_shingle.take(self._by_text.values[own])
+        lesser = np.minimum(np.repeat(self._excess[own], met.lengths), self._excess[met.values])
+        overlaps = self._has @ (self._has[probe] * self._floors)
+        overlaps += np.bincount(self._owners[met.values], lesser, len(overlaps))
+        return self._enough(overlaps[others], probe, others)
+
+    def _enough(self, overlaps: np.ndarray, probe: int, others: np.ndarray) -> np.ndarray:
+        unions = self._totals[probe] + self._totals[others] - overlaps
+        return others[overlaps >= self._least * unions]
+
+
 def _verify(tile: pa.Table, min_similarity: float) -> Columns:
     """Links from residents to probes: enough to connect all similar pairs that share a band.
 
     Texts with the same ``anchor`` are known to be connected already.
     """
     ids, groups = tile["id"].to_numpy(), tile["anchor"].to_numpy().copy()
-    weights = Lists.from_arrow(tile["weights"])
-    distinct, columns = np.unique(Lists.from_arrow(tile["shingles"]).values, return_inverse=True)
-    columns = Lists(columns, weights.offsets)
-    shared = weights.sums(weights.values)
-    totals = shared + tile["private"].to_numpy()
+    shingles = Lists.from_arrow(tile["shingles"])
+    columns = Lists(np.unique(shingles.values, return_inverse=True)[1], shingles.offsets)
+    weightings = [
+        _Weighting(columns, Lists.from_arrow(shared).values, rest.to_numpy(), min_similarity)
+        for shared, rest in ((tile["counts"], tile["unshared"]), (tile["weights"], tile["private"]))
+    ]
     bands = Lists.from_arrow(tile["bands"]).values.reshape(len(ids), -1)
     residents = np.flatnonzero(tile["resident"].to_numpy())
-    dense, nodes, parents = np.zeros(len(distinct)), [], []
-
-    def suffices(overlaps: np.ndarray, probe: int, others: np.ndarray) -> np.ndarray:
-        unions = totals[probe] + totals[others] - overlaps
-        return overlaps >= (min_similarity - _ROUNDING) * unions
-
-    for probe in np.flatnonzero(tile["probe"].to_numpy()):
-        others = residents[groups[residents] != groups[probe]]
-        others = others[suffices(np.minimum(shared[probe], shared[others]), probe, others)]
-        others = others[(bands[others] == bands[probe]).any(axis=1)]
-        own, theirs = slice(*weights.offsets[probe : probe + 2]), weights.take(others)
-        dense[columns.values[own]] = weights.values[own]
-        overlaps = theirs.sums(np.minimum(theirs.values, dense[columns.take(others).values]))
-        dense[columns.values[own]] = 0
-        similar = others[suffices(overlaps, probe, others)]
-        joined, firsts = np.unique(groups[similar], return_index=True)
-        groups[np.isin(groups, joined)] = groups[probe]
-        nodes.extend(ids[similar[firsts]])
-        parents.extend([ids[probe]] * len(joined))
+    nodes, parents = [], []
+
+    for probe, weighting in product(np.flatnonzero(tile["probe"].to_numpy()), weightings):
+        similar = weighting.similar(probe, residents[groups[residents] != groups[probe]])
+        similar = similar[(bands[similar] == bands[probe]).any(axis=1)]
+        if len(similar):
+            joined, firsts = np.unique(groups[similar], return_index=True)
+            groups[np.isin(groups, joined)] = groups[probe]
+            nodes.extend(ids[similar[firsts]])
+            parents.extend([ids[probe]] * len(joined))
     return nodes, parents
 
 
@@ -128,8 +172,8 @@ def _verified_links(
 def _neighbours(vectors: DataFrame, steps: Steps) -> DataFrame:
     """Each text's ``id`` and ``size`` with each ``pivot`` that it meets, and their ``meetings``."""
     size = (F.size("shingles") + _TEXT_SIZE).alias("size")
-    buckets = vectors.select("id", "private", size, F.explode("bands").alias("band"))
-    typical = F.min(F.struct("private", "id"))["id"]
+    buckets = vectors.select("id", "private", "rarity", size, F.explode("bands").alias("band"))
+    typical = F.min(F.struct("private", "rarity", "id"))["id"]
     pivots = buckets.groupBy("band").agg(F.when(F.count("*") > 1, typical).alias("pivot")).dropna()
     return steps.save(
         buckets.join(steps.save(pivots), "band")

@@ -23,23 +23,26 @@ def _best(
     """For each sample, the least ln a among some features, and a hash of its feature and level."""
     r1, r2, c1, c2, beta = (_uniforms(features, row) for row in salts)
     r, c = -np.log(r1 * r2), -np.log(c1 * c2)
-    levels = np.floor(np.log(weights.astype(np.float32)) / r + beta)
+    levels = np.floor(np.log(weights.astype(np.float32))[..., None, :] / r + beta)
     costs = np.log(c) - r * (levels - beta + 1)
-    winners = np.arange(len(costs)), costs.argmin(axis=1)
+    winners = *np.indices(costs.shape[:-1], sparse=True), costs.argmin(axis=-1)
     level_hashes = mix(levels[winners].astype(np.int64).view(np.uint64))
-    return costs[winners], features[winners[1]] + level_hashes
+    return costs[winners], features[winners[-1]] + level_hashes
 
 
 def weighted_samples(features: Lists, weights: np.ndarray, samples: int) -> np.ndarray:
-    """A row of samples for each set of 64-bit hashed ``features`` with positive ``weights``."""
+    """A row of samples for each set of 64-bit hashed ``features`` with positive ``weights``.
+
+    Several rows of weights give as many rows of samples for each set, from the same random numbers.
+    """
     salts = mix(np.arange(1, 5 * samples + 1, dtype=np.uint64)).reshape(5, samples) | 1
     hashes = features.values.view(np.uint64)
-    drawn = np.zeros((len(features.starts), samples), np.uint64)
+    drawn = np.zeros((len(features.starts), *weights.shape[:-1], samples), np.uint64)
     for row, start, end in zip(drawn, features.starts, features.offsets[1:]):
-        least = np.full(samples, np.inf)
+        least = np.full(row.shape, np.inf)
         for first in range(start, end, _BLOCK_FEATURES):
             block = slice(first, min(first + _BLOCK_FEATURES, end))
-            costs, candidates = _best(hashes[block], weights[block], salts)
+            costs, candidates = _best(hashes[block], weights[..., block], salts)
             np.copyto(row, candidates, where=costs < least)
             least = np.minimum(least, costs)
     return drawn

@@ -37,11 +37,16 @@ def brute_force(texts: list[str]) -> list[tuple[int, int]]:
         for text in texts
     ]
     totals = [sum(each.values()) for each in weights]
+    lengths = [counts[text].total() for text in texts]
 
     def similar(one, other):
         shared = weights[one].keys() & weights[other].keys()
+        if not shared:
+            return False
         overlap = sum(min(weights[one][key], weights[other][key]) for key in shared)
-        return overlap >= 0.8 * (totals[one] + totals[other] - overlap)
+        common = sum(min(counts[texts[one]][key], counts[texts[other]][key]) for key in shared)
+        by_weight = overlap >= 0.8 * (totals[one] + totals[other] - overlap)
+        return by_weight or 5 * common >= 4 * (lengths[one] + lengths[other] - common)
 
     pairs = combinations(range(len(texts)), 2)
     return sorted(least_reachable(range(len(texts)), (p for p in pairs if similar(*p))).items())
@@ -81,6 +86,24 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, spread_out):
     assert rows_of(found, "doc_id", "class_id") == brute_force(texts)
 
 
+@pytest.mark.parametrize("variants", [1, 600])
+def test_a_near_copy_is_found_whatever_the_size_of_its_group(spark, variants):
+    random = Random(3)
+    original = prose(random, 200)
+    near = [original, *(edited(random, original, 4) for _ in range(variants))]
+    apart = [f"{original} {prose(random, 55)}" for _ in range(20)]
+    found = near_duplicates(numbered(spark, near + apart))
+    expected = [0] * len(near) + list(range(len(near), len(near) + len(apart)))
+    assert rows_of(found, "doc_id", "class_id") == list(enumerate(expected))
+
+
+def test_boilerplate_does_not_hide_a_copy(spark):
+    random = Random(4)
+    footer, bodies = prose(random, 40), [prose(random, 100) for _ in range(100)]
+    found = near_duplicates(numbered(spark, [*(f"{body} {footer}" for body in bodies), bodies[0]]))
+    assert rows_of(found.where("NOT kept"), "doc_id", "class_id") == [(100, 0)]
+
+
 def test_odd_rows_and_texts_that_differ_only_far_from_their_start(spark):
     random = Random(2)
     long, twin = prose(random, 30_000), prose(random, 100)
