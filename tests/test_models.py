@@ -1,16 +1,19 @@
 """Training, saving and replacing the classifier, on small hand-built data."""
 
 from functools import partial
+from random import Random
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from flowsentry.jobs import training
-from flowsentry.ml import reliability
+from flowsentry.ml import reliability, studies
 from flowsentry.ml.examples import prepare_examples
 from flowsentry.ml.explain import explain_alerts
-from flowsentry.ml.forest import ForestSettings, fit_forest
+from flowsentry.ml.forest import ForestSettings, fit_forest, forest_fitter
+from flowsentry.ml.pruning import cut_to_depth
 from flowsentry.ml.store import ModelStore
 from flowsentry.operators.features import clean_features
 from flowsentry.operators.messages import readable_flows
@@ -27,6 +30,18 @@ def cells(spark, rows=None):
     return frame(spark, separable_training_rows() if rows is None else rows, TRAINING_FLOWS)
 
 
+def overlapping_examples(spark):
+    random, rows = Random(1), []
+    for nth in range(400):
+        values = {name: str(random.gauss(nth % 3, 2)) for name in FEATURES}
+        rows.append({"flow_id": nth, "flow_label": "abc"[nth % 3], **values})
+    return prepare_examples(clean_features(cells(spark, rows)))
+
+
+def probabilities(model, examples):
+    return rows_of(model.score(examples.rows), "flow_id", "probabilities")
+
+
 def test_training_columns_are_picked_by_title(spark, tmp_path):
     flow = record("Flood") | {"Active Min": "err"}
     (tmp_path / "a.csv").write_text("\n".join(capture([flow], ["Label", "Port", *FEATURE_TITLES])))
@@ -91,6 +106,27 @@ def test_tuning_saves_the_chosen_forest(spark, folder, monkeypatch):
     assert saved.class_names == ("Benign", "Flood", "Sweep")
 
 
+def test_a_cut_forest_is_the_one_that_a_shallow_fit_gives(spark):
+    examples, deep = overlapping_examples(spark), ForestSettings(trees=7, max_depth=8)
+    with forest_fitter(examples, deep) as fit:
+        cut, shallow = cut_to_depth(spark, fit(deep), 3), fit(ForestSettings(trees=7, max_depth=3))
+    assert probabilities(cut, examples) == probabilities(shallow, examples)
+    assert cut.forest.getMaxDepth() == 3
+
+
+def test_tuning_fits_only_the_deepest_forest_of_each_size(spark, monkeypatch):
+    depths, fit = [], RandomForestClassifier.fit
+
+    def noting_fit(learner, rows):
+        depths.append(learner.getMaxDepth())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noting_fit)
+    _, report = studies.cross_validate(overlapping_examples(spark), [3], [2, 4], folds=2)
+    assert rows_of(report, "max_depth", "tested_rows") == [(2, 400), (4, 400)]
+    assert depths == [4, 4]
+
+
 def test_a_saved_model_is_a_plain_pipeline_with_its_class_names(spark, models):
     pipeline = PipelineModel.load(models.path(models.serving_version()))
     flows = readable_flows(messages(spark, map(record, ["Benign", "Flood", "Sweep"])))
