@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from flowsentry.jobs import training
-from flowsentry.ml import reliability, studies
+from flowsentry.ml import forest, reliability, studies
 from flowsentry.ml.examples import prepare_examples
 from flowsentry.ml.explain import explain_alerts
 from flowsentry.ml.forest import ForestSettings, fit_forest, forest_fitter
@@ -127,6 +127,21 @@ def test_tuning_fits_only_the_deepest_forest_of_each_size(spark, monkeypatch):
     assert depths == [4, 4]
 
 
+def test_a_fit_on_some_of_the_cached_features_equals_one_of_its_own(spark):
+    examples, narrow = overlapping_examples(spark), ForestSettings(trees=5, features=FEATURES[::-3])
+    with forest_fitter(examples, SMALL) as fit:
+        model = fit(narrow)
+    assert probabilities(model, examples) == probabilities(fit_forest(examples, narrow), examples)
+
+
+def test_elimination_lays_out_its_rows_once(spark, monkeypatch):
+    layouts, cached = [], forest.cached
+    monkeypatch.setattr(forest, "cached", lambda rows: layouts.append(rows) or cached(rows))
+    report = studies.eliminate_features(overlapping_examples(spark), step=16)
+    assert rows_of(report, "feature_count") == [(5,), (21,)]
+    assert len(layouts) == 1
+
+
 def test_a_saved_model_is_a_plain_pipeline_with_its_class_names(spark, models):
     pipeline = PipelineModel.load(models.path(models.serving_version()))
     flows = readable_flows(messages(spark, map(record, ["Benign", "Flood", "Sweep"])))
