@@ -29,6 +29,8 @@ LEADERS = 6
 PERCENT_COLUMNS = tuple(f"a{place}" for place in range(1, LEADERS + 2))
 TOTAL_COLUMNS = tuple(f"t{place}" for place in range(1, LEADERS + 2))
 
+_BEFORE_ALL_HOURS = -(2**62)
+
 
 def name_verdicts(flows: DataFrame, classes: Classes) -> DataFrame:
     """Add ``predicted_label`` from the class dictionary, as the other operators here expect it."""
@@ -222,8 +224,7 @@ def _boards(totals: DataFrame, period: str) -> DataFrame:
 
 def hourly_boards(opening: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``board`` at the end of each ``hour`` of changes to some totals; null if it is empty."""
-    first_hour = changes.agg(F.min("hour")).scalar()
-    counts = changes.unionByName(opening.withColumn("hour", first_hour))
+    counts = changes.unionByName(opening.withColumn("hour", F.lit(_BEFORE_ALL_HOURS)))
     closing = _hourly_balances(counts).withColumnsRenamed(
         {"closing_flows": "flows", "closing_correct": "correct"}
     )

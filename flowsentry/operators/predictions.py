@@ -30,22 +30,37 @@ def has_key() -> Column:
     return flow_time & src_ip & dst_ip
 
 
-def surviving_writes(writes: DataFrame) -> DataFrame:
-    """What the predictions table holds after these writes: the last one for each key."""
-    return latest_per_key(writes.where(has_key()), PREDICTION_KEY, WRITE_ORDER)
+def written_hour() -> Column:
+    """The first second of the hour of ``written_at``."""
+    return period_start(epoch_second(F.col("written_at")), HOUR)
 
 
-def hourly_changes(stored: DataFrame, writes: DataFrame, classes: Classes) -> DataFrame:
+def surviving_writes(writes: DataFrame, *per: str) -> DataFrame:
+    """What the predictions table holds after these writes: the last one for each key.
+
+    With ``per``, a key keeps its last write for each value of those columns.
+    """
+    return latest_per_key(writes.where(has_key()), [*PREDICTION_KEY, *per], WRITE_ORDER)
+
+
+def hourly_changes(
+    stored: DataFrame, writes: DataFrame, classes: Classes, refused: DataFrame | None = None
+) -> DataFrame:
     """What writes do to a table's ``flows`` and ``correct`` per label, by ``hour`` of writing.
 
-    A key's last write of an hour adds its own verdict and takes away the one that it replaces.
-    Every hour with a write has a row, if only one without a label.
+    A write adds its own verdict and takes away the one that it replaces. Every hour with a write
+    has a row, if only one without a label. Writes without a key may be given apart, as ``refused``.
+
+    A key's writes meet in one task and only its last of each hour matters, so reduce a log with
+    :func:`surviving_writes` per hour first.
     """
-    key, hour = list(PREDICTION_KEY), period_start(epoch_second(F.col("written_at")), HOUR)
+    key, hour = list(PREDICTION_KEY), written_hour()
+    if refused is None:
+        refused = writes.where(~has_key())
     known = stored.join(writes, key, "left_semi").select(*writes.columns, F.lit(None).alias("hour"))
-    accepted = writes.where(has_key()).withColumn("hour", hour)
     versions = (
-        latest_per_key(accepted, [*key, "hour"], WRITE_ORDER)
+        writes.where(has_key())
+        .withColumn("hour", hour)
         .unionByName(known)
         .withColumn("predicted_label", predicted_label(classes))
     )
@@ -59,8 +74,13 @@ def hourly_changes(stored: DataFrame, writes: DataFrame, classes: Classes) -> Da
         return F.struct("flow_label", F.lit(sign).alias("flows"), correct)
 
     moves = F.when(takes_effect, F.array(verdict(1), F.lag(verdict(-1)).over(in_order)))
-    changes = versions.withColumn("moves", moves).select("hour", F.inline("moves"))
-    hours = writes.select(hour, F.lit(None), F.lit(0), F.lit(0))
+    changes = (
+        versions.withColumn("moves", moves)
+        .where(F.col("hour").isNotNull())
+        .select("hour", F.inline_outer("moves"))
+        .fillna(0, ["flows", "correct"])
+    )
+    hours = refused.select(hour, F.lit(None), F.lit(0), F.lit(0))
     return sum_per_key(changes.union(hours), ["hour", "flow_label"])
 
 

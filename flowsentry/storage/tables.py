@@ -221,11 +221,23 @@ class KeyedTable(Table):
     def has_batch(self, batch: BatchId) -> bool:
         return self._files.exists(self._batch_path(batch.name))
 
-    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Append rows as one batch. A stream's batch that is there already is left as it is."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch: BatchId | None = None,
+        before_commit: Callable[[DataFrame, list[str]], None] | None = None,
+    ) -> None:
+        """Append rows as one batch. A stream's batch that is there already is left as it is.
+
+        ``before_commit`` gets the rows as written, and their partitions, before readers see them.
+        """
         target = self._batch_path(batch.name if batch else uuid4().hex)
         if not self._files.exists(target):
             self._write(self._stamped(rows), draft := draft_beside(target))
+            if before_commit:
+                name, parts = draft.rpartition("/")[2], self._files.partition_values(draft, _PART)
+                written = self._scan([_Piece(name, part).folder for part in parts])
+                before_commit(written.drop(_STORED_AT), parts)
             self._files.move(draft, target)
 
     def load(self, rows: DataFrame) -> None:

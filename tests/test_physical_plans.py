@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsentry.ml.explain import explain_alerts
-from flowsentry.operators import captures, components, predictions, snapshots
+from flowsentry.operators import accuracy, captures, components, predictions, snapshots
 from flowsentry.operators.messages import readable_flows
 from flowsentry.plans.catalog import QUERIES
 from flowsentry.schemas import RATE_COLUMNS
@@ -16,7 +16,7 @@ from flowsentry.session import session_setting
 from flowsentry.sources.tables import read_table
 from flowsentry.storage.scratch import Steps
 from flowsentry.streaming.scoring import score_messages
-from tests.support.build import SERVER_A, at, attack, log, write
+from tests.support.build import CLASSES, SERVER_A, at, attack, log, write
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8_000
@@ -109,6 +109,16 @@ def steps(spark):
         yield stack.enter_context(Steps(spark, "test"))
 
 
+def test_hourly_panels_repeat_no_work_on_a_batch(spark, steps):
+    stored, refused = log(spark, [write()]), log(spark, [write(3_600, src_ip=None)])
+    writes = steps.save(log(spark, [attack()]))
+    changes = predictions.hourly_changes(stored, writes, CLASSES, refused)
+    text = explained(changes, "simple")
+    assert text.count("FileScan") == 2 and "SortAggregate" not in text
+    boards = accuracy.hourly_boards(changes.drop("hour"), changes)
+    assert "Subquery" not in explained(boards, "simple")
+
+
 def test_the_links_of_a_hub_are_joined_in_several_tasks(spark, steps):
     to_hub = spark.range(1, HOT_ROWS).selectExpr("id AS node", "least(id - 1, 1) AS parent")
     links = steps.save(to_hub)

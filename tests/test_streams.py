@@ -1,12 +1,13 @@
 """Streaming jobs, each of which is stopped after every batch and gets that batch a second time."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowsentry.jobs import dashboard
 from flowsentry.schemas import FLOW_MESSAGES, RATE_SNAPSHOTS
 from flowsentry.sources.capture_files import watch_capture_files
 from flowsentry.sources.topics import BatchLimit, FolderTopic
-from flowsentry.storage.tables import KeyedTable
+from flowsentry.storage.tables import BatchId, KeyedTable
 from flowsentry.streaming import alerts, delivery, metrics, scoring
 from flowsentry.streaming.ingest import CaptureIngest
 from flowsentry.streaming.monitor import LiveRates, ServerMonitor
@@ -126,6 +127,38 @@ def test_overwritten_verdicts_stop_counting(spark, folder):
     assert rows_of(panel, "row_name", "class_1", "class_2")[0] == ("Accuracy", "50.0%", "100.0%")
 
 
+def test_a_batch_is_read_once_for_the_table_and_once_for_its_refused_rows(spark, folder):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_read():
+        reads.add(1)
+        return True
+
+    is_counted = F.udf(count_read, "boolean").asNondeterministic()
+    job = metrics.StoredAccuracy(spark, folder, CLASSES)
+    job.load(log(spark, [write()]))
+    batch = log(spark, [attack()]).where(is_counted())
+    for _ in range(2):
+        job.store(batch, BatchId("a", 0))
+    assert reads.value == 2
+    assert rows_of(job.hourly_panels()) == [(at(3_600), 1, "Flood", 1, 1, 100.0)]
+
+
+def test_odd_and_repeated_writes_keep_the_panels_true_wherever_the_job_stops(spark, folder):
+    job, blank = metrics.StoredAccuracy(spark, folder, CLASSES), {"flow_time": "", "src_ip": ""}
+    first = [write(0, flow_label="", **blank), attack(3_600, **blank), attack(7_200, dst_ip=None)]
+    stopping_before_every_commit(lambda: job.load(log(spark, first * 2)))
+    assert rows_of(job.table.read(), "flow_label") == [("Flood",)]
+
+    job.store(log(spark, [write(10_800, flow_time=None)]), BatchId("a", 0))
+    job.store(log(spark, [write(14_400, flow_label=None, **blank)]), BatchId("a", 1))
+    assert rows_of(job.hourly_panels()) == [
+        (at(3_600), 1, "", 1, 0, 0.0),
+        *((at(end), 1, "Flood", 1, 1, 100.0) for end in (7_200, 10_800, 14_400)),
+    ]
+    assert job.refused().count() == 3
+
+
 def test_each_message_gets_one_verdict_or_is_quarantined(spark, folder, models):
     job = scoring.MessageScoring(spark, folder, models)
     first = messages(spark, [record("Flood", Label="Benign"), "{"])
