@@ -14,9 +14,9 @@ from flowsentry.operators import captures
 from flowsentry.operators.merging import latest_per_key
 from flowsentry.operators.predictions import PREDICTION_KEY, WRITE_ORDER, has_key
 from flowsentry.schemas import DATE, INT, LONG, STRING, TEXT_COLUMNS, schema_of
-from flowsentry.session import run_together, summary_frame
+from flowsentry.session import run_together, small_tasks, summary_frame
 from flowsentry.storage.results import ResultTables
-from flowsentry.storage.scratch import brief_scratch_folder
+from flowsentry.storage.scratch import brief_scratch_folder, materialize
 from flowsentry.storage.tables import KeyedTable, StoredTable, store
 
 _LOAD_REPORT = schema_of(
@@ -81,7 +81,7 @@ def storage_report(predictions: KeyedTable) -> DataFrame:
     """Per event date, the rows in the table's batches and base, and those that readers see."""
     parts = predictions.stored_rows() | {"visible": predictions.read()}
     kind, rows = F.col("kind"), (part.withColumn("kind", F.lit(n)) for n, part in parts.items())
-    return (
+    report = (
         reduce(DataFrame.unionByName, rows)
         .groupBy(event_date(F.col("flow_time")).alias("event_date"))
         .agg(
@@ -89,6 +89,8 @@ def storage_report(predictions: KeyedTable) -> DataFrame:
             F.count_if((kind == "visible") & is_attack()).alias("visible_attacks"),
         )
     )
+    with small_tasks(predictions.spark, predictions.merge_tasks()):
+        return materialize(report)
 
 
 def capture_verdicts(spark: SparkSession, location: str) -> StoredTable:

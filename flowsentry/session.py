@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +15,14 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
 
+# What a sorting task should take in. Rows that Parquet packs well are several times as large in a
+# shuffle and some twenty times in memory, so Spark's usual sizes make such a task spill.
+TASK_FILE_BYTES = 8 * 2**20
+_TASK_SHUFFLE_BYTES = 32 * 2**20
+
+_SCAN_TASK_SIZE = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _DEFAULT_SETTINGS = {
     "spark.app.name": "flowsentry",
@@ -49,6 +57,33 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.unset(name)
 
 
+@contextmanager
+def _size_at_most(spark: SparkSession, name: str, limit: int) -> Iterator[None]:
+    """Lower a SQL setting to ``limit`` bytes within the block, unless it is lower already."""
+    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with session_setting(spark, name, str(limit)), ExitStack() as restore:
+        if to_bytes(chosen := spark.conf.get(name)) > limit:
+            restore.callback(spark.conf.set, name, chosen)
+            spark.conf.set(name, str(limit))
+        yield
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, shuffle_partitions: int = 0) -> Iterator[None]:
+    """Within the block, cut scans and shuffles into tasks that can sort their rows in memory.
+
+    Shuffles begin with at least ``shuffle_partitions``, unless the user has chosen how they begin,
+    and Spark combines the partitions that turn out small.
+    """
+    partitions = max(shuffle_partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with (
+        _size_at_most(spark, _SCAN_TASK_SIZE, TASK_FILE_BYTES),
+        _size_at_most(spark, _SHUFFLE_TASK_SIZE, _TASK_SHUFFLE_BYTES),
+        session_setting(spark, _INITIAL_PARTITIONS, str(partitions)),
+    ):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows within the block. Lineage is kept, so a lost executor only costs a recompute.

@@ -68,6 +68,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The values for which a partitioned write made a ``column=value`` subfolder."""
         prefix = f"{column}="

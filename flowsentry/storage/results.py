@@ -113,6 +113,7 @@ class ResultTables:
             key=PREDICTION_KEY,
             merge=partial(latest_per_key, order=["written_at", "topic_partition", "write_id"]),
             partition=event_date(F.col("flow_time")),
+            partition_from_key=True,
         )
 
     @property

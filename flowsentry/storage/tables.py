@@ -4,6 +4,7 @@ All work on rows is ordinary Spark writes and aggregations. A table's *base* is
 pointer file; see :mod:`flowsentry.storage.commits`.
 """
 
+import math
 import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from flowsentry.operators.merging import latest_per_key
 from flowsentry.schemas import LONG
-from flowsentry.session import summary_frame
+from flowsentry.session import TASK_FILE_BYTES, small_tasks, summary_frame
 from flowsentry.storage.commits import Commits
 from flowsentry.storage.files import draft_beside
 
@@ -171,6 +172,7 @@ class KeyedTable(Table):
     them, folds batches into the base, whose rows need no merge.
 
     Without a ``merge``, the row stored last wins. ``partition`` must depend on the key alone.
+    If it also reads no other column, ``partition_from_key`` saves a sort when a base is written.
     """
 
     def __init__(
@@ -181,11 +183,13 @@ class KeyedTable(Table):
         key: Sequence[str],
         merge: Merge | None = None,
         partition: Column | None = None,
+        partition_from_key: bool = False,
     ):
         stamp = [] if merge else [StructField(_STORED_AT, LONG)]
         super().__init__(spark, location, StructType([*schema, *stamp]), partition)
         self.key = key
         self._merge = merge or (lambda rows, key: latest_per_key(rows, key, [_STORED_AT]))
+        self._partition_from_key = partition_from_key
 
     def exists(self) -> bool:
         return super().exists() or self._files.exists(self._commits.path(_BATCHES))
@@ -218,6 +222,12 @@ class KeyedTable(Table):
         }
         return {name: self._scan(paths).drop(_STORED_AT) for name, paths in folders.items()}
 
+    def merge_tasks(self) -> int:
+        """The tasks that it takes to merge the pending batches and their partitions in memory."""
+        state = self._state()
+        paths = map(self._commits.path, self._folders_to_merge(state, self._pending(state)))
+        return math.ceil(sum(map(self._files.size, paths)) / TASK_FILE_BYTES)
+
     def has_batch(self, batch: BatchId) -> bool:
         return self._files.exists(self._batch_path(batch.name))
 
@@ -246,13 +256,14 @@ class KeyedTable(Table):
         if state.base:
             self.upsert(rows)
         else:
-            merged = self._merge(self._stamped(rows).to(self.schema), self.key)
+            merged = self._base_rows(self._stamped(rows).to(self.schema))
             self._commit(replace(state, base=self._write_base(merged)))
 
     def upsert_each(self, rows: DataFrame, increment: Column) -> None:
         """Append a batch for each value of ``increment``, in their order, after a single pass."""
         draft = draft_beside(self._batch_path("increments"))
-        self._write(self._stamped(rows), draft, increment=increment)
+        with small_tasks(rows.sparkSession):
+            self._write(self._stamped(rows), draft, increment=increment)
         for value in self._files.partition_values(draft, "increment"):
             self._files.move(f"{draft}/increment={value}", self._batch_path(uuid4().hex))
 
@@ -269,9 +280,11 @@ class KeyedTable(Table):
             pieces = [piece for piece in pieces if piece.batch not in unsettled]
         if not pieces:
             return
-        merged = self._merged(state, pieces)
-        written = _State(base=self._write_base(merged))
-        if self._checksum(self._scan(self._base_paths(written))) != self._checksum(merged):
+        with small_tasks(self.spark, self.merge_tasks()):
+            rows = self._scan(self._folders_to_merge(state, pieces))
+            written = _State(base=self._write_base(self._base_rows(rows)))
+            expected = self._checksum(self._merge(rows, self.key))
+        if self._checksum(self._scan(self._base_paths(written))) != expected:
             raise OSError(f"the new base of {self._commits.location} differs from its batches")
         folded = {*state.batches, *(piece.batch for piece in pieces)}
         folded &= {piece.batch for piece in self._pieces()}
@@ -298,9 +311,28 @@ class KeyedTable(Table):
         folded = set(state.batches)
         return [piece for piece in self._pieces() if piece.batch not in folded]
 
-    def _merged(self, state: _State, pieces: Sequence[_Piece]) -> DataFrame:
+    def _folders_to_merge(self, state: _State, pieces: Sequence[_Piece]) -> list[str]:
         base = self._base_paths(state, (piece.part for piece in pieces))
-        return self._merge(self._scan([*base, *(piece.folder for piece in pieces)]), self.key)
+        return [*base, *(piece.folder for piece in pieces)]
+
+    def _merged(self, state: _State, pieces: Sequence[_Piece]) -> DataFrame:
+        return self._merge(self._scan(self._folders_to_merge(state, pieces)), self.key)
+
+    def _base_rows(self, rows: DataFrame) -> DataFrame:
+        """The merged rows, each with its partition.
+
+        A merge that sorts by partition and then by key leaves the order that the writer needs.
+        Otherwise the writer sorts again, and its task holds every row twice.
+        """
+        if self._partition_from_key:
+            return self._merge(rows.withColumn(_PART, self._partition), [_PART, *self.key])
+        return self._merge(rows, self.key).to(self.schema).withColumn(_PART, self._partition)
+
+    def _write_base(self, rows: DataFrame) -> dict[str, str]:
+        """Write :meth:`_base_rows` as they are, so that Spark knows of their order."""
+        folder = self._commits.new_folder()
+        rows.write.partitionBy(_PART).parquet(path := self._commits.path(folder))
+        return dict.fromkeys(self._files.partition_values(path, _PART), folder)
 
     def _batches_with(self, pieces: Sequence[_Piece], condition: Column) -> set[str]:
         batch = F.element_at(F.split("_metadata.file_path", "/"), -3)

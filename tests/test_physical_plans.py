@@ -14,6 +14,7 @@ from flowsentry.plans.catalog import QUERIES
 from flowsentry.schemas import RATE_COLUMNS
 from flowsentry.session import session_setting
 from flowsentry.sources.tables import read_table
+from flowsentry.storage.results import ResultTables
 from flowsentry.storage.scratch import Steps
 from flowsentry.streaming.scoring import score_messages
 from tests.support.build import CLASSES, SERVER_A, at, attack, log, write
@@ -94,6 +95,24 @@ def test_alerts_are_explained_without_a_shuffle(spark, awkward_dir, models):
     assert "Exchange" not in explained(explain_alerts(flows, models.load()), "simple")
 
 
+def test_compaction_sorts_once_per_task_in_tasks_that_follow_the_data(spark, folder, monkeypatch):
+    table, plans = ResultTables(spark, folder).all_predictions, []
+    write_base = table._write_base
+
+    def watched_write(rows):
+        plans.append(explained(rows.sortWithinPartitions("part"), "simple"))
+        return write_base(rows)
+
+    monkeypatch.setattr(table, "_write_base", watched_write)
+    monkeypatch.setattr("flowsentry.storage.tables.TASK_FILE_BYTES", 2_000)
+    for size in (10, 2_000):
+        table.upsert(log(spark, map(write, range(size))))
+        table.compact()
+    few, many = (int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan)[1]) for plan in plans)
+    assert many > 2 * few
+    assert [stage.count("Sort [") for stage in plans[-1].split("Exchange ")] == [1, 1]
+
+
 @pytest.fixture
 def steps(spark):
     """Scratch tables in a session that broadcasts nothing and takes 10 kB for a skewed task."""

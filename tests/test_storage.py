@@ -8,12 +8,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from flowsentry.jobs.loading import storage_report
 from flowsentry.operators.merging import sum_per_key
-from flowsentry.schemas import LONG, schema_of
+from flowsentry.schemas import LONG, RATE_SNAPSHOTS, schema_of
+from flowsentry.session import TASK_FILE_BYTES, session_setting, small_tasks
 from flowsentry.storage.commits import Commits
+from flowsentry.storage.results import ResultTables
 from flowsentry.storage.scratch import Steps, brief_scratch_folder, materialize, scratch_folder
 from flowsentry.storage.tables import BatchId, KeyedTable, StoredTable, read_stored
-from tests.support.build import frame
+from tests.support.build import at, attack, frame, log, snapshot, write
 from tests.support.compare import rows_of
 from tests.support.faults import stop_at_commit, stopping_before_every_commit
 
@@ -82,6 +85,33 @@ def test_a_base_that_lacks_keys_is_never_served(spark, folder, monkeypatch):
     assert table.read().count() == 2
 
 
+def test_compaction_keeps_the_winners_of_odd_and_repeated_rows(spark, folder):
+    tables = ResultTables(spark, folder)
+    times = [{}, {"flow_time": ""}, {"flow_time": "31/02/2025 00:00:00"}]
+    writes = [row for time in times for row in (write(**time), attack(flow_label=None, **time))]
+    tables.all_predictions.upsert(log(spark, writes * 2))
+    for second in (0, 90_000):
+        tables.count_attack.upsert(frame(spark, [snapshot(1, second)], RATE_SNAPSHOTS))
+    before = rows_of(tables.all_predictions.read())
+    tables.compact()
+    assert rows_of(tables.all_predictions.read()) == before
+    assert rows_of(tables.count_attack.read(), "taken_at") == [(at(90_000),)]
+    assert rows_of(storage_report(tables.all_predictions)) == [
+        (None, 8, 2, 0, 2, 2),
+        (at(0).date(), 4, 1, 0, 1, 1),
+    ]
+
+
+@pytest.mark.parametrize("chosen, used", [("1g", str(TASK_FILE_BYTES)), ("1m", "1m")])
+def test_small_tasks_only_lower_sizes_and_restore_them(spark, chosen, used):
+    split = "spark.sql.files.maxPartitionBytes"
+    with session_setting(spark, split, chosen):
+        before = spark.conf.getAll
+        with small_tasks(spark, 50):
+            assert spark.conf.get(split) == used
+        assert spark.conf.getAll == before
+
+
 def test_a_batch_is_added_once_per_stream_wherever_it_stops(spark, folder):
     table = KeyedTable(spark, folder, PAIRS, ["key"], merge=sum_per_key)
 
