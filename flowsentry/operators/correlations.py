feature_correlations: hold fewer cells in the tasks that look up ranks

Symptom: feature_correlations spilled to disk once a join task got some four million feature cells.
Evidence: All spill was in one stage, which sorted every cell for the join with its rank and sorted it again, with its value, to collect a list per flow.
Fix: Send only what Spearman needs through that stage. Pearson reads the saved rows, each feature's most frequent value skips the join, ranks are gathered after their shuffle, and partitions follow the number of cells. Rows get their own numbers, so two that share a flow_id are no longer mixed up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 816 -> 605 s, shuffle 1.94 -> 1.36 GB, spill 0.09 -> 0.00 GB, read 0.87 -> 1.45 GB, longest task 24 -> 5 s, peak JVM execution memory of a task 570 -> 218 MB; at 6 GB of input CPU 3460 -> 2124 s, shuffle 10.72 -> 7.59 GB, spill 1.89 -> 0.00 GB, read 4.68 -> 7.87 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 747 -> 646 MB; with hot keys, at 1 GB of input CPU 836 -> 622 s, shuffle 1.92 -> 1.34 GB, spill 0.08 -> 0.00 GB, read 0.87 -> 1.43 GB, longest task 24 -> 5 s, peak JVM execution memory of a task 570 -> 319 MB.

@@ -1,15 +1,16 @@
 """How closely the features move together, by their values and by their exact ranks."""
 
+import math
 from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowsentry.operators.ordering import running_totals, value_band
 from flowsentry.schemas import DOUBLE, FEATURES, LONG, STRING, schema_of
-from flowsentry.session import summary_frame
+from flowsentry.session import small_tasks, summary_frame
 from flowsentry.storage.scratch import Steps
 
 _PAIRS = schema_of(feature_a=STRING, feature_b=STRING, flows=LONG, pearson=DOUBLE, spearman=DOUBLE)
@@ -17,42 +18,80 @@ _PAIRS = schema_of(feature_a=STRING, feature_b=STRING, flows=LONG, pearson=DOUBL
 # Spark takes a variance under 1e-12 for none. A power of two lifts any float above that, exactly.
 _SCALE = 2.0**200
 
+# So many cells take about 100 MB in a sort.
+_TASK_CELLS = 2_000_000
+
 
 def _mean_ranks(cells: DataFrame, steps: Steps) -> DataFrame:
     """The ``rank`` of each feature's distinct values, counted band by band in parallel."""
     counts = steps.save(cells.groupBy("nth", "value").count())
     band, count = value_band(F.col("value")), F.col("count")
     counted = running_totals(counts, ["nth"], band, ["value"], {"end": count})
-    return counted.select("nth", "value", (F.col("end") - (count - 1) / 2).alias("rank"))
+    return counted.select("nth", "value", count, (F.col("end") - (count - 1) / 2).alias("rank"))
+
+
+def _modes(ranks: DataFrame) -> list[Row]:
+    """The most frequent ``value`` of each feature with its ``rank`` and ``flows``, in order."""
+    mode = F.max_by(F.struct("value", "rank", F.col("count").alias("flows")), "count")
+    return sorted(ranks.groupBy("nth").agg(mode.alias("mode")).select("nth", "mode.*").collect())
+
+
+def _ranked_rows(
+    rows: DataFrame, cells: DataFrame, ranks: DataFrame, modes: list[Row]
+) -> DataFrame:
+    """The ``ranks`` of each row. Only cells that differ from their feature's mode are looked up."""
+    looked_up = (
+        cells.where(F.col("value") != F.get(F.lit([mode.value for mode in modes]), "nth"))
+        .join(ranks, ["value", "nth"])
+        .select("row", "nth", "rank")
+    )
+
+    def rank(mode: Row) -> Column:
+        return F.coalesce(F.max(F.when(F.col("nth") == mode.nth, F.col("rank"))), F.lit(mode.rank))
+
+    # The union keeps rows that hold only modes. The join scatters a row's cells, so gathering them
+    # before the shuffle would make each task hold a part of most rows.
+    return (
+        looked_up.unionByName(rows.select("row"), allowMissingColumns=True)
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.array(*map(rank, modes)).alias("ranks"))
+    )
+
+
+def _correlation_matrix(rows: DataFrame, numbers: Column) -> list[list[float]]:
+    vectors = rows.select(array_to_vector(numbers).alias("vector"))
+    return Correlation.corr(vectors, "vector").first()[0].toArray().tolist()
 
 
 def feature_correlations(flows: DataFrame) -> DataFrame:
     """Pearson's and Spearman's correlation of each pair of clean features; null if one is constant.
 
     Equal values are counted before they are ranked, so the many zeros are never sorted, and their
-    ranks are saved first, so Spark can spread the join on them. One matrix gives all pairs.
+    ranks are saved first, so Spark can spread the join on them. Pearson's needs no shuffle.
     """
-    spark, size = flows.sparkSession, len(FEATURES)
+    spark = flows.sparkSession
     with Steps(spark, "correlations") as steps:
         values = F.array(*FEATURES).cast("array<double>").alias("values")
-        rows = steps.save(flows.select("flow_id", values))
-        cells = rows.select("flow_id", F.posexplode("values").alias("nth", "value"))
-        ranks = steps.save(_mean_ranks(cells, steps))
-        varying = {nth for nth, distinct in ranks.groupBy("nth").count().collect() if distinct > 1}
-        cell = F.struct("nth", (F.col("value") * _SCALE).alias("value"), "rank")
-        vectors = (
-            cells.join(ranks, ["nth", "value"])
-            .groupBy("flow_id")
-            .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-            .select(array_to_vector(F.concat("cells.value", "cells.rank")).alias("vector"))
-        )
-        matrix = Correlation.corr(vectors, "vector").first()[0].toArray() if varying else None
+        with small_tasks(spark):
+            rows = steps.save(flows.select(F.monotonically_increasing_id().alias("row"), values))
         total = rows.count()
+        with small_tasks(spark, math.ceil(total * len(FEATURES) / _TASK_CELLS)):
+            cells = rows.select("row", F.posexplode("values").alias("nth", "value"))
+            ranks = steps.save(_mean_ranks(cells, steps))
+            modes = _modes(ranks)
+            varying = {mode.nth for mode in modes if mode.flows < total}
+            if varying:
+                # Adding 1 leaves no zeros, many of which make Spark take a less exact formula.
+                scaled = F.transform("values", lambda value: value * _SCALE + 1)
+                pearson = _correlation_matrix(rows, scaled)
+                ranked = _ranked_rows(rows, cells, ranks, modes)
+                spearman = _correlation_matrix(ranked, F.col("ranks"))
 
     def both(one: int, other: int) -> list[float | None]:
         if not {one, other} <= varying:
             return [None, None]
-        return matrix[[one, size + one], [other, size + other]].tolist()
+        return [pearson[one][other], spearman[one][other]]
 
     pairs = combinations(sorted(FEATURES), 2)
     report = [(*pair, total, *both(*map(FEATURES.index, pair))) for pair in pairs]
